@@ -1,4 +1,4 @@
-"""Strict checks on text."""
+"""Strict checks on text, and quoting for SQL."""
 
 from __future__ import annotations
 
@@ -19,3 +19,13 @@ def is_filled(text: Column) -> Column:
 def empty_to_null(text: Column) -> Column:
     """Turn empty text into null."""
     return F.when(text != "", text)
+
+
+def quote_name(name: str) -> str:
+    """Write a name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str | None) -> str:
+    """Write text as a SQL literal, for the statements that take no parameters."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,7 +17,9 @@ _MILLIS_PATTERN = _SECONDS_PATTERN + r"\.[0-9]{3}"
 def parse_time(text: Column, millis: bool = False) -> Column:
     """Read exactly ``yyyy-MM-dd HH:mm:ss``, or with ``.SSS``; null unless it names a real moment."""
     well_formed = matches(text, _MILLIS_PATTERN if millis else _SECONDS_PATTERN)
-    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    # Naming the zone in each value doubles the cost of the cast. The optimizer drops that branch in a UTC session.
+    in_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(well_formed, in_utc.try_cast("timestamp"))
 
 
 def epoch_seconds(text: Column) -> Column:

@@ -41,6 +41,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
 
     After ``withColumn`` the optimizer copies the expression into every filter that it pushes down, which
-    would parse the same text many times. It does not look through a one-element ``explode``.
+    would parse the same text many times. It does not look through a one-row ``stack``.
     """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
+    return rows.select("*", F.stack(F.lit(1), value).alias(name))

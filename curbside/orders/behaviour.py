@@ -21,7 +21,7 @@ _SKETCH_BITS = 14
 def status_transitions(messages: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Count the moves from each status to another within a key's messages, with their mean and longest time."""
     keyed = messages.where(has_key()).withColumn("key", key_text())
-    states = timed_events(keyed).withColumnRenamed("order_status", "state").dropna(subset="state")
+    states = timed_events(keyed, "order_status").withColumnRenamed("order_status", "state").dropna(subset="state")
     same_instant = [F.col("ts"), F.col("msg_partition"), F.shiftright("msg_offset", BLOCK_BITS)]
     same_minute = [F.floor(F.unix_seconds("ts") / 60)]
     moves = state_changes(states, ["ts", *MESSAGE_IDENTITY], hot_keys(keyed, hot_key_rows), [same_instant, same_minute])
@@ -37,7 +37,7 @@ def linked_accounts(messages: DataFrame) -> DataFrame:
     Each user of an address is linked to that address's smallest user only. That joins the same groups as linking all
     pairs would, with one edge per user even for a gateway that millions share.
     """
-    sightings = with_body(messages).dropna(subset="user_id").select("user_id", "ip").distinct()
+    sightings = with_body(messages, "user_id", "ip").dropna(subset="user_id").select("user_id", "ip").distinct()
     sightings = materialize(sightings.select("user_id", address_number(F.col("ip")).alias("address")), "sightings")
     located = sightings.dropna(subset="address")
     hubs = located.groupBy("address").agg(F.min("user_id").alias("b"))
@@ -50,7 +50,8 @@ def linked_accounts(messages: DataFrame) -> DataFrame:
 
 def approximate_users(messages: DataFrame) -> DataFrame:
     """Estimate the distinct users of each order date and of the seven days up to it, from one sketch per day."""
-    days = timed_events(messages).dropna(subset="user_id").groupBy(date_of(F.unix_seconds("ts")).alias("seen"))
+    visits = timed_events(messages, "user_id").dropna(subset="user_id")
+    days = visits.groupBy(date_of(F.unix_seconds("ts")).alias("seen"))
     sketches = days.agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"))
     spread = sketches.withColumn("days_later", F.explode(F.lit(list(range(7)))))
     own_day = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("sketch"))

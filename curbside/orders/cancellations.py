@@ -19,8 +19,8 @@ _MONEY_KNOTS = (0, 200, 1_000)
 
 
 def order_outcomes(messages: DataFrame) -> DataFrame:
-    """Describe each order by its first event (``ts``, ``user_id``, ``order_money``) and whether it was ``cancelled``."""
-    events = timed_events(messages).dropna(subset="body_id")
+    """Give each order's first event (``ts``, ``user_id``, ``order_money``) and whether it was ``cancelled``."""
+    events = timed_events(messages, "body_id", "user_id", "order_money", "order_status").dropna(subset="body_id")
     orders = events.groupBy(F.col("body_id").alias("order_id")).agg(
         F.min(F.struct("ts", "msg_value", "user_id", "order_money")).alias("first"),
         (F.count_if(F.col("order_status") == CANCELLED) > 0).alias("cancelled"),

@@ -56,14 +56,15 @@ def receipts(messages: DataFrame) -> DataFrame:
 
 def status_totals(messages: DataFrame) -> DataFrame:
     """Count all delivered rows by order status, repeats included, with the latest arrival."""
-    by_status = with_body(messages).groupBy("order_status")
+    by_status = with_body(messages, "order_status").groupBy("order_status")
     return by_status.agg(F.count("*").alias("deliveries"), F.max("msg_time").alias("last_arrival"))
 
 
 def hourly_revenue(messages: DataFrame) -> DataFrame:
     """Count events by hour of order time and by status, and sum the money of finished orders."""
     status = F.col("order_status")
-    priced = timed_events(messages).withColumn("cents", text_cents(F.when(status == DONE, F.col("order_money"))))
+    earned = text_cents(F.when(status == DONE, F.col("order_money")))
+    priced = timed_events(messages, "order_status", "order_money").withColumn("cents", earned)
     events = first_copies(priced, ["msg_value"], ["ts", "order_status", "cents"])
     return events.groupBy(_period_start(SECONDS_PER_HOUR).alias("window_start")).agg(
         F.count("*").alias("events"),
@@ -82,7 +83,7 @@ def index_areas(ip_ranges: DataFrame) -> DataFrame:
 
 def area_revenue(messages: DataFrame, areas: DataFrame) -> DataFrame:
     """Count finished orders and sum their money by date and by the area of the narrowest range with their address."""
-    finished = timed_events(messages).where(F.col("order_status") == DONE)
+    finished = timed_events(messages, "ip", "order_money", "order_status").where(F.col("order_status") == DONE)
     placed = with_narrowest_range(finished, address_number(F.col("ip")), areas, "area")
     events = first_copies(placed, ["msg_value"], ["ts", "area", "order_money"])
     return events.groupBy(date_of(F.unix_seconds("ts")).alias("order_date"), "area").agg(
@@ -96,7 +97,7 @@ def activity_slots(messages: DataFrame) -> DataFrame:
     A slot is as long as the session gap, so its events always share a session. Spark's session windows would send
     all events of a busy user to one task; slots are combined before the shuffle, and a late event changes one row.
     """
-    known = timed_events(messages).dropna(subset="user_id")
+    known = timed_events(messages, "user_id", "order_status").dropna(subset="user_id")
     events = first_copies(known, ["msg_value"], ["user_id", "ts", "order_status"])
     slots = events.groupBy("user_id", _period_start(SESSION_GAP_SECONDS).alias("slot")).agg(
         F.min("ts").alias("first"),
@@ -130,7 +131,8 @@ def burst_alerts(messages: DataFrame, min_orders: int = 5) -> DataFrame:
 
     Counts only grow, so an alert never has to be withdrawn.
     """
-    openings = timed_events(messages).where(F.col("order_status") == OPEN).dropna(subset=["user_id", "body_id"])
+    events = timed_events(messages, "body_id", "user_id", "order_status")
+    openings = events.where(F.col("order_status") == OPEN).dropna(subset=["user_id", "body_id"])
     windowed = openings.select("user_id", "body_id", F.window("ts", "10 minutes", "5 minutes").alias("span"))
     columns = ["user_id", "body_id", "start"]
     orders = first_copies(windowed.withColumn("start", F.unix_seconds("span.start")), columns, ["user_id", "start"])
@@ -146,7 +148,7 @@ def frequent_addresses(messages: DataFrame, min_share: float = 0.004) -> DataFra
     The whole state is the exact total and one sketch of fixed size, whatever the number of addresses.
     """
     most = math.ceil(2 / min_share)
-    summary = with_body(messages).dropna(subset="ip").agg(
+    summary = with_body(messages, "ip").dropna(subset="ip").agg(
         F.call_function("approx_top_k", F.col("ip"), F.lit(most), F.lit(_TRACKED_ADDRESSES)).alias("top"),
         F.count("*").alias("total"),
     )

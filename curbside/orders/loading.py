@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.functions.text import is_filled
 from curbside.operators.latest import latest_per_key
 from curbside.orders.messages import MESSAGE_IDENTITY, ORDER_COLUMNS, has_key, with_body, with_order
+from curbside.session import run_together
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.streaming.sinks import upsert_batch
 from curbside.table import Commit, Precedence, Storage, TableSpec, VersionedTable
@@ -37,7 +39,7 @@ def keyless_messages(messages: DataFrame, recover_keys: bool = False) -> DataFra
     """Return, raw, the messages that :func:`keyed_orders` leaves out."""
     keyless = messages.where(~has_key())
     if recover_keys:
-        return with_body(keyless).where(~is_filled(F.col("body_id"))).select(*messages.columns)
+        return with_body(keyless, "body_id").where(~is_filled(F.col("body_id"))).select(*messages.columns)
     return keyless
 
 
@@ -48,8 +50,9 @@ def current_orders(messages: DataFrame) -> DataFrame:
 
 def load_messages(table: VersionedTable, messages: DataFrame, recover_keys: bool = False) -> Commit:
     """Upsert a stored range of messages in one commit, as a backfill. Messages without an id are quarantined."""
-    table.quarantine("keyless").add(keyless_messages(messages, recover_keys))
-    return table.upsert(keyed_orders(messages, recover_keys))
+    quarantine = partial(table.quarantine("keyless").add, keyless_messages(messages, recover_keys))
+    _, commit = run_together(table.spark, [quarantine, partial(table.upsert, keyed_orders(messages, recover_keys))])
+    return commit
 
 
 def start_ingest(

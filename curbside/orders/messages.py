@@ -56,17 +56,25 @@ def has_key() -> Column:
     return is_filled(key_text())
 
 
-def with_body(messages: DataFrame) -> DataFrame:
-    """Parse each value once, and add its fields as text, ``is_object``, and ``ts``, the order time if it is valid."""
-    parsed = with_computed(messages, "_values", json_values(F.col("msg_value").cast("string"), BODY_FIELDS, "string"))
-    body = only_value(F.col("_values"))
-    fields = {column: body[name] for name, column in BODY_FIELDS.items()} | {"is_object": body.isNotNull()}
-    return with_computed(parsed.withColumns(fields), "ts", parse_time(F.col("order_time"), millis=True)).drop("_values")
+def with_body(messages: DataFrame, *columns: str) -> DataFrame:
+    """Parse each value once, and add ``is_object`` and the named columns of :data:`BODY_FIELDS`, as text.
+
+    With ``order_time`` comes ``ts``, the same time if it is valid. Fields that are not asked for are only checked
+    to be well-formed, which takes half as long as reading them.
+    """
+    wanted = {name: column for name, column in BODY_FIELDS.items() if column in columns}
+    values = messages.withColumn("_values", json_values(F.col("msg_value").cast("string"), wanted, "string"))
+    fields = [f"_body.{name} AS {column}" for name, column in wanted.items()]
+    parsed = with_computed(values, "_body", only_value(F.col("_values")))
+    parsed = parsed.selectExpr(*messages.columns, "_body IS NOT NULL AS is_object", *fields)
+    if "order_time" in columns:
+        return with_computed(parsed, "ts", parse_time(F.col("order_time"), millis=True))
+    return parsed
 
 
-def timed_events(messages: DataFrame) -> DataFrame:
-    """Keep the messages whose body has a valid order time, with their fields."""
-    return with_body(messages).dropna(subset="ts")
+def timed_events(messages: DataFrame, *columns: str) -> DataFrame:
+    """Keep the messages whose body has a valid order time, with that time as ``ts`` and the named fields."""
+    return with_body(messages, "order_time", *columns).dropna(subset="ts")
 
 
 def with_order(messages: DataFrame, recover_keys: bool = False) -> DataFrame:
@@ -74,10 +82,11 @@ def with_order(messages: DataFrame, recover_keys: bool = False) -> DataFrame:
 
     The id is the key. With ``recover_keys`` a message without one gives the id in its body, and is ``recovered``.
     """
+    fields = [column for column in BODY_FIELDS.values() if recover_keys or column in ORDER_COLUMNS]
     added = {"order_id": key_text(), "day": empty_to_null(F.substring("order_time", 1, 10))}
     if recover_keys:
         added |= {"order_id": F.when(has_key(), key_text()).otherwise(F.col("body_id")), "recovered": ~has_key()}
-    return with_body(messages).withColumns(added)
+    return with_body(messages, *fields).withColumns(added)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -122,5 +131,5 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         "bad_status": F.col("order_status").isin(OPEN, CANCELLED, CLOSED, DONE),
     }
     fault = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in demands.items()))
-    judged = with_body(messages).select(*MESSAGE_IDENTITY, fault.alias("fault"), "msg_key", "msg_value")
-    return judged.dropna(subset="fault").distinct()
+    judged = with_body(messages, *BODY_FIELDS.values()).withColumn("fault", fault).dropna(subset="fault")
+    return judged.select(*MESSAGE_IDENTITY, "fault", "msg_key", "msg_value").distinct()

@@ -49,7 +49,8 @@ class OverdueOrders:
         """Take in one batch. Verdicts are stored before marks, so a replay after a crash completes either."""
         status = F.col("order_status")
         opens = F.when(status.isin(OPEN, CANCELLED, CLOSED, DONE), status == OPEN).alias("opens")
-        with cached(timed_events(messages).select(F.col("body_id").alias("order_id"), "ts", opens)) as events:
+        timed = timed_events(messages, "body_id", "order_status")
+        with cached(timed.select(F.col("body_id").alias("order_id"), "ts", opens)) as events:
             marks = events.dropna().withColumn("shelf", _shelf())
             (newest,) = events.agg(F.unix_millis(F.max("ts"))).first()
             clock = max({newest, self._verdicts.progress(_CLOCK)} - {None}, default=None)

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from curbside.operators.frames import local_frame, split_at
 from curbside.orders import live
 from curbside.orders.loading import ORDER_TABLE, start_ingest
-from curbside.orders.messages import MESSAGE_IDENTITY
+from curbside.orders.messages import MESSAGE_IDENTITY, encode_records
 from curbside.orders.reports import daily_orders, serve_daily_revenue
 from curbside.orders.timeouts import OverdueOrders
 from curbside.sources.batches import BatchFolder
-from curbside.sources.datasets import IP_RANGES, ORDER_MESSAGES
-from curbside.sources.topics import MAX_BATCH_MESSAGES
+from curbside.sources.datasets import IP_RANGES, ORDER_MESSAGES, ORDER_RECORDS
+from curbside.sources.topics import MAX_BATCH_MESSAGES, FolderTopic
 from curbside.streaming.monitor import REPORT_SCHEMA, StreamMonitor
 from curbside.streaming.replay import Replay
 from curbside.streaming.runner import Batch, StreamSettings, await_stream, start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts
-from curbside.table import COMMIT_TIME, TableSpec
+from curbside.table import COMMIT_TIME, TableSpec, VersionedTable
+from curbside.workspace import scratch_folder
 
 _PLANNED_CRASH = "planned crash between the table commit and the checkpoint"
 
@@ -37,6 +38,17 @@ def order_stream_upsert(spark: SparkSession, data_dir: str, max_messages: int =
     return table.snapshot().drop(COMMIT_TIME)
 
 
+def order_send_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the waiting order records to a topic, stream it into the order table, and count what arrived per day."""
+    folder = scratch_folder(spark, "order-sending")
+    topic, table = FolderTopic(spark, folder / "topic"), VersionedTable(spark, folder / "orders", ORDER_TABLE)
+    topic.send(encode_records(ORDER_RECORDS.read(spark, data_dir)))
+    settings = StreamSettings("order-ingest", folder / "checkpoint", drain=True)
+    await_stream(start_ingest(topic.from_earliest(), settings, table))
+    days = table.snapshot().groupBy("day")
+    return days.agg(F.count("*").alias("orders"), F.min("ts").alias("first_order"), F.max("ts").alias("last_order"))
+
+
 def order_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the worst crash of the order stream, after a commit but before its checkpoint, and count the days.
 

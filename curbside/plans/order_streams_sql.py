@@ -6,6 +6,10 @@ _EVENTS = f"{MESSAGES}, order_events AS (SELECT DISTINCT ON (msg_value) * FROM m
 
 ORDER_STREAM_UPSERT = f"WITH {ORDERS} SELECT {ORDER_COLUMNS} FROM stored_orders"
 
+ORDER_SEND_AND_INGEST = """
+    SELECT strftime(ts, '%Y-%m-%d') AS day, count(*) AS orders, min(ts) AS first_order, max(ts) AS last_order
+    FROM (SELECT DISTINCT epoch_ms(created_ms) AS ts, seq_no FROM order_records) GROUP BY 1"""
+
 ORDER_STREAM_RESTART = f"""
     WITH {ORDERS}
     SELECT day, count(*) AS orders, count(*) FILTER (order_status = '0') AS open_orders, max(msg_time) AS last_arrival
@@ -14,12 +18,14 @@ ORDER_STREAM_RESTART = f"""
 ORDER_STREAM_CONSOLE = f"WITH {MESSAGES} SELECT key, value FROM messages WHERE {is_filled('key')}"
 
 ORDER_STREAM_STATUS_TOTALS = f"""
-    WITH {MESSAGES} SELECT order_status, count(*) AS deliveries, max(msg_time) AS last_arrival FROM messages GROUP BY 1"""
+    WITH {MESSAGES}
+    SELECT order_status, count(*) AS deliveries, max(msg_time) AS last_arrival FROM messages GROUP BY 1"""
 
 ORDER_STREAM_FROM_LATEST = """
     SELECT DISTINCT msg_partition, msg_offset, decode(msg_key) AS order_id FROM order_messages
     QUALIFY coalesce(
-        msg_offset > max(msg_offset) FILTER (msg_time < TIMESTAMP '2022-04-04') OVER (PARTITION BY msg_partition), true)"""
+        msg_offset > max(msg_offset) FILTER (msg_time < TIMESTAMP '2022-04-04') OVER (PARTITION BY msg_partition),
+        true)"""
 
 ORDER_STREAM_WINDOW_REVENUE = f"""
     WITH {_EVENTS}
@@ -34,7 +40,8 @@ ORDER_STREAM_AREA_REVENUE = f"""
     placed AS (
         SELECT ts, cents, area FROM order_events LEFT JOIN ranges ON address BETWEEN low AND high
         WHERE order_status = '3' QUALIFY row_number() OVER (PARTITION BY msg_value ORDER BY high - low, range_id) = 1)
-    SELECT ts::DATE AS order_date, area, count(*) AS done, sum(cents)::BIGINT AS revenue_cents FROM placed GROUP BY ALL"""
+    SELECT ts::DATE AS order_date, area, count(*) AS done, sum(cents)::BIGINT AS revenue_cents
+    FROM placed GROUP BY ALL"""
 
 ORDER_STREAM_SESSIONS = f"""
     WITH {_EVENTS},

@@ -36,7 +36,8 @@ def order_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be keyed, dated or summed, and list each with its first fault."""
     faulty = faulty_messages(ORDER_MESSAGES.read(spark, data_dir))
-    return write_and_read(faulty, scratch_folder(spark, "order-faults") / "quarantine").select(*MESSAGE_IDENTITY, "fault")
+    quarantined = write_and_read(faulty, scratch_folder(spark, "order-faults") / "quarantine")
+    return quarantined.select(*MESSAGE_IDENTITY, "fault")
 
 
 def order_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def _rank_iteration(number: int) -> str:
 
 _ROUTES = f"""{RIDES},
     routes AS MATERIALIZED (
-        SELECT city_id, pre_total_fee, floor(100 * starting_lng)::INT AS from_x, floor(100 * starting_lat)::INT AS from_y,
+        SELECT city_id, pre_total_fee,
+            floor(100 * starting_lng)::INT AS from_x, floor(100 * starting_lat)::INT AS from_y,
             floor(100 * dest_lng)::INT AS to_x, floor(100 * dest_lat)::INT AS to_y
         FROM rides WHERE {_has_point("starting")} AND {_has_point("dest")})"""
 
@@ -75,7 +76,8 @@ RIDE_HOURLY_DEMAND = f"""
 RIDE_DAILY_TREND = f"""
     WITH {RIDES},
     days AS (
-        SELECT city_id, departed::DATE AS ride_date, count(*) AS total FROM rides WHERE departed IS NOT NULL GROUP BY ALL)
+        SELECT city_id, departed::DATE AS ride_date, count(*) AS total
+        FROM rides WHERE departed IS NOT NULL GROUP BY ALL)
     SELECT d.city_id, d.ride_date, d.total, sum(e.total) FILTER (d.ride_date - e.ride_date < 7)::BIGINT AS total_7d,
         d.total / sum(e.total) FILTER (d.ride_date - e.ride_date = 7) AS week_ratio
     FROM days d JOIN days e ON d.city_id IS NOT DISTINCT FROM e.city_id AND d.ride_date - e.ride_date BETWEEN 0 AND 7
@@ -83,7 +85,8 @@ RIDE_DAILY_TREND = f"""
 
 RIDE_PICKUP_WAITS = f"""
     WITH {RIDES},
-    waits AS (SELECT city_id, product_id, epoch({valid_time("arrive_time")})::BIGINT - ts AS wait FROM rides WHERE type = 0)
+    waits AS (
+        SELECT city_id, product_id, epoch({valid_time("arrive_time")})::BIGINT - ts AS wait FROM rides WHERE type = 0)
     SELECT city_id, product_id, count(*) AS rides, avg(wait) AS mean_wait,
         list(wait ORDER BY wait)[(count(*) + 1) // 2] AS median_wait,
         list(wait ORDER BY wait)[(9 * count(*) + 9) // 10] AS p90_wait

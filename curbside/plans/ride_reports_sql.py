@@ -38,7 +38,8 @@ _SQL_TRAFFIC = f"coalesce({_named('traffic_type', codes.SQL_TRAFFIC_NAMES)}, '{c
 _WEEKDAY = _named("isodow(departed)", codes.WEEKDAY_NAMES)
 
 _PRODUCT_AND_TIMELINESS = f"""
-    SELECT 'product' AS report, product_id AS code, {_PRODUCT} AS label, count(*) AS total FROM rides GROUP BY product_id
+    SELECT 'product' AS report, product_id AS code, {_PRODUCT} AS label, count(*) AS total
+    FROM rides GROUP BY product_id
     UNION ALL SELECT 'timeliness', type, {_TIMELINESS}, count(*) FROM rides GROUP BY type"""
 
 REPORT_PRODUCT = f"WITH {RIDES} SELECT {_PRODUCT} AS order_type, count(*) AS total FROM rides GROUP BY product_id"

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.rides import loading
-from curbside.rides.shaping import RIDE_IDENTITY, parse_ride_lines
+from curbside.rides.shaping import RIDE_IDENTITY, current_rides, parse_ride_lines
 from curbside.sources.datasets import RIDE_CSV_LINES, RIDE_DELETES, RIDE_FIELDS, RIDE_ORDERS
 from curbside.sources.inference import infer_csv_types
 from curbside.sources.text_files import without_headers, write_csv_bundles
 from curbside.streaming.runner import StreamSettings, await_stream
 from curbside.table import COMMIT_TIME, VersionedTable
-from curbside.table.maintenance import delete_and_count
+from curbside.table.maintenance import delete_and_count, explain_deletes
 from curbside.workspace import scratch_folder, write_and_read
 
 
@@ -62,6 +62,12 @@ def ride_bulk_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.snapshot().select(*RIDE_IDENTITY, "departure_time", "pre_total_fee")
 
 
+def ride_delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of each delete request whether it hits a ride, names the wrong date, or names no known order."""
+    rides = current_rides(RIDE_ORDERS.read(spark, data_dir))
+    return explain_deletes(rides, RIDE_DELETES.read(spark, data_dir), loading.RIDE_TABLE)
+
+
 def ride_partition_expiry(spark: SparkSession, data_dir: str, keep_from: date = date(2022, 2, 21)) -> DataFrame:
     """Drop the ride partitions before a retention date, and count what went and what stayed."""
     return loading.expire_partitions(stored_rides(spark, data_dir), keep_from)

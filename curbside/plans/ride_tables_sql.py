@@ -15,7 +15,8 @@ def _typed(text: str, type_name: str) -> str:
 _PLACES = {name: f"fields[{place}]" for place, name in enumerate(RIDE_FIELDS, 1)}
 _TYPED_FIELDS = ", ".join(f'{_typed(_PLACES[name], kind)} AS "{name}"' for name, kind in RIDE_FIELDS.items())
 _UNREADABLE = " ".join(f"WHEN {text} <> '' AND \"{name}\" IS NULL THEN '{name}'" for name, text in _PLACES.items())
-_TABLE_COLUMNS = ", ".join([*(name for name in RIDE_FIELDS if name not in ("year", "month", "day")), "partitionpath", "ts"])
+_KEPT_FIELDS = [name for name in RIDE_FIELDS if name not in ("year", "month", "day")]
+_TABLE_COLUMNS = ", ".join([*_KEPT_FIELDS, "partitionpath", "ts"])
 
 _SPLIT_LINES = """
     split_lines AS MATERIALIZED (
@@ -54,7 +55,8 @@ RIDE_CORRECTIONS_UPSERT = f"""
     WITH {RIDES}, {_DELIVERY}
     SELECT d.order_id, d.partitionpath, d.departure_time, d.pre_total_fee, d.start_dest_distance,
         if(r.order_id IS NULL, 'inserted', 'updated') AS outcome
-    FROM delivered d LEFT JOIN rides r ON d.order_id = r.order_id AND d.partitionpath IS NOT DISTINCT FROM r.partitionpath
+    FROM delivered d LEFT JOIN rides r
+        ON d.order_id = r.order_id AND d.partitionpath IS NOT DISTINCT FROM r.partitionpath
     UNION ALL
     SELECT r.order_id, r.partitionpath, r.departure_time, r.pre_total_fee, r.start_dest_distance, 'kept'
     FROM rides r ANTI JOIN delivered d
@@ -66,6 +68,15 @@ RIDE_BULK_DELETE = f"""
     FROM rides r ANTI JOIN ride_deletes d
         ON d.order_id = r.order_id AND nullif(d.partitionpath, '') IS NOT DISTINCT FROM r.partitionpath"""
 
+RIDE_DELETE_AUDIT = f"""
+    WITH {RIDES},
+    asked AS (SELECT order_id, nullif(partitionpath, '') AS path, count(*) AS requests FROM ride_deletes GROUP BY 1, 2)
+    SELECT asked.order_id, path AS partitionpath, requests,
+        CASE WHEN count(rides.order_id) = 0 THEN 'unknown_key'
+            WHEN bool_or(rides.partitionpath IS NOT DISTINCT FROM path) THEN 'deletes'
+            ELSE 'other_partition' END AS outcome
+    FROM asked LEFT JOIN rides ON asked.order_id = rides.order_id GROUP BY 1, 2, 3"""
+
 RIDE_PARTITION_EXPIRY = f"""
     WITH {RIDES}
     SELECT *, if(ride_date < DATE '2022-02-21', 0, rows_before) AS rows_after
@@ -80,7 +91,8 @@ RIDE_CSV_INFER_TYPES = f"""
     SELECT h.file_name, h.position, h.text AS column_name,
         CASE WHEN count(v.text) = 0 THEN 'string'
             WHEN bool_and(regexp_full_match(v.text, '{INTEGER}') AND try_cast(v.text AS INT) IS NOT NULL) THEN 'int'
-            WHEN bool_and(regexp_full_match(v.text, '{INTEGER}') AND try_cast(v.text AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN bool_and(regexp_full_match(v.text, '{INTEGER}') AND try_cast(v.text AS BIGINT) IS NOT NULL)
+                THEN 'bigint'
             WHEN bool_and(regexp_full_match(v.text, '{DECIMAL}')) THEN 'double'
             WHEN bool_and({valid_time("v.text")} IS NOT NULL) THEN 'timestamp'
             ELSE 'string' END AS inferred_type,

@@ -25,7 +25,8 @@ def winning_rides(orders: str) -> str:
                 SELECT *, nullif(concat_ws('-', year, month, day), '') AS partitionpath,
                     {valid_time("departure_time")} AS departed
                 FROM {orders} WHERE order_id IS NOT NULL))
-        QUALIFY row_number() OVER (PARTITION BY order_id, partitionpath ORDER BY ts DESC NULLS LAST, line_no DESC) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id, partitionpath ORDER BY ts DESC NULLS LAST, line_no DESC) = 1"""
 
 
 INTEGER = r"[+-]?\d+"

@@ -13,7 +13,7 @@ from curbside.streaming.replay import Replay
 from curbside.streaming.sinks import start_upserts
 from curbside.table import COMMIT_TIME, Precedence, Storage, TableSpec, VersionedTable, parse_instant
 from curbside.table.changes import change_feed, newest_rows, recent_commits, snapshots
-from curbside.table.maintenance import expire_history
+from curbside.table.maintenance import expire_history, storage_report
 from curbside.trips import history, loading
 from curbside.trips.history import TRIP_IDENTITY
 from curbside.trips.loading import TRIP_TABLE
@@ -126,6 +126,16 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_history(TRIP_CHANGES.read(spark, data_dir))
 
 
+def trip_stale_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the updates that put older data over newer, to decide whether the table should merge by event time."""
+    return history.stale_writes(TRIP_CHANGES.read(spark, data_dir))
+
+
+def trip_table_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored and the live rows in each partition of the merge-on-read table, to plan compaction."""
+    return storage_report(_table_with_history(spark, data_dir))
+
+
 def trip_commit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each commit: rows received, merged away, inserted, updated and deleted, and the size after it."""
     return history.commit_stats(TRIP_CHANGES.read(spark, data_dir))

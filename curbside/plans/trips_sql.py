@@ -17,7 +17,8 @@ def _same_trip(one: str, other: str) -> str:
 
 def _field(name: str, sql_type: str) -> str:
     kinds = {"VARCHAR": "'VARCHAR'", "BIGINT": "'BIGINT', 'UBIGINT'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
-    return f"CASE WHEN json_type(body, '{name}') IN ({kinds[sql_type]}) THEN try_cast(body ->> '{name}' AS {sql_type}) END"
+    fits = f"json_type(body, '{name}') IN ({kinds[sql_type]})"
+    return f"CASE WHEN {fits} THEN try_cast(body ->> '{name}' AS {sql_type}) END"
 
 
 _WINNERS = """
@@ -129,10 +130,21 @@ TRIP_CHANGE_FEED = f"""
 
 TRIP_VERSION_HISTORY = f"""
     WITH {_VERSIONS}
-    SELECT uuid, partitionpath, (row_number() OVER (PARTITION BY uuid, partitionpath ORDER BY commit_time))::INT AS version,
+    SELECT uuid, partitionpath,
+        (row_number() OVER (PARTITION BY uuid, partitionpath ORDER BY commit_time))::INT AS version,
         commit_time AS valid_from, valid_to, ended_by, ts, fare
     FROM versions"""
 
+TRIP_STALE_WRITES = f"""
+    WITH {_VERSIONS}
+    SELECT n.uuid, n.partitionpath, n.commit_time, o.commit_time AS replaced_commit_time, n.ts, o.ts AS replaced_ts
+    FROM versions o JOIN versions n ON {_same_trip("o", "n")} AND o.valid_to = n.commit_time WHERE n.ts < o.ts"""
+
+TRIP_TABLE_STORAGE = f"""
+    WITH {_WINNERS}
+    SELECT w.partitionpath, count(*) AS stored_rows, count(l.uuid) AS live_rows
+    FROM winners w LEFT JOIN {_live()} l ON {_same_trip("w", "l")} AND w.commit_time = l.commit_time GROUP BY 1"""
+
 TRIP_COMMIT_STATS = f"""
     WITH {_WINNERS},
     steps AS (

@@ -94,7 +94,7 @@ def approximate_quantiles(
     rides: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Estimate fee and distance quantiles per city from mergeable sketches, within 1 / ``accuracy`` in rank."""
-    measures = rides.select("city_id", F.col("pre_total_fee").alias("fee"), F.col("start_dest_distance").alias("distance"))
+    measures = rides.select("city_id", "pre_total_fee", "start_dest_distance").toDF("city_id", "fee", "distance")
     values = measures.unpivot("city_id", None, "measure", "value").dropna(subset="value")
     sketched = values.groupBy("city_id", "measure").agg(
         F.count("*").alias("n"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.joins import lookup
 from curbside.rides.shaping import RIDE_IDENTITY, RIDE_RANKING, parse_ride_lines, partition_date, shape_rides
+from curbside.session import run_together
 from curbside.sources.datasets import RIDE_FIELDS
 from curbside.sources.text_files import number_lines, read_csv_lines, stream_csv_files
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
@@ -53,8 +55,9 @@ def load_csv(
 def load_export(orders: DataFrame, table_name: str, table_path: str) -> VersionedTable:
     """Replace the ride table by a typed export, in one commit. Rows without an order id are quarantined."""
     table = VersionedTable(orders.sparkSession, table_path, replace(RIDE_TABLE, name=table_name))
-    table.quarantine("export_rows").add(orders.where("order_id is null"))
-    table.overwrite(shape_rides(orders.where("order_id is not null")), tiebreak=["line_no"])
+    quarantine = partial(table.quarantine("export_rows").add, orders.where("order_id is null"))
+    overwrite = partial(table.overwrite, shape_rides(orders.where("order_id is not null")), tiebreak=["line_no"])
+    run_together(table.spark, [quarantine, overwrite])
     return table
 
 

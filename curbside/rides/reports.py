@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from curbside.functions.times import epoch_seconds, weekday_of
 from curbside.operators.frames import union_all
 from curbside.rides import codes
 from curbside.rides.shaping import partition_date
+from curbside.session import run_together
 from curbside.table import VersionedTable
 from curbside.workspace import cached, write_and_read
 
@@ -86,7 +88,8 @@ def run_reports(spark: SparkSession, table_path: str, output_path: str, strict:
             "distance": distance_report(summary),
             "weekday": weekday_report(summary, strict),
         }
-        return {name: write_and_read(report, f"{output_path}/{name}") for name, report in reports.items()}
+        deliveries = [partial(write_and_read, report, f"{output_path}/{name}") for name, report in reports.items()]
+        return dict(zip(reports, run_together(spark, deliveries), strict=True))
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:

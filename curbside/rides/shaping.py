@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.numbers import parse_number, zero_padded
-from curbside.functions.records import csv_fields
+from curbside.functions.numbers import zero_padded
 from curbside.functions.text import empty_to_null, is_filled, matches
 from curbside.functions.times import epoch_seconds, real_date
 from curbside.operators.frames import with_computed
 from curbside.operators.latest import latest_per_key
 from curbside.sources.datasets import RIDE_FIELDS
+from curbside.sources.text_files import with_csv_fields
 
 RIDE_IDENTITY = ("order_id", "partitionpath")
 RIDE_RANKING = ("ts", "line_no")
@@ -24,23 +24,14 @@ def parse_ride_lines(lines: DataFrame) -> DataFrame:
     leftmost) and ``missing_key``. Invalid times and unknown codes are no reason. Only refused lines keep their text.
     """
     filled = lines.where(is_filled(F.col("line_text")))
-    split = with_computed(filled, "fields", csv_fields(F.col("line_text")))
-    texts = {name: empty_to_null(F.get("fields", place)) for place, name in enumerate(RIDE_FIELDS)}
-    numbers = {name: parse_number(texts[name], kind) for name, kind in RIDE_FIELDS.items() if kind != "string"}
-    complete = F.size("fields") == len(RIDE_FIELDS)
-    unreadable = [F.when(F.col(name).isNull() & texts[name].isNotNull(), name) for name in numbers]
+    typed = with_csv_fields(filled, F.col("line_text"), RIDE_FIELDS)
     reason = (
-        F.when(~complete, "field_count")
+        F.when(~F.col("is_complete"), "field_count")
         .when(F.col("bad_column").isNotNull(), "bad_number")
         .when(F.col("order_id").isNull(), "missing_key")
     )
-    return (
-        split.withColumns(texts | numbers)
-        .withColumn("bad_column", F.when(complete, F.coalesce(*unreadable)))
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
-        .drop("fields")
-    )
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return with_computed(typed, "reason", reason).withColumn("line_text", refused_text).drop("is_complete")
 
 
 def shape_rides(orders: DataFrame, pad: bool = False) -> DataFrame:

@@ -69,8 +69,12 @@ class Dataset:
         return ", ".join(f"{name} {type_name}" for name, type_name in self.fields.items())
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the dataset. The declared schema saves a job and reads stored times as UTC instants."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """Scan the dataset in a data folder."""
+        return self.read_files(spark, f"{data_dir}/{self.name}.parquet")
+
+    def read_files(self, spark: SparkSession, path: str) -> DataFrame:
+        """Scan files of this form anywhere. The declared schema saves a job and reads stored times as UTC instants."""
+        return spark.read.schema(self.schema).parquet(path)
 
 
 RIDE_ORDERS = Dataset("ride_orders", {"line_no": "bigint"} | RIDE_FIELDS)

@@ -10,11 +10,16 @@ files, with each line's number and file of origin as two leading fields.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.numbers import parse_number
+from curbside.functions.records import csv_fields
+from curbside.functions.text import empty_to_null
+from curbside.operators.frames import with_computed
+
 # With quoting off and a Unicode noncharacter as separator, the CSV source drops each file's header and blank
 # lines, and leaves every other line whole.
 _WHOLE_LINES = {"header": "true", "sep": "\ufffe", "quote": "", "escape": "\ufffe"}
@@ -61,6 +66,29 @@ def number_lines(raw: DataFrame, bundled: bool = False) -> DataFrame:
     return raw.select(number.alias("line_no"), name.alias("file_name"), text.alias("line_text"))
 
 
+def with_csv_fields(lines: DataFrame, line: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add the fields of a CSV line, given by name and type, as columns. Empty and unreadable fields are null.
+
+    ``is_complete`` tells whether the line has the right number of fields. If it has, ``bad_column`` names its
+    leftmost unreadable number.
+    """
+    values, unreadable = {}, []
+    for place, (name, type_name) in enumerate(fields.items()):
+        text = F.get("_fields", place)
+        if type_name == "string":
+            values[name] = empty_to_null(text)
+        else:
+            values[name] = parse_number(text, type_name)
+            unreadable.append(F.when(F.isnull(name) & F.get("_filled", place), name))
+    # The lambda also keeps the parsing out of whole-stage code generation. There it would become one method too long
+    # for the JVM to compile, and take more than twice as long.
+    filled = F.transform("_fields", lambda field: field != "")
+    typed = with_computed(lines, "_fields", csv_fields(line)).withColumns(values | {"_filled": filled})
+    is_complete = F.size("_filled") == len(fields)
+    bad_column = F.when(is_complete, F.coalesce(*unreadable, F.lit(None).cast("string")))
+    return typed.withColumns({"is_complete": is_complete, "bad_column": bad_column}).drop("_fields", "_filled")
+
+
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop the first line of each file from archived lines. The join is on the unique number, so it is even."""
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")).select("line_no")

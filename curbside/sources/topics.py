@@ -29,6 +29,9 @@ _KAFKA_COLUMNS = {
 _SETTINGS_FILE = "_topic.json"
 _DELIVERY_DIGITS = 9
 
+# monotonically_increasing_id counts the rows of a task in this many low bits.
+_TASK_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -56,7 +59,7 @@ class KafkaTopic:
         """Stream what arrives after the first start. The connector itself records that place in ``checkpoint``."""
         return self._stream("latest", max_messages)
 
-    def publish(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value`` to the topic."""
         outgoing = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         outgoing.write.format("kafka").options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name}).save()
@@ -95,9 +98,22 @@ class FolderTopic:
         self.segment_messages = settings["segment"]
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages to the log, all or none."""
-        last = max(map(int, self._deliveries.names()), default=0)
-        self._deliveries.add(messages, _delivery_name(last + 1), self.segment_messages)
+        """Append messages that already have their envelope, all or none. A topic has one sender at a time."""
+        self._deliveries.add(messages, _delivery_name(self._next_delivery()), self.segment_messages)
+
+    def send(self, messages: DataFrame) -> None:
+        """Append ``msg_key`` and ``msg_value`` in a new envelope, as a broker would.
+
+        Each task writes to a log partition of its own. Offsets rise, with a jump from one delivery to the next.
+        """
+        place_in_task = F.monotonically_increasing_id() % 2**_TASK_ROW_BITS
+        envelope = {
+            "topic": F.lit(self._folder.path.rpartition("/")[2]),
+            "msg_partition": F.spark_partition_id(),
+            "msg_offset": place_in_task + (self._next_delivery() << _TASK_ROW_BITS),
+            "msg_time": F.current_timestamp(),
+        }
+        self.publish(messages.select("msg_key", "msg_value").withColumns(envelope))
 
     def read(self) -> DataFrame:
         """Scan all that was published so far."""
@@ -124,6 +140,9 @@ class FolderTopic:
         beyond = F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end"))
         return marked.where(beyond).select(*later.columns)
 
+    def _next_delivery(self) -> int:
+        return max(map(int, self._deliveries.names()), default=0) + 1
+
     def _stream(self, after_delivery: int, max_messages: int) -> DataFrame:
         if max_messages < self.segment_messages:
             raise ValueError(f"a batch must have room for one segment of {self.segment_messages} messages")

@@ -18,6 +18,16 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @cached_property
+    def absolute_path(self) -> str:
+        """The path with its file system, as other applications must name it."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    @cached_property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs`` or ``s3a``."""
+        return self._file_system.getUri().getScheme()
+
     def contains(self, name: str) -> bool:
         """Tell whether a file or folder of that name is here."""
         return self._file_system.exists(self._hadoop_path(self / name))
@@ -51,10 +61,8 @@ class Folder:
     def publish(self, staged: str, name: str) -> None:
         """Give a finished file or folder its final name, which must be free."""
         source, target = self._hadoop_path(self / staged), self._hadoop_path(self / name)
-        if self._file_system.exists(target):
-            raise FileExistsError(self / name)
-        if not self._file_system.rename(source, target):
-            raise OSError(f"could not publish {self / name}")
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise FileExistsError(self / name) if self.contains(name) else OSError(f"could not publish {self / name}")
 
     def create_temporary(self, prefix: str) -> Folder:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

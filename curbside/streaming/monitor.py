@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import logging
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
+_LOG = logging.getLogger(__name__)
+
 
 class BatchReport(NamedTuple):
     """One finished micro-batch. ``backlog`` counts the messages still waiting after it, if that is known."""
@@ -72,6 +75,18 @@ class StreamMonitor:
             yield BatchReport(name, progress["batchId"], progress["numInputRows"], duration, backlog)
 
 
+def await_and_log(*queries: StreamingQuery) -> None:
+    """Log every batch of some streams until one of them ends or the wait is interrupted, then stop them all."""
+    monitor = StreamMonitor(queries)
+    _LOG.info("running: %s", ", ".join(monitor.running()))
+    try:
+        for report in monitor.watch(poll_seconds=1):
+            _LOG.info("%s batch %d took in %d rows in %d ms, backlog %s", *report)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def offset_backlog(sources: list[dict]) -> int | None:
     """Sum, from a progress report, how far the Kafka sources are behind their topics; None if there are none."""
     lags = [

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.frames import split_at
-from curbside.sources.topics import FolderTopic
+from curbside.sources.topics import SEGMENT_MESSAGES, FolderTopic
 from curbside.streaming.runner import StreamSettings, await_stream
 from curbside.table import TableSpec, VersionedTable
 from curbside.workspace import scratch_folder
 
 CATCH_UP_MESSAGES_PER_CORE = 1_000_000
 
-_SMALLEST_SEGMENT = 5_000
+# With several files for each core, a batch that is only half full still keeps all cores at work.
+_SEGMENTS_PER_CORE = 4
 
 
 class Replay:
@@ -45,7 +46,7 @@ class Replay:
         cores = self.spark.sparkContext.defaultParallelism
         catch_up = min(math.ceil(self.size / min_batches) + cores, cores * CATCH_UP_MESSAGES_PER_CORE)
         self.max_messages = max_messages or catch_up
-        segments_per_batch = max(1, min(cores, self.max_messages // _SMALLEST_SEGMENT))
+        segments_per_batch = max(1, min(cores * _SEGMENTS_PER_CORE, self.max_messages // SEGMENT_MESSAGES))
         segment = self.max_messages // segments_per_batch
         self.topic = FolderTopic(self.spark, self.folder / "topic", archive.schema.toDDL(), segment)
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbside.session import default_settings
+from curbside.session import default_settings, is_local
+from curbside.storage import Folder
 
 # Streams that drop nothing for lateness keep their state for good, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -19,6 +20,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's usual checkpoint writer starts several processes for every file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -83,5 +91,13 @@ def await_stream(query: StreamingQuery) -> None:
 def _start(stream: DataFrame, writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = writer.queryName(settings.name).option("checkpointLocation", settings.checkpoint).trigger(**trigger)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _stream_defaults(stream.sparkSession, settings.checkpoint)):
         return writer.start()
+
+
+def _stream_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    defaults = _STATE_SETTINGS | (_LOCAL_DISK_SETTINGS if Folder(spark, checkpoint).scheme == "file" else {})
+    if is_local(spark):
+        # Every shuffle partition has state stores of its own, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults

@@ -10,12 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.sources.batches import BatchFolder
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.table import COMMIT_TIME, VersionedTable
-from curbside.table.maintenance import compact
+from curbside.table.maintenance import compact_if_due
 from curbside.workspace import cached
 
-COMPACT_FROM_FOLDERS = 32
-"""A stream compacts a partition once it has this many folders, which bounds the work of merging on read."""
-
 PREVIEW_ROWS = 10
 
 _ALL_ROWS = 2**31 - 1
@@ -30,9 +27,8 @@ def upsert_batch(
         # The rows are stored already, but stateful operators save their state only if the batch is computed.
         rows.write.format("noop").mode("append").save()
         return
-    commit = table.upsert(rows, progress={batch.stream: batch.number, **(progress or {})})
-    if any(len(folders) >= COMPACT_FROM_FOLDERS for folders in commit.folders.values()):
-        compact(table, COMPACT_FROM_FOLDERS)
+    table.upsert(rows, progress={batch.stream: batch.number, **(progress or {})})
+    compact_if_due(table)
 
 
 def start_upserts(stream: DataFrame, table: VersionedTable, settings: StreamSettings) -> StreamingQuery:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import union_all
+from curbside.operators.joins import lookup
 from curbside.operators.latest import numbered_top
 from curbside.table import merge
-from curbside.table.instants import EPOCH
+from curbside.table.instants import EPOCH, parse_instant
 from curbside.table.merge import VALID_TO
 from curbside.table.spec import COMMIT_TIME, DELETED
 from curbside.table.timeline import Commit
@@ -59,8 +60,17 @@ def preview(table: VersionedTable, as_of: str | None = None, count: int = 5) ->
 
 
 def snapshots(table: VersionedTable, instants: list[str], name: str) -> DataFrame:
-    """Stack the snapshots as of some instants, with the instant in a column called ``name``."""
-    return union_all(table.snapshot(instant).withColumn(name, F.lit(instant)) for instant in instants)
+    """Stack the snapshots as of some ascending instants, with the instant in a column called ``name``.
+
+    Versions that only append to each other share one scan and one merge.
+    """
+    commits = [table.version(instant) for instant in instants]
+    if len(commits) == 1 or not _only_append(commits):
+        stamped = zip(commits, instants, strict=True)
+        return union_all(table.read(commit).withColumn(name, F.lit(instant)) for commit, instant in stamped)
+    versions = merge.lifetimes(table.files.scan(sorted(commits[-1].all_folders), commits[-1].schema), table.spec)
+    held = [F.when(merge.holds_at(parse_instant(instant)), instant) for instant in instants]
+    return versions.withColumn(name, F.explode(F.array_compact(F.array(*held)))).drop(DELETED, VALID_TO)
 
 
 def change_feed(table: VersionedTable, before: str, after: str | None = None) -> DataFrame:
@@ -88,29 +98,34 @@ def change_feed(table: VersionedTable, before: str, after: str | None = None) ->
     return both.select("identity.*", change.alias("change"), "old", "new").where(F.col("change").isNotNull())
 
 
-def signed_changes(table: VersionedTable, begin: str | None, instants: list[str]) -> DataFrame:
-    """Return the rows that entered and left the table in ``instants``, the commits that follow ``begin``.
+def signed_changes(table: VersionedTable, begin: str | None, commits: list[Commit]) -> DataFrame:
+    """Return the rows that entered and left the table in ``commits``, the versions that follow ``begin``.
 
     Each row has the table's columns, ``SIGN``, and as ``COMMIT_TIME`` the commit that moved it. An update is one
     row leaving and one entering, so any sum or count can be kept current by adding these up. Without ``begin``
     the changes start from an empty table.
     """
-    commits = [table.version(instant) for instant in instants]
     base = table.version(begin) if begin else Commit(0, EPOCH, "empty", table.spec, commits[0].schema)
-    if all(commit.appended for commit in commits) and (begin or commits[0].sequence == 1):
+    if _only_append([base, *commits]):
         return _moves_from_log(table, base, commits)
     return union_all(_moves_from_snapshots(table, *pair) for pair in pairwise([base, *commits]))
 
 
+def _only_append(commits: list[Commit]) -> bool:
+    return all(before.all_folders <= after.all_folders for before, after in pairwise(commits))
+
+
 def _moves_from_log(table: VersionedTable, base: Commit, commits: list[Commit]) -> DataFrame:
-    """Read the appended changes, and look up only the stored rows that they replace."""
-    log = table.files.scan([folder for commit in commits for folder in commit.appended.values()], base.schema)
-    stored = table.read(base, {label for commit in commits for label in commit.appended})
-    versions = merge.versions(stored.withColumn(DELETED, F.lit(False)), log, table.spec)
-    enters = F.struct(F.col(COMMIT_TIME).alias("instant"), F.lit(1).alias("sign"))
-    leaves = F.struct(F.col(VALID_TO).alias("instant"), F.lit(-1).alias("sign"))
-    moves = versions.select(*base.schema.names, F.inline(F.array(enters, leaves)).alias(COMMIT_TIME, SIGN))
-    return moves.where(F.col(COMMIT_TIME) > base.instant)
+    """Read the appended changes, and merge them with the stored changes of their own keys alone."""
+    spec, last = table.spec, commits[-1]
+    log = table.files.scan(sorted(last.all_folders - base.all_folders), base.schema)
+    earlier = [folder for label in sorted(last.differing_partitions(base)) for folder in base.folders.get(label, [])]
+    contested = lookup(table.files.scan(earlier, base.schema), log.select(*spec.identity), spec.identity, "semi")
+    versions = merge.lifetimes(contested.unionByName(log), spec)
+    # A version that was adopted or compacted holds rows older than itself. They enter with that version.
+    entered = F.when(F.col(COMMIT_TIME) > base.instant, F.greatest(COMMIT_TIME, F.lit(commits[0].instant)))
+    both = F.stack(F.lit(2), entered, F.lit(1), F.col(VALID_TO), F.lit(-1)).alias(COMMIT_TIME, SIGN)
+    return versions.select(*base.schema.names, both).where(F.col(COMMIT_TIME) > base.instant)
 
 
 def _moves_from_snapshots(table: VersionedTable, before: Commit, after: Commit) -> DataFrame:

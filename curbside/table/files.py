@@ -9,11 +9,11 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from curbside.functions.text import matches
+from curbside.functions.text import matches, quote_name, quote_text
 from curbside.operators.frames import empty_frame, union_all
 from curbside.session import default_settings
 from curbside.storage import Folder
@@ -30,8 +30,13 @@ _PLAIN_LABEL_PATTERN = r"[A-Za-z0-9-][A-Za-z0-9 ._/=:-]{0,63}"
 _DIGEST_MARK = "~"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# Opening a file costs far more than a few rows do, so even small folders are worth writing side by side.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Rows are shuffled into at least this many pieces, so that adaptive execution can pack them into even tasks.
+_MIN_SHUFFLE_PIECES = 256
+_MIN_TASK_MEGABYTES, _MAX_TASK_MEGABYTES = 8, 64
+
+# Spark lists more than 32 folders with a job of its own, which pays only where listing is slow.
+_QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+_QUICKLY_LISTED_SCHEMES = ("file", "hdfs")
 
 
 def partition_label(spec: TableSpec) -> Column:
@@ -60,36 +65,28 @@ class DataFiles:
         self._spec = spec
         self._own_folders: set[str] = set()
 
-    def write(self, rows: DataFrame, versions: Column, drop: Iterable[str] = ()) -> dict[str, dict[str, str]]:
-        """Write each row once for every non-null instant in the array ``versions``.
+    def write(self, rows: DataFrame, instant: str, copied: DataFrame | None = None) -> dict[str, str]:
+        """Write the folders of one version, and return them by partition label.
 
-        ``versions`` may use ``LABEL`` and the columns in ``drop``, which are not stored.
+        ``copied`` rows come straight from a :meth:`scan`. They are grouped by partition already, so each task
+        writes what it reads, without a shuffle.
+        """
+        placed = self._rebalanced(rows)
+        if copied is not None:
+            placed = placed.unionByName(self._labelled(copied))
+        return self._save(placed.withColumn(_VERSION, F.lit(instant))).get(instant, {})
 
-        Rows are rebalanced by partition, which spreads a large partition over many tasks and keeps a small one
-        in one file. They are copied into their versions only after that shuffle.
+    def write_versions(self, rows: DataFrame, versions: Column, drop: Iterable[str] = ()) -> dict[str, dict[str, str]]:
+        """Write each row once for every instant in the array ``versions``; return the folders by instant and label.
 
-        Returns:
-            The new folders, by instant and then by partition label.
+        ``versions`` may use ``LABEL`` and the columns in ``drop``, which are not stored. Rows are copied into their
+        versions only after the shuffle.
         """
-        partition = self._spec.partition
-        rows = rows.withColumn(LABEL, partition_label(self._spec))
-        if partition:
-            rows = rows.hint("rebalance", LABEL)
-        rows = rows.withColumn(_VERSION, F.explode(versions)).where(F.col(_VERSION).isNotNull())
-        if partition:
-            text = F.when(F.col(LABEL).startswith(_DIGEST_MARK), F.col(partition))
-            rows = rows.withColumns({_PARTITION_TEXT: text, partition: F.col(LABEL)})
-        write = f"{_WRITE}={uuid.uuid4().hex}"
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS if partition else {}):
-            levels = [_VERSION, partition] if partition else [_VERSION]
-            rows.drop(LABEL, *drop).write.partitionBy(*levels).parquet(self._root / write)
-        written = self._list(write)
-        self._own_folders.update(folder for folders in written.values() for folder in folders.values())
-        return written
+        return self._save(self._rebalanced(rows).withColumn(_VERSION, F.explode(versions)).drop(*drop))
 
     def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """Read folders as they are, unmerged: the table's columns, ``COMMIT_TIME`` and ``DELETED``."""
-        stored = StructType([*schema, StructField(COMMIT_TIME, StringType()), StructField(DELETED, BooleanType())])
+        stored = _with_marks(schema)
         folders = list(folders)
         plain = [folder for folder in folders if f"={_DIGEST_MARK}" not in folder]
         digested = [folder for folder in folders if f"={_DIGEST_MARK}" in folder]
@@ -99,7 +96,29 @@ class DataFiles:
             scans.append(self._read(digested, stored).withColumn(self._spec.partition, F.col(_PARTITION_TEXT)))
         if not scans:
             return empty_frame(self._root.spark, stored)
-        return union_all(scans).selectExpr(*(f"`{name}`" for name in stored.names))
+        return union_all(scans).selectExpr(*map(quote_name, stored.names))
+
+    def define_in_catalog(self, name: str, folders: Iterable[str], schema: StructType) -> str:
+        """Enter folders as partitions of an external catalog table, and return the SQL query that reads just those."""
+        spark, partition = self._root.spark, self._spec.partition
+        levels = [_WRITE, _VERSION, *([partition] if partition else [])]
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({_with_hidden(_with_marks(schema)).toDDL()}) USING parquet
+            PARTITIONED BY ({", ".join(map(quote_name, levels))}) LOCATION {quote_text(self._root.absolute_path)}"""
+        )
+        added, chosen = [], []
+        for folder in sorted(folders):
+            values = [quote_text(_folder_value(part) or None) for part in folder.split("/")]
+            place = ", ".join(f"{quote_name(level)} = {value}" for level, value in zip(levels, values, strict=True))
+            added.append(f"PARTITION ({place})")
+            chosen.append(f"concat_ws('/', {', '.join(values)})")
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        columns = {column: quote_name(column) for column in [*schema.names, COMMIT_TIME]}
+        if partition:
+            columns[partition] = f"coalesce({_PARTITION_TEXT}, {columns[partition]}) AS {columns[partition]}"
+        is_chosen = f"concat_ws('/', {', '.join(map(quote_name, levels))}) IN ({', '.join(chosen) or 'NULL'})"
+        return f"SELECT {', '.join(columns.values())} FROM {name} WHERE {is_chosen} AND NOT {DELETED}"
 
     def sweep(self, needed: set[str]) -> tuple[list[str], list[str]]:
         """Remove the folders outside ``needed`` that this object wrote itself.
@@ -115,11 +134,34 @@ class DataFiles:
         left = sorted(stored - needed - self._own_folders)
         return [self._root / folder for folder in removed], [self._root / folder for folder in left]
 
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(LABEL, partition_label(self._spec))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Spread a large partition over many tasks, and keep a small one in one file."""
+        if self._spec.partition is None:
+            return self._labelled(rows)
+        pieces = max(_MIN_SHUFFLE_PIECES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return self._labelled(rows).hint("rebalance", pieces, LABEL)
+
+    def _save(self, rows: DataFrame) -> dict[str, dict[str, str]]:
+        levels, settings = [_VERSION], {}
+        if partition := self._spec.partition:
+            text = F.when(F.col(LABEL).startswith(_DIGEST_MARK), F.col(partition))
+            rows = rows.withColumns({_PARTITION_TEXT: text, partition: F.col(LABEL)})
+            levels, settings = [_VERSION, partition], _task_sizes(rows.sparkSession)
+        write = f"{_WRITE}={uuid.uuid4().hex}"
+        with default_settings(rows.sparkSession, settings):
+            rows.drop(LABEL).write.partitionBy(*levels).parquet(self._root / write)
+        written = self._list(write)
+        self._own_folders.update(folder for folders in written.values() for folder in folders.values())
+        return written
+
     def _read(self, folders: list[str], stored: StructType) -> DataFrame:
-        # Declaring the folder levels as text keeps Spark from reading '01' as a number or a day as a date.
-        hidden = [StructField(name, StringType()) for name in (_WRITE, _VERSION, _PARTITION_TEXT)]
-        reader = self._root.spark.read.schema(StructType([*stored, *hidden]))
-        return reader.option("basePath", self._root.path).parquet(*(self._root / name for name in folders))
+        spark = self._root.spark
+        reader = spark.read.schema(_with_hidden(stored)).option("basePath", self._root.path)
+        with default_settings(spark, _QUICK_LISTING if self._root.scheme in _QUICKLY_LISTED_SCHEMES else {}):
+            return reader.parquet(*(self._root / name for name in folders))
 
     def _list(self, write: str) -> dict[str, dict[str, str]]:
         versions = self._subfolders(write, _VERSION)
@@ -128,9 +170,29 @@ class DataFiles:
         return {instant: self._subfolders(folder, self._spec.partition) for instant, folder in versions.items()}
 
     def _subfolders(self, parent: str, column: str) -> dict[str, str]:
-        found = {}
-        for name in self._root.names(parent):
-            level, _, value = name.partition("=")
-            if unquote(level) == column:
-                found["" if value == _NULL_FOLDER_VALUE else unquote(value)] = f"{parent}/{name}"
-        return found
+        names = [name for name in self._root.names(parent) if unquote(name.partition("=")[0]) == column]
+        return {_folder_value(name): f"{parent}/{name}" for name in names}
+
+
+def _folder_value(name: str) -> str:
+    value = name.partition("=")[2]
+    return "" if value == _NULL_FOLDER_VALUE else unquote(value)
+
+
+def _with_marks(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(COMMIT_TIME, StringType()), StructField(DELETED, BooleanType())])
+
+
+def _with_hidden(stored: StructType) -> StructType:
+    """Declare the folder levels as text, which keeps Spark from reading '01' as a number or a day as a date."""
+    return StructType([*stored, *(StructField(name, StringType()) for name in (_WRITE, _VERSION, _PARTITION_TEXT))])
+
+
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """Size the writing tasks so that a small cluster keeps its cores busy and a large one writes large files."""
+    megabytes = min(max(spark.sparkContext.defaultParallelism, _MIN_TASK_MEGABYTES), _MAX_TASK_MEGABYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{megabytes}m",
+        # Opening a file costs far more than a few rows do, so even small folders are worth writing side by side.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }

@@ -10,11 +10,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.text import empty_to_null
+from curbside.operators.joins import lookup
 from curbside.table.instants import next_instant
-from curbside.table.spec import DELETED
+from curbside.table.spec import DELETED, TableSpec
 from curbside.table.timeline import Commit
 from curbside.table.versioned import VersionedTable
 
+COMPACT_FROM_FOLDERS = 32
+"""Standing writers compact a partition once it has this many folders, which bounds the work of merging on read."""
+
 _LOG = logging.getLogger(__name__)
 
 
@@ -49,6 +54,30 @@ def delete_and_count(table: VersionedTable, keys: DataFrame) -> RowCounts:
     return counts
 
 
+def storage_report(table: VersionedTable) -> DataFrame:
+    """Count each partition's ``stored_rows`` and ``live_rows``. A compaction would drop the difference."""
+    head = table.version()
+    stored = table.files.scan(sorted(head.all_folders), head.schema)
+    by = [table.spec.partition] if table.spec.partition else []
+    both = stored.select(*by, F.lit(False).alias("is_live")).union(table.read(head).select(*by, F.lit(True)))
+    is_live = F.col("is_live")
+    return both.groupBy(*by).agg(F.count_if(~is_live).alias("stored_rows"), F.count_if(is_live).alias("live_rows"))
+
+
+def explain_deletes(rows: DataFrame, requests: DataFrame, spec: TableSpec) -> DataFrame:
+    """Tell what each distinct delete request would do to the live rows of a partitioned table.
+
+    A delete that misses is silent, so a request with a misspelt partition would leave its row in place unnoticed.
+    ``outcome`` is ``deletes``, ``other_partition`` (the key is stored, but elsewhere) or ``unknown_key``.
+    """
+    partition = empty_to_null(F.col(spec.partition)).alias(spec.partition)
+    asked = requests.groupBy(*spec.key, partition).agg(F.count("*").alias("requests"))
+    exact = rows.select(*spec.identity, F.lit("deletes").alias("_exact"))
+    anywhere = rows.select(*spec.key).distinct().withColumn("_anywhere", F.lit("other_partition"))
+    found = lookup(lookup(asked, exact, spec.identity, "left"), anywhere, spec.key, "left")
+    return found.select(*asked.columns, F.coalesce("_exact", "_anywhere", F.lit("unknown_key")).alias("outcome"))
+
+
 def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
     """Merge each partition that has ``min_folders`` or more into one folder with one row per key.
 
@@ -59,7 +88,7 @@ def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
     if not due:
         return head
     rows = table.read(head, due).withColumn(DELETED, F.lit(False))
-    written = table.files.write(rows, F.array(F.lit(head.instant))).get(head.instant, {})
+    written = table.files.write(rows, head.instant)
     kept = {label: folders for label, folders in head.folders.items() if label not in due}
     draft = replace(
         head,
@@ -70,11 +99,16 @@ def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
     return table.timeline.publish(draft, head)
 
 
+def compact_if_due(table: VersionedTable) -> Commit:
+    """Compact the partitions that have reached :data:`COMPACT_FROM_FOLDERS`. Writers call this after each commit."""
+    return compact(table, COMPACT_FROM_FOLDERS)
+
+
 def drop_partitions(table: VersionedTable, labels: Collection[str]) -> Commit:
     """Remove whole partitions from the table. No data is read or written, and earlier versions keep them."""
     head = table.version()
     kept = {label: head.folders[label] for label in sorted(head.folders.keys() - set(labels))}
-    draft = replace(head, operation="drop_partitions", instant=next_instant(head.instant), folders=kept, appended={})
+    draft = replace(head, operation="drop_partitions", instant=next_instant(head.instant), folders=kept)
     return table.timeline.publish(draft, head)
 
 
@@ -94,11 +128,9 @@ def expire_history(table: VersionedTable, keep: int) -> Cleanup:
     if keep < 1:
         raise ValueError("the newest version must be kept")
     head = table.version()
-    instants = table.timeline.instants()
-    retained = instants[-keep:]
-    if retained != instants:
-        table.timeline.publish(replace(head, operation="expire_history", oldest_readable=retained[0]), head)
-    needed: set[str] = set()
-    for commit in map(table.version, retained):
-        needed.update(commit.appended.values(), *commit.folders.values())
-    return Cleanup(retained, *table.files.sweep(needed))
+    history = table.timeline.history()
+    retained = history[-keep:]
+    if len(retained) < len(history):
+        table.timeline.publish(replace(head, operation="expire_history", oldest_readable=retained[0].instant), head)
+    needed = set().union(*(commit.all_folders for commit in retained))
+    return Cleanup([commit.instant for commit in retained], *table.files.sweep(needed))

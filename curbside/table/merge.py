@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.operators.joins import lookup
 from curbside.operators.latest import latest_per_key
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, TableSpec
 
@@ -37,25 +36,18 @@ def current(log: DataFrame, spec: TableSpec, tombstones: bool = True) -> DataFra
     return latest_per_key(_accepted(log, spec), spec.identity, [COMMIT_TIME])
 
 
-def versions(stored: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
-    """Apply a log of later commits to stored rows, and return every row that ever holds, with ``VALID_TO``."""
-    if spec.precedence is Precedence.EVENT:
-        return _lifetimes(_accepted(stored.unionByName(log), spec), spec)
-    # Any change ends a stored row, so a join is enough. If the log is small, the stored rows are not shuffled.
-    first_change = log.groupBy(*spec.identity).agg(F.min(COMMIT_TIME).alias(VALID_TO))
-    return lookup(stored, first_change, spec.identity, "left").unionByName(_lifetimes(log, spec))
+def lifetimes(log: DataFrame, spec: TableSpec) -> DataFrame:
+    """Return every row that holds at some time, with ``VALID_TO``."""
+    in_commit_order = Window.partitionBy(*spec.identity).orderBy(COMMIT_TIME)
+    ended = _accepted(log, spec).withColumn(VALID_TO, F.lead(COMMIT_TIME).over(in_commit_order))
+    return ended.where(~F.col(DELETED))
 
 
 def holds_at(instant: str) -> Column:
-    """Tell whether a row of :func:`versions` is part of the table as of an instant."""
+    """Tell whether a row of :func:`lifetimes` is part of the table as of an instant."""
     return (F.col(COMMIT_TIME) <= instant) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > instant))
 
 
-def _lifetimes(log: DataFrame, spec: TableSpec) -> DataFrame:
-    in_commit_order = Window.partitionBy(*spec.identity).orderBy(COMMIT_TIME)
-    return log.withColumn(VALID_TO, F.lead(COMMIT_TIME).over(in_commit_order)).where(~F.col(DELETED))
-
-
 def _accepted(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Drop the upserts that lose to the row stored when they arrive. A deletion starts the contest afresh."""
     if spec.precedence is Precedence.COMMIT:

@@ -13,15 +13,14 @@ from curbside.functions.text import empty_to_null
 from curbside.operators.frames import local_frame
 from curbside.sources.batches import BatchFolder
 from curbside.storage import Folder
-from curbside.table import merge
-from curbside.table.files import LABEL, DataFiles, folder_instant, partition_label
+from curbside.table import merge, writes
+from curbside.table.files import DataFiles, folder_instant
 from curbside.table.instants import EPOCH, next_instant, parse_instant
-from curbside.table.merge import VALID_TO
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, Storage, TableSpec
 from curbside.table.timeline import Commit, Timeline
 
 COMMITS_PER_PASS = 16
-"""How many commits :meth:`VersionedTable.replay` computes in one Spark job. A crash loses one pass at most."""
+"""How many copy-on-write commits :meth:`VersionedTable.replay` computes at once. A crash loses one pass at most."""
 
 
 class VersionedTable:
@@ -150,8 +149,7 @@ class VersionedTable:
         """Replace all that the table holds by the winning row of each key. Earlier versions become unreadable."""
         base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
         instant = _instant_after(base, instant)
-        live = merge.winners(changes, self.spec, tiebreak).where(~F.col(DELETED))
-        return self._replace_all("overwrite", base, live.withColumn(COMMIT_TIME, F.lit(instant)), instant, progress)
+        return self._replace_all("overwrite", base, self._log(changes, instant, tiebreak), instant, progress)
 
     def adopt(self, snapshot: DataFrame, instant: str) -> Commit:
         """Take over a snapshot made elsewhere at ``instant``: one row per key, each with its ``COMMIT_TIME``."""
@@ -173,22 +171,25 @@ class VersionedTable:
         deletes = DELETED in changes.columns
         head, changes = self._prepare(changes, tiebreak)
         pending = changes.where(F.col(COMMIT_TIME) > (head.instant or ""))
-        touched = self._touched_partitions(pending)
-        instants = sorted(touched)[:stop_after]
-        if any(parse_instant(instant) != instant for instant in instants):
-            raise ValueError(f"{COMMIT_TIME} must be written as yyyyMMddHHmmssSSS")
-        for start in range(0, len(instants), COMMITS_PER_PASS):
-            steps = {instant: touched[instant] for instant in instants[start : start + COMMITS_PER_PASS]}
-            due = changes.where(F.col(COMMIT_TIME).between(min(steps), max(steps)))
-            log = merge.winners(due, self.spec, tiebreak)
-            if self.spec.storage is Storage.MERGE_ON_READ:
-                drafts = self._append(head, log, list(steps), deletes)
-            else:
-                drafts = self._rewrite(head, log, steps)
-            for draft in drafts:
-                head = self.timeline.publish(replace(draft, operation="replay"), head)
+        if self.spec.storage is Storage.MERGE_ON_READ:
+            log = merge.winners(_first_commits(pending, stop_after), self.spec, tiebreak)
+            head = self._publish_replayed(writes.append(self.files, head, log, deletes), head)
+        else:
+            touched = list(writes.touched_partitions(pending, self.spec).items())[:stop_after]
+            for start in range(0, len(touched), COMMITS_PER_PASS):
+                steps = dict(touched[start : start + COMMITS_PER_PASS])
+                due = pending.where(F.col(COMMIT_TIME).between(min(steps), max(steps)))
+                drafts = writes.rewrite(self.files, head, merge.winners(due, self.spec, tiebreak), steps)
+                head = self._publish_replayed(drafts, head)
         return head if head.sequence else self.timeline.publish(replace(head, instant=EPOCH), head)
 
+    def _publish_replayed(self, drafts: list[Commit], head: Commit) -> Commit:
+        if any(parse_instant(draft.instant) != draft.instant for draft in drafts):
+            raise ValueError(f"{COMMIT_TIME} must be written as yyyyMMddHHmmssSSS")
+        for draft in drafts:
+            head = self.timeline.publish(replace(draft, operation="replay"), head)
+        return head
+
     def _commit(
         self,
         operation: str,
@@ -199,66 +200,28 @@ class VersionedTable:
     ) -> Commit:
         base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
         instant = _instant_after(base, instant)
-        stamp = {COMMIT_TIME: F.lit(instant)}
-        log = merge.winners(changes, self.spec, tiebreak).withColumns(stamp)
         if self.spec.storage is Storage.MERGE_ON_READ:
-            (draft,) = self._append(base, log, [instant], DELETED in rows.columns)
+            appended = writes.append(self.files, base, self._log(changes, instant, tiebreak), DELETED in rows.columns)
+            draft = appended[0] if appended else replace(base, instant=instant)
         elif base.folders:
-            touched = self._touched_partitions(changes.withColumns(stamp))
-            (draft,) = self._rewrite(base, log, touched or {instant: set()})
+            draft = writes.patch(self.files, base, changes, instant, tiebreak)
         else:
-            draft = self._load(base, log.where(~F.col(DELETED)), instant)
+            draft = writes.load(self.files, base, self._log(changes, instant, tiebreak), instant)
         return self.timeline.publish(replace(draft, operation=operation, progress=base.progress | progress), base)
 
     def _replace_all(
-        self, operation: str, base: Commit, rows: DataFrame, instant: str, progress: Mapping[str, int] | None
+        self, operation: str, base: Commit, log: DataFrame, instant: str, progress: Mapping[str, int] | None
     ) -> Commit:
         draft = replace(
-            self._load(base, rows, instant),
+            writes.load(self.files, base, log, instant),
             operation=operation,
             oldest_readable=instant if base.sequence or operation == "adopt" else None,
             progress=base.progress | (progress or {}),
         )
         return self.timeline.publish(draft, base)
 
-    def _load(self, base: Commit, rows: DataFrame, instant: str) -> Commit:
-        """Write merged rows as the whole content of a version."""
-        written = self.files.write(rows, F.array(F.lit(instant))).get(instant, {})
-        folders = {label: [folder] for label, folder in written.items()}
-        return replace(base, instant=instant, folders=folders, appended={}, tombstones=False)
-
-    def _append(self, base: Commit, log: DataFrame, instants: list[str], deletes: bool) -> list[Commit]:
-        """Write the changes of each commit beside the stored folders, without reading those."""
-        written = self.files.write(log, F.array(COMMIT_TIME))
-        drafts = [replace(base, tombstones=base.tombstones or deletes)]
-        for instant in instants:
-            before, appended = drafts[-1].folders, written.get(instant, {})
-            grown = {label: [*before.get(label, []), folder] for label, folder in appended.items()}
-            drafts.append(replace(drafts[-1], instant=instant, folders=before | grown, appended=appended))
-        return drafts[1:]
-
-    def _rewrite(self, base: Commit, log: DataFrame, touched: dict[str, set[str]]) -> list[Commit]:
-        """Write a new copy of each partition for each commit that touches it."""
-        labels = sorted(set().union(*touched.values()) & base.folders.keys())
-        stored = self.files.scan([folder for label in labels for folder in base.folders[label]], base.schema)
-        copies = [
-            F.when(F.col(LABEL).isin(sorted(rewritten)) & merge.holds_at(instant), instant)
-            for instant, rewritten in touched.items()
-        ]
-        written = self.files.write(merge.versions(stored, log, self.spec), F.array(*copies), drop=[VALID_TO])
-        drafts = [base]
-        for instant, rewritten in touched.items():
-            kept = {label: folders for label, folders in drafts[-1].folders.items() if label not in rewritten}
-            fresh = {label: [folder] for label, folder in written.get(instant, {}).items()}
-            drafts.append(replace(drafts[-1], instant=instant, folders=kept | fresh))
-        return drafts[1:]
-
-    def _touched_partitions(self, changes: DataFrame) -> dict[str, set[str]]:
-        """Find the partitions of each commit. The answer has one entry per folder that will be written."""
-        touched: dict[str, set[str]] = {}
-        for instant, label in changes.select(COMMIT_TIME, partition_label(self.spec)).distinct().collect():
-            touched.setdefault(instant, set()).add(label)
-        return touched
+    def _log(self, changes: DataFrame, instant: str, tiebreak: Sequence[str]) -> DataFrame:
+        return merge.winners(changes, self.spec, tiebreak).withColumn(COMMIT_TIME, F.lit(instant))
 
     def _prepare(self, rows: DataFrame, tiebreak: Sequence[str]) -> tuple[Commit, DataFrame]:
         """Check incoming rows against the table, and return the version they build on and their stored form."""
@@ -276,6 +239,13 @@ class VersionedTable:
         return base, rows.withColumns(adjusted)
 
 
+def _first_commits(changes: DataFrame, count: int | None) -> DataFrame:
+    if count is None:
+        return changes
+    first = changes.select(COMMIT_TIME).distinct().orderBy(COMMIT_TIME).limit(count).collect()
+    return changes.where(F.col(COMMIT_TIME).isin([instant for (instant,) in first]))
+
+
 def _instant_after(base: Commit, wanted: str | None) -> str:
     instant = next_instant(base.instant) if wanted is None else parse_instant(wanted)
     if base.instant is not None and instant <= base.instant:

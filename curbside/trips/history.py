@@ -52,6 +52,20 @@ def version_history(changes: DataFrame) -> DataFrame:
     return versions.where(is_upsert).drop("operation")
 
 
+def stale_writes(changes: DataFrame) -> DataFrame:
+    """List the updates that replaced a stored trip by one with an older ``ts``. Event precedence would refuse them."""
+    winners = latest_per_key(with_null_paths(changes), [*TRIP_IDENTITY, "commit_time"], WITHIN_COMMIT)
+    upserted_ts = F.when(F.col("operation") == "upsert", F.col("ts"))
+    replacements = winners.select(
+        *TRIP_IDENTITY,
+        "commit_time",
+        F.lag("commit_time").over(_in_commit_order()).alias("replaced_commit_time"),
+        upserted_ts.alias("ts"),
+        F.lag(upserted_ts).over(_in_commit_order()).alias("replaced_ts"),
+    )
+    return replacements.where(F.col("ts") < F.col("replaced_ts"))
+
+
 def commit_stats(changes: DataFrame) -> DataFrame:
     """Account for every row that each commit received, and give the table's size after it."""
     winners = (

@@ -61,9 +61,9 @@ def apply_commits(table: VersionedTable, changes: DataFrame, stop_after: int | N
 
 
 def import_live_trips(table: VersionedTable, changes: DataFrame) -> Commit:
-    """Fill the table with the outcome of a change log in one write. Rows keep their commit times; history is not kept."""
-    (newest,) = changes.agg(F.max("commit_time")).first()
-    return table.adopt(live_trips(changes), newest or EPOCH)
+    """Fill the table with the outcome of a change log in one write, without history. Rows keep their commit times."""
+    newest = changes.select("commit_time").orderBy(F.desc("commit_time")).first()
+    return table.adopt(live_trips(changes), newest.commit_time if newest else EPOCH)
 
 
 def reload_from(table: VersionedTable, changes: DataFrame, instant: str) -> Commit:

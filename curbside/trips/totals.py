@@ -6,33 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import cents
-from curbside.table import COMMIT_TIME, DELETED, TableSpec, VersionedTable
+from curbside.table import COMMIT_TIME, DELETED, HistoryUnavailableError, Storage, TableSpec, VersionedTable
 from curbside.table.changes import SIGN, signed_changes
+from curbside.table.instants import EPOCH
+from curbside.table.maintenance import compact_if_due
 from curbside.table.versioned import COMMITS_PER_PASS
-from curbside.workspace import materialize
 
-DRIVER_TOTALS = TableSpec("driver_totals", key=("driver",), nullable_key=True)
+DRIVER_TOTALS = TableSpec("driver_totals", key=("driver",), storage=Storage.MERGE_ON_READ, nullable_key=True)
 
 
 def refresh_driver_totals(trips: VersionedTable, totals: VersionedTable, stop_after: int | None = None) -> None:
     """Bring the totals up to date by adding the trips that each new commit wrote and taking back those it ended.
 
     The totals are committed under the instants of the trip commits. Their newest instant is thus the record of how
-    far they have come, and the totals as of any instant match the trips as of that instant.
+    far they have come, and the totals as of any instant match the trips as of that instant. Whoever restores the
+    trips to an earlier instant must restore the totals to the same one.
     """
     head = totals.timeline.head()
-    applied = head.instant if head else None
-    pending = [instant for instant in trips.timeline.instants() if instant > (applied or "")][:stop_after]
+    applied = head.instant if head and head.instant != EPOCH else None
+    if applied is not None and trips.version(applied).instant != applied:
+        raise HistoryUnavailableError(f"the totals count the commit {applied}, which the trips no longer have")
+    pending = trips.timeline.history(after=applied)[:stop_after]
     for start in range(0, len(pending), COMMITS_PER_PASS):
-        instants = pending[start : start + COMMITS_PER_PASS]
-        steps = _net_changes(signed_changes(trips, applied, instants))
+        commits = pending[start : start + COMMITS_PER_PASS]
+        steps = _net_changes(signed_changes(trips, applied, commits))
         if applied is not None:
             steps = totals.snapshot().unionByName(steps)
         so_far = Window.partitionBy("driver").orderBy(COMMIT_TIME)
         running = steps.withColumns({name: F.sum(name).over(so_far) for name in ("trips", "fare_cents")})
-        changed = running.where(F.col(COMMIT_TIME) >= instants[0]).withColumn(DELETED, F.col("trips") == 0)
-        totals.replay(materialize(changed, "changed-totals"))
-        applied = instants[-1]
+        totals.replay(running.withColumn(DELETED, F.col("trips") == 0))
+        compact_if_due(totals)
+        applied = commits[-1].instant
 
 
 def _net_changes(moves: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.session import is_local
 from curbside.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,10 +45,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")

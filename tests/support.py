@@ -1,4 +1,4 @@
-"""Helpers for comparing results and for building small inputs."""
+"""Helpers for comparing results."""
 
 import importlib
 import math
