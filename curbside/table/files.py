@@ -52,6 +52,11 @@ def partition_label(spec: TableSpec) -> Column:
     return F.when(value.isNull(), "").when(matches(value, _PLAIN_LABEL_PATTERN), value).otherwise(digest)
 
 
+def is_digest(label: str) -> bool:
+    """Tell whether a label stands in for a partition's text."""
+    return label.startswith(_DIGEST_MARK)
+
+
 def folder_instant(folder: str) -> str:
     """Return the instant for which a folder was written. None of its rows is newer."""
     return folder.split("/")[1].removeprefix(f"{_VERSION}=")

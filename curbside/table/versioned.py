@@ -14,7 +14,7 @@ from curbside.operators.frames import local_frame
 from curbside.sources.batches import BatchFolder
 from curbside.storage import Folder
 from curbside.table import merge, writes
-from curbside.table.files import DataFiles, folder_instant
+from curbside.table.files import DataFiles, folder_instant, is_digest, partition_label
 from curbside.table.instants import EPOCH, next_instant, parse_instant
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, Storage, TableSpec
 from curbside.table.timeline import Commit, Timeline
@@ -68,12 +68,15 @@ class VersionedTable:
     def partitions(self, where: Column) -> list[str]:
         """List the labels of the current partitions that meet a condition on the partition column.
 
-        The condition is tested on the labels in the commit file; no data is listed or read.
+        The condition is tested on the labels in the commit file. Data is read only for the partitions whose label is
+        a digest, and there only the partition's text.
         """
-        column = self.spec.partition
-        labels = [(label or None,) for label in self.version().folders]
-        chosen = local_frame(self.spark, labels, f"`{column}` string").where(where)
-        return [label or "" for (label,) in chosen.collect()]
+        head, column = self.version(), self.spec.partition
+        plain = [(label or None,) for label in head.folders if not is_digest(label)]
+        digested = [folders[0] for label, folders in head.folders.items() if is_digest(label)]
+        texts = self.files.scan(digested, head.schema).select(column).distinct()
+        chosen = texts.union(local_frame(self.spark, plain, "text string")).where(where)
+        return [label for (label,) in chosen.select(partition_label(self.spec)).collect()]
 
     def snapshot(self, as_of: str | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """Read the live rows with their ``COMMIT_TIME``: now or as of an instant, in all or some partitions."""
