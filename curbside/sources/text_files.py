@@ -5,7 +5,8 @@ Loaders parse lines rather than files, so that a refused line can be quarantined
 
 CSV files come in two forms. *Plain* files are ordinary CSV with a header; their ``line_no`` is a struct that
 sorts by file name and then by place in the file. *Bundles* pack the lines of many small files into large CSV
-files, with each line's number and file of origin as two leading fields.
+files, with each line's number and file of origin as two leading fields. There, a name or a line that would not
+survive as it is, or that holds a percent sign, is URL-encoded.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from curbside.operators.frames import with_computed
 # lines, and leaves every other line whole.
 _WHOLE_LINES = {"header": "true", "sep": "\ufffe", "quote": "", "escape": "\ufffe"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_UNSAFE_IN_LINES = r"\r\n\x00\ufffe"
 _WITH_ORIGIN = ("line_text", "_metadata.file_path", "_metadata.file_block_start")
 
 
@@ -58,7 +60,7 @@ def number_lines(raw: DataFrame, bundled: bool = False) -> DataFrame:
     """Give freshly scanned lines their ``line_no`` and ``file_name``, without a shuffle."""
     if bundled:
         parts = F.split("line_text", ",", 3)
-        number, name, text = parts[0].cast("bigint"), F.url_decode(parts[1]), parts[2]
+        number, name, text = parts[0].cast("bigint"), _unescaped(parts[1]), _unescaped(parts[2])
     else:
         # Spark reads a block of a file front to back in one task, so the id grows with the place in the block.
         number = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
@@ -98,5 +100,14 @@ def without_headers(lines: DataFrame) -> DataFrame:
 def write_csv_bundles(lines: DataFrame, field_names: Sequence[str], path: str) -> None:
     """Add data lines to a folder as bundles. Any task can write any line, so a huge file is no bottleneck."""
     header = ",".join(["line_no", "file_name", *field_names])
-    bundled = lines.select(F.concat_ws(",", "line_no", F.url_encode("file_name"), "line_text").alias(header))
+    fields = _escaped(F.col("file_name"), _UNSAFE_IN_LINES + ","), _escaped(F.col("line_text"), _UNSAFE_IN_LINES)
+    bundled = lines.select(F.concat_ws(",", "line_no", *fields).alias(header))
     bundled.write.options(**_WHOLE_LINES, **_UNTRIMMED).csv(path, mode="append")
+
+
+def _escaped(text: Column, unsafe: str) -> Column:
+    return F.when(text.rlike(f"[%{unsafe}]"), F.url_encode(text)).otherwise(text)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(text)).otherwise(text)

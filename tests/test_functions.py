@@ -78,7 +78,7 @@ def test_addresses_convert_both_ways(check):
 
 
 def test_only_characters_above_the_space_fill_a_text(check):
-    check(text.is_filled, {None: False, "": False, " \t\r\n\x00": False, " k ": True, " ": True})
+    check(text.is_filled, {None: False, "": False, " \t\r\n\x00": False, " k ": True, "\u00a0": True})
 
 
 def test_quotes_protect_commas_in_csv_lines(check):

@@ -1,14 +1,20 @@
-"""Every plan that has a DuckDB statement returns what that statement returns."""
+"""Every plan that has a DuckDB statement returns what that statement returns, on the datasets with odd rows added."""
 
 import pytest
 
 from curbside.plans.catalog import all_plans
+from tests.odd_rows import copy_with_odd_rows
 from tests.support import assert_matches_sql, sql_for
 
 EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_for(plan)}
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_root, tmp_path_factory):
+    return copy_with_odd_rows(data_root / "sf0.01", tmp_path_factory.mktemp("datasets"))
+
+
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_plan_matches_its_sql(spark, data_root, name):
-    plan, data_dir = EXACT_PLANS[name], data_root / "sf0.01"
+def test_plan_matches_its_sql(spark, data_dir, name):
+    plan = EXACT_PLANS[name]
     assert_matches_sql(plan(spark, str(data_dir)), sql_for(plan), data_dir)
