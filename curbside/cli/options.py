@@ -1,4 +1,7 @@
-"""The options of all commands. A command is a function of a session and of some of these, by name."""
+"""The options of all commands.
+
+A command is a function that takes a session, or a :class:`Subscription`, and then some of these options by name.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,9 @@ import inspect
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from curbside.cli.subscription import Subscription
 from curbside.table import Precedence, Storage, parse_instant
 
 SHOWN_ROWS = 20
@@ -40,7 +44,7 @@ _OPTIONS = {
     "max_messages": {"type": int, "help": "the most messages in one batch"},
     "checkpoint": {"help": "the stream's folder on shared storage; a restart with the same one resumes"},
     "drain": {"action": "store_true", "help": "stop when all that is waiting has been done"},
-    "figure": {"choices": ["hourly-revenue", "activity", "bursts"], "help": "the figure to keep current"},
+    "interval": {"help": "the time between batches, such as '1 minute'"},
     "kind": {"choices": ["csv", "json"], "help": "the format of the files"},
     "plan": {"help": "a name that 'curbside data plans' lists"},
     "data_dir": {"help": "a folder with each dataset as <name>.parquet"},
@@ -53,9 +57,15 @@ def add_command(commands, command: Callable[..., None]) -> None:
     parser = commands.add_parser(
         command.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
     )
-    parser.set_defaults(command=command, app_name=parser.prog)
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    first, *own = inspect.signature(command, eval_str=True).parameters.values()
+    shared = list(inspect.signature(Subscription).parameters.values())[1:] if first.annotation is Subscription else []
+
+    def run(spark: SparkSession, **options) -> None:
+        subscription = {parameter.name: options.pop(parameter.name) for parameter in shared}
+        command(Subscription(spark, **subscription) if shared else spark, **options)
+
+    parser.set_defaults(command=run, app_name=parser.prog)
+    for parameter in [*own, *shared]:
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
 

@@ -5,157 +5,125 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from curbside.cli.options import deliver
+from curbside.cli.subscription import Subscription, open_topic
 from curbside.orders import live
 from curbside.orders.loading import ORDER_TABLE, load_messages, start_ingest
 from curbside.orders.messages import encode_records
 from curbside.orders.reports import daily_revenue
 from curbside.orders.timeouts import OverdueOrders
 from curbside.sources.datasets import IP_RANGES, ORDER_MESSAGES, ORDER_RECORDS
-from curbside.sources.topics import MAX_BATCH_MESSAGES, FolderTopic, KafkaTopic
 from curbside.streaming.monitor import await_and_log
-from curbside.streaming.runner import StreamSettings, start_parquet
+from curbside.streaming.runner import start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts
 from curbside.table import VersionedTable
 
-_FIGURES = {
-    "hourly-revenue": (live.hourly_revenue, live.HOURLY_REVENUE),
-    "activity": (live.activity_slots, live.ACTIVITY_SLOTS),
-    "bursts": (live.burst_alerts, live.BURST_ALERTS),
-}
-
 
 def send(spark: SparkSession, source: str, topic: str, kafka: str | None = None) -> None:
     """Encode Parquet order records as keyed JSON messages and send them to a topic."""
-    _topic(spark, topic, kafka).send(encode_records(ORDER_RECORDS.read_files(spark, source)))
+    open_topic(spark, topic, kafka).send(encode_records(ORDER_RECORDS.read_files(spark, source)))
+
+
+def backfill(spark: SparkSession, source: str, table: str, recover_keys: bool = False) -> None:
+    """Upsert archived Parquet messages into the order table as one commit."""
+    load_messages(VersionedTable(spark, table, ORDER_TABLE), ORDER_MESSAGES.read_files(spark, source), recover_keys)
+
+
+def revenue(spark: SparkSession, table: str, as_of: str | None = None, output: str | None = None) -> None:
+    """Report orders, users and money by day and status from the order table, also while a stream writes to it."""
+    deliver(daily_revenue(VersionedTable(spark, table).snapshot(as_of)), output)
+
+
+def sessions(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """Read a table of user activity as sessions."""
+    deliver(live.sessions(VersionedTable(spark, table).snapshot()), output)
 
 
 def ingest(
-    spark: SparkSession,
-    topic: str,
+    orders: Subscription,
     table: str,
-    checkpoint: str,
-    kafka: str | None = None,
     name: str = "order-ingest",
     start: str = "latest",
-    max_messages: int = MAX_BATCH_MESSAGES,
     recover_keys: bool = False,
-    drain: bool = False,
+    keep: int | None = None,
 ) -> None:
     """Stream a topic into the order table as a named query, and wait for it."""
-    log = _topic(spark, topic, kafka)
-    messages = log.from_latest(checkpoint, max_messages) if start == "latest" else log.from_earliest(max_messages)
-    orders = VersionedTable(spark, table, ORDER_TABLE)
-    await_and_log(start_ingest(messages, StreamSettings(name, checkpoint, drain), orders, recover_keys))
+    stored = VersionedTable(orders.spark, table, ORDER_TABLE, keep)
+    await_and_log(start_ingest(orders.messages(start), orders.settings(name), stored, recover_keys))
 
 
-def backfill(spark: SparkSession, source: str, table: str, recover_keys: bool = False) -> None:
-    """Upsert archived Parquet messages into the order table as one commit."""
-    load_messages(VersionedTable(spark, table, ORDER_TABLE), ORDER_MESSAGES.read_files(spark, source), recover_keys)
+def watch(orders: Subscription) -> None:
+    """Follow a topic from its earliest message, printing ten keyed messages per batch."""
+    await_and_log(start_preview(live.keyed_text(orders.messages()), orders.settings("order-console")))
 
 
-def watch(
-    spark: SparkSession,
-    topic: str,
-    checkpoint: str,
-    kafka: str | None = None,
-    max_messages: int = MAX_BATCH_MESSAGES,
-    drain: bool = False,
-) -> None:
-    """Follow a topic from its earliest message, printing ten keyed messages per batch."""
-    messages = live.keyed_text(_topic(spark, topic, kafka).from_earliest(max_messages))
-    await_and_log(start_preview(messages, StreamSettings("order-console", checkpoint, drain)))
+def dedupe(orders: Subscription, output: str) -> None:
+    """Append each distinct message of a topic to a Parquet folder exactly once."""
+    await_and_log(start_parquet(live.distinct_messages(orders.messages()), output, orders.settings("order-dedupe")))
 
 
-def status_totals(
-    spark: SparkSession, topic: str, table: str, checkpoint: str, kafka: str | None = None, drain: bool = False
-) -> None:
+def status_totals(orders: Subscription, table: str, keep: int | None = None) -> None:
     """Print the complete running totals by status after every batch, and keep them in a table."""
-    totals = live.status_totals(_topic(spark, topic, kafka).from_earliest())
-    settings = StreamSettings("status-totals", checkpoint, drain)
-    await_and_log(start_complete(totals, VersionedTable(spark, table, live.STATUS_TOTALS), settings, show=True))
+    stored = VersionedTable(orders.spark, table, live.STATUS_TOTALS, keep)
+    totals = live.status_totals(orders.messages())
+    await_and_log(start_complete(totals, stored, orders.settings("status-totals"), show=True))
 
 
-def frequent_addresses(
-    spark: SparkSession, topic: str, table: str, checkpoint: str, kafka: str | None = None, drain: bool = False
-) -> None:
+def frequent_addresses(orders: Subscription, table: str, keep: int | None = None) -> None:
     """Keep a table of the addresses that send the most messages."""
-    addresses = live.frequent_addresses(_topic(spark, topic, kafka).from_earliest())
-    settings = StreamSettings("frequent-addresses", checkpoint, drain)
-    await_and_log(start_complete(addresses, VersionedTable(spark, table, live.FREQUENT_ADDRESSES), settings))
-
-
-def follow(
-    spark: SparkSession,
-    figure: str,
-    topic: str,
-    table: str,
-    checkpoint: str,
-    kafka: str | None = None,
-    drain: bool = False,
-) -> None:
-    """Keep a table of hourly revenue, of user activity or of burst alerts current."""
-    aggregate, spec = _FIGURES[figure]
-    rows = aggregate(_topic(spark, topic, kafka).from_earliest())
-    await_and_log(start_upserts(rows, VersionedTable(spark, table, spec), StreamSettings(figure, checkpoint, drain)))
+    stored = VersionedTable(orders.spark, table, live.FREQUENT_ADDRESSES, keep)
+    await_and_log(start_complete(live.frequent_addresses(orders.messages()), stored, orders.settings("addresses")))
 
 
-def area_revenue(
-    spark: SparkSession,
-    ranges: str,
-    topic: str,
-    table: str,
-    checkpoint: str,
-    kafka: str | None = None,
-    drain: bool = False,
-) -> None:
-    """Keep a table of daily revenue by service area current."""
-    areas = live.index_areas(IP_RANGES.read_files(spark, ranges))
-    rows = live.area_revenue(_topic(spark, topic, kafka).from_earliest(), areas)
-    settings = StreamSettings("area-revenue", checkpoint, drain)
-    await_and_log(start_upserts(rows, VersionedTable(spark, table, live.AREA_REVENUE), settings))
+def hourly_revenue(orders: Subscription, table: str, keep: int | None = None) -> None:
+    """Keep a table of each hour's opened, cancelled and finished orders and their revenue."""
+    stored = VersionedTable(orders.spark, table, live.HOURLY_REVENUE, keep)
+    await_and_log(start_upserts(live.hourly_revenue(orders.messages()), stored, orders.settings("hourly-revenue")))
 
 
-def timeouts(
-    spark: SparkSession, topic: str, table: str, checkpoint: str, kafka: str | None = None, drain: bool = False
-) -> None:
-    """Keep track of the orders that stay open for more than thirty minutes, in the table <table>/verdicts."""
-    messages = _topic(spark, topic, kafka).from_earliest()
-    await_and_log(OverdueOrders(spark, table).start(messages, StreamSettings("order-timeouts", checkpoint, drain)))
+def area_revenue(orders: Subscription, ranges: str, table: str, keep: int | None = None) -> None:
+    """Keep a table of daily revenue by service area."""
+    stored = VersionedTable(orders.spark, table, live.AREA_REVENUE, keep)
+    areas = live.index_areas(IP_RANGES.read_files(orders.spark, ranges))
+    await_and_log(start_upserts(live.area_revenue(orders.messages(), areas), stored, orders.settings("area-revenue")))
 
 
-def dedupe(
-    spark: SparkSession, topic: str, output: str, checkpoint: str, kafka: str | None = None, drain: bool = False
-) -> None:
-    """Append each distinct message of a topic to a Parquet folder exactly once."""
-    messages = live.distinct_messages(_topic(spark, topic, kafka).from_earliest())
-    await_and_log(start_parquet(messages, output, StreamSettings("order-dedupe", checkpoint, drain)))
+def activity(orders: Subscription, table: str, keep: int | None = None) -> None:
+    """Keep a table of each user's activity, which 'sessions' reads."""
+    stored = VersionedTable(orders.spark, table, live.ACTIVITY_SLOTS, keep)
+    await_and_log(start_upserts(live.activity_slots(orders.messages()), stored, orders.settings("activity")))
 
 
-def revenue(spark: SparkSession, table: str, as_of: str | None = None, output: str | None = None) -> None:
-    """Report orders, users and money by day and status from the order table, also while a stream writes to it."""
-    deliver(daily_revenue(VersionedTable(spark, table).snapshot(as_of)), output)
+def bursts(orders: Subscription, table: str, keep: int | None = None) -> None:
+    """Keep a table of alerts on users who open five or more orders within ten minutes."""
+    stored = VersionedTable(orders.spark, table, live.BURST_ALERTS, keep)
+    await_and_log(start_upserts(live.burst_alerts(orders.messages()), stored, orders.settings("bursts")))
 
 
-def sessions(spark: SparkSession, table: str, output: str | None = None) -> None:
-    """Read a table of user activity as sessions."""
-    deliver(live.sessions(VersionedTable(spark, table).snapshot()), output)
+def timeouts(orders: Subscription, table: str, keep: int | None = None) -> None:
+    """Keep track of the orders that stay open for more than thirty minutes, which 'overdue' lists."""
+    tracked = OverdueOrders(orders.spark, table, keep_versions=keep)
+    await_and_log(tracked.start(orders.messages(), orders.settings("order-timeouts")))
 
 
-def _topic(spark: SparkSession, topic: str, kafka: str | None) -> KafkaTopic | FolderTopic:
-    return KafkaTopic(spark, kafka, topic) if kafka else FolderTopic(spark, topic)
+def overdue(spark: SparkSession, table: str, output: str | None = None) -> None:
+    """List the overdue orders found so far."""
+    deliver(OverdueOrders(spark, table).read(), output)
 
 
 COMMANDS = (
     send,
-    ingest,
     backfill,
+    revenue,
+    sessions,
+    ingest,
     watch,
+    dedupe,
     status_totals,
     frequent_addresses,
-    follow,
+    hourly_revenue,
     area_revenue,
+    activity,
+    bursts,
     timeouts,
-    dedupe,
-    revenue,
-    sessions,
+    overdue,
 )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.frames import union_all
+from curbside.operators.frames import union_all, with_computed
 from curbside.operators.kernels import weighted_kmeans
 from curbside.workspace import materialize
 
@@ -31,11 +31,13 @@ def grouped_kmeans(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     """
     points = materialize(points.groupBy("group", "x", "y").agg(F.count("*").alias("weight")), "cluster-points")
     centres = materialize(_seeds(points, k), "cluster-seeds")
+    distances, is_settled, moved = _squared_distances(k), _is_settled(k, tolerance), _moved_centres(k)
     finished = []
     for _ in range(MAX_PASSES):
-        groups = materialize(_assign(points, centres, k).withColumn("settled", _is_settled(k, tolerance)), "clusters")
+        measured = with_computed(points.join(centres, "group"), "distances", distances)
+        groups = materialize(_clusters(measured).withColumn("settled", is_settled), "clusters")
         finished.append(groups.where("settled"))
-        centres = groups.where("not settled").select("group", _moved_centres(k).alias("centres"))
+        centres = groups.where("not settled").select("group", moved.alias("centres"))
         if centres.isEmpty():
             clusters = union_all(finished).select("group", F.posexplode("clusters").alias("index", "found"))
             return clusters.select("group", (F.col("index") + 1).alias("cluster"), "found.centre.*", "found.size")
@@ -67,26 +69,31 @@ def _seeds(points: DataFrame, k: int) -> DataFrame:
     cells = points.join(frames, "group").groupBy("group", cell("x"), cell("y"))
     summary = cells.agg(*(_weighted_mean(axis).alias(axis) for axis in "xy"), F.sum("weight").alias("weight"))
     schema = f"group {points.schema['group'].dataType.simpleString()}, centres array<struct<x double, y double>>"
-    return summary.groupBy("group").applyInArrow(seed, schema)
+    # The summaries are small but costly, so they must not be packed into few tasks by their size.
+    spread = summary.repartition(points.sparkSession.sparkContext.defaultParallelism, "group")
+    return spread.groupBy("group").applyInArrow(seed, schema)
 
 
-def _assign(points: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """Give each point to its nearest centre, and describe each group's non-empty ``clusters`` in centre order."""
-
+def _squared_distances(k: int) -> Column:
     def distance(centre: Column) -> Column:
         dx, dy = F.col("x") - centre["x"], F.col("y") - centre["y"]
         return dx * dx + dy * dy
 
-    distances = F.array(*(distance(F.get("centres", index)) for index in range(k)))
-    measured = points.join(centres, "group").withColumn("distances", distances)
-    nearest = F.element_at("centres", F.array_position("distances", F.array_min("distances")).cast("int"))
-    clusters = measured.groupBy("group", nearest.alias("centre")).agg(
+    return F.array(*(distance(F.get("centres", index)) for index in range(k)))
+
+
+def _clusters(measured: DataFrame) -> DataFrame:
+    """Give each point to its nearest centre, and describe each group's non-empty ``clusters`` in centre order."""
+    nearest = F.element_at("centres", F.array_position("distances", F.col("distance")).cast("int"))
+    assigned = measured.withColumn("distance", F.array_min("distances")).withColumn("centre", nearest)
+    clusters = assigned.groupBy("group", *(F.col(f"centre.{axis}").alias(f"centre_{axis}") for axis in "xy")).agg(
         F.sum("weight").alias("size"),
         F.count("*").alias("places"),
         _point(_weighted_mean("x"), _weighted_mean("y")).alias("mean"),
-        _point(*(F.max_by(axis, F.array_min("distances")) for axis in "xy")).alias("farthest"),
+        _point(F.max_by("x", "distance"), F.max_by("y", "distance")).alias("farthest"),
     )
-    described = F.struct("centre", "size", "places", "mean", "farthest")
+    centre = _point(F.col("centre_x"), F.col("centre_y")).alias("centre")
+    described = F.struct(centre, "size", "places", "mean", "farthest")
     return clusters.groupBy("group").agg(F.array_sort(F.collect_list(described)).alias("clusters"))
 
 

@@ -1,45 +1,80 @@
-"""Linear models over categorical and numeric inputs, trained with MLlib and kept on shared storage."""
+"""Linear models over some categories and one number, trained with MLlib and kept on shared storage."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.workspace import cached
+from curbside.workspace import materialize
 
 MAX_LEVELS = 2_000
 """The most frequent category values get a weight of their own. Rarer and unseen ones share the baseline."""
 
 
-def model_inputs(categories: Mapping[str, Column], numbers: Sequence[Column]) -> dict[str, Column]:
-    """Return the input columns of a model. A null category is a value of its own, and a null number is 0."""
-    levels = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()]
-    filled = [F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers]
-    return {"levels": F.array(*levels), "numbers": array_to_vector(F.array(*filled))}
+@dataclass(frozen=True)
+class Inputs:
+    """What a model sees of a row.
 
+    Attributes:
+        categories: Named values that each get a weight. Null is a value of its own.
+        number: A quantity over which the model follows a curve. Null counts as the first knot.
+        knots: Ascending places at which the curve may bend. It is flat beyond the outer ones.
+        resolution: Examples whose numbers differ by less than this may be taken together in training.
+    """
 
-def hinges(value: Column, knots: Sequence[float]) -> list[Column]:
-    """Return inputs with which a linear model can bend at each inner knot, and is flat beyond the outer ones."""
-    return [F.least(F.greatest(value, F.lit(knot)), F.lit(knots[-1])) - knot for knot in knots[:-1]]
+    categories: Mapping[str, Column]
+    number: Column
+    knots: Sequence[float]
+    resolution: float
 
+    def described(self) -> dict[str, Column]:
+        """Return a column for each category, and the number, kept within the knots, as ``_number``."""
+        within_knots = F.least(F.greatest(self.number, F.lit(self.knots[0])), F.lit(self.knots[-1]))
+        return {f"_{name}": value for name, value in self.categories.items()} | {"_number": within_knots}
 
-def train(examples: DataFrame, learner: Estimator, path: str) -> PipelineModel:
-    """Fit ``learner`` on rows with :func:`model_inputs` and a ``label``, and save the model to a new folder."""
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS, binary=True),
-            VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features"),
-            learner,
-        ]
+    def encoded(self) -> dict[str, Column]:
+        """Return the columns that the MLlib stages read, from those of :meth:`described`."""
+        levels = [F.concat_ws("=", F.lit(name), F.col(f"_{name}").cast("string")) for name in self.categories]
+        hinges = [F.greatest(F.col("_number") - knot, F.lit(0.0)) for knot in self.knots[:-1]]
+        return {"levels": F.array(*levels), "numbers": array_to_vector(F.array(*hinges))}
+
+
+def train(examples: DataFrame, inputs: Inputs, label: Column, learner: Estimator, path: str) -> PipelineModel:
+    """Fit ``learner`` on all examples, and save the model to a new folder.
+
+    Alike examples are first combined into one with their count as its weight. That one aggregate is the only pass
+    over the examples; MLlib's several passes see a table that stops growing once every combination has occurred.
+    """
+    described = inputs.described()
+    alike = [*(name for name in described if name != "_number"), F.floor(F.col("_number") / inputs.resolution)]
+    if isinstance(learner, Classifier):
+        alike.append(label)
+    combined = (
+        examples.withColumns(described)
+        .groupBy(*alike)
+        .agg(F.avg("_number").alias("_number"), F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
-    with cached(examples.select("levels", "numbers", "label")) as kept:
-        if kept.isEmpty():
-            raise ValueError("there are no examples to learn from")
-        model = pipeline.fit(kept)
+    combined = materialize(combined.select(*described, "label", "weight"), "examples")
+    if combined.isEmpty():
+        raise ValueError("there are no examples to learn from")
+    stages = [
+        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS, binary=True),
+        VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features"),
+        learner.setWeightCol("weight"),
+    ]
+    model = Pipeline(stages=stages).fit(combined.withColumns(inputs.encoded()))
     model.save(path)
     return model
+
+
+def predict(model: PipelineModel, inputs: Inputs, rows: DataFrame, result: Column) -> DataFrame:
+    """Add ``result``, which may use the model's output columns, to rows."""
+    scored = model.transform(rows.withColumns(inputs.described()).withColumns(inputs.encoded()))
+    return scored.select(*rows.columns, result)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from curbside.workspace import cached, materialize
 BROADCAST_NODES = 1_000_000
 """Up to this many counted nodes the scores, 16 bytes each, are broadcast. Beyond it they are shuffled."""
 
+_LINKS_PER_TASK = 250_000
 _ITERATIONS_PER_CUT = 10
 _POOL = -1
 
@@ -28,9 +32,9 @@ def pagerank(
         ``node`` and ``score``. The scores add up to 1.
     """
     links = materialize(edges.groupBy("src", "dst").count(), "rank-links")
-    ends = links.select("src", "count").union(links.select("dst", F.lit(0)))
-    nodes = materialize(ends.groupBy(F.col("src").alias("node")).agg(F.sum("count").alias("out")), "rank-nodes")
-    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out") == 0)).first()
+    ends = links.select(F.col("src").alias("node"), "count").union(links.select("dst", F.lit(0)))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("count").alias("out"), F.count("*").alias("ends")), "rank-nodes")
+    size, dead_ends, link_ends = nodes.agg(F.count("*"), F.count_if(F.col("out") == 0), F.sum("ends")).first()
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
@@ -40,7 +44,7 @@ def pagerank(
     flows = _flows(links, nodes, size, damping)
     if size <= broadcast_nodes:
         # With the flows held by destination and the scores broadcast, an iteration shuffles nothing.
-        with cached(flows.repartition("dst")) as by_destination:
+        with cached(flows.repartition(math.ceil(link_ends / 2 / _LINKS_PER_TASK), "dst")) as by_destination:
             scores = _iterate(scores, iterations, lambda known: by_destination.join(F.broadcast(known), "src"))
     else:
         stored = materialize(flows, "rank-flows")
@@ -60,7 +64,7 @@ def _flows(links: DataFrame, nodes: DataFrame, size: int, damping: float) -> Dat
     return to_nodes.union(to_pool)
 
 
-def _iterate(scores: DataFrame, iterations: int, join_flows) -> DataFrame:
+def _iterate(scores: DataFrame, iterations: int, join_flows: Callable[[DataFrame], DataFrame]) -> DataFrame:
     for done in range(1, iterations + 1):
         arriving = F.sum(F.col("weight") * F.col("score")).alias("score")
         scores = join_flows(scores).groupBy(F.col("dst").alias("src")).agg(arriving)

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import parse_number
 from curbside.functions.times import hour_of
-from curbside.operators.models import hinges, model_inputs, train
+from curbside.operators.models import Inputs, predict, train
 from curbside.orders.messages import CANCELLED, timed_events
 
 _MONEY_KNOTS = (0, 200, 1_000)
@@ -37,8 +37,8 @@ class CancelModel:
     @classmethod
     def train(cls, outcomes: DataFrame, path: str) -> CancelModel:
         """Learn from rows of :func:`order_outcomes`, and save the model to a new folder."""
-        examples = outcomes.withColumns(_order_inputs() | {"label": F.col("cancelled").cast("double")})
-        return cls(train(examples, LogisticRegression(regParam=0.003, tol=1e-4, family="binomial"), path))
+        learner = LogisticRegression(regParam=0.003, tol=1e-4, family="binomial")
+        return cls(train(outcomes, _order_inputs(), F.col("cancelled").cast("double"), learner, path))
 
     @classmethod
     def load(cls, path: str) -> CancelModel:
@@ -47,15 +47,15 @@ class CancelModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add the ``probability`` of cancellation. Missing fields and new users are fine."""
-        scored = self.pipeline.transform(orders.withColumns(_order_inputs()))
-        return scored.select(*orders.columns, (1 - vector_to_array(F.col("probability"))[0]).alias("probability"))
+        probability = 1 - vector_to_array(F.col("probability"))[0]
+        return predict(self.pipeline, _order_inputs(), orders, probability.alias("probability"))
 
 
-def _order_inputs() -> dict[str, Column]:
+def _order_inputs() -> Inputs:
     money = F.abs(parse_number(F.col("order_money"), "double"))
     categories = {
         "user_group": F.substring("user_id", 1, 1),
         "hour": hour_of(F.unix_seconds("ts")),
         "has_money": money.isNotNull(),
     }
-    return model_inputs(categories, hinges(money, _MONEY_KNOTS))
+    return Inputs(categories, money, _MONEY_KNOTS, resolution=10)

@@ -70,8 +70,9 @@ def start_ingest(
 
     def ingest(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            table.quarantine("keyless").add(keyless_messages(rows, recover_keys), batch.name)
-            upsert_batch(table, keyed_orders(rows, recover_keys), batch)
+            quarantine = partial(table.quarantine("keyless").add, keyless_messages(rows, recover_keys), batch.name)
+            store = partial(upsert_batch, table, keyed_orders(rows, recover_keys), batch)
+            run_together(table.spark, [quarantine, store])
         if after_batch:
             after_batch(batch)
 

@@ -32,9 +32,11 @@ class OverdueOrders:
     pending, so a late message can withdraw a verdict as well as bring one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, limit_minutes: int = 30) -> None:
-        self._marks = VersionedTable(spark, f"{path}/marks", _MARKS)
-        self._verdicts = VersionedTable(spark, f"{path}/verdicts", _VERDICTS)
+    def __init__(
+        self, spark: SparkSession, path: str, limit_minutes: int = 30, keep_versions: int | None = None
+    ) -> None:
+        self._marks = VersionedTable(spark, f"{path}/marks", _MARKS, keep_versions)
+        self._verdicts = VersionedTable(spark, f"{path}/verdicts", _VERDICTS, keep_versions)
         self._limit_millis = limit_minutes * 60_000
 
     def start(self, messages: DataFrame, settings: StreamSettings) -> StreamingQuery:

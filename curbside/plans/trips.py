@@ -111,7 +111,7 @@ def trip_change_feed(
     spark: SparkSession, data_dir: str, before: str = "20220403093020419", after: str = "20220407020133592"
 ) -> DataFrame:
     """List the net inserts, updates and deletes between two versions of the stored table."""
-    return change_feed(_table_with_history(spark, data_dir), before, after).select(
+    return change_feed(_table_with_history(spark, data_dir), before, after, ["fare"]).select(
         *TRIP_IDENTITY,
         "change",
         F.col("old.fare").alias("old_fare"),
@@ -146,8 +146,9 @@ def trip_incremental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, totals = _table_with_history(spark, data_dir), _new_table(spark, DRIVER_TOTALS)
     refresh_driver_totals(trips, totals, stop_after=_COMMITS_BEFORE_STOP)
     refresh_driver_totals(trips, VersionedTable(spark, totals.path))
-    stacked = snapshots(totals, trips.timeline.instants(), "commit_time")
-    return stacked.select("commit_time", "driver", "trips", "fare_cents")
+    # A trip commit that moves no total has no commit of its own there, and reads as the one before.
+    versions = [replace(totals.version(instant), instant=instant) for instant in trips.timeline.instants()]
+    return snapshots(totals, versions, "commit_time").select("commit_time", "driver", "trips", "fare_cents")
 
 
 def trip_rollback(spark: SparkSession, data_dir: str, mistake: str = "20220406220745318") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.times import SECONDS_PER_DAY, date_of, epoch_day, epoch_seconds, hour_of, weekday_of
+from curbside.operators.frames import with_computed
 from curbside.operators.joins import lookup
 from curbside.operators.quantiles import exact_quantiles, value_counts
 from curbside.rides.shaping import duration_minutes
@@ -63,24 +64,19 @@ def pickup_waits(rides: DataFrame) -> DataFrame:
 def peak_load(rides: DataFrame) -> DataFrame:
     """Find the most rides under way at a departure of each city and date, and the first moment with that many.
 
-    A ride adds 1 when it leaves and takes it back when it ends. It also adds 1 at each midnight that it reaches, so
-    every day can be summed on its own. Steps are netted per second first, so a day has 86,400 rows at most.
+    A ride is cut at each midnight that it crosses, so that every day can be summed on its own. Each piece adds 1 when
+    it starts and takes it back when it ends. Steps are netted per second first, so a day has 86,401 rows at most.
     """
-
-    def step(second: Column, change: int, departs: bool) -> Column:
-        return F.struct(second.alias("second"), F.lit(change).alias("change"), F.lit(departs).alias("departs"))
-
-    start, end = F.col("ts"), F.col("end")
-    spans = rides.select("city_id", "ts", (start + duration_minutes() * 60).alias("end")).dropna()
-    own_steps = F.array(step(start, 1, True), step(end, -1, False))
-    later_days = F.sequence(epoch_day(start) + 1, epoch_day(end))
-    midnights = F.transform(later_days, lambda day: step(day * SECONDS_PER_DAY, 1, False))
-    steps = F.when(epoch_day(end) > epoch_day(start), F.concat(own_steps, midnights)).otherwise(own_steps)
+    start, end, midnight = F.col("ts"), F.col("end"), F.col("day") * SECONDS_PER_DAY
+    spans = with_computed(rides.select("city_id", "ts", "normal_time"), "end", start + duration_minutes() * 60).dropna()
+    pieces = spans.withColumn("day", F.explode(F.sequence(epoch_day(start), epoch_day(end - 1))))
+    enters = F.greatest(start, midnight), F.lit(1), start >= midnight
+    leaves = F.least(end, midnight + SECONDS_PER_DAY), F.lit(-1), F.lit(False)
+    steps = F.stack(F.lit(2), *enters, *leaves).alias("second", "change", "departs")
     seconds = (
-        spans.select("city_id", F.inline(steps))
-        .groupBy("city_id", "second")
+        pieces.select("city_id", date_of(midnight).alias("ride_date"), steps)
+        .groupBy("city_id", "ride_date", "second")
         .agg(F.sum("change").alias("change"), F.bool_or("departs").alias("departs"))
-        .withColumn("ride_date", date_of(F.col("second")))
     )
     so_far = Window.partitionBy("city_id", "ride_date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
     loads = seconds.withColumn("load", F.sum("change").over(so_far)).where("departs")
@@ -94,11 +90,13 @@ def approximate_quantiles(
     rides: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99), accuracy: int = 2_000
 ) -> DataFrame:
     """Estimate fee and distance quantiles per city from mergeable sketches, within 1 / ``accuracy`` in rank."""
-    measures = rides.select("city_id", "pre_total_fee", "start_dest_distance").toDF("city_id", "fee", "distance")
-    values = measures.unpivot("city_id", None, "measure", "value").dropna(subset="value")
-    sketched = values.groupBy("city_id", "measure").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("estimates"),
-    )
+
+    def summary(column: str) -> Column:
+        estimates = F.percentile_approx(column, [percent / 100 for percent in percents], accuracy)
+        return F.struct(F.count(column).alias("n"), estimates.alias("estimates"))
+
+    measures = summary("pre_total_fee").alias("fee"), summary("start_dest_distance").alias("distance")
+    summaries = rides.groupBy("city_id").agg(*measures).unpivot("city_id", None, "measure", "summary")
+    sketched = summaries.select("city_id", "measure", "summary.*")
     pairs = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
     return sketched.select("*", pairs).select("city_id", "measure", "percent", "n", "estimate")

@@ -11,12 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import hour_of, weekday_of
-from curbside.operators.models import hinges, model_inputs, train
+from curbside.functions.times import hour_of
+from curbside.operators.models import Inputs, predict, train
 from curbside.rides.demand import daily_counts
 from curbside.workspace import materialize
 
-_BOOKING_CODES = ("product_id", "product_level", "driver_product_id", "type", "combo_type", "traffic_type")
+_BOOKING_CODES = ("product_id", "product_level", "combo_type")
 
 BOOKING_COLUMNS = ("city_id", "ts", "start_dest_distance", *_BOOKING_CODES)
 """What a :class:`RideModel` reads. All of it is known when the ride is booked."""
@@ -32,8 +32,7 @@ class RideModel:
     """Estimates a positive quantity of a ride, such as its fee or its minutes, from :data:`BOOKING_COLUMNS`.
 
     Tariffs and traffic scale a base that grows with distance, so the model is linear in the logarithm: one factor
-    per city, code and hour, times a curve over distance. The logarithm also blunts inflated values, and the normal
-    equations are summed in a single pass over the rides.
+    per city, code and hour, times a curve over distance. The logarithm also blunts inflated values.
     """
 
     pipeline: PipelineModel
@@ -41,8 +40,8 @@ class RideModel:
     @classmethod
     def train(cls, rides: DataFrame, target: Column, path: str) -> RideModel:
         """Learn from the rides whose ``target`` is above 0, and save the model to a new folder."""
-        examples = rides.where(target > 0).withColumns(_booking_inputs() | {"label": F.log(target)})
-        return cls(train(examples, LinearRegression(solver="normal", regParam=1e-4), path))
+        learner = LinearRegression(solver="normal", regParam=1e-4)
+        return cls(train(rides.where(target > 0), _booking_inputs(), F.log(target), learner, path))
 
     @classmethod
     def load(cls, path: str) -> RideModel:
@@ -51,8 +50,7 @@ class RideModel:
 
     def estimate(self, rides: DataFrame, name: str) -> DataFrame:
         """Add the estimate as a column. Null and unseen codes are fine."""
-        scored = self.pipeline.transform(rides.withColumns(_booking_inputs()))
-        return scored.select(*rides.columns, F.exp("prediction").alias(name))
+        return predict(self.pipeline, _booking_inputs(), rides, F.exp("prediction").alias(name))
 
 
 def forecast_week(rides: DataFrame, first_day: date, weeks: int) -> DataFrame:
@@ -88,14 +86,14 @@ def forecast_week(rides: DataFrame, first_day: date, weeks: int) -> DataFrame:
     return forecasts.join(actuals, ["city_id", "ride_date"], "left").fillna({"actual": 0})
 
 
-def _booking_inputs() -> dict[str, Column]:
-    categories = {name: F.col(name) for name in _BOOKING_CODES} | {
-        "city": F.upper(F.trim("city_id")),
-        "hour": hour_of(F.col("ts")),
-        "weekday": weekday_of(F.col("ts")),
-    }
-    log_km = F.log(F.col("start_dest_distance") / 1000)
-    return model_inputs(categories, hinges(log_km, [math.log(km) for km in _DISTANCE_KNOTS_KM]))
+def _booking_inputs() -> Inputs:
+    codes = {name: F.col(name) for name in _BOOKING_CODES}
+    return Inputs(
+        categories=codes | {"city": F.upper(F.trim("city_id")), "hour": hour_of(F.col("ts"))},
+        number=F.log(F.col("start_dest_distance") / 1000),
+        knots=[math.log(km) for km in _DISTANCE_KNOTS_KM],
+        resolution=math.log(2) / 3,
+    )
 
 
 def _next_value(counts: Column, size: int) -> Column:

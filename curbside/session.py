@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line of every column expression doubles the calls to the JVM that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A session that spark-submit did not start belongs to a tool on someone's machine, and should be quiet.
+_QUIET_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+
 
 def create_session(
     app_name: str = "curbside",
@@ -20,7 +30,8 @@ def create_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a session, or return the running one. Whatever is left out comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS | ({} if submitted else _QUIET_SETTINGS))
     if master is not None:
         builder = builder.master(master)
     if shuffle_partitions is not None:

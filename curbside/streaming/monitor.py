@@ -63,6 +63,9 @@ class StreamMonitor:
             yield from self.watch()
 
     def _new_batches(self, name: str, query: StreamingQuery) -> Iterator[BatchReport]:
+        newest = query.lastProgress
+        if newest is None or newest.batchId <= self._last_batch.get(name, -1):
+            return
         for entry in query.recentProgress:
             progress = json.loads(entry.json)
             if "addBatch" not in progress["durationMs"] or progress["batchId"] <= self._last_batch.get(name, -1):

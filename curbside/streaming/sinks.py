@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curbside.sources.batches import BatchFolder
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.table import COMMIT_TIME, VersionedTable
-from curbside.table.maintenance import compact_if_due
+from curbside.table.maintenance import tidy
 from curbside.workspace import cached
 
 PREVIEW_ROWS = 10
@@ -28,7 +28,7 @@ def upsert_batch(
         rows.write.format("noop").mode("append").save()
         return
     table.upsert(rows, progress={batch.stream: batch.number, **(progress or {})})
-    compact_if_due(table)
+    tidy(table)
 
 
 def start_upserts(stream: DataFrame, table: VersionedTable, settings: StreamSettings) -> StreamingQuery:
@@ -45,6 +45,7 @@ def start_complete(
         commit = table.overwrite(rows, progress={batch.stream: batch.number})
         if show:
             _print_batch(table.read(commit).drop(COMMIT_TIME), settings, batch, _ALL_ROWS)
+        tidy(table)
 
     return start_batches(aggregate, publish, settings, "complete")
 

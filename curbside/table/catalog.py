@@ -16,5 +16,5 @@ def publish_view(table: VersionedTable, name: str) -> None:
     if any(len(folders) > 1 for folders in commit.folders.values()):
         raise ValueError(f"{table.spec.name} has unmerged changes; compact it first")
     view, files = (".".join(map(quote_name, full.split("."))) for full in (name, f"{name}_files"))
-    query = table.files.define_in_catalog(files, commit.all_folders, commit.schema)
+    query = table.files.define_in_catalog(files, commit.folders_of(), commit.schema)
     table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")

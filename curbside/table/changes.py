@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import union_all
 from curbside.operators.joins import lookup
 from curbside.operators.latest import numbered_top
 from curbside.table import merge
-from curbside.table.instants import EPOCH, parse_instant
+from curbside.table.instants import EPOCH
 from curbside.table.merge import VALID_TO
 from curbside.table.spec import COMMIT_TIME, DELETED
 from curbside.table.timeline import Commit
@@ -59,43 +60,43 @@ def preview(table: VersionedTable, as_of: str | None = None, count: int = 5) ->
     rows.show(count, truncate=False)
 
 
-def snapshots(table: VersionedTable, instants: list[str], name: str) -> DataFrame:
-    """Stack the snapshots as of some ascending instants, with the instant in a column called ``name``.
+def snapshots(
+    table: VersionedTable, commits: list[Commit], name: str, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """Stack the snapshots of some versions, oldest first, with each one's instant in a column called ``name``.
 
     Versions that only append to each other share one scan and one merge.
     """
-    commits = [table.version(instant) for instant in instants]
     if len(commits) == 1 or not _only_append(commits):
-        stamped = zip(commits, instants, strict=True)
-        return union_all(table.read(commit).withColumn(name, F.lit(instant)) for commit, instant in stamped)
-    versions = merge.lifetimes(table.files.scan(sorted(commits[-1].all_folders), commits[-1].schema), table.spec)
-    held = [F.when(merge.holds_at(parse_instant(instant)), instant) for instant in instants]
-    return versions.withColumn(name, F.explode(F.array_compact(F.array(*held)))).drop(DELETED, VALID_TO)
+        return union_all(table.read(commit, partitions).withColumn(name, F.lit(commit.instant)) for commit in commits)
+    log = table.files.scan(commits[-1].folders_of(partitions), commits[-1].schema)
+    held = F.array(*(F.when(merge.holds_at(commit.instant), commit.instant) for commit in commits))
+    copies = merge.lifetimes(log, table.spec).withColumn(name, F.explode(held))
+    return copies.dropna(subset=name).drop(DELETED, VALID_TO)
 
 
-def change_feed(table: VersionedTable, before: str, after: str | None = None) -> DataFrame:
+def change_feed(
+    table: VersionedTable, before: str, after: str | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Return the net changes between two versions, reading only the partitions that differ.
 
     The columns are the table's identity, ``change`` (insert, update or delete), and the structs ``old`` and
-    ``new``, which hold the row and its commit time, or null where it is not live.
+    ``new``, which hold the row, or some ``columns`` of it, and its commit time, or null where it is not live.
     """
-    versions = {"old": table.version(before), "new": table.version(after)}
-    differing = versions["new"].differing_partitions(versions["old"])
-    identity = table.spec.identity
+    old, new, identity = table.version(before), table.version(after), table.spec.identity
+    values = F.struct(*(name for name in columns or new.schema.names if name not in identity), COMMIT_TIME)
 
-    def side(name: str) -> DataFrame:
-        rows = table.read(versions[name], differing)
-        values = [column for column in rows.columns if column not in identity]
-        # Joining on a struct makes null partitions match.
-        return rows.select(F.struct(*identity).alias("identity"), F.struct(*values).alias(name))
+    def row_in(commit: Commit) -> Column:
+        return F.first(F.when(F.col("_as_of") == commit.instant, values), ignorenulls=True)
 
+    stacked = snapshots(table, [old, new], "_as_of", new.differing_partitions(old))
+    both = stacked.groupBy(*identity).agg(row_in(old).alias("old"), row_in(new).alias("new"))
     change = (
-        F.when(F.col(f"old.{COMMIT_TIME}").isNull(), "insert")
-        .when(F.col(f"new.{COMMIT_TIME}").isNull(), "delete")
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
         .when(F.col(f"old.{COMMIT_TIME}") != F.col(f"new.{COMMIT_TIME}"), "update")
     )
-    both = side("old").join(side("new"), "identity", "full")
-    return both.select("identity.*", change.alias("change"), "old", "new").where(F.col("change").isNotNull())
+    return both.select(*identity, change.alias("change"), "old", "new").dropna(subset="change")
 
 
 def signed_changes(table: VersionedTable, begin: str | None, commits: list[Commit]) -> DataFrame:
@@ -112,15 +113,15 @@ def signed_changes(table: VersionedTable, begin: str | None, commits: list[Commi
 
 
 def _only_append(commits: list[Commit]) -> bool:
-    return all(before.all_folders <= after.all_folders for before, after in pairwise(commits))
+    return all(before.folders_of() <= after.folders_of() for before, after in pairwise(commits))
 
 
 def _moves_from_log(table: VersionedTable, base: Commit, commits: list[Commit]) -> DataFrame:
     """Read the appended changes, and merge them with the stored changes of their own keys alone."""
     spec, last = table.spec, commits[-1]
-    log = table.files.scan(sorted(last.all_folders - base.all_folders), base.schema)
-    earlier = [folder for label in sorted(last.differing_partitions(base)) for folder in base.folders.get(label, [])]
-    contested = lookup(table.files.scan(earlier, base.schema), log.select(*spec.identity), spec.identity, "semi")
+    log = table.files.scan(last.folders_of() - base.folders_of(), base.schema)
+    earlier = table.files.scan(base.folders_of(last.differing_partitions(base)), base.schema)
+    contested = lookup(earlier, log.select(*spec.identity), spec.identity, "semi")
     versions = merge.lifetimes(contested.unionByName(log), spec)
     # A version that was adopted or compacted holds rows older than itself. They enter with that version.
     entered = F.when(F.col(COMMIT_TIME) > base.instant, F.greatest(COMMIT_TIME, F.lit(commits[0].instant)))

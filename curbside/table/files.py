@@ -68,7 +68,7 @@ class DataFiles:
     def __init__(self, root: Folder, spec: TableSpec) -> None:
         self._root = root
         self._spec = spec
-        self._own_folders: set[str] = set()
+        self._own_writes: set[str] = set()
 
     def write(self, rows: DataFrame, instant: str, copied: DataFrame | None = None) -> dict[str, str]:
         """Write the folders of one version, and return them by partition label.
@@ -82,17 +82,18 @@ class DataFiles:
         return self._save(placed.withColumn(_VERSION, F.lit(instant))).get(instant, {})
 
     def write_versions(self, rows: DataFrame, versions: Column, drop: Iterable[str] = ()) -> dict[str, dict[str, str]]:
-        """Write each row once for every instant in the array ``versions``; return the folders by instant and label.
+        """Write each row once per non-null instant in the array ``versions``; return folders by instant and label.
 
         ``versions`` may use ``LABEL`` and the columns in ``drop``, which are not stored. Rows are copied into their
         versions only after the shuffle.
         """
-        return self._save(self._rebalanced(rows).withColumn(_VERSION, F.explode(versions)).drop(*drop))
+        copies = self._rebalanced(rows).withColumn(_VERSION, F.explode(versions))
+        return self._save(copies.dropna(subset=_VERSION).drop(*drop))
 
     def scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         """Read folders as they are, unmerged: the table's columns, ``COMMIT_TIME`` and ``DELETED``."""
         stored = _with_marks(schema)
-        folders = list(folders)
+        folders = sorted(folders)
         plain = [folder for folder in folders if f"={_DIGEST_MARK}" not in folder]
         digested = [folder for folder in folders if f"={_DIGEST_MARK}" in folder]
         # Two scans, so that filters on the partition column still prune the plainly named folders.
@@ -131,13 +132,16 @@ class DataFiles:
         Returns:
             The paths that were removed, and those of unneeded folders from other runs, which are left alone.
         """
-        writes = [self._list(name) for name in self._root.names() if name.startswith(f"{_WRITE}=")]
-        stored = {folder for write in writes for folders in write.values() for folder in folders.values()}
-        removed = sorted((stored - needed) & self._own_folders)
-        for folder in removed:
-            self._root.remove(folder)
-        left = sorted(stored - needed - self._own_folders)
-        return [self._root / folder for folder in removed], [self._root / folder for folder in left]
+        removed, left = [], []
+        for write in self._subfolders(".", _WRITE):
+            name = f"{_WRITE}={write}"
+            stored = {folder for folders in self._list(name).values() for folder in folders.values()}
+            unneeded = sorted(stored - needed)
+            if name in self._own_writes:
+                for folder in unneeded if stored & needed else [name]:
+                    self._root.remove(folder)
+            (removed if name in self._own_writes else left).extend(self._root / folder for folder in unneeded)
+        return removed, left
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(LABEL, partition_label(self._spec))
@@ -158,9 +162,8 @@ class DataFiles:
         write = f"{_WRITE}={uuid.uuid4().hex}"
         with default_settings(rows.sparkSession, settings):
             rows.drop(LABEL).write.partitionBy(*levels).parquet(self._root / write)
-        written = self._list(write)
-        self._own_folders.update(folder for folders in written.values() for folder in folders.values())
-        return written
+        self._own_writes.add(write)
+        return self._list(write)
 
     def _read(self, folders: list[str], stored: StructType) -> DataFrame:
         spark = self._root.spark

@@ -20,6 +20,7 @@ from curbside.table.versioned import VersionedTable
 COMPACT_FROM_FOLDERS = 32
 """Standing writers compact a partition once it has this many folders, which bounds the work of merging on read."""
 
+_LAST_EXPIRY = "history_expired_at"
 _LOG = logging.getLogger(__name__)
 
 
@@ -28,12 +29,12 @@ class Cleanup:
     """The outcome of :func:`expire_history`.
 
     Attributes:
-        retained: The instants that can still be read.
+        retained: The versions that can still be read.
         removed: Unneeded folders that were removed.
         unneeded: Unneeded folders written by other runs. No version names them; their owner may remove them.
     """
 
-    retained: list[str]
+    retained: list[Commit]
     removed: list[str]
     unneeded: list[str]
 
@@ -57,7 +58,7 @@ def delete_and_count(table: VersionedTable, keys: DataFrame) -> RowCounts:
 def storage_report(table: VersionedTable) -> DataFrame:
     """Count each partition's ``stored_rows`` and ``live_rows``. A compaction would drop the difference."""
     head = table.version()
-    stored = table.files.scan(sorted(head.all_folders), head.schema)
+    stored = table.files.scan(head.folders_of(), head.schema)
     by = [table.spec.partition] if table.spec.partition else []
     both = stored.select(*by, F.lit(False).alias("is_live")).union(table.read(head).select(*by, F.lit(True)))
     is_live = F.col("is_live")
@@ -99,9 +100,15 @@ def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
     return table.timeline.publish(draft, head)
 
 
-def compact_if_due(table: VersionedTable) -> Commit:
-    """Compact the partitions that have reached :data:`COMPACT_FROM_FOLDERS`. Writers call this after each commit."""
-    return compact(table, COMPACT_FROM_FOLDERS)
+def tidy(table: VersionedTable) -> None:
+    """Do the upkeep that is due. Standing writers call this after each commit.
+
+    Partitions are compacted once they reach :data:`COMPACT_FROM_FOLDERS`. If the table is to keep only some
+    versions, the older ones are given up each time that as many commits have been added.
+    """
+    head = compact(table, COMPACT_FROM_FOLDERS)
+    if table.keep_versions and head.sequence - head.progress.get(_LAST_EXPIRY, 0) > table.keep_versions:
+        expire_history(table, table.keep_versions)
 
 
 def drop_partitions(table: VersionedTable, labels: Collection[str]) -> Commit:
@@ -131,6 +138,8 @@ def expire_history(table: VersionedTable, keep: int) -> Cleanup:
     history = table.timeline.history()
     retained = history[-keep:]
     if len(retained) < len(history):
-        table.timeline.publish(replace(head, operation="expire_history", oldest_readable=retained[0].instant), head)
-    needed = set().union(*(commit.all_folders for commit in retained))
-    return Cleanup([commit.instant for commit in retained], *table.files.sweep(needed))
+        progress = head.progress | {_LAST_EXPIRY: head.sequence}
+        draft = replace(head, operation="expire_history", oldest_readable=retained[0].instant, progress=progress)
+        table.timeline.publish(draft, head)
+    needed = set().union(*(commit.folders_of() for commit in retained))
+    return Cleanup(retained, *table.files.sweep(needed))

@@ -31,12 +31,18 @@ class VersionedTable:
 
     A copy-on-write merge reads its input more than once, so the input must be repeatable, and is worth caching
     if it is costly to compute.
+
+    With ``keep_versions``, a stream that writes through this object frees older versions as it goes; see
+    :func:`curbside.table.maintenance.tidy`. By default all are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec | None = None, keep_versions: int | None = None
+    ) -> None:
         root = Folder(spark, path)
         self.spark = spark
         self.path = root.path
+        self.keep_versions = keep_versions
         self.timeline = Timeline(Folder(spark, root / "_commits"))
         head = self.timeline.head()
         if head is None and spec is None:

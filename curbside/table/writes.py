@@ -44,13 +44,13 @@ def append(files: DataFiles, base: Commit, log: DataFrame, deletes: bool) -> lis
 
 def rewrite(files: DataFiles, base: Commit, log: DataFrame, touched: Mapping[str, set[str]]) -> list[Commit]:
     """Write a new copy of each partition for each commit of a log that touches it, all in one pass."""
-    stored = _stored_rows(files, base, set().union(*touched.values()))
+    stored = files.scan(base.folders_of(set().union(*touched.values())), base.schema)
     copies = [
         F.when(F.col(LABEL).isin(sorted(labels)) & merge.holds_at(instant), instant)
         for instant, labels in touched.items()
     ]
     versions = merge.lifetimes(stored.unionByName(log), base.spec)
-    written = files.write_versions(versions, F.array_compact(F.array(*copies)), drop=[VALID_TO])
+    written = files.write_versions(versions, F.array(*copies), drop=[VALID_TO])
     drafts = [base]
     for instant, labels in touched.items():
         drafts.append(_with_copies(drafts[-1], instant, labels, written.get(instant, {})))
@@ -70,7 +70,7 @@ def patch(files: DataFiles, base: Commit, changes: DataFrame, instant: str, tieb
     if spec.precedence is Precedence.EVENT or sum(key_bytes.values()) > BROADCAST_KEY_BYTES:
         return rewrite(files, base, log, {instant: labels})[0]
     keys = F.broadcast(changes.select(*spec.identity))
-    untouched = lookup(_stored_rows(files, base, labels), keys, spec.identity, "anti")
+    untouched = lookup(files.scan(base.folders_of(labels), base.schema), keys, spec.identity, "anti")
     return _with_copies(base, instant, labels, files.write(log.where(~F.col(DELETED)), instant, untouched))
 
 
@@ -89,10 +89,6 @@ def _key_bytes(changes: DataFrame, spec: TableSpec) -> dict[str, int]:
     return dict(sizes.collect())
 
 
-def _stored_rows(files: DataFiles, base: Commit, labels: set[str]) -> DataFrame:
-    return files.scan([folder for label in sorted(labels) for folder in base.folders.get(label, [])], base.schema)
-
-
 def _with_copies(base: Commit, instant: str, replaced: set[str], written: Mapping[str, str]) -> Commit:
     """Swap in the new copies of some partitions. One that was left without rows has no copy, and goes."""
     kept = {label: folders for label, folders in base.folders.items() if label not in replaced}

@@ -9,7 +9,7 @@ from curbside.functions.numbers import cents
 from curbside.table import COMMIT_TIME, DELETED, HistoryUnavailableError, Storage, TableSpec, VersionedTable
 from curbside.table.changes import SIGN, signed_changes
 from curbside.table.instants import EPOCH
-from curbside.table.maintenance import compact_if_due
+from curbside.table.maintenance import tidy
 from curbside.table.versioned import COMMITS_PER_PASS
 
 DRIVER_TOTALS = TableSpec("driver_totals", key=("driver",), storage=Storage.MERGE_ON_READ, nullable_key=True)
@@ -35,7 +35,7 @@ def refresh_driver_totals(trips: VersionedTable, totals: VersionedTable, stop_af
         so_far = Window.partitionBy("driver").orderBy(COMMIT_TIME)
         running = steps.withColumns({name: F.sum(name).over(so_far) for name in ("trips", "fare_cents")})
         totals.replay(running.withColumn(DELETED, F.col("trips") == 0))
-        compact_if_due(totals)
+        tidy(totals)
         applied = commits[-1].instant
 
 

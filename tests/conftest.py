@@ -10,14 +10,12 @@ from curbside.session import create_session
 def spark(tmp_path_factory):
     settings = {
         "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         # The tests' many tiny jobs end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = create_session("curbside-tests", "local[*]", shuffle_partitions=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from curbside.operators.joins import lookup
 from curbside.orders.loading import keyed_orders, keyless_messages
 from curbside.orders.messages import faulty_messages, timed_events
 from curbside.plans import orders, ride_analyses, ride_reports, trips
 from curbside.rides.loading import accepted_rides, rejected_lines
 from curbside.rides.shaping import parse_ride_lines
 from curbside.sources.datasets import ORDER_MESSAGES, RIDE_CSV_LINES
-from tests.support import executed_plan
+from tests.support import executed_plan, sql_settings
 
 # HotSpot interprets longer methods instead of compiling them.
 JIT_LIMIT_BYTES = 8_000
@@ -35,6 +36,18 @@ def test_top_routes_are_cut_before_a_city_meets_in_one_task(spark, data_dir):
     assert re.search(r"WindowGroupLimit \[city_id#\d+\].* 10, Partial", plan)
 
 
+def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id % 50, -1) AS key", "hash(id) AS load")
+    skew_at_any_size = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with sql_settings(spark, skew_at_any_size):
+        assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
+
+
 def test_a_copy_on_write_query_is_a_filtered_scan(spark, data_dir):
     plan = executed_plan(trips.trip_top_fares(spark, data_dir))
     assert "GreaterThanOrEqual(fare,20.0)" in plan

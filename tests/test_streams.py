@@ -15,7 +15,7 @@ from curbside.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
 from curbside.streaming.monitor import offset_backlog
 from curbside.streaming.runner import StreamSettings, await_stream, start_batches, start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts, upsert_batch
-from curbside.table import COMMIT_TIME, VersionedTable
+from curbside.table import COMMIT_TIME, VersionedTable, maintenance
 from curbside.trips.history import as_snapshot
 from curbside.trips.loading import TRIP_REPLICA
 from tests.samples import at, dataset_frame, messages, order
@@ -78,6 +78,16 @@ def test_a_replayed_batch_is_neither_committed_nor_quarantined_twice(consumer):
     assert table.quarantine("keyless").read().count() == 1
 
 
+def test_a_long_stream_compacts_and_frees_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintenance, "COMPACT_FROM_FOLDERS", 3)
+    consumer = Consumer(spark, tmp_path, segment_messages=1)
+    consumer.deliver(*(order("ab"[minute % 2], minute) for minute in range(6)))
+    table = VersionedTable(spark, tmp_path / "orders", ORDER_TABLE, keep_versions=1)
+    await_stream(start_ingest(consumer.topic.from_earliest(1), consumer.settings, table))
+    assert tuples(table.snapshot().select("order_id", "ts")) == [("a", at(4)), ("b", at(5))]
+    assert len(list((tmp_path / "orders" / "data").iterdir())) == len(table.version().folders_of()) == 2
+
+
 def test_state_survives_a_crash_and_late_events_correct_their_hour(consumer):
     def store_and_crash(rows, batch):
         upsert_batch(consumer.table(live.HOURLY_REVENUE), rows, batch)

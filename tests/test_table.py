@@ -82,7 +82,11 @@ def test_every_read_agrees_with_the_dictionary(spark, tmp_path, storage, precede
     assert tuples(table.snapshot("2022-04-03 23:59:59.999")) == expected[INSTANTS[2]]
     assert tuples(table.since(INSTANTS[2])) == [row for row in expected[INSTANTS[4]] if row[-1] > INSTANTS[2]]
     stacked = sort_rows((*row, instant) for instant, rows in expected.items() for row in rows)
-    assert tuples(changes.snapshots(table, INSTANTS, "instant")) == stacked
+    assert tuples(changes.snapshots(table, table.timeline.history(), "instant")) == stacked
+
+    old, new = ({row[:2]: row[2:] for row in expected[instant]} for instant in INSTANTS[1:4:2])
+    feed = {row[:2]: (row.old, row.new) for row in changes.change_feed(table, *INSTANTS[1:4:2]).collect()}
+    assert feed == {key: (old.get(key), new.get(key)) for key in old | new if old.get(key) != new.get(key)}
 
     held = Counter(row[:-1] for row in expected[INSTANTS[2]])
     for *row, _, sign in changes.signed_changes(table, INSTANTS[2], table.timeline.history(INSTANTS[2])).collect():
@@ -176,7 +180,7 @@ def test_filters_and_compaction_never_revive_a_replaced_row(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, replace(APPENDING, precedence=Precedence.EVENT))
     first = table.upsert(things(spark, ("a", "p", 1, 30), ("b", "p", 1, 30), ("c", "p", 1, 1)))
     table.upsert(things(spark, ("a", "p", 2, 10)))
-    assert table.delete(things(spark, ("b", "p", None, None))).all_folders > first.all_folders
+    assert table.delete(things(spark, ("b", "p", None, None))).folders_of() > first.folders_of()
     assert table.snapshot().where("value = 30").isEmpty()
     before = tuples(table.snapshot())
     assert tuples(maintenance.storage_report(table)) == [("p", 5, 2)]
