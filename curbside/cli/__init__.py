@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from curbside.cli import datasets, orders, rides, tables, trips
 from curbside.cli.options import add_command
 from curbside.session import create_session
+from curbside.table import ConcurrentWriteError, HistoryUnavailableError
 
 _GROUPS = {"rides": rides, "trips": trips, "orders": orders, "table": tables, "data": datasets}
 
@@ -33,4 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("curbside").setLevel(logging.INFO)
     command = options.pop("command")
     spark = create_session(options.pop("app_name"), options.pop("master"), options.pop("shuffle_partitions"))
-    command(spark, **options)
+    try:
+        command(spark, **options)
+    except (FileNotFoundError, HistoryUnavailableError, ConcurrentWriteError) as error:
+        raise SystemExit(f"curbside: {error}") from None

@@ -12,7 +12,8 @@ from curbside.rides import loading
 from curbside.rides.reports import date_range_report, run_reports
 from curbside.rides.sql_reports import run_sql_reports
 from curbside.sources.datasets import RIDE_ORDERS
-from curbside.streaming.runner import StreamSettings, await_stream
+from curbside.streaming.monitor import await_and_log
+from curbside.streaming.runner import StreamSettings
 from curbside.table import VersionedTable
 from curbside.workspace import scratch_folder
 
@@ -43,7 +44,7 @@ def ingest(
 ) -> None:
     """Watch a landing folder and upsert each new CSV file exactly once."""
     rides = VersionedTable(spark, table, replace(loading.STREAMED_RIDE_TABLE, name=name))
-    await_stream(loading.ingest_csv(rides, source, StreamSettings(f"{name}-ingest", checkpoint, drain), bundled))
+    await_and_log(loading.ingest_csv(rides, source, StreamSettings(f"{name}-ingest", checkpoint, drain), bundled))
 
 
 def expire(spark: SparkSession, table: str, keep_from: date, output: str | None = None) -> None:

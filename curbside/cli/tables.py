@@ -61,7 +61,8 @@ def compact(spark: SparkSession, table: str) -> None:
 
 def repack(spark: SparkSession, table: str) -> None:
     """Rewrite every partition into evenly sized files, after many small commits."""
-    maintenance.compact(VersionedTable(spark, table), min_folders=1)
+    stored = VersionedTable(spark, table)
+    maintenance.compact(stored, stored.version().folders)
 
 
 def restore(spark: SparkSession, table: str, as_of: str) -> None:

@@ -10,7 +10,8 @@ from curbside.cli.options import deliver
 from curbside.sources.datasets import TRIP_CHANGES
 from curbside.sources.text_files import read_json_lines
 from curbside.sources.topics import FolderTopic
-from curbside.streaming.runner import StreamSettings, await_stream
+from curbside.streaming.monitor import await_and_log
+from curbside.streaming.runner import StreamSettings
 from curbside.streaming.sinks import start_upserts
 from curbside.table import Precedence, Storage, VersionedTable
 from curbside.trips import loading, reading
@@ -72,7 +73,7 @@ def replicate(spark: SparkSession, topic: str, table: str, checkpoint: str, drai
     """Keep each trip's last change from a folder topic of changes that come in any order."""
     changes = FolderTopic(spark, topic, TRIP_CHANGES.schema).from_earliest()
     replica = VersionedTable(spark, table, loading.TRIP_REPLICA)
-    await_stream(start_upserts(changes, replica, StreamSettings("trip-replica", checkpoint, drain)))
+    await_and_log(start_upserts(changes, replica, StreamSettings("trip-replica", checkpoint, drain)))
 
 
 COMMANDS = (load, apply, undo, delete_first, top_fares, recent_fares, refresh_totals, replicate)

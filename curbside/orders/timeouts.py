@@ -6,12 +6,15 @@ therefore kept as rows of a table and combined by aggregates, not as a list in s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curbside.operators.joins import lookup
 from curbside.orders.messages import CANCELLED, CLOSED, DONE, OPEN, timed_events
+from curbside.session import run_together
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.streaming.sinks import upsert_batch
 from curbside.table import DELETED, Storage, TableSpec, VersionedTable
@@ -28,7 +31,7 @@ _SHELVES = 64
 class OverdueOrders:
     """The orders that were not ended within ``limit_minutes`` of being opened, stored under ``path``.
 
-    The clock is the greatest order time seen. Each batch judges anew the orders that it mentions and those still
+    The clock is the greatest order time seen. Each batch looks anew at the orders that it mentions and those still
     pending, so a late message can withdraw a verdict as well as bring one.
     """
 
@@ -48,29 +51,32 @@ class OverdueOrders:
         return self._verdicts.snapshot(partitions=[_OVERDUE]).select("order_id", "opened_at", "ended_at")
 
     def update(self, messages: DataFrame, batch: Batch) -> None:
-        """Take in one batch. Verdicts are stored before marks, so a replay after a crash completes either."""
+        """Take in one batch. A replay after a crash completes whichever of the two tables lacks it."""
         status = F.col("order_status")
         opens = F.when(status.isin(OPEN, CANCELLED, CLOSED, DONE), status == OPEN).alias("opens")
         timed = timed_events(messages, "body_id", "order_status")
         with cached(timed.select(F.col("body_id").alias("order_id"), "ts", opens)) as events:
-            marks = events.dropna().withColumn("shelf", _shelf())
+            marks = events.dropna()
             (newest,) = events.agg(F.unix_millis(F.max("ts"))).first()
             clock = max({newest, self._verdicts.progress(_CLOCK)} - {None}, default=None)
-            with cached(self._with_earlier_marks(marks)) as known:
-                upsert_batch(self._verdicts, self._judge(known, clock), batch, {_CLOCK: clock})
-            upsert_batch(self._marks, marks, batch)
+            verdicts = self._changed_verdicts(self._with_earlier_marks(marks), clock)
+            store_verdicts = partial(upsert_batch, self._verdicts, verdicts, batch, {_CLOCK: clock})
+            store_marks = partial(upsert_batch, self._marks, marks.withColumn("shelf", _shelf()), batch)
+            run_together(messages.sparkSession, [store_verdicts, store_marks])
 
     def _with_earlier_marks(self, marks: DataFrame) -> DataFrame:
+        """Add the stored marks of the same and of pending orders. Repeats do no harm, so they are read unmerged."""
         fresh = marks.withColumn("earlier", F.lit(False))
-        if self._marks.timeline.head() is None:
+        stored = self._marks.timeline.head()
+        if stored is None or self._verdicts.timeline.head() is None:
             return fresh
         pending = self._verdicts.snapshot(partitions=[_PENDING])
         due = marks.select("order_id").union(pending.select("order_id"))
         shelves = [shelf for (shelf,) in due.select(_shelf()).distinct().collect()]
-        earlier = self._marks.snapshot(partitions=shelves).join(due.distinct(), "order_id", "semi")
+        earlier = lookup(self._marks.log(stored, shelves), due.distinct(), ["order_id"], "semi")
         return fresh.unionByName(earlier.withColumn("earlier", F.lit(True)).select(*fresh.columns))
 
-    def _judge(self, marks: DataFrame, clock: int | None) -> DataFrame:
+    def _changed_verdicts(self, marks: DataFrame, clock: int | None) -> DataFrame:
         """Return the changes to the verdicts: each order's row in its state, and its removal from any other."""
         ts, opened_at = F.col("ts"), F.col("opened_at")
         openings = marks.where("opens").groupBy("order_id").agg(F.min(ts).alias("opened_at"))

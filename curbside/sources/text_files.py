@@ -53,7 +53,8 @@ def read_csv_lines(spark: SparkSession, path: str, bundled: bool = False) -> Dat
 def stream_csv_files(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     """Watch a folder for new CSV files. Pass each micro-batch through :func:`number_lines`."""
     reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, maxFilesPerTrigger=max_files)
-    return reader.csv(path).select(*_WITH_ORIGIN)
+    # By default Spark passes over a file that is dated a week before the newest, as a late or copied one may be.
+    return reader.option("maxFileAge", "36500d").csv(path).select(*_WITH_ORIGIN)
 
 
 def number_lines(raw: DataFrame, bundled: bool = False) -> DataFrame:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import json
 import logging
+import signal
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Event
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
+_POLL_SECONDS = 0.1
+_REPORT_FORMAT = "%s batch %d took in %d rows in %d ms, backlog %s"
 _LOG = logging.getLogger(__name__)
 
 
@@ -45,17 +50,20 @@ class StreamMonitor:
         """List the names of the followed streams that have not ended."""
         return sorted(name for name, query in self._queries.items() if query.isActive)
 
-    def watch(self, poll_seconds: float = 0.1) -> Iterator[BatchReport]:
-        """Yield batches as they finish until one stream ends, and raise its error if it failed."""
-        while self._queries:
+    def poll(self) -> list[BatchReport]:
+        """Return the batches that have finished since the last look."""
+        return [report for name, query in self._queries.items() for report in self._new_batches(name, query)]
+
+    def watch(self, until: Event | None = None) -> Iterator[BatchReport]:
+        """Yield batches as they finish, until one stream ends or the event is set. A failed stream raises its error."""
+        until = until or Event()
+        while self._queries and not until.wait(_POLL_SECONDS):
             ended = self._queries.keys() - set(self.running())
-            for name, query in self._queries.items():
-                yield from self._new_batches(name, query)
+            yield from self.poll()
             if ended:
                 for name in ended:
                     self._queries.pop(name).awaitTermination()
                 return
-            time.sleep(poll_seconds)
 
     def watch_all(self) -> Iterator[BatchReport]:
         """Yield batches until all streams have ended."""
@@ -79,15 +87,53 @@ class StreamMonitor:
 
 
 def await_and_log(*queries: StreamingQuery) -> None:
-    """Log every batch of some streams until one of them ends or the wait is interrupted, then stop them all."""
+    """Log every batch of some streams until one ends or the process is told to stop, then stop them all cleanly.
+
+    This takes over Ctrl-C and SIGTERM while it waits, so it must be called from the main thread.
+    """
     monitor = StreamMonitor(queries)
     _LOG.info("running: %s", ", ".join(monitor.running()))
+    with _stop_requests() as stop_requested:
+        try:
+            for report in monitor.watch(stop_requested):
+                _LOG.info(_REPORT_FORMAT, *report)
+        finally:
+            for query in queries:
+                stop_between_batches(query)
+    for report in monitor.poll():
+        _LOG.info(_REPORT_FORMAT, *report)
+
+
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Let the batch under way finish, so that no work is lost, and then stop the query."""
+
+    def last_trigger() -> str | None:
+        progress = query.lastProgress
+        return progress.timestamp if progress else None
+
+    finished = last_trigger()
+    while query.isActive and query.status["isTriggerActive"] and last_trigger() == finished:
+        time.sleep(_POLL_SECONDS / 10)
+    query.stop()
+
+
+@contextmanager
+def _stop_requests() -> Iterator[Event]:
+    """Turn the first Ctrl-C or SIGTERM into an event. A second one has its usual effect."""
+    requested = Event()
+    usual = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
+
+    def hand_back(*_) -> None:
+        requested.set()
+        for number, handler in usual.items():
+            signal.signal(number, handler)
+
+    for number in usual:
+        signal.signal(number, hand_back)
     try:
-        for report in monitor.watch(poll_seconds=1):
-            _LOG.info("%s batch %d took in %d rows in %d ms, backlog %s", *report)
+        yield requested
     finally:
-        for query in queries:
-            query.stop()
+        hand_back()
 
 
 def offset_backlog(sources: list[dict]) -> int | None:

@@ -81,7 +81,7 @@ def start_parquet(stream: DataFrame, path: str, settings: StreamSettings) -> Str
 
 
 def await_stream(query: StreamingQuery) -> None:
-    """Block until a query ends, and raise its error if it failed. An interrupted wait stops it cleanly."""
+    """Block until a query ends, and raise its error if it failed. An interrupted wait stops the query."""
     try:
         query.awaitTermination()
     finally:

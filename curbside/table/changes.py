@@ -69,9 +69,8 @@ def snapshots(
     """
     if len(commits) == 1 or not _only_append(commits):
         return union_all(table.read(commit, partitions).withColumn(name, F.lit(commit.instant)) for commit in commits)
-    log = table.files.scan(commits[-1].folders_of(partitions), commits[-1].schema)
     held = F.array(*(F.when(merge.holds_at(commit.instant), commit.instant) for commit in commits))
-    copies = merge.lifetimes(log, table.spec).withColumn(name, F.explode(held))
+    copies = merge.lifetimes(table.log(commits[-1], partitions), table.spec).withColumn(name, F.explode(held))
     return copies.dropna(subset=name).drop(DELETED, VALID_TO)
 
 
@@ -120,7 +119,7 @@ def _moves_from_log(table: VersionedTable, base: Commit, commits: list[Commit])
     """Read the appended changes, and merge them with the stored changes of their own keys alone."""
     spec, last = table.spec, commits[-1]
     log = table.files.scan(last.folders_of() - base.folders_of(), base.schema)
-    earlier = table.files.scan(base.folders_of(last.differing_partitions(base)), base.schema)
+    earlier = table.log(base, last.differing_partitions(base))
     contested = lookup(earlier, log.select(*spec.identity), spec.identity, "semi")
     versions = merge.lifetimes(contested.unionByName(log), spec)
     # A version that was adopted or compacted holds rows older than itself. They enter with that version.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import empty_to_null
 from curbside.operators.joins import lookup
-from curbside.table.instants import next_instant
+from curbside.table.files import folder_instant
+from curbside.table.instants import next_instant, shift_instant
 from curbside.table.spec import DELETED, TableSpec
 from curbside.table.timeline import Commit
 from curbside.table.versioned import VersionedTable
@@ -20,6 +21,7 @@ from curbside.table.versioned import VersionedTable
 COMPACT_FROM_FOLDERS = 32
 """Standing writers compact a partition once it has this many folders, which bounds the work of merging on read."""
 
+_QUIET_MILLIS = 6 * 3_600_000
 _LAST_EXPIRY = "history_expired_at"
 _LOG = logging.getLogger(__name__)
 
@@ -58,9 +60,8 @@ def delete_and_count(table: VersionedTable, keys: DataFrame) -> RowCounts:
 def storage_report(table: VersionedTable) -> DataFrame:
     """Count each partition's ``stored_rows`` and ``live_rows``. A compaction would drop the difference."""
     head = table.version()
-    stored = table.files.scan(head.folders_of(), head.schema)
     by = [table.spec.partition] if table.spec.partition else []
-    both = stored.select(*by, F.lit(False).alias("is_live")).union(table.read(head).select(*by, F.lit(True)))
+    both = table.log(head).select(*by, F.lit(False).alias("is_live")).union(table.read(head).select(*by, F.lit(True)))
     is_live = F.col("is_live")
     return both.groupBy(*by).agg(F.count_if(~is_live).alias("stored_rows"), F.count_if(is_live).alias("live_rows"))
 
@@ -79,13 +80,14 @@ def explain_deletes(rows: DataFrame, requests: DataFrame, spec: TableSpec) -> Da
     return found.select(*asked.columns, F.coalesce("_exact", "_anywhere", F.lit("unknown_key")).alias("outcome"))
 
 
-def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
-    """Merge each partition that has ``min_folders`` or more into one folder with one row per key.
+def compact(table: VersionedTable, partitions: Collection[str] | None = None) -> Commit:
+    """Rewrite partitions, by default those with several folders, as one folder each with one row per key.
 
     No row and no commit time changes, so the result is published under the table's newest instant.
     """
     head = table.version()
-    due = {label for label, folders in head.folders.items() if len(folders) >= min_folders}
+    unmerged = [label for label, folders in head.folders.items() if len(folders) > 1]
+    due = set(unmerged if partitions is None else partitions)
     if not due:
         return head
     rows = table.read(head, due).withColumn(DELETED, F.lit(False))
@@ -103,10 +105,17 @@ def compact(table: VersionedTable, min_folders: int = 2) -> Commit:
 def tidy(table: VersionedTable) -> None:
     """Do the upkeep that is due. Standing writers call this after each commit.
 
-    Partitions are compacted once they reach :data:`COMPACT_FROM_FOLDERS`. If the table is to keep only some
-    versions, the older ones are given up each time that as many commits have been added.
+    A partition is compacted when it reaches :data:`COMPACT_FROM_FOLDERS`, and again when writes to it have died
+    down, so that the bulk of a table is read without a shuffle. If the table is to keep only some versions, the
+    older ones are given up each time that as many commits have been added.
     """
-    head = compact(table, COMPACT_FROM_FOLDERS)
+    head = table.version()
+    quiet_since = shift_instant(head.instant, -_QUIET_MILLIS)
+
+    def is_due(folders: list[str]) -> bool:
+        return len(folders) >= (2 if folder_instant(folders[-1]) < quiet_since else COMPACT_FROM_FOLDERS)
+
+    head = compact(table, [label for label, folders in head.folders.items() if is_due(folders)])
     if table.keep_versions and head.sequence - head.progress.get(_LAST_EXPIRY, 0) > table.keep_versions:
         expire_history(table, table.keep_versions)
 

@@ -114,6 +114,10 @@ class VersionedTable:
             rows = resolved if rows is None else rows.unionByName(resolved)
         return (rows.where(~F.col(DELETED)) if commit.tombstones else rows).drop(DELETED)
 
+    def log(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read all that a version stores, unmerged: replaced rows too, and deletions marked by ``DELETED``."""
+        return self.files.scan(commit.folders_of(partitions), commit.schema)
+
     def register(self, name: str | None = None, as_of: str | None = None) -> str:
         """Make a snapshot available to SQL, by default under the table's own name, and return that name."""
         name = name or self.spec.name

@@ -66,3 +66,8 @@ def test_plans_are_listed_and_run_by_name(run):
     assert "星期一" in run("data run --plan report_weekday --data-dir {data}")
     with pytest.raises(SystemExit, match="no plan"):
         run("data run --plan nothing --data-dir {data}")
+
+
+def test_a_missing_table_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="there is no table at"):
+        run("table history --table {work}/nowhere")

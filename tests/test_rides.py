@@ -1,5 +1,6 @@
 """Ride loads and reports on edge rows. The broken CSV lines here are made up for the test."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -136,11 +137,12 @@ def test_corrections_win_even_with_an_older_departure(spark, tmp_path):
     assert table.version().differing_partitions(before) == {"2022-4-5"}
 
 
-def test_landed_files_are_loaded_once_in_any_order(spark, tmp_path):
+def test_landed_files_are_loaded_once_in_any_order_and_of_any_age(spark, tmp_path):
     table = VersionedTable(spark, tmp_path / "rides", loading.STREAMED_RIDE_TABLE)
     settings = StreamSettings("landing", str(tmp_path / "checkpoint"), drain=True)
     for name, fee in [("b.csv", 2), ("a.csv", 1), ("a.csv", 1)]:
         write_csv(tmp_path / "in" / name, ride_line(1, pre_total_fee=fee), "junk")
+        os.utime(tmp_path / "in" / name, (0, datetime(2022, fee, 1).timestamp()))
         await_stream(loading.ingest_csv(table, str(tmp_path / "in"), settings))
     assert tuples(table.snapshot().select("pre_total_fee")) == [(2,)]
     assert len(table.timeline.instants()) == table.quarantine("csv_lines").read().count() == 2

@@ -1,6 +1,9 @@
 """Streams through stops, crashes and late messages. The broken messages here are made up for the test."""
 
 import random
+import signal
+import time
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -12,7 +15,7 @@ from curbside.orders.timeouts import OverdueOrders
 from curbside.plans import order_streams, orders_sql
 from curbside.sources.datasets import ORDER_MESSAGES, TRIP_CHANGES
 from curbside.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
-from curbside.streaming.monitor import offset_backlog
+from curbside.streaming.monitor import await_and_log, offset_backlog
 from curbside.streaming.runner import StreamSettings, await_stream, start_batches, start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts, upsert_batch
 from curbside.table import COMMIT_TIME, VersionedTable, maintenance
@@ -119,6 +122,24 @@ def test_a_new_consumer_skips_the_backlog_but_nothing_later(consumer, backlog_de
     assert taken == ["first", "second"]
 
 
+def test_a_stop_signal_lets_the_batch_under_way_finish(consumer):
+    counts = []
+
+    def count_after_signal(rows, _):
+        while signal.getsignal(signal.SIGTERM) is usual_handler:
+            time.sleep(0.01)
+        signal.raise_signal(signal.SIGTERM)
+        time.sleep(0.5)
+        counts.append(rows.count())
+
+    usual_handler = signal.getsignal(signal.SIGTERM)
+    consumer.deliver(order("a"))
+    query = start_batches(consumer.topic.from_earliest(), count_after_signal, replace(consumer.settings, drain=False))
+    await_and_log(query)
+    assert (counts, query.isActive, query.exception()) == ([1], False, None)
+    assert signal.getsignal(signal.SIGTERM) is usual_handler
+
+
 def test_the_console_shows_ten_whole_keyed_rows(consumer, capsys):
     def watch(stream, settings):
         return start_preview(live.keyed_text(stream), settings)

@@ -190,6 +190,15 @@ def test_filters_and_compaction_never_revive_a_replaced_row(spark, tmp_path):
     assert tuples(table.snapshot()) == before
 
 
+def test_upkeep_compacts_a_partition_once_writes_to_it_have_died_down(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, APPENDING)
+    log = [("a", place, 1, 1, INSTANTS[day]) for place, day in [("p", 0), ("p", 1), ("q", 1), ("q", 2)]]
+    table.replay(local_frame(spark, log, f"{COLUMNS}, {COMMIT_TIME} string"))
+    maintenance.tidy(table)
+    assert {place: len(folders) for place, folders in table.version().folders.items()} == {"p": 1, "q": 2}
+    assert tuples(table.snapshot()) == log[1::2]
+
+
 def test_an_incremental_read_skips_the_oldest_commit_and_unchanged_partitions(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, SPEC)
     table.upsert(things(spark), INSTANTS[0])
