@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from curbside.cli.options import deliver
+from curbside.cli.options import choose, deliver
 from curbside.plans.catalog import all_plans
 from curbside.sources.text_files import read_csv, read_json
 
@@ -17,9 +17,7 @@ def plans(spark: SparkSession) -> None:
 
 def run(spark: SparkSession, plan: str, data_dir: str, output: str | None = None) -> None:
     """Run one job over a folder of datasets."""
-    if plan not in all_plans():
-        raise SystemExit(f"there is no plan {plan!r}; 'curbside data plans' lists them")
-    deliver(all_plans()[plan](spark, data_dir), output)
+    deliver(choose(plan, all_plans())(spark, data_dir), output)
 
 
 def inspect(spark: SparkSession, source: str, kind: str = "csv", output: str | None = None) -> None:

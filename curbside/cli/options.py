@@ -6,7 +6,7 @@ A command is a function that takes a session, or a :class:`Subscription`, and th
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,9 @@ _OPTIONS = {
     "view": {"help": "a name in the catalog, such as fleet.rides"},
     "output": {"help": "a new folder for the result as Parquet; if left out, the first rows are printed"},
     "totals": {"help": "the folder of the table of totals"},
+    "model": {"help": "the model's folder"},
+    "target": {"choices": ["fee", "minutes"], "help": "what the model learns to estimate"},
+    "analysis": {"help": "one of the names above"},
     "ranges": {"help": "Parquet files of address ranges"},
     "bundled": {"action": "store_true", "help": "each line starts with its number and its file of origin"},
     "overwrite": {"action": "store_true", "help": "replace all that the table holds"},
@@ -70,6 +73,13 @@ def add_command(commands, command: Callable[..., None]) -> None:
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_OPTIONS[parameter.name], **presence)
 
 
+def choose(name: str, choices: Mapping[str, Callable[..., DataFrame]]) -> Callable[..., DataFrame]:
+    """Look up a job by a name from the command line."""
+    if name not in choices:
+        raise SystemExit(f"curbside: {name!r} is not one of {', '.join(choices)}")
+    return choices[name]
+
+
 def deliver(rows: DataFrame, output: str | None) -> None:
     """Write a result to a new Parquet folder, or print its schema and its first rows."""
     if output:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from curbside.cli.options import deliver
+from curbside.cli.options import choose, deliver
 from curbside.cli.subscription import Subscription, open_topic
-from curbside.orders import live
+from curbside.orders import behaviour, live, log_health
+from curbside.orders.cancellations import CancelModel, order_outcomes
 from curbside.orders.loading import ORDER_TABLE, load_messages, start_ingest
-from curbside.orders.messages import encode_records
+from curbside.orders.messages import decode_messages, encode_records, faulty_messages
 from curbside.orders.reports import daily_revenue
 from curbside.orders.timeouts import OverdueOrders
 from curbside.sources.datasets import IP_RANGES, ORDER_MESSAGES, ORDER_RECORDS
@@ -17,6 +18,16 @@ from curbside.streaming.runner import start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts
 from curbside.table import VersionedTable
 
+_ANALYSES = {
+    "decode": decode_messages,
+    "faults": faulty_messages,
+    "offset-gaps": log_health.offset_gaps,
+    "lateness": log_health.lateness,
+    "transitions": behaviour.status_transitions,
+    "linked-accounts": behaviour.linked_accounts,
+    "users": behaviour.approximate_users,
+}
+
 
 def send(spark: SparkSession, source: str, topic: str, kafka: str | None = None) -> None:
     """Encode Parquet order records as keyed JSON messages and send them to a topic."""
@@ -33,6 +44,24 @@ def revenue(spark: SparkSession, table: str, as_of: str | None = None, output: s
     deliver(daily_revenue(VersionedTable(spark, table).snapshot(as_of)), output)
 
 
+def analyse(spark: SparkSession, analysis: str, source: str, output: str | None = None) -> None:
+    """Run one analysis on archived Parquet messages.
+
+    The analyses are decode, faults, offset-gaps, lateness, transitions, linked-accounts and users.
+    """
+    deliver(choose(analysis, _ANALYSES)(ORDER_MESSAGES.read_files(spark, source)), output)
+
+
+def train(spark: SparkSession, source: str, model: str) -> None:
+    """Learn from archived Parquet messages which orders get cancelled, and save the model to a new folder."""
+    CancelModel.train(order_outcomes(ORDER_MESSAGES.read_files(spark, source)), model)
+
+
+def score(spark: SparkSession, source: str, model: str, output: str | None = None) -> None:
+    """Give each order of some Parquet messages its probability of being cancelled."""
+    deliver(CancelModel.load(model).score(order_outcomes(ORDER_MESSAGES.read_files(spark, source))), output)
+
+
 def sessions(spark: SparkSession, table: str, output: str | None = None) -> None:
     """Read a table of user activity as sessions."""
     deliver(live.sessions(VersionedTable(spark, table).snapshot()), output)
@@ -114,6 +143,9 @@ COMMANDS = (
     send,
     backfill,
     revenue,
+    analyse,
+    train,
+    score,
     sessions,
     ingest,
     watch,

@@ -6,10 +6,13 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from curbside.cli.options import deliver
-from curbside.rides import loading
-from curbside.rides.reports import date_range_report, run_reports
+from curbside.cli.options import choose, deliver
+from curbside.rides import demand, loading, places, quality
+from curbside.rides.prediction import RideModel, booked_rides
+from curbside.rides.reports import date_range_report, report_cube, run_reports
+from curbside.rides.shaping import duration_minutes, shape_rides
 from curbside.rides.sql_reports import run_sql_reports
 from curbside.sources.datasets import RIDE_ORDERS
 from curbside.streaming.monitor import await_and_log
@@ -17,6 +20,20 @@ from curbside.streaming.runner import StreamSettings
 from curbside.table import VersionedTable
 from curbside.workspace import scratch_folder
 
+_ANALYSES = {
+    "cube": report_cube,
+    "hourly-demand": demand.hourly_demand,
+    "daily-trend": demand.daily_trend,
+    "waits": demand.pickup_waits,
+    "peak-load": demand.peak_load,
+    "quantiles": demand.approximate_quantiles,
+    "fare-outliers": quality.fare_outliers,
+    "routes": places.top_routes,
+    "hotspots": places.pickup_hotspots,
+    "zone-rank": places.zone_rank,
+    "stands": places.pickup_stands,
+}
+
 
 def load(spark: SparkSession, source: str, table: str, name: str = "rides", bundled: bool = False) -> None:
     """Replace the ride table by the rides in CSV files. Refused lines go to its quarantine."""
@@ -69,4 +86,24 @@ def daily(spark: SparkSession, table: str, first: date, last: date, output: str
     deliver(date_range_report(VersionedTable(spark, table), first, last), output)
 
 
-COMMANDS = (load, load_export, correct, ingest, expire, reports, sql_reports, daily)
+def analyse(spark: SparkSession, analysis: str, table: str, output: str | None = None) -> None:
+    """Run one analysis on the ride table.
+
+    The analyses are cube, hourly-demand, daily-trend, waits, peak-load, quantiles, fare-outliers, routes, hotspots,
+    zone-rank and stands.
+    """
+    deliver(choose(analysis, _ANALYSES)(VersionedTable(spark, table).snapshot()), output)
+
+
+def train(spark: SparkSession, table: str, model: str, target: str = "fee") -> None:
+    """Learn fees or durations from the ride table, and save the model to a new folder."""
+    learned = F.col("pre_total_fee") if target == "fee" else duration_minutes()
+    RideModel.train(booked_rides(VersionedTable(spark, table).snapshot()), learned, model)
+
+
+def estimate(spark: SparkSession, source: str, model: str, output: str | None = None) -> None:
+    """Add a saved model's estimate to the rides of a typed Parquet export."""
+    deliver(RideModel.load(model).estimate(shape_rides(RIDE_ORDERS.read_files(spark, source)), "estimate"), output)
+
+
+COMMANDS = (load, load_export, correct, ingest, expire, reports, sql_reports, daily, analyse, train, estimate)

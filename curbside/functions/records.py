@@ -1,17 +1,13 @@
-"""One CSV line or one JSON text, taken apart."""
+"""The fields of a CSV line, and the kinds of JSON values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field runs to the next comma outside double quotes. A quote that is never closed runs to the line's end.
 _CSV_FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"?)*+)'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def csv_fields(line: Column) -> Column:
     """Split a line at its commas. Double quotes protect commas and are removed; nothing is trimmed."""
@@ -20,22 +16,6 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def json_values(text: Column, fields: Iterable[str] | None, field_type: str) -> Column:
-    """Parse a JSON object, for :func:`only_value`: the named fields as a struct, or with None all as a map.
-
-    Spark's JSON functions stop at the end of the first value and so accept ``{"a":1} junk``. Reading the text as
-    the start of an array that a null closes makes them check all of it in the same pass.
-    """
-    members = ", ".join(f"`{name}` {field_type}" for name in fields or ())
-    object_type = f"struct<{members}>" if members else f"map<string, {field_type}>"
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STRICT_JSON)
-
-
-def only_value(values: Column) -> Column:
-    """Take the object out of :func:`json_values`; null unless the text was exactly one JSON object."""
-    return F.when(F.size(values) == 2, F.get(values, 0))
-
-
 def json_kind(value: Column) -> Column:
     """Name the kind of a JSON variant: bigint, double, string, boolean, array or struct; null for null."""
     kinds = {

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from curbside.functions.addresses import address_text
 from curbside.functions.numbers import DECIMAL_PATTERN, plain_decimal, zero_padded
-from curbside.functions.records import json_values, only_value
 from curbside.functions.text import empty_to_null, is_filled, matches
 from curbside.functions.times import format_millis, parse_time
 from curbside.operators.frames import with_computed
+from curbside.sources.parsing import with_json_object
 
 # The statuses of an order. They are compared as text, so 3 and "3" are the same.
 OPEN, CANCELLED, CLOSED, DONE = "0", "1", "2", "3"
@@ -60,13 +60,12 @@ def with_body(messages: DataFrame, *columns: str) -> DataFrame:
     """Parse each value once, and add ``is_object`` and the named columns of :data:`BODY_FIELDS`, as text.
 
     With ``order_time`` comes ``ts``, the same time if it is valid. Fields that are not asked for are only checked
-    to be well-formed, which takes half as long as reading them.
+    to be well-formed, which is cheaper than reading them.
     """
     wanted = {name: column for name, column in BODY_FIELDS.items() if column in columns}
-    values = messages.withColumn("_values", json_values(F.col("msg_value").cast("string"), wanted, "string"))
-    fields = [f"_body.{name} AS {column}" for name, column in wanted.items()]
-    parsed = with_computed(values, "_body", only_value(F.col("_values")))
-    parsed = parsed.selectExpr(*messages.columns, "_body IS NOT NULL AS is_object", *fields)
+    fields = [f"object.{name} AS {column}" for name, column in wanted.items()]
+    parsed = with_json_object(messages, F.col("msg_value").cast("string"), wanted, "string")
+    parsed = parsed.selectExpr(*messages.columns, "object IS NOT NULL AS is_object", *fields)
     if "order_time" in columns:
         return with_computed(parsed, "ts", parse_time(F.col("order_time"), millis=True))
     return parsed

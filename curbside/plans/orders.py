@@ -103,12 +103,15 @@ def order_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_cancel_model(
-    spark: SparkSession, data_dir: str, score_from: datetime = datetime(2022, 4, 7, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    score_from: datetime = datetime(2022, 4, 7, tzinfo=UTC),
+    model_path: str | None = None,
 ) -> DataFrame:
     """Learn from the earlier orders which ones get cancelled, and score the later ones."""
     outcomes = materialize(order_outcomes(ORDER_MESSAGES.read(spark, data_dir)), "order-outcomes")
     is_later = F.col("ts") >= score_from
-    model = CancelModel.train(outcomes.where(~is_later), scratch_folder(spark, "cancel-model") / "model")
+    model = CancelModel.train(outcomes.where(~is_later), model_path or scratch_folder(spark, "cancel-model") / "model")
     return model.score(outcomes.where(is_later)).select("order_id", "probability", "cancelled")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.times import date_of
 from curbside.rides import demand, places, quality
-from curbside.rides.prediction import BOOKING_COLUMNS, RideModel, forecast_week
+from curbside.rides.prediction import BOOKING_COLUMNS, RideModel, booked_rides, forecast_week
 from curbside.rides.shaping import RIDE_IDENTITY, current_rides, duration_minutes
 from curbside.sources.datasets import RIDE_ORDERS
 from curbside.workspace import materialize, scratch_folder
@@ -78,14 +78,18 @@ def ride_pickup_stands(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.pickup_stands(_rides(spark, data_dir))
 
 
-def ride_fare_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
+def ride_fare_model(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY, model_path: str | None = None
+) -> DataFrame:
     """Learn prices from the earlier rides, and quote the later ones from what is known at booking."""
-    return _learn_and_estimate(_rides(spark, data_dir), F.col("pre_total_fee"), "predicted_fee", first_day)
+    return _learn_and_estimate(_rides(spark, data_dir), F.col("pre_total_fee"), "predicted_fee", first_day, model_path)
 
 
-def ride_duration_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY) -> DataFrame:
+def ride_duration_model(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_PREDICTED_DAY, model_path: str | None = None
+) -> DataFrame:
     """Learn durations from the earlier rides, and estimate the later ones from what is known at booking."""
-    return _learn_and_estimate(_rides(spark, data_dir), duration_minutes(), "predicted_minutes", first_day)
+    return _learn_and_estimate(_rides(spark, data_dir), duration_minutes(), "predicted_minutes", first_day, model_path)
 
 
 def ride_demand_forecast(
@@ -99,10 +103,10 @@ def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rides(RIDE_ORDERS.read(spark, data_dir))
 
 
-def _learn_and_estimate(rides: DataFrame, target: Column, name: str, first_day: date) -> DataFrame:
-    usable = rides.dropna(subset="ts").where("start_dest_distance > 0")
-    bookings = materialize(usable.select(*RIDE_IDENTITY, *BOOKING_COLUMNS, target.alias("target")), "bookings")
+def _learn_and_estimate(rides: DataFrame, target: Column, name: str, first_day: date, path: str | None) -> DataFrame:
+    needed = booked_rides(rides).select(*RIDE_IDENTITY, *BOOKING_COLUMNS, target.alias("target"))
+    bookings = materialize(needed, "bookings")
     is_later = date_of(F.col("ts")) >= first_day
-    path = scratch_folder(rides.sparkSession, "ride-model") / "model"
+    path = path or scratch_folder(rides.sparkSession, "ride-model") / "model"
     model = RideModel.train(bookings.where(~is_later), F.col("target"), path)
     return model.estimate(bookings.where(is_later).drop("target"), name).select(*RIDE_IDENTITY, name)

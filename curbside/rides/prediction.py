@@ -27,6 +27,11 @@ _DISTANCE_KNOTS_KM = (0.25, 1, 2, 4, 8, 16, 32, 64, 128, 256, 1024)
 _WEEKDAY_PRIOR_RIDES = 20_000
 
 
+def booked_rides(rides: DataFrame) -> DataFrame:
+    """Keep the rides that have what an estimate rests on: a valid departure and a distance above 0."""
+    return rides.dropna(subset="ts").where("start_dest_distance > 0")
+
+
 @dataclass(frozen=True)
 class RideModel:
     """Estimates a positive quantity of a ride, such as its fee or its minutes, from :data:`BOOKING_COLUMNS`.

@@ -11,7 +11,7 @@ from curbside.functions.times import epoch_seconds, real_date
 from curbside.operators.frames import with_computed
 from curbside.operators.latest import latest_per_key
 from curbside.sources.datasets import RIDE_FIELDS
-from curbside.sources.text_files import with_csv_fields
+from curbside.sources.parsing import with_csv_fields
 
 RIDE_IDENTITY = ("order_id", "partitionpath")
 RIDE_RANKING = ("ts", "line_no")

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from curbside.functions.records import csv_fields, json_kind, json_values, only_value
+from curbside.functions.records import csv_fields, json_kind
 from curbside.functions.text import is_filled, matches
 from curbside.functions.times import parse_time
 from curbside.operators.frames import with_computed
 from curbside.operators.joins import lookup
+from curbside.sources.parsing import with_json_object
 from curbside.workspace import materialize
 
 # One bit per type that a value can fit, narrowest first. The AND over a column tells which fit all its values.
@@ -53,8 +54,8 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
     Whole numbers widen to doubles; any other mix of kinds is a string. The result has ``field``,
     ``inferred_type``, and the numbers of objects in which the field is ``present`` and ``filled``.
     """
-    parsed = with_computed(lines, "values", json_values(F.col("line_text"), None, "variant"))
-    fields = parsed.select(F.explode(only_value(F.col("values"))).alias("field", "value"))
+    parsed = with_json_object(lines, F.col("line_text"), None, "variant")
+    fields = parsed.select(F.explode("object").alias("field", "value"))
     kinds = fields.groupBy("field", json_kind(F.col("value")).alias("kind")).count()
     kind = F.col("kind")
     inferred = (

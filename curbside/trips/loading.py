@@ -7,11 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.records import json_as, json_values, only_value
+from curbside.functions.records import json_as
 from curbside.functions.text import empty_to_null
-from curbside.operators.frames import with_computed
 from curbside.operators.joins import lookup
 from curbside.sources.datasets import TRIP_FIELDS
+from curbside.sources.parsing import with_json_object
 from curbside.table import COMMIT_TIME, DELETED, Commit, Precedence, Storage, TableSpec, VersionedTable, parse_instant
 from curbside.table.instants import EPOCH, shift_instant
 from curbside.table.maintenance import delete_and_count, restore
@@ -32,12 +32,11 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is ``not_an_object`` or ``missing_key`` for a refused line, and only those keep their text.
     """
-    parsed = with_computed(lines, "values", json_values(F.col("line_text"), TRIP_FIELDS, "variant"))
-    trip = only_value(F.col("values"))
+    parsed, trip = with_json_object(lines, F.col("line_text"), TRIP_FIELDS, "variant"), F.col("object")
     typed = parsed.withColumns({name: json_as(trip[name], type_name) for name, type_name in TRIP_FIELDS.items()})
     reason = F.when(trip.isNull(), "not_an_object").when(empty_to_null(F.col("uuid")).isNull(), "missing_key")
     refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    return typed.withColumn("reason", reason).withColumn("line_text", refused_text).drop("values")
+    return typed.withColumn("reason", reason).withColumn("line_text", refused_text).drop("object")
 
 
 def load_json(

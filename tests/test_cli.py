@@ -64,7 +64,7 @@ def test_orders_sent_after_the_first_start_reach_the_table(run, spark, tmp_path,
 def test_plans_are_listed_and_run_by_name(run):
     assert "report_weekday" in run("data plans")
     assert "星期一" in run("data run --plan report_weekday --data-dir {data}")
-    with pytest.raises(SystemExit, match="no plan"):
+    with pytest.raises(SystemExit, match="'nothing' is not one of"):
         run("data run --plan nothing --data-dir {data}")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions import addresses, geo, numbers, records, text, times
 from curbside.functions.labels import label
 from curbside.operators.frames import local_frame
+from curbside.sources.parsing import with_json_object
 from tests.support import sql_settings
 
 
@@ -86,15 +87,13 @@ def test_quotes_protect_commas_in_csv_lines(check):
     check(records.csv_fields, cases)
 
 
-def test_json_must_be_exactly_one_object(check):
+def test_json_must_be_exactly_one_object(spark):
     broken = ['{"a":1', '{"a":1} x', '{"a":1},{"a":2}', '{"a":1}]', '[{"a":1}]', "{'a':1}", "null", "7", "", None]
-    sound = {'{"a": 123.40}': "123.4", ' {"b":{"a":2},"a":"\\u0041"} ': "A", '{"A":1}': "none", '{"a":null}': "none"}
-
-    def field_a(given):
-        body = records.only_value(records.json_values(given, ["a"], "string"))
-        return F.when(body.isNotNull(), F.coalesce(body["a"], F.lit("none")))
-
-    check(field_a, dict.fromkeys(broken) | sound)
+    broken += ['{"a":1},{"a":2}]', '{"a":NaN}', '{"a":01}', '{"a":1,}']
+    sound = {'{"a": 123.40}': "123.4", ' {"b":{"a":2},"a":"\\u0041"} ': "A", '{"A":1}': None, '{"a":null}': None}
+    texts = local_frame(spark, [(given,) for given in [*broken, *sound]], "given string")
+    parsed = dict(with_json_object(texts, F.col("given"), ["a"], "string").collect())
+    assert parsed == dict.fromkeys(broken) | {given: (value,) for given, value in sound.items()}
 
 
 def test_json_values_of_the_wrong_kind_are_null(check):
