@@ -26,8 +26,7 @@ def split_at(rows: DataFrame, value: Column, cuts: Sequence) -> list[DataFrame]:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).where(F.lit(False))
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -43,7 +43,7 @@ def order_send_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "order-sending")
     topic, table = FolderTopic(spark, folder / "topic"), VersionedTable(spark, folder / "orders", ORDER_TABLE)
     topic.send(encode_records(ORDER_RECORDS.read(spark, data_dir)))
-    settings = StreamSettings("order-ingest", folder / "checkpoint", drain=True)
+    settings = StreamSettings("sent-orders", folder / "checkpoint", drain=True)
     await_stream(start_ingest(topic.from_earliest(), settings, table))
     days = table.snapshot().groupBy("day")
     return days.agg(F.count("*").alias("orders"), F.min("ts").alias("first_order"), F.max("ts").alias("last_order"))
@@ -116,9 +116,9 @@ def order_stream_from_latest(
 
 def order_stream_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Run the order ingest beside the status totals, and list each batch's intake, duration and remaining backlog."""
-    replay = _replay(spark, data_dir, "order-ingest", min_batches=batches)
+    replay = _replay(spark, data_dir, "monitored-ingest", min_batches=batches)
     replay.topic.publish(ORDER_MESSAGES.read(spark, data_dir))
-    totals = StreamSettings("status-totals", replay.folder / "totals-checkpoint", drain=True)
+    totals = StreamSettings("monitored-totals", replay.folder / "totals-checkpoint", drain=True)
     queries = [
         start_ingest(replay.stream(), replay.settings, replay.table(ORDER_TABLE)),
         start_complete(live.status_totals(replay.stream()), replay.table(live.STATUS_TOTALS), totals),
@@ -133,7 +133,7 @@ def order_stream_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -
 
 def order_reports_during_ingest(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Serve the daily revenue from the newest commit while the stream writes the next, and return all reports."""
-    replay = _replay(spark, data_dir, "order-ingest")
+    replay = _replay(spark, data_dir, "reported-ingest")
     table, reports = replay.table(ORDER_TABLE), BatchFolder(spark, replay.folder / "reports")
     query = start_ingest(replay.stream(), replace(replay.settings, drain=False), table)
     try:

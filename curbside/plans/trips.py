@@ -77,8 +77,11 @@ def trip_merge_on_read_filter(spark: SparkSession, data_dir: str, low: float = 2
 
 
 def trip_delete_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the first two live trips, and confirm it by counting the table before and after."""
-    table = _table_of_live_trips(spark, data_dir)
+    """Delete the first two live trips, and confirm it by counting the table before and after.
+
+    The table merges on read, so that two rows do not cost a rewrite of their partitions.
+    """
+    table = _table_of_live_trips(spark, data_dir, _APPENDED_TRIPS)
     return loading.delete_first_trips(spark, table.spec.name, table.path)
 
 
@@ -182,7 +185,7 @@ def _table_with_history(spark: SparkSession, data_dir: str, spec: TableSpec = _A
     return table
 
 
-def _table_of_live_trips(spark: SparkSession, data_dir: str) -> VersionedTable:
-    table = _new_table(spark, TRIP_TABLE)
+def _table_of_live_trips(spark: SparkSession, data_dir: str, spec: TableSpec = TRIP_TABLE) -> VersionedTable:
+    table = _new_table(spark, spec)
     loading.import_live_trips(table, TRIP_CHANGES.read(spark, data_dir))
     return table

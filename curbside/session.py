@@ -15,6 +15,8 @@ Result = TypeVar("Result")
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Above 2,000 shuffle partitions Spark averages the sizes of blocks, and would no longer see a hot key to split it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Noting the Python line of every column expression doubles the calls to the JVM that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

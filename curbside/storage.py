@@ -40,6 +40,10 @@ class Folder:
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(path.getName() for path in paths)
 
+    def size(self, name: str) -> int:
+        """Return the bytes in a subfolder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path(self / name))

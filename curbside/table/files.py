@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,6 +105,10 @@ class DataFiles:
             return empty_frame(self._root.spark, stored)
         return union_all(scans).selectExpr(*map(quote_name, stored.names))
 
+    def exceed(self, folders: Iterable[str], limit_bytes: int) -> bool:
+        """Tell whether folders together are larger than a limit."""
+        return any(total > limit_bytes for total in accumulate(map(self._root.size, folders)))
+
     def define_in_catalog(self, name: str, folders: Iterable[str], schema: StructType) -> str:
         """Enter folders as partitions of an external catalog table, and return the SQL query that reads just those."""
         spark, partition = self._root.spark, self._spec.partition

@@ -13,7 +13,7 @@ from curbside.functions.text import empty_to_null
 from curbside.operators.frames import local_frame
 from curbside.sources.batches import BatchFolder
 from curbside.storage import Folder
-from curbside.table import merge, writes
+from curbside.table import merge, reads, writes
 from curbside.table.files import DataFiles, folder_instant, is_digest, partition_label
 from curbside.table.instants import EPOCH, next_instant, parse_instant
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, Storage, TableSpec
@@ -102,17 +102,8 @@ class VersionedTable:
         return self.read(replace(commit, folders=folders)).where(F.col(COMMIT_TIME) > begin)
 
     def read(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read the live rows of a given version. Only partitions with several folders need a shuffle."""
-        labels = commit.folders if partitions is None else sorted(commit.folders.keys() & set(partitions))
-        merged, unmerged = [], []
-        for label in labels:
-            folders = commit.folders[label]
-            (merged if len(folders) == 1 else unmerged).extend(folders)
-        rows = self.files.scan(merged, commit.schema) if merged or not unmerged else None
-        if unmerged:
-            resolved = merge.current(self.files.scan(unmerged, commit.schema), self.spec, commit.tombstones)
-            rows = resolved if rows is None else rows.unionByName(resolved)
-        return (rows.where(~F.col(DELETED)) if commit.tombstones else rows).drop(DELETED)
+        """Read the live rows of a given version, in all or some partitions."""
+        return reads.live_rows(self.files, commit, partitions)
 
     def log(self, commit: Commit, partitions: Collection[str] | None = None) -> DataFrame:
         """Read all that a version stores, unmerged: replaced rows too, and deletions marked by ``DELETED``."""
@@ -162,7 +153,7 @@ class VersionedTable:
         """Replace all that the table holds by the winning row of each key. Earlier versions become unreadable."""
         base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
         instant = _instant_after(base, instant)
-        return self._replace_all("overwrite", base, self._log(changes, instant, tiebreak), instant, progress)
+        return self._replace_all("overwrite", base, self._winners(changes, instant, tiebreak), instant, progress)
 
     def adopt(self, snapshot: DataFrame, instant: str) -> Commit:
         """Take over a snapshot made elsewhere at ``instant``: one row per key, each with its ``COMMIT_TIME``."""
@@ -214,12 +205,13 @@ class VersionedTable:
         base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
         instant = _instant_after(base, instant)
         if self.spec.storage is Storage.MERGE_ON_READ:
-            appended = writes.append(self.files, base, self._log(changes, instant, tiebreak), DELETED in rows.columns)
+            log = self._winners(changes, instant, tiebreak)
+            appended = writes.append(self.files, base, log, DELETED in rows.columns)
             draft = appended[0] if appended else replace(base, instant=instant)
         elif base.folders:
             draft = writes.patch(self.files, base, changes, instant, tiebreak)
         else:
-            draft = writes.load(self.files, base, self._log(changes, instant, tiebreak), instant)
+            draft = writes.load(self.files, base, self._winners(changes, instant, tiebreak), instant)
         return self.timeline.publish(replace(draft, operation=operation, progress=base.progress | progress), base)
 
     def _replace_all(
@@ -233,7 +225,7 @@ class VersionedTable:
         )
         return self.timeline.publish(draft, base)
 
-    def _log(self, changes: DataFrame, instant: str, tiebreak: Sequence[str]) -> DataFrame:
+    def _winners(self, changes: DataFrame, instant: str, tiebreak: Sequence[str]) -> DataFrame:
         return merge.winners(changes, self.spec, tiebreak).withColumn(COMMIT_TIME, F.lit(instant))
 
     def _prepare(self, rows: DataFrame, tiebreak: Sequence[str]) -> tuple[Commit, DataFrame]:

@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 from curbside.operators.joins import lookup
 from curbside.table import merge
 from curbside.table.files import LABEL, DataFiles, partition_label
+from curbside.table.keys import measure_keys
 from curbside.table.merge import VALID_TO
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, TableSpec
 from curbside.table.timeline import Commit
 
-BROADCAST_KEY_BYTES = 64 * 2**20
-"""The keys of a commit are broadcast if they are measured to take no more than this. Otherwise they are shuffled."""
-
-_BROADCAST_ROW_BYTES = 96
-
 
 def load(files: DataFiles, base: Commit, log: DataFrame, instant: str) -> Commit:
     """Write a log with one row per identity as the whole content of a version."""
@@ -65,11 +61,9 @@ def patch(files: DataFiles, base: Commit, changes: DataFrame, instant: str, tieb
     """
     spec = base.spec
     log = merge.winners(changes, spec, tiebreak).withColumn(COMMIT_TIME, F.lit(instant))
-    key_bytes = _key_bytes(changes, spec)
-    labels = set(key_bytes)
-    if spec.precedence is Precedence.EVENT or sum(key_bytes.values()) > BROADCAST_KEY_BYTES:
+    labels, keys = measure_keys(changes, spec)
+    if keys is None or spec.precedence is Precedence.EVENT:
         return rewrite(files, base, log, {instant: labels})[0]
-    keys = F.broadcast(changes.select(*spec.identity))
     untouched = lookup(files.scan(base.folders_of(labels), base.schema), keys, spec.identity, "anti")
     return _with_copies(base, instant, labels, files.write(log.where(~F.col(DELETED)), instant, untouched))
 
@@ -82,13 +76,6 @@ def touched_partitions(changes: DataFrame, spec: TableSpec) -> dict[str, set[str
     return touched
 
 
-def _key_bytes(changes: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """Measure, for each partition with changes, the room that their keys would take in a broadcast."""
-    key_text = F.concat_ws("", *(F.col(name).cast("string") for name in spec.identity))
-    sizes = changes.groupBy(partition_label(spec)).agg(F.sum(F.octet_length(key_text) + _BROADCAST_ROW_BYTES))
-    return dict(sizes.collect())
-
-
 def _with_copies(base: Commit, instant: str, replaced: set[str], written: Mapping[str, str]) -> Commit:
     """Swap in the new copies of some partitions. One that was left without rows has no copy, and goes."""
     kept = {label: folders for label, folders in base.folders.items() if label not in replaced}

@@ -240,7 +240,7 @@ def test_the_dedupe_plan_keeps_one_true_copy_of_each_message(spark, data_root):
 
 def test_the_monitor_accounts_for_every_message_of_each_stream(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    waiting = dict.fromkeys(["order-ingest", "status-totals"], ORDER_MESSAGES.read(spark, data_dir).count())
+    waiting = dict.fromkeys(["monitored-ingest", "monitored-totals"], ORDER_MESSAGES.read(spark, data_dir).count())
     batches = tuples(order_streams.order_stream_monitor(spark, data_dir))
     for name, _, intake, duration_ms, backlog in batches:
         waiting[name] -= intake

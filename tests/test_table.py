@@ -19,15 +19,17 @@ from curbside.table import (
     TableSpec,
     VersionedTable,
     changes,
+    keys,
     maintenance,
-    writes,
+    reads,
 )
 from curbside.table.catalog import publish_view
-from tests.support import sort_rows, tuples
+from tests.support import executed_plan, sort_rows, tuples
 
 SPEC = TableSpec("things", key=("key",), order=("ts",), partition="place")
 APPENDING = replace(SPEC, storage=Storage.MERGE_ON_READ)
 COLUMNS = "key string, place string, ts int, value int"
+LOG_COLUMNS = f"{COLUMNS}, line int, {COMMIT_TIME} string, {DELETED} boolean"
 INSTANTS = [f"2022040{day}000000000" for day in range(1, 6)]
 ODD_PLACES = ["01", "1", "2022-04-01", "a/b=c", " x ", "岚汐", "%2F", "_x", "*", "~", "x" * 500, "null", None]
 ODD_PLACES += ["__HIVE_DEFAULT_PARTITION__", "it's", "a:b", "a\nb"]
@@ -69,7 +71,7 @@ def expected_rows(log: list[tuple], precedence: Precedence, as_of: str) -> list[
 @pytest.mark.parametrize("storage", Storage)
 def test_every_read_agrees_with_the_dictionary(spark, tmp_path, storage, precedence):
     log = random_log()
-    frame = local_frame(spark, log, f"{COLUMNS}, line int, {COMMIT_TIME} string, {DELETED} boolean")
+    frame = local_frame(spark, log, LOG_COLUMNS)
     table = VersionedTable(spark, tmp_path, replace(SPEC, storage=storage, precedence=precedence))
     table.upsert(frame.where(F.col(COMMIT_TIME) == INSTANTS[0]), INSTANTS[0], ["line"])
     VersionedTable(spark, tmp_path).replay(frame, ["line"], stop_after=3)
@@ -94,16 +96,28 @@ def test_every_read_agrees_with_the_dictionary(spark, tmp_path, storage, precede
     assert held == Counter(row[:-1] for row in expected[INSTANTS[4]])
 
 
-def test_a_commit_too_large_to_broadcast_gives_the_same_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(writes, "BROADCAST_KEY_BYTES", 0)
+@pytest.mark.parametrize("storage", Storage)
+def test_a_commit_too_large_to_broadcast_gives_the_same_rows(spark, tmp_path, monkeypatch, storage):
+    monkeypatch.setattr(keys, "BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(reads, "CHEAP_SHUFFLE_BYTES", 0)
     monkeypatch.delattr(F, "broadcast")
-    table = VersionedTable(spark, tmp_path, SPEC)
+    table = VersionedTable(spark, tmp_path, replace(SPEC, storage=storage))
     table.upsert(things(spark, ("a", None, 5, 1), ("b", None, 5, 2), ("c", "p", 5, 3)))
     table.upsert(things(spark, ("a", "", 1, 4), ("d", None, 1, 5)))
     table.delete(things(spark, ("c", "p", None, None)))
     assert values(table.snapshot()) == {("a", None): 4, ("b", None): 2, ("d", None): 5}
 
 
+@pytest.mark.parametrize("precedence", Precedence)
+def test_small_changes_are_merged_into_a_large_folder_by_broadcast(spark, tmp_path, monkeypatch, precedence):
+    monkeypatch.setattr(reads, "CHEAP_SHUFFLE_BYTES", 0)
+    table = VersionedTable(spark, tmp_path, replace(APPENDING, precedence=precedence))
+    table.replay(local_frame(spark, random_log(), LOG_COLUMNS), ["line"])
+    assert "LeftAnti, BuildRight" in executed_plan(table.snapshot())
+    for instant in INSTANTS[1:]:
+        assert tuples(table.snapshot(instant)) == expected_rows(random_log(), precedence, instant)
+
+
 def test_a_commit_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, SPEC)
     first = table.upsert(things(spark, ("a", "p", 1, 1), ("b", "p", 1, 2), ("a", "q", 1, 3), ("a", "r", 1, 4)))
