@@ -69,9 +69,14 @@ def expire(spark: SparkSession, table: str, keep_from: date, output: str | None
     deliver(loading.expire_partitions(VersionedTable(spark, table), keep_from), output)
 
 
-def reports(spark: SparkSession, table: str, output: str | None = None, strict: bool = False) -> None:
-    """Print the six operating reports from one snapshot, and keep each in its own folder under --output."""
-    for report in run_reports(spark, table, output or scratch_folder(spark, "reports").path, strict).values():
+def reports(
+    spark: SparkSession, table: str, output: str | None = None, strict: bool = False, totals: str | None = None
+) -> None:
+    """Print the six operating reports from one snapshot, and keep each in its own folder under --output.
+
+    With --totals, counts are kept between runs and only the changed partitions are scanned.
+    """
+    for report in run_reports(spark, table, output or scratch_folder(spark, "reports").path, strict, totals).values():
         deliver(report, None)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import epoch_day
+from curbside.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, date_of, epoch_day
 from curbside.operators.prefix import max_before
 from curbside.orders.messages import MESSAGE_IDENTITY, timed_events
 from curbside.workspace import materialize
@@ -39,3 +41,14 @@ def lateness(messages: DataFrame) -> DataFrame:
         F.max(behind).alias("max_behind_ms"),
         F.max(F.unix_millis("msg_time") - F.unix_millis("ts")).alias("max_delay_ms"),
     )
+
+
+def completeness(messages: DataFrame, waits_hours: Sequence[int] = (0, 1, 6, 24, 48, 72)) -> DataFrame:
+    """Tell, for each order date, how many of its deliveries had still not come some hours after the day ended."""
+    order_day = epoch_day(F.unix_seconds("ts"))
+    after_day = F.unix_seconds("msg_time") - (order_day + 1) * SECONDS_PER_DAY
+    outstanding = F.array(*(F.count_if(after_day >= hours * SECONDS_PER_HOUR) for hours in waits_hours))
+    days = timed_events(messages).groupBy(date_of(F.unix_seconds("ts")).alias("order_date"))
+    counts = days.agg(F.count("*").alias("deliveries"), outstanding.alias("counts"))
+    by_wait = F.explode(F.map_from_arrays(F.lit(list(waits_hours)), "counts")).alias("wait_hours", "outstanding")
+    return counts.select("order_date", "deliveries", by_wait)

@@ -130,5 +130,5 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         "bad_status": F.col("order_status").isin(OPEN, CANCELLED, CLOSED, DONE),
     }
     fault = F.coalesce(*(F.when(~met.eqNullSafe(True), name) for name, met in demands.items()))
-    judged = with_body(messages, *BODY_FIELDS.values()).withColumn("fault", fault).dropna(subset="fault")
-    return judged.select(*MESSAGE_IDENTITY, "fault", "msg_key", "msg_value").distinct()
+    checked = with_body(messages, *BODY_FIELDS.values()).withColumn("fault", fault).dropna(subset="fault")
+    return checked.select(*MESSAGE_IDENTITY, "fault", "msg_key", "msg_value").distinct()

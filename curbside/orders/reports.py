@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import text_cents
@@ -33,6 +33,21 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def superseded_orders(orders: DataFrame) -> DataFrame:
+    """Count, per day, the stored orders that a later day holds too, and the money that they add a second time.
+
+    An update after midnight goes to the next day's partition and leaves the earlier row in place. An order has one
+    row per day at most, so its window is small.
+    """
+    dated = orders.dropna(subset="ts")
+    marked = dated.withColumn("superseded", F.col("day") < F.max("day").over(Window.partitionBy("order_id")))
+    return marked.groupBy("day").agg(
+        F.count("*").alias("orders"),
+        F.count_if("superseded").alias("superseded"),
+        F.sum(text_cents(F.when(F.col("superseded"), F.col("order_money")))).alias("superseded_cents"),
+    )
+
+
 def serve_daily_revenue(table: VersionedTable, commit: Commit, output: BatchFolder) -> None:
     """Publish the daily revenue of one version of the table, once. Writers need not pause for it."""
     report = daily_revenue(table.read(commit)).select(F.lit(commit.sequence).alias("table_version"), "*")

@@ -82,13 +82,13 @@ class OverdueOrders:
         openings = marks.where("opens").groupBy("order_id").agg(F.min(ts).alias("opened_at"))
         orders = lookup(marks, openings, ["order_id"]).groupBy("order_id", "opened_at").agg(
             F.min(F.when(~F.col("opens") & (ts >= opened_at), ts)).alias("ended_at"),
-            F.bool_or("earlier").alias("judged_before"),
+            F.bool_or("earlier").alias("seen_before"),
         )
         open_for = F.coalesce(F.unix_millis("ended_at"), F.lit(clock)) - F.unix_millis(opened_at)
         verdict = F.when(open_for > self._limit_millis, _OVERDUE).when(F.col("ended_at").isNull(), _PENDING)
         changes = orders.withColumn("state", F.explode(F.lit([_OVERDUE, _PENDING])))
         changes = changes.withColumn(DELETED, ~verdict.eqNullSafe(F.col("state")))
-        return changes.where(~F.col(DELETED) | F.col("judged_before")).drop("judged_before")
+        return changes.where(~F.col(DELETED) | F.col("seen_before")).drop("seen_before")
 
 
 def _shelf() -> Column:

@@ -88,7 +88,7 @@ def order_stream_console(spark: SparkSession, data_dir: str, max_messages: int =
 
 def order_stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the running totals by status after every batch, and return the last."""
-    replay = _replay(spark, data_dir, "status-totals")
+    replay = _replay(spark, data_dir, "status-totals", min_batches=2)
     table = replay.table(live.STATUS_TOTALS)
     replay.run(lambda rows, settings: start_complete(live.status_totals(rows), table, settings, show=True), restarts=0)
     return table.snapshot().drop(COMMIT_TIME)

@@ -13,7 +13,7 @@ from curbside.orders import behaviour, log_health
 from curbside.orders.cancellations import CancelModel, order_outcomes
 from curbside.orders.loading import ORDER_TABLE, current_orders, load_messages
 from curbside.orders.messages import MESSAGE_IDENTITY, decode_messages, encode_records, faulty_messages
-from curbside.orders.reports import daily_revenue
+from curbside.orders.reports import daily_revenue, superseded_orders
 from curbside.sources.datasets import ORDER_MESSAGES, ORDER_RECORDS
 from curbside.table import COMMIT_TIME, VersionedTable
 from curbside.table.changes import recent_begin
@@ -54,6 +54,11 @@ def order_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue(table.snapshot())
 
 
+def order_double_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, per day, how far orders that were updated after midnight inflate the daily report."""
+    return superseded_orders(current_orders(ORDER_MESSAGES.read(spark, data_dir)))
+
+
 def order_table_compaction(
     spark: SparkSession, data_dir: str, compact_at: datetime = datetime(2022, 4, 7, tzinfo=UTC)
 ) -> DataFrame:
@@ -87,6 +92,11 @@ def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.lateness(ORDER_MESSAGES.read(spark, data_dir))
 
 
+def order_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each day still lacked some hours after its end, to choose when to run the daily report."""
+    return log_health.completeness(ORDER_MESSAGES.read(spark, data_dir))
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how orders move between statuses, and how long each move takes."""
     return behaviour.status_transitions(ORDER_MESSAGES.read(spark, data_dir))

@@ -38,6 +38,13 @@ ORDER_DAILY_REVENUE = f"""
     SELECT day, order_status, count(*) AS orders, count(DISTINCT user_id) AS users, sum(cents)::BIGINT AS revenue_cents
     FROM stored_orders WHERE ts IS NOT NULL GROUP BY ALL"""
 
+ORDER_DOUBLE_COUNTS = f"""
+    WITH {ORDERS},
+    dated AS (SELECT * FROM stored_orders WHERE ts IS NOT NULL)
+    SELECT day, count(*) AS orders, count(*) FILTER (ts < last_ts) AS superseded,
+        sum(if(ts < last_ts, cents, 0))::BIGINT AS superseded_cents
+    FROM dated JOIN (SELECT order_id, max(ts) AS last_ts FROM dated GROUP BY 1) USING (order_id) GROUP BY day"""
+
 ORDER_TABLE_COMPACTION = f"""
     WITH {ORDERS} SELECT order_id, day, msg_partition, msg_offset, order_time, order_status FROM stored_orders"""
 
@@ -65,6 +72,13 @@ ORDER_LATENESS = f"""
         max(epoch_ms(msg_time) - epoch_ms(ts)) AS max_delay_ms
     FROM measured GROUP BY msg_partition"""
 
+ORDER_DAY_COMPLETENESS = f"""
+    WITH {MESSAGES}
+    SELECT ts::DATE AS order_date, count(*) AS deliveries, wait_hours,
+        count(*) FILTER (msg_time >= ts::DATE + to_hours(24 + wait_hours)) AS outstanding
+    FROM (SELECT ts, msg_time, unnest([0, 1, 6, 24, 48, 72]) AS wait_hours FROM messages WHERE ts IS NOT NULL)
+    GROUP BY order_date, wait_hours"""
+
 ORDER_STATUS_TRANSITIONS = f"""
     WITH {MESSAGES},
     run_starts AS (

@@ -10,7 +10,8 @@ from curbside.plans.ride_tables import stored_rides
 from curbside.rides import reports
 from curbside.rides.shaping import current_rides
 from curbside.rides.sql_reports import run_sql_reports
-from curbside.sources.datasets import RIDE_ORDERS
+from curbside.sources.datasets import RIDE_DELETES, RIDE_ORDERS
+from curbside.table import VersionedTable
 from curbside.workspace import scratch_folder
 
 
@@ -20,6 +21,15 @@ def ride_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stack_reports(reports.run_reports(spark, stored_rides(spark, data_dir).path, output))
 
 
+def ride_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the six reports up to date after the delete requests, scanning only the partitions that those touched."""
+    rides, folder = stored_rides(spark, data_dir), scratch_folder(spark, "reports")
+    totals = VersionedTable(spark, folder / "totals", reports.PARTITION_TOTALS)
+    reports.refresh_totals(rides, totals)
+    rides.delete(RIDE_DELETES.read(spark, data_dir))
+    return reports.stack_reports(reports.run_reports(spark, rides.path, folder / "reports", totals_path=totals.path))
+
+
 def ride_sql_reports_run(spark: SparkSession, data_dir: str, sql_name: str = "rides") -> DataFrame:
     """Register the stored ride table under a SQL name and run the four SQL reports, stacked into one result."""
     return reports.stack_reports(run_sql_reports(spark, stored_rides(spark, data_dir).register(sql_name)))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from curbside.functions.labels import Band
-from curbside.plans.shared_sql import FILED_DATE, RIDES
+from curbside.plans.shared_sql import FILED_DATE, RIDES, winning_rides
 from curbside.rides import codes
 
 
@@ -55,13 +55,20 @@ REPORT_DISTANCE = f"WITH {RIDES} {_band_totals('start_dest_distance', codes.DIST
 
 REPORT_WEEKDAY = f"WITH {RIDES} SELECT {_WEEKDAY} AS week, count(*) AS total FROM rides GROUP BY 1"
 
-RIDE_REPORTS_RUN = f"""
-    WITH {RIDES} {_PRODUCT_AND_TIMELINESS}
+_SIX_REPORTS = f"""{_PRODUCT_AND_TIMELINESS}
     UNION ALL SELECT 'traffic', traffic_type, {_TRAFFIC}, count(*) FROM rides GROUP BY traffic_type
     UNION ALL SELECT 'weekday', NULL, {_WEEKDAY}, count(*) FROM rides GROUP BY 3
     UNION ALL SELECT 'price', NULL, label, total FROM {_band_rows("pre_total_fee", codes.PRICE_BANDS)}
     UNION ALL SELECT 'distance', NULL, label, total FROM {_band_rows("start_dest_distance", codes.DISTANCE_BANDS)}"""
 
+RIDE_REPORTS_RUN = f"WITH {RIDES} {_SIX_REPORTS}"
+
+RIDE_REPORTS_REFRESH = f"""
+    WITH rides AS (
+        SELECT r.* FROM ({winning_rides("ride_orders")}) r ANTI JOIN ride_deletes d
+            ON d.order_id = r.order_id AND nullif(d.partitionpath, '') IS NOT DISTINCT FROM r.partitionpath)
+    {_SIX_REPORTS}"""
+
 RIDE_SQL_REPORTS_RUN = f"""
     WITH {RIDES} {_PRODUCT_AND_TIMELINESS}
     UNION ALL SELECT 'traffic', traffic_type, {_SQL_TRAFFIC}, count(*) FROM rides GROUP BY traffic_type

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.rides import loading
+from curbside.rides.quality import delivery_summary
 from curbside.rides.shaping import RIDE_IDENTITY, current_rides, parse_ride_lines
 from curbside.sources.datasets import RIDE_CSV_LINES, RIDE_DELETES, RIDE_FIELDS, RIDE_ORDERS
 from curbside.sources.inference import infer_csv_types
@@ -79,6 +80,11 @@ def ride_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(loading.rejected_lines(parsed), scratch_folder(spark, "ride-rejects") / "quarantine")
 
 
+def ride_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivered file's accepted and refused lines and the dates it covers, as a receipt for the sender."""
+    return delivery_summary(parse_ride_lines(without_headers(RIDE_CSV_LINES.read(spark, data_dir))))
+
+
 def ride_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each delivered CSV file, to spot files that drift from the ride schema."""
     return infer_csv_types(RIDE_CSV_LINES.read(spark, data_dir))

@@ -31,12 +31,12 @@ _SPLIT_LINES = """
 
 _DELIVERY = f"""{_SPLIT_LINES},
     typed AS (SELECT *, {_TYPED_FIELDS} FROM split_lines WHERE NOT is_header AND {is_filled("line_text")}),
-    judged AS (
+    checked AS (
         SELECT *, CASE WHEN len(fields) = 23 THEN CASE {_UNREADABLE} END END AS bad_column,
             CASE WHEN len(fields) <> 23 THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_number'
                 WHEN order_id IS NULL THEN 'missing_key' END AS reason
         FROM typed),
-    accepted AS (SELECT * FROM judged WHERE reason IS NULL),
+    accepted AS (SELECT * FROM checked WHERE reason IS NULL),
     delivered AS ({winning_rides("accepted")})"""
 
 RIDE_TABLE_OVERWRITE = f"WITH {RIDES} SELECT {_TABLE_COLUMNS} FROM rides"
@@ -49,7 +49,14 @@ RIDE_CSV_STREAM_INGEST = f"""
 
 RIDE_CSV_REJECTS = f"""
     WITH {_DELIVERY}
-    SELECT line_no, file_name, reason, bad_column, line_text FROM judged WHERE reason IS NOT NULL"""
+    SELECT line_no, file_name, reason, bad_column, line_text FROM checked WHERE reason IS NOT NULL"""
+
+RIDE_DELIVERY_SUMMARY = f"""
+    WITH {_DELIVERY}
+    SELECT file_name, count(*) - count(reason) AS accepted, count(*) FILTER (reason = 'field_count') AS field_count,
+        count(*) FILTER (reason = 'bad_number') AS bad_number, count(*) FILTER (reason = 'missing_key') AS missing_key,
+        min(filed) FILTER (reason IS NULL) AS first_date, max(filed) FILTER (reason IS NULL) AS last_date
+    FROM (SELECT *, {FILED_DATE} AS filed FROM checked) GROUP BY file_name"""
 
 RIDE_CORRECTIONS_UPSERT = f"""
     WITH {RIDES}, {_DELIVERY}

@@ -41,6 +41,11 @@ def trip_json_update(spark: SparkSession, data_dir: str, instant: str = JSON_DEL
     return with_commit_time(table.snapshot())
 
 
+def trip_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON lines that the trip load refuses, each with its reason, for the sender to repair."""
+    return loading.rejected_lines(loading.parse_trip_lines(TRIP_JSON_LINES.read(spark, data_dir)))
+
+
 def trip_json_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of the JSON delivery from all its records, rare fields included."""
     return infer_json_schema(TRIP_JSON_LINES.read(spark, data_dir))

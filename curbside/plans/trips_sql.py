@@ -61,6 +61,11 @@ TRIP_JSON_UPDATE = f"""
     SELECT * FROM delivered
     UNION ALL SELECT stored.* FROM {_live()} stored ANTI JOIN delivered ON {_same_trip("stored", "delivered")}"""
 
+TRIP_JSON_REJECTS = f"""
+    WITH {_OBJECTS}
+    SELECT line_no, line_text, if(body IS NULL, 'not_an_object', 'missing_key') AS reason
+    FROM objects JOIN trip_json_lines USING (line_no) WHERE coalesce({_field("uuid", "VARCHAR")}, '') = ''"""
+
 TRIP_JSON_INFER_SCHEMA = f"""
     WITH {_OBJECTS},
     members AS (SELECT unnest(map_entries(body::JSON::MAP(VARCHAR, JSON)), recursive := true) FROM objects),

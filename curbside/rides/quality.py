@@ -44,6 +44,18 @@ def quality_checks(orders: DataFrame) -> DataFrame:
     return counts.unpivot("checked", list(checks), "check_name", "failed").select("check_name", "checked", "failed")
 
 
+def delivery_summary(parsed: DataFrame) -> DataFrame:
+    """Account for the parsed lines of each delivered file, with the span of dates that its rides are filed under."""
+    reason = F.col("reason")
+    filed = F.when(reason.isNull(), real_date(F.col("year"), F.col("month"), F.col("day")))
+    return parsed.groupBy("file_name").agg(
+        F.count_if(reason.isNull()).alias("accepted"),
+        *(F.count_if(reason == name).alias(name) for name in ("field_count", "bad_number", "missing_key")),
+        F.min(filed).alias("first_date"),
+        F.max(filed).alias("last_date"),
+    )
+
+
 def cross_partition_orders(rides: DataFrame) -> DataFrame:
     """List the rides of orders that are filed under several dates, and mark the one to ``keep``.
 

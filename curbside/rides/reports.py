@@ -19,15 +19,23 @@ from curbside.operators.frames import union_all
 from curbside.rides import codes
 from curbside.rides.shaping import partition_date
 from curbside.session import run_together
-from curbside.table import VersionedTable
+from curbside.table import COMMIT_TIME, TableSpec, VersionedTable
+from curbside.table.files import partition_label
 from curbside.workspace import cached, write_and_read
 
 REPORT_COLUMNS = ("product_id", "type", "traffic_type", "pre_total_fee", "start_dest_distance", "departure_time")
+DIMENSIONS = ("product_id", "type", "traffic_type", "price_band", "distance_band", "weekday")
 
+PARTITION_TOTALS = TableSpec("partition_totals", key=("partitionpath", *DIMENSIONS), nullable_key=True)
+"""The facts of a ride table, summed per partition; see :func:`refresh_totals`."""
 
-def ride_facts(rides: DataFrame) -> DataFrame:
+_COUNTED_COMMIT = "counted_ride_commit"
+
+
+def ride_facts(rides: DataFrame, *kept: str) -> DataFrame:
     """Reduce each ride to the reports' dimensions. Invalid times and values in no band give null."""
-    return rides.select(*REPORT_COLUMNS).select(
+    return rides.select(*kept, *REPORT_COLUMNS).select(
+        *kept,
         "product_id",
         "type",
         "traffic_type",
@@ -72,14 +80,21 @@ def weekday_report(facts: DataFrame, strict: bool = False) -> DataFrame:
     return _totals(facts, "weekday").select(name.alias("week"), "total")
 
 
-def run_reports(spark: SparkSession, table_path: str, output_path: str, strict: bool = False) -> dict[str, DataFrame]:
+def run_reports(
+    spark: SparkSession, table_path: str, output_path: str, strict: bool = False, totals_path: str | None = None
+) -> dict[str, DataFrame]:
     """Write the six reports to folders of their names under ``output_path``, and return them.
 
     One scan of one snapshot sums the facts by all dimensions. Only that small summary is cached for the reports,
-    and it is released when they are written.
+    and it is released when they are written. With ``totals_path`` the sums are kept there between runs, and a run
+    scans only the partitions that have changed.
     """
-    facts = ride_facts(VersionedTable(spark, table_path).snapshot())
-    with cached(_totals(facts, *facts.drop("total").columns)) as summary:
+    rides = VersionedTable(spark, table_path)
+    if totals_path is None:
+        facts = ride_facts(rides.snapshot())
+    else:
+        facts = refresh_totals(rides, VersionedTable(spark, totals_path, PARTITION_TOTALS))
+    with cached(_totals(facts, *DIMENSIONS)) as summary:
         reports = {
             "product": product_report(summary, strict),
             "timeliness": timeliness_report(summary, strict),
@@ -92,6 +107,17 @@ def run_reports(spark: SparkSession, table_path: str, output_path: str, strict:
         return dict(zip(reports, run_together(spark, deliveries), strict=True))
 
 
+def refresh_totals(rides: VersionedTable, totals: VersionedTable) -> DataFrame:
+    """Count anew the partitions that changed since the last refresh, and return the facts of the whole table."""
+    head, counted = rides.version(), totals.progress(_COUNTED_COMMIT)
+    changed = head.differing_partitions(rides.timeline.load(counted)) if counted else None
+    facts = _totals(ride_facts(rides.read(head, changed), "partitionpath"), *PARTITION_TOTALS.key)
+    if counted:
+        unchanged = totals.snapshot().where(~partition_label(rides.spec).isin(sorted(changed)))
+        facts = facts.unionByName(unchanged.drop(COMMIT_TIME))
+    return totals.read(totals.overwrite(facts, progress={_COUNTED_COMMIT: head.sequence}))
+
+
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Put reports of any of the forms above into one table of ``report``, ``code``, ``label`` and ``total``."""
 

@@ -39,6 +39,11 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).withColumn("line_text", refused_text).drop("object")
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Select the refused lines, in the form in which they are quarantined."""
+    return parsed.where("reason is not null").drop(*TRIP_FIELDS)
+
+
 def load_json(
     lines: DataFrame, table_name: str, table_path: str, instant: str | None = None, overwrite: bool = False
 ) -> VersionedTable:
@@ -49,7 +54,7 @@ def load_json(
     table = VersionedTable(lines.sparkSession, table_path, replace(TRIP_TABLE, name=table_name))
     write = table.overwrite if overwrite else table.upsert
     with cached(parse_trip_lines(lines)) as parsed:
-        table.quarantine("json_lines").add(parsed.where("reason is not null").select(*lines.columns, "reason"))
+        table.quarantine("json_lines").add(rejected_lines(parsed))
         write(parsed.where("reason is null").select(*TRIP_FIELDS, "line_no"), instant, tiebreak=["line_no"])
     return table
 

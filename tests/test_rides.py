@@ -94,6 +94,18 @@ def test_a_report_run_delivers_six_folders_and_releases_its_cache(spark, tmp_pat
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_refreshed_totals_do_not_read_unchanged_partitions(spark, tmp_path):
+    rides = loading.load_export(export(spark, ride(1, day=1), ride(2, day=2)), "rides", str(tmp_path / "rides"))
+    totals = VersionedTable(spark, tmp_path / "totals", reports.PARTITION_TOTALS)
+    reports.refresh_totals(rides, totals)
+    (untouched_file,) = (tmp_path / "rides").glob("**/partitionpath=2022-4-1/*.parquet")
+    untouched_file.write_bytes(b"made unreadable for the test")
+    rides.delete(shape_rides(export(spark, ride(2, day=2))))
+    rides.upsert(shape_rides(export(spark, ride(3), ride(4))), tiebreak=["line_no"])
+    refreshed = reports.refresh_totals(rides, totals)
+    assert tuples(refreshed.select("partitionpath", "total")) == [("2022-4-1", 1), ("2022-4-5", 2)]
+
+
 def test_each_refused_line_gets_its_first_reason(spark):
     verdicts = {
         ride_line(1, county='"a,b"', departure_time="never", product_id="+09"): (None, None),
