@@ -53,9 +53,13 @@ def real_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(year.between(1, 9999), midnight.cast("date"))
 
 
-def format_millis(millis: Column, compact: bool = False) -> Column:
-    """Write epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS``, or compactly as ``yyyyMMddHHmmssSSS``."""
+def format_millis(millis: Column) -> Column:
+    """Write epoch milliseconds as ``yyyy-MM-dd HH:mm:ss.SSS``."""
     clock = F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
     fraction = F.lpad(F.pmod(millis, 1000).cast("string"), 3, "0")
-    text = F.concat(F.substring_index(clock.cast("string"), ".", 1), F.lit("."), fraction)
-    return F.translate(text, "-: .", "") if compact else text
+    return F.concat(F.substring_index(clock.cast("string"), ".", 1), F.lit("."), fraction)
+
+
+def compact_time(text: Column) -> Column:
+    """Shorten ``yyyy-MM-dd HH:mm:ss.SSS`` to ``yyyyMMddHHmmssSSS``."""
+    return F.translate(text, "-: .", "")

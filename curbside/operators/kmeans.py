@@ -18,6 +18,9 @@ MAX_PASSES = 100
 _CELLS_PER_SPREAD = 16
 _MIN_SPREAD = 1e-4
 
+# A group with no more distinct points than this is its own summary, and settles in the first pass.
+_FEW_POINTS = 5_000
+
 
 def grouped_kmeans(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     """Cluster the points ``x``, ``y`` (degrees) of each non-null ``group`` around ``k`` centres.
@@ -54,12 +57,13 @@ def _weighted_mean(axis: str) -> Column:
 
 def _seeds(points: DataFrame, k: int) -> DataFrame:
     quartiles = [F.percentile_approx(axis, [0.25, 0.5, 0.75], 100).alias(f"{axis}_quartiles") for axis in "xy"]
-    frames = materialize(points.groupBy("group").agg(*quartiles), "cluster-frames")
+    frames = materialize(points.groupBy("group").agg(*quartiles, F.count("*").alias("places")), "cluster-frames")
 
     def cell(axis: str) -> Column:
         low, median, high = (F.col(f"{axis}_quartiles")[index] for index in range(3))
         spread = F.greatest(high - low, F.lit(_MIN_SPREAD))
-        return F.floor(F.asinh((F.col(axis) - median) / spread) * _CELLS_PER_SPREAD).alias(f"{axis}_cell")
+        on_grid = F.floor(F.asinh((F.col(axis) - median) / spread) * _CELLS_PER_SPREAD)
+        return F.when(F.col("places") <= _FEW_POINTS, F.col(axis)).otherwise(on_grid).alias(f"{axis}_cell")
 
     def seed(cells: pa.Table) -> pa.Table:
         places = np.column_stack([cells["x"].to_numpy(), cells["y"].to_numpy()])

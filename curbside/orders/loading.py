@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from curbside.orders.messages import MESSAGE_IDENTITY, ORDER_COLUMNS, has_key, w
 from curbside.session import run_together
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.streaming.sinks import upsert_batch
-from curbside.table import Commit, Precedence, Storage, TableSpec, VersionedTable
+from curbside.table import COMMIT_TIME, Commit, Precedence, Storage, TableSpec, VersionedTable
 from curbside.workspace import cached
 
 ORDER_TABLE = TableSpec(
@@ -48,10 +48,20 @@ def current_orders(messages: DataFrame) -> DataFrame:
     return latest_per_key(keyed_orders(messages), ORDER_TABLE.identity, ORDER_TABLE.order)
 
 
-def load_messages(table: VersionedTable, messages: DataFrame, recover_keys: bool = False) -> Commit:
-    """Upsert a stored range of messages in one commit, as a backfill. Messages without an id are quarantined."""
+def load_messages(
+    table: VersionedTable, messages: DataFrame, recover_keys: bool = False, commit_time: Column | None = None
+) -> Commit:
+    """Upsert a stored range of messages as a backfill. Messages without an id are quarantined.
+
+    They make one commit, or with ``commit_time``, an instant for each order row, one commit per instant.
+    """
+    orders = keyed_orders(messages, recover_keys)
+    if commit_time is None:
+        store = partial(table.upsert, orders)
+    else:
+        store = partial(table.replay, orders.withColumn(COMMIT_TIME, commit_time))
     quarantine = partial(table.quarantine("keyless").add, keyless_messages(messages, recover_keys))
-    _, commit = run_together(table.spark, [quarantine, partial(table.upsert, keyed_orders(messages, recover_keys))])
+    commit, _ = run_together(table.spark, [store, quarantine])
     return commit
 
 

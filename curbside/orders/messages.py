@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbside.functions.addresses import address_text
 from curbside.functions.numbers import DECIMAL_PATTERN, plain_decimal, zero_padded
 from curbside.functions.text import empty_to_null, is_filled, matches
-from curbside.functions.times import format_millis, parse_time
+from curbside.functions.times import compact_time, format_millis, parse_time
 from curbside.operators.frames import with_computed
 from curbside.sources.parsing import with_json_object
 
@@ -99,18 +99,18 @@ def encode_records(records: DataFrame) -> DataFrame:
     The text is put together directly: its values need no escaping, and ``to_json`` would give large amounts an
     exponent.
     """
-    created = F.col("created_ms")
     strings = {
         "orderId": F.col("order_id"),
         "userId": F.concat(F.col("user_group").cast("string"), zero_padded(F.col("user_no"), 8)),
-        "orderTime": format_millis(created),
+        "orderTime": F.col("order_time"),
         "ip": address_text(F.col("ip_number")),
     }
     numbers = {"orderMoney": plain_decimal(F.col("order_money")), "orderStatus": F.col("order_status").cast("string")}
     members = [F.concat(F.lit(f'"{name}":"'), text, F.lit('"')) for name, text in strings.items()]
     members += [F.concat(F.lit(f'"{name}":'), text) for name, text in numbers.items()]
-    order_id = F.concat(format_millis(created, compact=True), zero_padded(F.col("seq_no"), 6))
-    return records.withColumn("order_id", order_id).select(
+    timed = records.withColumn("order_time", format_millis(F.col("created_ms")))
+    order_id = F.concat(compact_time(F.col("order_time")), zero_padded(F.col("seq_no"), 6))
+    return timed.withColumn("order_id", order_id).select(
         "record_id",
         F.col("order_id").cast("binary").alias("msg_key"),
         F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).cast("binary").alias("msg_value"),

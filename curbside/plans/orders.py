@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import SECONDS_PER_HOUR, format_millis
+from curbside.functions.times import SECONDS_PER_HOUR, compact_time, format_millis
 from curbside.operators.frames import split_at
 from curbside.orders import behaviour, log_health
 from curbside.orders.cancellations import CancelModel, order_outcomes
@@ -17,6 +17,7 @@ from curbside.orders.reports import daily_revenue, superseded_orders
 from curbside.sources.datasets import ORDER_MESSAGES, ORDER_RECORDS
 from curbside.table import COMMIT_TIME, VersionedTable
 from curbside.table.changes import recent_begin
+from curbside.table.instants import instant_of
 from curbside.table.maintenance import compact
 from curbside.workspace import materialize, scratch_folder, write_and_read
 
@@ -64,10 +65,10 @@ def order_table_compaction(
 ) -> DataFrame:
     """Load the messages up to a moment in three commits, compact the table, load the rest, and read it back."""
     table = _new_order_table(spark)
+    earlier, later = split_at(ORDER_MESSAGES.read(spark, data_dir), F.col("msg_time"), [compact_at])
     cuts = [compact_at - timedelta(days=days) for days in (6, 3, 0)]
-    *earlier, later = split_at(ORDER_MESSAGES.read(spark, data_dir), F.col("msg_time"), cuts)
-    for messages in earlier:
-        load_messages(table, messages)
+    next_cut = F.coalesce(*(F.when(F.col("msg_time") < cut, instant_of(cut)) for cut in cuts))
+    load_messages(table, earlier, commit_time=next_cut)
     compact(table)
     load_messages(table, later)
     return table.snapshot().select("order_id", "day", *MESSAGE_IDENTITY, "order_time", "order_status")
@@ -76,7 +77,7 @@ def order_table_compaction(
 def order_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the orders changed within the newest fifty commits, given one commit for each hour of arrival."""
     hour = F.floor(F.unix_seconds("msg_time") / SECONDS_PER_HOUR)
-    commit_time = format_millis(hour * SECONDS_PER_HOUR * 1000, compact=True).alias(COMMIT_TIME)
+    commit_time = compact_time(format_millis(hour * SECONDS_PER_HOUR * 1000)).alias(COMMIT_TIME)
     orders = current_orders(ORDER_MESSAGES.read(spark, data_dir))
     snapshot = materialize(orders.select("order_id", "day", commit_time, *MESSAGE_IDENTITY, "order_status"), "orders")
     return snapshot.where(F.col(COMMIT_TIME) > recent_begin(snapshot)).withColumnRenamed(COMMIT_TIME, "commit_time")

@@ -14,19 +14,25 @@ _SPELLINGS = (
 )
 
 
+def instant_of(moment: datetime) -> str:
+    """Write a moment that has a time zone as an instant."""
+    utc = moment.astimezone(UTC)
+    return f"{utc.year:04d}{utc:%m%d%H%M%S}{utc.microsecond // 1000:03d}"
+
+
 def parse_instant(text: str) -> str:
     """Accept ``20220405111356850`` or ``2022-04-05 11:13:56.850`` and return the first spelling."""
-    return _format(_moment(text))
+    return instant_of(_moment(text))
 
 
 def shift_instant(instant: str, millis: int) -> str:
     """Move an instant by some milliseconds."""
-    return _format(_moment(instant) + timedelta(milliseconds=millis))
+    return instant_of(_moment(instant) + timedelta(milliseconds=millis))
 
 
 def next_instant(previous: str | None) -> str:
     """Return the present moment, or the one right after ``previous`` if the clock has not passed it."""
-    now = _format(datetime.now(UTC))
+    now = instant_of(datetime.now(UTC))
     return now if previous is None else max(now, shift_instant(previous, 1))
 
 
@@ -39,7 +45,3 @@ def _moment(text: str) -> datetime:
             except ValueError as error:
                 raise ValueError(f"{text!r} is not an instant: {error}") from None
     raise ValueError(f"{text!r} is not an instant: use yyyyMMddHHmmssSSS or yyyy-MM-dd HH:mm:ss.SSS")
-
-
-def _format(moment: datetime) -> str:
-    return f"{moment.year:04d}{moment:%m%d%H%M%S}{moment.microsecond // 1000:03d}"

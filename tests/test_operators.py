@@ -130,8 +130,9 @@ def test_state_changes_do_not_depend_on_which_keys_are_hot(spark, dice, hot_rows
     assert tuples(changes.selectExpr("key", "state", "step", "previous.state s", "previous.step t")) == sorted(expected)
 
 
-def test_kmeans_centres_are_the_means_of_their_nearest_points(spark, dice):
-    blobs = [(dice.gauss(100 + blob % 3, 0.02), dice.gauss(20 + blob % 2, 0.02)) for blob in range(300)]
+@pytest.mark.parametrize("size", [300, 6_000])
+def test_kmeans_centres_are_the_means_of_their_nearest_points(spark, dice, size):
+    blobs = [(dice.gauss(100 + blob % 3, 0.02), dice.gauss(20 + blob % 2, 0.02)) for blob in range(size)]
     groups = {
         "blobs and a stray": [*blobs, (-170.0, -80.0)],
         "two places": [(1.0, 1.0)] * 50 + [(2.0, 1.0)],
