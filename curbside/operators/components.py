@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components, found by merging neighbours step by step."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from curbside.operators.kernels import label_components
 from curbside.workspace import materialize
 
 SMALL_GRAPH_EDGES = 500_000
-"""A contracted graph with no more edges than this is finished in one task."""
+"""A graph that has shrunk to this many edges is finished in one task."""
 
 
 def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:

@@ -48,7 +48,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session's owner has set."""
+    """Apply SQL settings for the length of a block, except those that the session's owner has set.
+
+    Other threads of the session see them meanwhile, so this is for settings that cannot change a result.
+    """
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -1,4 +1,4 @@
-"""Upkeep of a table: compaction, retention and recovery. Each step is one all-or-nothing commit."""
+"""Upkeep of a table: compaction, retention and recovery. Each change is one all-or-nothing commit."""
 
 from __future__ import annotations
 

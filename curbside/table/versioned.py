@@ -164,8 +164,8 @@ class VersionedTable:
         """Apply changes that carry their own ``COMMIT_TIME``, as one commit per instant.
 
         Instants up to the table's newest are taken as done, so a stopped replay is resumed by running it again.
-        Consecutive commits are computed in one Spark job, which shuffles the table once instead of once per
-        commit; each still gets its own folders and is published on its own, in order.
+        Consecutive commits are computed in one pass over the data instead of one each. Every commit still gets its
+        own folders and is published on its own, in order.
 
         Args:
             changes: Rows with the table's columns, ``COMMIT_TIME`` and optionally ``DELETED``.

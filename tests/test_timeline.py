@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
@@ -58,6 +59,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert workspace.scratch_folder(spark, "any").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
 def test_default_settings_yield_to_the_owner_and_leave_no_trace(spark):
     with sql_settings(spark, {"curbside.test.owned": "theirs"}):
         with default_settings(spark, {"curbside.test.owned": "ours", "curbside.test.free": "ours"}):
