@@ -5,45 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.operators.kernels import label_components
-from curbside.workspace import materialize
+from curbside.workspace import discard, materialize, materialize_counted
 
-SMALL_GRAPH_EDGES = 500_000
-"""A graph that has shrunk to this many edges is finished in one task."""
+_STEPS_PER_JOB = 4
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges ``a``, ``b``: two nodes share a ``component`` if a path joins them.
 
     In each step every node merges into the neighbour (or itself) with the lowest hash, which removes a constant
     share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A step is an
-    aggregate and two joins on stored tables, so Spark combines and splits the edges of a hub. Steps end once the
-    counted edges fit one task.
+    aggregate and two joins on stored tables, so Spark combines and splits the edges of a hub. Steps go on until no
+    edge is left, and the last survivors' names are then handed back down.
 
     Returns:
         ``node`` and ``component`` for each node with an edge to another. The label is one of the component's nodes.
     """
-    node_type = edges.schema["a"].dataType.simpleString()
     steps: list[DataFrame] = []
-    edges = _simplified(edges)
-    while edges.count() > small_graph_edges:
+    edges, remaining = _simplified(edges)
+    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
+    while remaining:
         parents = materialize(_lowest_neighbours(edges, seed=len(steps)), "component-parents")
         steps.append(parents)
+        merged = outdated = edges
         for end in "ab":
             renamed = parents.select(F.col("node").alias(end), "parent")
-            edges = edges.join(renamed, end).drop(end).withColumnRenamed("parent", end)
-        edges = _simplified(edges)
-    labels = edges.coalesce(1).mapInArrow(label_components, f"node {node_type}, component {node_type}")
-    for parents in reversed(steps):
+            merged = merged.join(renamed, end).drop(end).withColumnRenamed("parent", end)
+        edges, remaining = _simplified(merged)
+        discard(outdated)
+    for done, parents in enumerate(reversed(steps)):
+        if done and done % _STEPS_PER_JOB == 0:
+            labels = materialize(labels, "components")
         joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
-        labels = materialize(joined.select("node", F.coalesce("component", "parent").alias("component")), "components")
+        labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "component-edges")
+    return materialize_counted(ordered.distinct(), "component-edges")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -20,21 +20,6 @@ def first_of_each(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
         yield batch.take(np.unique(codes, return_index=True)[1])
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node of the edges ``a``, ``b`` with one node of its connected component."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch.column(side) for side in "ab" for batch in batches]).dictionary_encode()
-    a, b = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.RecordBatch.from_pydict({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-
 def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, restarts: int = 3) -> np.ndarray:
     """Return up to ``k`` centres for weighted points: the best of a few k-means++ runs with a fixed seed."""
     order = np.lexsort(points.T)

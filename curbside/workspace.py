@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.session import is_local
 from curbside.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """Make a fresh folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -25,7 +29,26 @@ def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives the planner the true size of the
     result, which it checks before it broadcasts a join side.
     """
-    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose) / "rows")
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = write_and_read(rows, folder / "rows")
+    _scratch_tables[stored] = folder
+    return stored
+
+
+def materialize_counted(rows: DataFrame, purpose: str = "stage") -> tuple[DataFrame, int]:
+    """Do as :func:`materialize`, and count the rows while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
+    return stored, written.get["rows"]
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the files of a frame that :func:`materialize` returned and that nothing will read again.
+
+    Iterative jobs call this for each outdated step. Any other frame is left alone.
+    """
+    if folder := _scratch_tables.pop(stored, None):
+        folder.remove("rows")
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

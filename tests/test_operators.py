@@ -46,8 +46,7 @@ def test_split_at_puts_each_row_in_one_part(spark):
     assert [[row.id for row in part.collect()] for part in parts] == [[0], [], [1, 2], [3, 4]]
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_hub_and_random_edges(spark, dice, small_graph_edges):
+def test_components_of_a_chain_a_hub_and_random_edges(spark, dice):
     edges = [*pairwise(range(100)), *((100, spoke) for spoke in range(101, 160)), (500, 500)]
     edges += [(dice.randrange(200, 300), dice.randrange(200, 300)) for _ in range(60)]
     expected: list[set[int]] = []
@@ -55,7 +54,7 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, dice, small_graph_e
         joined = ends.union(*(group for group in expected if group & ends))
         expected = [group for group in expected if not group & ends] + [joined]
     found = defaultdict(set)
-    for node, component in connected_components(local_frame(spark, edges, "a int, b int"), small_graph_edges).collect():
+    for node, component in connected_components(local_frame(spark, edges, "a int, b int")).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
