@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import corpus
 from curbside.llm.extraction import main_text
+from curbside.llm.language import fit_languages
 from curbside.llm.mixing import Recipe, cycled_weights, plan_mix
+from curbside.llm.neighbours import nearest_neighbours
 from curbside.llm.packing import pack_documents
+from curbside.llm.pii import KINDS, bootstrap_tagger, find_personal_data
 from curbside.llm.sharding import ShardTree, assign_slots
+from curbside.llm.simhash import near_duplicate_groups
 from curbside.llm.tokens import Vocabulary
+from curbside.llm.toxicity import fit_toxicity
 
 SHARDS = 8
 
@@ -34,6 +39,48 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown.alias("grown_shard"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences. A fifth of the labels is held out."""
+    documents = corpus.documents(spark, data_dir)
+    model = fit_toxicity(documents, training_labels(spark, data_dir))
+    assessed = documents.select("doc_id", _toxicity_holdout().alias("held_out"), model.assess("text").alias("verdict"))
+    predicted = (F.col("verdict.score") >= 0.5).cast("int").alias("predicted")
+    offending = _listed(F.col("verdict.offending"), "start", "end").alias("offending_sentences")
+    return assessed.select("doc_id", "held_out", "verdict.score", predicted, offending)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the labels that a toxicity model may learn from. The others stay unseen, to judge it by."""
+    return corpus.labels(spark, data_dir).where(~_toxicity_holdout())
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of every document, with counts and a digest of the spans that the patterns find."""
+    documents = corpus.documents(spark, data_dir)
+    found = documents.select("doc_id", find_personal_data("text", bootstrap_tagger(documents)).alias("found"))
+    base = F.filter("found", lambda span: span["by_pattern"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count_of, KINDS),
+        F.sha2(_listed(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("found"), "kind", "start", "end").alias("spans"),
+        F.size(F.filter("found", lambda span: span["by_tagger"])).cast("long").alias("n_tagged"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document and of its passages. A quarter of the documents is held out."""
+    documents, held_out = corpus.documents(spark, data_dir), corpus.in_fold("doc_id", 2, 4)
+    model = fit_languages(documents.where(~held_out))
+    identified = documents.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("verdict"))
+    segments = _listed(F.col("verdict.segments"), "lang", "start", "end").alias("segments")
+    return identified.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", segments)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise all documents and place every piece in a training sequence of 512 to 8,192 tokens."""
     return pack_documents(corpus.documents(spark, data_dir), Vocabulary.load().count("text"))
@@ -45,6 +92,27 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its fingerprint, in hexadecimal, and the smallest id of its group of near duplicates."""
+    groups = near_duplicate_groups(corpus.documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all vectors, the twenty nearest to each one whose id is divisible by 20."""
+    embeddings = corpus.embeddings(spark, data_dir)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document the training mix takes."""
     return plan_mix(corpus.documents(spark, data_dir), TRAINING_MIX).drop("epochs", "sampling_key")
+
+
+def _toxicity_holdout() -> Column:
+    return corpus.in_fold("doc_id", 0, 5)
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Write an array of structs as text, with colons between fields and commas between items."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
