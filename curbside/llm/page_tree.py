@@ -44,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -113,7 +114,6 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    builder.end_block()
     elements = builder.elements
 
     has_article = any(element.is_landmark for element in elements)
@@ -159,7 +159,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._current.tag)
         if tag == "br":
@@ -184,7 +184,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
         closed = None
         while closed != tag and self._open_counts[tag]:
             closed, muted = self._open.pop()
@@ -192,7 +192,7 @@ class _TreeBuilder(HTMLParser):
             self._muted -= muted
             self._in_link &= closed != "a"
             if closed in _BLOCKS:
-                self.end_block()
+                self._end_block()
                 self._current = self._current.parent
 
     def handle_data(self, data: str) -> None:
@@ -205,8 +205,14 @@ class _TreeBuilder(HTMLParser):
         """Skip ``<![…>`` as browsers do; the standard library raises on kinds that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        """Close the paragraph that is being read."""
+    def close(self) -> None:
+        """End the page. A tag or comment that was cut off is no text."""
+        if _CUT_OFF_MARKUP.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(Block(self._current, text, min(self._link_length, len(text))))
         self._pieces, self._link_length = [], 0

@@ -68,7 +68,7 @@ def _findings(texts: list[str], tagger: SpanTagger) -> list[tuple[set[Span], set
             for start, _, end in matched:
                 covered[start:end] = b"\x01" * (end - start)
             for start, kind, end in proposed:
-                if 0 in covered[start:end] and is_plausible(kind, text[start:end]):
+                if 0 in covered[start:end] and is_plausible(text, (start, kind, end)):
                     tagged.add((start, kind, end))
         findings.append((matched, tagged))
     return findings

@@ -18,7 +18,7 @@ from curbside.llm.training import Adam, offers_of, sample_texts
 
 SAMPLE_TEXTS = 3_000
 SAMPLE_BYTES = 8 << 20
-TRAINING_STEPS = 300
+TRAINING_STEPS = 400
 
 _WINDOW = 72
 _WINDOWS_PER_STEP = 48
@@ -53,7 +53,8 @@ def bootstrap_tagger(
     texts = documents.select(F.col("text").cast("string"))
     offers = offers_of(texts.withColumn("label", F.col("text").rlike("[0-9@]")))
     sample = sample_texts(offers, texts, sample_size, sample_bytes)
-    return _fit(sample.withColumn("spans", pattern_spans("text")), steps)
+    # The tagger does not see the values of digits, so its labels must not depend on them either.
+    return _fit(sample.withColumn("spans", pattern_spans(F.regexp_replace("text", "[1-9]", "0"))), steps)
 
 
 def _fit(sample: DataFrame, steps: int) -> SpanTagger:
@@ -123,15 +124,26 @@ class _Windows:
         spelling = example[0][start:end]
         if self._random.random() < 0.7:
             spelling = respelled(KINDS[kind], spelling, self._anywhere()[0], self._random)
-        return self._in_place_of(example, start, end, spelling, [2 * kind + 1] + [2 * kind + 2] * (len(spelling) - 1))
+        tags = [2 * kind + 1] + [2 * kind + 2] * (len(spelling) - 1)
+        place = (example, start, end) if self._random.random() < 0.2 else self._any_word()
+        return self._in_place_of(*place, spelling, tags)
 
     def _with_lookalike(self) -> tuple[str, list[int]]:
-        example, (start, _, end) = self._random.choice(self._spans[self._random.choice(self.kinds)])
         spelling = lookalike(self._random)
-        return self._in_place_of(example, start, end, spelling, [0] * len(spelling))
+        return self._in_place_of(*self._any_word(), spelling, [0] * len(spelling))
+
+    def _any_word(self) -> tuple[_Example, int, int]:
+        """Pick a word, or the spans that it is part of. New surroundings keep the tagger from learning old ones by heart."""
+        text, spans = example = self._random.choice(self._examples)
+        place = self._random.randrange(len(text))
+        start, end = text.rfind(" ", 0, place) + 1, text.find(" ", place) % (len(text) + 1)
+        for first, _, last in spans:
+            if first < end and start < last:
+                start, end = min(start, first), max(end, last)
+        return example, start, end
 
     def _in_place_of(self, example: _Example, start: int, end: int, spelling: str, tags: list[int]) -> tuple[str, list[int]]:
-        mark = self._random.choice(("", "", "", ".", ","))
+        mark = self._random.choice(("", "", "", ".", ",", self._random.choice("!#$%&*;?") * self._random.randint(1, 3)))
         lead = self._random.randint(0, max(_WINDOW - len(spelling), 0))
         before, after = _cut(example, start - lead, start), _cut(example, end, end + _WINDOW)
         text = before[0] + spelling + mark + after[0]

@@ -1,7 +1,10 @@
 """A small bidirectional LSTM in numpy, which scores every character of a batch of windows for each tag.
 
 Arrays are laid out as (step, feature, window), so that a step is one matrix product over all windows and each gate is
-a contiguous slice. A gate is ``(tanh(z) + 1) / 2``, the logistic function of ``2z``, so one ``tanh`` serves all four.
+a contiguous slice. A gate is ``(tanh(z) + 1) / 2``, the logistic function of ``2z``, so one ``tanh`` serves them all.
+
+The input gate is coupled to the forget gate (Greff et al., "LSTM: A Search Space Odyssey", 2017). That keeps the cells
+within -1 and 1, so a network trained on short windows behaves alike on the longer ones that it tags.
 """
 
 from __future__ import annotations
@@ -11,20 +14,20 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 EMBEDDING = 8
-HIDDEN = 12
+HIDDEN = 16
 
 Weights = dict[str, np.ndarray]
 
 _DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
-_INPUT, _FORGET, _OUTPUT, _CANDIDATE = (slice(part * HIDDEN, (part + 1) * HIDDEN) for part in range(4))
-_GATES = slice(0, 3 * HIDDEN)
+_FORGET, _OUTPUT, _CANDIDATE = (slice(part * HIDDEN, (part + 1) * HIDDEN) for part in range(3))
+_GATES = slice(0, 2 * HIDDEN)
 
 
 def initial_weights(symbols: int, tags: int, random: np.random.Generator) -> Weights:
     """Draw starting weights. A layer's columns take the hidden state, the embedded symbol and a constant 1."""
     weights = {"embedding": random.normal(0, 0.5, (symbols, EMBEDDING)), "tag_bias": np.zeros((tags, 1))}
     for direction in _DIRECTIONS:
-        weights[direction] = random.normal(0, 0.15, (4 * HIDDEN, HIDDEN + EMBEDDING + 1))
+        weights[direction] = random.normal(0, 0.15, (3 * HIDDEN, HIDDEN + EMBEDDING + 1))
         weights[direction][_FORGET, -1] = np.linspace(0, 1.5, HIDDEN)
         weights[f"{direction}_tags"] = random.normal(0, 0.3, (tags, HIDDEN))
     return {name: values.astype(np.float32) for name, values in weights.items()}
@@ -71,18 +74,19 @@ def _embed(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 def _steps(layer: np.ndarray, embedded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield the hidden state, cell and gates after each step. The arrays are reused by the next step."""
     inputs, gates, cell, spare = (
-        np.zeros((rows, embedded.shape[2]), layer.dtype) for rows in (layer.shape[1], 4 * HIDDEN, HIDDEN, HIDDEN)
+        np.zeros((rows, embedded.shape[2]), layer.dtype) for rows in (layer.shape[1], 3 * HIDDEN, HIDDEN, HIDDEN)
     )
     inputs[-1] = 1
     hidden, symbol, opened = inputs[:HIDDEN], inputs[HIDDEN:-1], gates[_GATES]
-    admit, keep, emit, candidate = gates[_INPUT], gates[_FORGET], gates[_OUTPUT], gates[_CANDIDATE]
+    keep, emit, candidate = gates[_FORGET], gates[_OUTPUT], gates[_CANDIDATE]
     for step in embedded:
         symbol[:] = step
         np.tanh(np.matmul(layer, inputs, out=gates), out=gates)
         opened *= 0.5
         opened += 0.5
+        cell -= candidate
         cell *= keep
-        cell += np.multiply(admit, candidate, out=spare)
+        cell += candidate
         np.multiply(emit, np.tanh(cell, out=spare), out=hidden)
         yield hidden, cell, gates
 
@@ -93,7 +97,7 @@ def _unroll(
     """Backpropagate through time. Returns the gradients of the layer and of its embedded input."""
     squashed = np.tanh(cell)
     to_cell = gates[:, _OUTPUT] * (1 - squashed**2)
-    by_gate = np.concatenate([gates[:, _CANDIDATE], _previous(cell), squashed, gates[:, _INPUT]], axis=1)
+    by_gate = np.concatenate([_previous(cell) - gates[:, _CANDIDATE], squashed, 1 - gates[:, _FORGET]], axis=1)
     by_gate[:, _GATES] *= 2 * gates[:, _GATES] * (1 - gates[:, _GATES])
     by_gate[:, _CANDIDATE] *= 1 - gates[:, _CANDIDATE] ** 2
 
@@ -102,7 +106,7 @@ def _unroll(
     for step in reversed(range(len(gates))):
         by_state = by_hidden[step] + from_next
         by_cell = by_cell + by_state * to_cell[step]
-        by_gate[step] *= np.concatenate([by_cell, by_cell, by_state, by_cell])
+        by_gate[step] *= np.concatenate([by_cell, by_state, by_cell])
         from_next, by_cell = recurrent @ by_gate[step], by_cell * gates[step, _FORGET]
     inputs = np.concatenate([_previous(hidden), embedded, np.ones_like(hidden[:, :1])], axis=1)
     return _outer_sum(by_gate, inputs), layer[:, HIDDEN:-1].T @ by_gate

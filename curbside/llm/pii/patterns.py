@@ -19,8 +19,15 @@ _PATTERNS = (
 )
 _CLUE = re.compile(r"[0-9@][^\n]*")
 _NUMBER = re.compile(r"[0-9]+")
-_AT = re.compile(r"@|[\[({] ?at ?[\])}]| at .* dot ", re.IGNORECASE)
-_DOT = re.compile(r"\.\w|\bdot\b", re.IGNORECASE)
+
+# What any spelling of each kind is made of, also where "@" and "." are written out in brackets.
+_AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(](?:\.|dot)[\])] ?)"
+_OUTLINES = (
+    re.compile(rf"[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE),
+    re.compile(rf"[0-9]++(?:{_DOT}[0-9]++){{3}}", re.IGNORECASE),
+    re.compile(r"[0-9][0-9 ./-]+[0-9]"),
+    re.compile(r"[+(0-9][0-9 ().-]*[ ).-][0-9]{3,4}|\+[0-9]+"),
+)
 
 
 def match_patterns(text: str) -> list[Span]:
@@ -31,18 +38,25 @@ def match_patterns(text: str) -> list[Span]:
         for kind, pattern in enumerate(_PATTERNS):
             if KINDS[kind] != "email" or "@" in clue[0]:
                 matches = pattern.finditer(text, line_start, clue.end())
-                spans += [(match.start(), kind, match.end()) for match in matches if is_plausible(kind, match[0])]
+                spans += [(match.start(), kind, match.end()) for match in matches if _passes_checks(kind, match[0])]
     return sorted(spans)
 
 
-def is_plausible(kind: int, spelling: str) -> bool:
+def is_plausible(text: str, span: Span) -> bool:
+    """Tell whether a proposed span cuts no word, has the outline of its kind and passes that kind's checks."""
+    start, kind, end = span
+    if any(0 < edge < len(text) and text[edge - 1 : edge + 1].isalnum() for edge in (start, end)):
+        return False
+    return _OUTLINES[kind].fullmatch(text, start, end) is not None and _passes_checks(kind, text[start:end])
+
+
+def _passes_checks(kind: int, spelling: str) -> bool:
     """Check what a shape cannot show: the parts of an address, the number of digits and a card's check digit."""
     if KINDS[kind] == "email":
-        at = _AT.search(spelling, 1)
-        return at is not None and _DOT.search(spelling.replace("-", "_"), at.start()) is not None
+        return any(mark in spelling for mark in "@[(")
     numbers = _NUMBER.findall(spelling)
     if KINDS[kind] == "ip":
-        return len(numbers) == 4 and all(len(part := number.lstrip("0")) < 4 and int(part or 0) < 256 for number in numbers)
+        return all(len(part := number.lstrip("0")) < 4 and int(part or 0) < 256 for number in numbers)
     digits = "".join(numbers)
     if KINDS[kind] == "card":
         return 12 <= len(digits) <= 19 and _passes_luhn(digits)

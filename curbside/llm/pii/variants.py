@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from random import Random
 
 # Ways to write the same data. In a layout, 0 stands for any digit, since the tagger does not see their values.
@@ -17,9 +18,9 @@ _AT_AND_DOT = (
     (" [at] ", " [dot] "),
     (" (at) ", " (dot) "),
 )
-_ADDRESS_DOTS = ("[.]", "(.)", "[dot]")
+_ADDRESS_DOTS = (".", ".", ".", "[.]", "(.)", "[dot]")
 _LAYOUTS = {
-    "card": ("0000 0000 0000 0000", "0000-0000-0000-0000", "0000.0000.0000.0000", "0000/0000/0000/0000", "0000 000000 00000"),
+    "card": (*(mark.join(["0000"] * 4) for mark in ("", " ", "-", ".", "/")), "0000 000000 00000"),
     "phone": ("(000) 000-0000", "000-000-0000", "000.000.0000", "0-000-000-0000", "+00 00 0000 0000", "+00000000000"),
 }
 
@@ -27,7 +28,7 @@ _LAYOUTS = {
 _LOOKALIKES = (
     *("0000-00-00", "0000-00-00 00:00:00", "00.00.0000 00:00", "00/00/0000", "0000-0000", "00:00"),
     *("0,000,000,000", "000,000,000", "$000.00", "0.000000000", "00%", "v0.00.0", "000-0-000-00000-0"),
-    *("0", "00", "000", "0000", "000000000", "0000000000", "0000000000000", "00 000 0 00 000", "(0000)", "[00]", "@"),
+    *("0", "00", "000", "0000", "00 000 0 00 000", "(0000)", "[00]", "@"),
 )
 _LETTERS = re.compile(r"[^\W\d_]{2,12}")
 
@@ -41,10 +42,12 @@ def respelled(kind: str, spelling: str, context: str, random: Random) -> str:
         at, dot = random.choice(_AT_AND_DOT)
         return name + at + domain.replace(".", dot)
     if kind == "ip":
-        return spelling.replace(".", random.choice(_ADDRESS_DOTS))
+        return random.choice(_ADDRESS_DOTS).join(random.choices(("0", "00", "000", "000"), k=4))
     return random.choice(_LAYOUTS[kind])
 
 
 def lookalike(random: Random) -> str:
-    """Return something with digits or marks that must not be tagged."""
+    """Return a hexadecimal digest, or something else with digits or marks that must not be tagged."""
+    if random.random() < 0.2:
+        return "".join(random.choices(string.hexdigits[:16], k=random.randint(20, 40)))
     return random.choice(_LOOKALIKES)
