@@ -1,8 +1,10 @@
 """The cells of an inverted multi-index (Babenko and Lempitsky, "The Inverted Multi-Index", 2012).
 
 Each half of a vector is quantised with its own codebook, and the pair of centroids is the vector's cell. Two codebooks
-of ``k`` centroids so give ``k * k`` cells. Nearness is the inner product, so a query's distance to a centroid is minus
-their product, and its distance to a cell is the sum over the two halves.
+of ``k`` centroids so give ``k * k`` cells, and a query's distance to a cell is the sum over the two halves.
+
+Nearness is the inner product, under which long vectors are near to many queries. So the halves are clustered together
+with their vector's length, and the distance to a centroid is minus the product that its better members reach.
 """
 
 from __future__ import annotations
@@ -15,28 +17,54 @@ import numpy as np
 
 _LLOYD_STEPS = 15
 
+# The better members of a cluster lie this many standard deviations from its centroid, towards the query.
+_REACH = 2.0
+
+
+@dataclass(frozen=True)
+class Codebook:
+    """The clusters of one half: their ``centroids``, with the mean length last, and their ``spreads`` per dimension."""
+
+    centroids: np.ndarray
+    spreads: np.ndarray
+
+    @classmethod
+    def fit(cls, halves: np.ndarray, count: int) -> Codebook:
+        """Cluster by k-means, starting from the first distinct rows of a sample in random order."""
+        centroids = halves[np.sort(np.unique(halves, axis=0, return_index=True)[1])[:count]]
+        for _ in range(_LLOYD_STEPS):
+            _, nearest, members = np.unique(_nearest(halves, centroids), return_inverse=True, return_counts=True)
+            centroids = np.column_stack([np.bincount(nearest, column) / members for column in halves.T])
+        squares = ((halves - centroids[nearest])[:, :-1] ** 2).mean(axis=1)
+        return cls(centroids, np.sqrt(np.bincount(nearest, squares) / members))
+
+    def distances(self, query_half: np.ndarray) -> np.ndarray:
+        """Return the distance from half a query to each centroid."""
+        return -(self.centroids[:, :-1] @ query_half + _REACH * np.linalg.norm(query_half) * self.spreads)
+
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids for the first and for the second half of a vector."""
+    """The codebooks for the first and for the second half of a vector."""
 
-    first: np.ndarray
-    second: np.ndarray
+    first: Codebook
+    second: Codebook
 
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> Codebooks:
-        """Cluster both halves by k-means, starting from the first distinct rows of a sample in random order."""
-        return cls(*(_kmeans(half, centroids) for half in np.array_split(sample, 2, axis=1)))
+        """Fit at most so many centroids for each half."""
+        return cls(*(Codebook.fit(halves, centroids) for halves in _halves(sample)))
 
     @property
     def cells(self) -> int:
         """The number of cells, empty ones included."""
-        return len(self.first) * len(self.second)
+        return len(self.first.centroids) * len(self.second.centroids)
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         """Return the cell of each row."""
-        left, right = np.array_split(vectors, 2, axis=1)
-        return _nearest(left, self.first) * len(self.second) + _nearest(right, self.second)
+        left, right = _halves(vectors)
+        rows, columns = _nearest(left, self.first.centroids), _nearest(right, self.second.centroids)
+        return rows * len(self.second.centroids) + columns
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """Yield all cells, nearest first, without scoring those that are not asked for.
@@ -44,9 +72,7 @@ class Codebooks:
         With both codebooks sorted by distance, a pair can come next only after its predecessor has, so a heap of at
         most one pair per first centroid holds the frontier.
         """
-        left, right = np.array_split(query, 2)
-        rows, row_distances = _ascending(-(self.first @ left))
-        columns, column_distances = _ascending(-(self.second @ right))
+        (rows, row_distances), (columns, column_distances) = map(_ascending, self._distances(query))
         frontier = [(row_distances[0] + column_distances[0], 0, 0)]
         while frontier:
             _, row, column = heapq.heappop(frontier)
@@ -58,10 +84,18 @@ class Codebooks:
 
     def depths(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Tell how many cells :meth:`traverse` yields, at most, until it has yielded each of ``cells``."""
-        left, right = np.array_split(query, 2)
-        distances = np.add.outer(-(self.first @ left), -(self.second @ right)).ravel()
+        distances = np.add.outer(*self._distances(query)).ravel()
         return np.searchsorted(np.sort(distances), distances[cells], side="right")
 
+    def _distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left, right = np.array_split(query, 2)
+        return self.first.distances(left), self.second.distances(right)
+
+
+def _halves(vectors: np.ndarray) -> list[np.ndarray]:
+    lengths = np.linalg.norm(vectors, axis=1)
+    return [np.column_stack([half, lengths]) for half in np.array_split(vectors, 2, axis=1)]
+
 
 def _ascending(distances: np.ndarray) -> tuple[list[int], list[float]]:
     order = np.argsort(distances, kind="stable")
@@ -72,13 +106,3 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_norms = (centroids**2).sum(axis=1) / 2
     slices = np.array_split(points, len(points) // 2048 + 1)
     return np.concatenate([(half_norms - some @ centroids.T).argmin(axis=1) for some in slices])
-
-
-def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]
-    for _ in range(_LLOYD_STEPS):
-        nearest = _nearest(points, centroids)
-        members = np.bincount(nearest)
-        sums = np.column_stack([np.bincount(nearest, column) for column in points.T])
-        centroids = sums[members > 0] / members[members > 0, None]
-    return centroids

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm.multi_index import Codebooks
 from curbside.llm.texts import ranks_within
+from curbside.llm.training import among_lowest
 from curbside.operators.frames import local_frame
 from curbside.workspace import materialize
 
@@ -184,8 +185,8 @@ def nearest_neighbours(
 
 def _sample(vectors: DataFrame, count: int) -> pa.Table:
     """Collect the ``count`` vectors whose ids have the lowest hashes. Only about twice as many leave their tasks."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / float(1 << 53)
-    return vectors.where(draw * vectors.count() < 2 * count + 50).orderBy(draw, "vec_id").limit(count).toArrow()
+    draw = F.xxhash64("vec_id")
+    return vectors.where(among_lowest(draw, count, vectors.count())).orderBy(draw, "vec_id").limit(count).toArrow()
 
 
 def _top(hits: DataFrame, k: int) -> DataFrame:

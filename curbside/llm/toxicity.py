@@ -4,6 +4,9 @@ A document is a bag of sentences and is toxic if any of them is. A logistic mode
 combine by noisy-or, ``1 - (1 - p1)(1 - p2)…`` (Viola, Platt and Zhang, "Multiple Instance Boosting", 2005). Training
 sees only document labels, yet the fitted model points at the offending sentences, and one insult is not diluted by a
 long text around it.
+
+Some toxic labels have no cause in the text. They are put down to a *leak*, one more factor of the product, and a
+sentence without any of the model's terms scores 0. So a clean text does not turn toxic by being long.
 """
 
 from __future__ import annotations
@@ -29,16 +32,28 @@ _STEM_LETTERS = 5
 _PAIR_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _TERMS_PER_WORD = 3
 _TRAINING_STEPS = 400
-_SPARSITY = 0.3
+_SPARSITY = 0.6
+_MIN_EVIDENCE, _STRONG_EVIDENCE = 3.0, 12.0
+
+# A higher bias would let a term condemn a sentence without paying the penalty for a weight of its own.
+_MAX_BIAS = -3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: the ``bias`` plus the ``weights`` of the ``terms`` (hashed words, stems, pairs) in it."""
+    """A fitted model.
+
+    Attributes:
+        terms: Hashed words, stems and pairs of words.
+        weights: What each term adds to the log-odds of a sentence that holds it.
+        bias: The log-odds to which those are added.
+        leak: Minus the logarithm of the chance that a text of harmless sentences is clean.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
     def assess(self, text: Column | str, threshold: float = 0.5) -> Column:
         """Score a whole text of any length, without a shuffle.
@@ -53,9 +68,10 @@ class ToxicityModel:
 
     def _assess(self, sentences: _Sentences, threshold: float) -> list[tuple]:
         sentence, term = sentences.occurrences(self.terms)
-        logits = self.bias + np.bincount(sentence, self.weights[term], len(sentences.starts))
-        hazards = np.logaddexp(0, logits)
-        scores, sentence_scores = -np.expm1(-sum_runs(hazards, sentences.counts)), -np.expm1(-hazards)
+        hazards = np.zeros(len(sentences.starts))
+        hazards[sentence] = np.logaddexp(0, self.bias + np.bincount(sentence, self.weights[term])[sentence])
+        totals = sum_runs(hazards, sentences.counts) + self.leak * (sentences.counts > 0)
+        scores, sentence_scores = -np.expm1(-totals), -np.expm1(-hazards)
         results = [(score, []) for score in scores.tolist()]
         firsts = np.cumsum(sentences.counts) - sentences.counts
         for text in np.flatnonzero((scores >= threshold) & (sentences.counts > 0)):
@@ -92,22 +108,16 @@ def fit_toxicity(
     sample = sample_texts(offers_of(texts).join(ratings, "doc_id"), texts.select("text"), sample_size, sample_bytes)
     terms, evidence = _telling_terms(sample, max_terms)
 
-    def describe(chunk: list[bytes]) -> list[tuple]:
+    def describe(chunk: list[bytes]) -> list[list[list[int]]]:
         sentences = _Sentences(chunk)
         sentence, term = sentences.occurrences(terms)
-        firsts = np.concatenate([[0], np.cumsum(sentences.counts)])
-        found = np.diff(np.searchsorted(sentence, firsts))
-        cells = (sentence - np.repeat(firsts[:-1], found)) * max_terms + term
-        return list(zip(sentences.counts.tolist(), split_runs(cells.tolist(), found), strict=True))
+        telling, sizes = np.unique(sentence, return_counts=True)
+        per_text = np.diff(np.searchsorted(telling, np.cumsum(sentences.counts)), prepend=0)
+        return split_runs(split_runs(term.tolist(), sizes), per_text)
 
-    bag = map_texts("text", describe, "struct<sentences: long, cells: array<long>>")
-    bags = sample.select("text_hash", "label", "weight", bag.alias("bag")).select("*", "bag.*").drop("bag").toArrow()
-    bags = bags.filter(pc.field("sentences") > 0).sort_by([("text_hash", "ascending"), ("label", "ascending")])
-    sizes = bags["sentences"].to_numpy()
-    sentence, term = np.divmod(pc.list_flatten(bags["cells"]).to_numpy(), max_terms)
-    sentence += np.repeat(np.cumsum(sizes) - sizes, pc.list_value_length(bags["cells"]).to_numpy())
-    weights, bias = _fit_noisy_or(sizes, bags["label"].to_numpy() == 1, bags["weight"].to_numpy(), sentence, term, evidence)
-    return ToxicityModel(terms[weights != 0], weights[weights != 0], bias)
+    bags = sample.select("text_hash", "label", "weight", map_texts("text", describe, "array<array<int>>").alias("bag"))
+    weights, bias, leak = _fit_noisy_or(bags.toArrow().sort_by("label").sort_by("text_hash"), evidence)
+    return ToxicityModel(terms[weights != 0], weights[weights != 0], bias, leak)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -151,58 +161,65 @@ class _Sentences:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rank terms by the log-likelihood ratio of their split between toxic and clean texts, against that of all bytes.
+    """Rank terms by how unlikely their split between toxic and clean texts is by chance.
+
+    By chance, a rare term splits as the bytes of the sample do, and a common one as its texts do. A term is measured
+    against the nearest split between those two.
 
     Returns:
-        The best terms and their ratios, negative for terms that lean to clean texts.
+        The best terms and their log-likelihood ratios, negative for terms that lean to clean texts.
     """
     size = F.octet_length("text")
-    share = sample.agg(F.sum(size * F.col("label")) / F.sum(size)).first()[0]
-    if not share or share == 1:
+    shares = sample.agg(F.avg("label"), F.sum(size * F.col("label")) / F.sum(size)).first()
+    if shares[0] in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
 
-    def surprise(count: str, expected_share: float) -> Column:
-        return F.col(count) * F.ln(F.greatest(count, F.lit(1)) / (F.col("toxic") + F.col("clean")) / expected_share)
-
-    terms = map_texts("text", lambda texts: _Sentences(texts).distinct_terms(), "array<long>")
+    toxic, texts = F.col("toxic"), F.col("texts")
+    chance = F.least(F.greatest(toxic / texts, F.lit(min(shares))), F.lit(max(shares)))
+    sides = [(toxic, chance), (texts - toxic, 1 - chance)]
+    ratio = sum(count * F.ln(F.greatest(count, F.lit(1)) / texts / share) for count, share in sides)
+    terms = map_texts("text", lambda chunk: _Sentences(chunk).distinct_terms(), "array<long>")
     counts = sample.select("label", F.explode(terms).alias("term")).groupBy("term")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    ratio = surprise("toxic", share) + surprise("clean", 1 - share)
-    leaning = F.sign(F.col("toxic") * (1 - share) - F.col("clean") * share)
-    ranked = counts.where("toxic + clean > 1").select("term", (ratio * leaning).alias("evidence"))
-    best = ranked.orderBy(F.abs("evidence").desc(), "term").limit(max_terms).toArrow()
+    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    ranked = counts.where((texts > 1) & (ratio > _MIN_EVIDENCE)).orderBy(ratio.desc(), "term").limit(max_terms)
+    best = ranked.select("term", (ratio * F.sign(toxic / texts - chance)).alias("evidence")).toArrow()
     return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
-def _fit_noisy_or(
-    sizes: np.ndarray,
-    toxic: np.ndarray,
-    importance: np.ndarray,
-    sentence: np.ndarray,
-    term: np.ndarray,
-    evidence: np.ndarray,
-) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the bags' labels, less a penalty on the absolute weights.
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Return the weights, bias and leak that make the labels most likely, less a penalty on the absolute weights.
 
-    The penalty is higher for terms with little evidence of their own. So a toxic bag is explained by the terms that it
-    shares with other toxic bags, not by a rare word that happens to be in it.
+    A ``bag`` lists the terms of each of its sentences that has any. The penalty falls on the terms with little evidence
+    of their own. So a toxic bag is explained by the terms that it shares with other toxic bags, not by a rare word that
+    happens to be in it.
     """
+    toxic = bags["label"].to_numpy() == 1
     if not toxic.any():
-        return np.zeros(len(evidence)), -40.0
-    importance = importance / importance[toxic].mean()
-    penalty = _SPARSITY * np.maximum(1, 12 / np.maximum(np.abs(evidence), 1e-3))
-    weights, bias = np.clip(evidence / 10, 0, 5), np.log([toxic.sum() / sizes.sum()]) - 2
-    optimiser = Adam({"weights": weights, "bias": bias})
+        return np.zeros(len(evidence)), 0.0, 0.0
+    importance = bags["weight"].to_numpy() / bags["weight"].to_numpy()[toxic].mean()
+    sentences = pc.list_flatten(bags["bag"])
+    bag, sentence = (pc.list_parent_indices(lists.combine_chunks()).to_numpy() for lists in (bags["bag"], sentences))
+    term = pc.list_flatten(sentences).to_numpy()
+
+    penalty = _SPARSITY * np.maximum(_STRONG_EVIDENCE / np.abs(evidence) - 1, 0)
+    weights, bias, log_leak = np.clip(evidence / 10, 0, 5), np.array([-3.0]), np.array([-4.0])
+    optimiser = Adam({"weights": weights, "bias": bias, "log_leak": log_leak})
     for step in range(_TRAINING_STEPS):
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[term], sizes.sum()))
-        total = np.clip(sum_runs(hazards, sizes), 1e-12, 50)
+        is_telling = np.bincount(sentence, weights[term] != 0) > 0
+        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[term]))
+        total = np.clip(np.exp(log_leak) + np.bincount(bag, hazards * is_telling, len(bags)), 1e-12, 50)
         by_bag = importance * np.where(toxic, -1 / np.expm1(total), 1)
-        by_sentence = np.repeat(by_bag, sizes) * -np.expm1(-hazards)
+        by_sentence = by_bag[bag] * -np.expm1(-hazards)
         slope = np.bincount(term, by_sentence[sentence], len(weights))
 
         # A weight leaves 0 only if its slope exceeds its penalty, and stops there on its way to the other sign.
         side = np.where(weights != 0, np.sign(weights), -np.sign(slope) * (np.abs(slope) > penalty))
-        gradients = {"weights": (slope + side * penalty) * np.abs(side), "bias": by_sentence.sum(keepdims=True)}
+        gradients = {
+            "weights": (slope + side * penalty) * np.abs(side),
+            "bias": by_sentence @ is_telling,
+            "log_leak": by_bag.sum() * np.exp(log_leak),
+        }
         optimiser.step(gradients, 0.2 * (1 - step / _TRAINING_STEPS))
         weights[weights * side <= 0] = 0
-    return weights, float(bias[0])
+        np.minimum(bias, _MAX_BIAS, out=bias)
+    return weights, float(bias[0]), float(np.exp(log_leak[0]))

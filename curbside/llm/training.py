@@ -35,21 +35,25 @@ def sample_texts(offers: DataFrame, texts: DataFrame, max_texts: int, max_bytes:
     shares = max(len(counts), 1)
     quota = max_texts // shares
 
-    # Thinning each label to about twice its quota first keeps the windows small, however common the label is.
+    # Each label is thinned to about twice its quota, so the number of hashes collected does not grow with the input.
     label_type = offers.schema["label"].dataType.simpleString()
     offered = local_frame(offers.sparkSession, counts.items(), f"label {label_type}, offered long")
-    draw = F.shiftrightunsigned("text_hash", 11) / float(1 << 53)
-    thinned = offers.join(F.broadcast(offered), "label").where(draw * F.col("offered") < 2 * quota + 50)
-    in_turn = Window.partitionBy("label").orderBy(draw, "text_hash")
-    ranked = thinned.withColumns({"rank": F.row_number().over(in_turn), "filled": F.sum("size").over(in_turn)})
-    chosen = ranked.where((F.col("rank") <= quota) & (F.col("filled") - F.col("size") < max_bytes / shares))
-    weight = F.col("offered") / F.count("*").over(Window.partitionBy("label"))
-    chosen = chosen.select("text_hash", "label", weight.alias("weight"))
+    thinned = offers.join(F.broadcast(offered), "label").where(among_lowest(F.col("text_hash"), quota, F.col("offered")))
+    chosen = []
+    for label, own in thinned.toArrow().to_pandas().sort_values("text_hash").groupby("label"):
+        hashes = own["text_hash"][own["size"].cumsum() - own["size"] < max_bytes / shares].head(quota)
+        chosen += [(text_hash, label, counts[label] / len(hashes)) for text_hash in hashes]
+    chosen = local_frame(offers.sparkSession, chosen, f"text_hash long, label {label_type}, weight double")
 
     fetched = texts.withColumn("text_hash", F.xxhash64("text")).join(F.broadcast(chosen), "text_hash")
     return materialize(fetched.dropDuplicates(["text_hash", "label"]), "sample")
 
 
+def among_lowest(hashed: Column, wanted: int, count: Column | int) -> Column:
+    """Tell whether a 64-bit hash could be one of the ``wanted`` lowest of ``count``. About twice as many pass."""
+    return (hashed / 2.0**64 + 0.5) * count < 2 * wanted + 50
+
+
 def offers_of(texts: DataFrame) -> DataFrame:
     """Replace the ``text`` column by the ``text_hash`` and ``size`` that :func:`sample_texts` chooses by."""
     return texts.withColumns({"text_hash": F.xxhash64("text"), "size": F.octet_length("text")}).drop("text")
