@@ -20,13 +20,14 @@ _PATTERNS = (
 _CLUE = re.compile(r"[0-9@][^\n]*")
 _NUMBER = re.compile(r"[0-9]+")
 
-# What any spelling of each kind is made of, also where "@" and "." are written out in brackets.
-_AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(](?:\.|dot)[\])] ?)"
+# What any spelling of each kind is made of. "@" and "." may be written out, and a number holds no letters. Bare digits
+# are no phone number.
+_AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(](?:\.|dot)[\])] ?| dot )"
 _OUTLINES = (
     re.compile(rf"[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", re.IGNORECASE),
     re.compile(rf"[0-9]++(?:{_DOT}[0-9]++){{3}}", re.IGNORECASE),
-    re.compile(r"[0-9][0-9 ./-]+[0-9]"),
-    re.compile(r"[+(0-9][0-9 ().-]*[ ).-][0-9]{3,4}|\+[0-9]+"),
+    re.compile(r"[0-9][\W0-9]+[0-9]"),
+    re.compile(r"(?![0-9]*+\Z|\s)[\W0-9]++(?<!\s)"),
 )
 
 
@@ -53,7 +54,7 @@ def is_plausible(text: str, span: Span) -> bool:
 def _passes_checks(kind: int, spelling: str) -> bool:
     """Check what a shape cannot show: the parts of an address, the number of digits and a card's check digit."""
     if KINDS[kind] == "email":
-        return any(mark in spelling for mark in "@[(")
+        return re.search(_AT, spelling, re.IGNORECASE) is not None
     numbers = _NUMBER.findall(spelling)
     if KINDS[kind] == "ip":
         return all(len(part := number.lstrip("0")) < 4 and int(part or 0) < 256 for number in numbers)

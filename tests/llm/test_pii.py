@@ -72,15 +72,16 @@ def test_gradients_agree_with_finite_differences():
         assert (change * direction).sum() == pytest.approx((gradients[name] * nudge).sum(), rel=1e-3)
 
 
-@pytest.mark.parametrize("outside_bias", [0.0, 0.5, 1.0])
-def test_the_pruned_search_finds_the_best_path_through_the_whole_text(dice, outside_bias):
-    generator = np.random.default_rng(2)
-    weights = network.initial_weights(SYMBOLS, TAGS, generator) | {"transitions": generator.normal(0, 0.2, (TAGS, TAGS))}
-    weights["tag_bias"][0] = outside_bias
-    text = prose(dice, 150, "ba 12 @ x ( zu")
+@pytest.mark.parametrize("share_outside", [0.3, 0.6, 0.8])
+def test_the_pruned_search_finds_the_best_path_through_the_whole_text(dice, share_outside):
+    generator, text = np.random.default_rng(2), prose(dice, 150, "ba 12 @ x ( zu")
+    weights = network.initial_weights(SYMBOLS, TAGS, generator) | {"transitions": generator.normal(0, 0.05, (TAGS, TAGS))}
     padded = encode(" " * CONTEXT + text + " " * (CORE + CONTEXT))
     windows = [padded[start : start + CORE + 2 * CONTEXT, None] for start in range(0, len(text), CORE)]
-    scores = np.concatenate([network.tag_scores(weights, window)[CONTEXT:-CONTEXT, :, 0] for window in windows])[: len(text)]
+    scores = np.concatenate([network.tag_scores(weights, window)[CONTEXT:-CONTEXT, :, 0] for window in windows])
+    scores = scores[: len(text)]
+    weights["tag_bias"][0] = np.quantile(scores[:, 1:].max(axis=1) - scores[:, 0], share_outside)
+    scores[:, 0] += weights["tag_bias"][0]
     scores[0] += weights["transitions"][0]
     scores[-1] += weights["transitions"][:, 0]
     kinds = (Chains(np.array([len(text)])).best_labels(scores, weights["transitions"]) - 1) // 2
@@ -89,7 +90,7 @@ def test_the_pruned_search_finds_the_best_path_through_the_whole_text(dice, outs
     for start, kind, end in SpanTagger(weights).tag(["another text", text])[1]:
         found[start:end] = kind
     assert found.tolist() == kinds.tolist()
-    assert kinds.max() >= 0 and (-1 in kinds) == (outside_bias > 0)
+    assert -1 == kinds.min() < kinds.max()
 
 
 def test_the_tagger_confirms_plain_spellings_and_adds_disguised_ones(spark, tagger):

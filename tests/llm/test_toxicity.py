@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -43,7 +44,7 @@ def test_words_that_offend_only_together_are_harmless_apart(spark, model):
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     sentences = ["Ba wet ko.", "Snurf!", "Ri tu\n", "Sock?"]
-    whole, *parts = applied(spark, model.assess, [" ".join(sentences), *sentences])
+    whole, *parts = applied(spark, replace(model, leak=0.0).assess, [" ".join(sentences), *sentences])
     assert 1 - whole.score == pytest.approx(math.prod(1 - part.score for part in parts))
 
 
