@@ -11,22 +11,18 @@ from curbside.operators.frames import union_all, with_computed
 from curbside.operators.kernels import weighted_kmeans
 from curbside.workspace import materialize
 
-MAX_PASSES = 100
-
 # The seeding grid is finest at a group's median and widens outwards, so stray points keep cells of their own. Over
 # the 360 degrees of the globe it has about 500 cells a side at most, however many points the group has.
 _CELLS_PER_SPREAD = 16
 _MIN_SPREAD = 1e-4
 
-# A group with no more distinct points than this is its own summary, and settles in the first pass.
-_FEW_POINTS = 5_000
-
 
 def grouped_kmeans(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     """Cluster the points ``x``, ``y`` (degrees) of each non-null ``group`` around ``k`` centres.
 
     Centres are seeded from a bounded grid summary of each group. Exact passes over all points, which any number of
-    tasks share, then move them until each lies within ``tolerance`` of the mean of its points.
+    tasks share, then move them until each lies within ``tolerance`` of the mean of its points. Every pass lowers
+    the sum of squared distances, so all groups settle; those that have are left out of later passes.
 
     Returns:
         ``group``, ``cluster`` (from 1, by x and then y), ``x``, ``y`` and ``size``. No cluster is empty, and a group
@@ -36,15 +32,13 @@ def grouped_kmeans(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     centres = materialize(_seeds(points, k), "cluster-seeds")
     distances, is_settled, moved = _squared_distances(k), _is_settled(k, tolerance), _moved_centres(k)
     finished = []
-    for _ in range(MAX_PASSES):
+    while not finished or not centres.isEmpty():
         measured = with_computed(points.join(centres, "group"), "distances", distances)
         groups = materialize(_clusters(measured).withColumn("settled", is_settled), "clusters")
         finished.append(groups.where("settled"))
         centres = groups.where("not settled").select("group", moved.alias("centres"))
-        if centres.isEmpty():
-            clusters = union_all(finished).select("group", F.posexplode("clusters").alias("index", "found"))
-            return clusters.select("group", (F.col("index") + 1).alias("cluster"), "found.centre.*", "found.size")
-    raise RuntimeError(f"the clusters did not settle within {MAX_PASSES} passes")
+    clusters = union_all(finished).select("group", F.posexplode("clusters").alias("index", "found"))
+    return clusters.select("group", (F.col("index") + 1).alias("cluster"), "found.centre.*", "found.size")
 
 
 def _point(x: Column, y: Column) -> Column:
@@ -57,13 +51,12 @@ def _weighted_mean(axis: str) -> Column:
 
 def _seeds(points: DataFrame, k: int) -> DataFrame:
     quartiles = [F.percentile_approx(axis, [0.25, 0.5, 0.75], 100).alias(f"{axis}_quartiles") for axis in "xy"]
-    frames = materialize(points.groupBy("group").agg(*quartiles, F.count("*").alias("places")), "cluster-frames")
+    frames = materialize(points.groupBy("group").agg(*quartiles), "cluster-frames")
 
     def cell(axis: str) -> Column:
         low, median, high = (F.col(f"{axis}_quartiles")[index] for index in range(3))
         spread = F.greatest(high - low, F.lit(_MIN_SPREAD))
-        on_grid = F.floor(F.asinh((F.col(axis) - median) / spread) * _CELLS_PER_SPREAD)
-        return F.when(F.col("places") <= _FEW_POINTS, F.col(axis)).otherwise(on_grid).alias(f"{axis}_cell")
+        return F.floor(F.asinh((F.col(axis) - median) / spread) * _CELLS_PER_SPREAD).alias(f"{axis}_cell")
 
     def seed(cells: pa.Table) -> pa.Table:
         places = np.column_stack([cells["x"].to_numpy(), cells["y"].to_numpy()])

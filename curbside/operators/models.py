@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.workspace import materialize
+from curbside.operators.joins import lookup
+from curbside.storage import Folder
+from curbside.workspace import materialize_counted, write_and_read
 
-MAX_LEVELS = 2_000
-"""The most frequent category values get a weight of their own. Rarer and unseen ones share the baseline."""
+_EVERY_LEVEL = 2**31 - 1
+_WEIGHTS_FILE, _EFFECTS_FOLDER = "weights.json", "effects"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -23,31 +29,68 @@ class Inputs:
     """What a model sees of a row.
 
     Attributes:
-        categories: Named values that each get a weight. Null is a value of its own.
-        number: A quantity over which the model follows a curve. Null counts as the first knot.
-        knots: Ascending places at which the curve may bend. It is flat beyond the outer ones.
+        categories: Named codes, each value of which gets a weight. Null is a value of its own.
+        number: A quantity over which the model follows a curve. Null counts as 0.
+        knots: Ascending places at which the curve may bend. Its outer segments go on without end.
         resolution: Examples whose numbers differ by less than this may be taken together in training.
+        group: For regressions, a category with any number of values, such as the city. Its effects are kept in a table.
     """
 
     categories: Mapping[str, Column]
     number: Column
     knots: Sequence[float]
     resolution: float
+    group: Column | None = None
 
     def described(self) -> dict[str, Column]:
-        """Return a column for each category, and the number, kept within the knots, as ``_number``."""
-        within_knots = F.least(F.greatest(self.number, F.lit(self.knots[0])), F.lit(self.knots[-1]))
-        return {f"_{name}": value for name, value in self.categories.items()} | {"_number": within_knots}
+        """Return a column for each category, the ``_group`` and the ``_number``."""
+        group = F.lit(None) if self.group is None else self.group
+        others = {"_group": group.cast("string"), "_number": F.coalesce(self.number, F.lit(0.0))}
+        return {f"_{name}": value for name, value in self.categories.items()} | others
 
-    def encoded(self) -> dict[str, Column]:
-        """Return the columns that the MLlib stages read, from those of :meth:`described`."""
-        levels = [F.concat_ws("=", F.lit(name), F.col(f"_{name}").cast("string")) for name in self.categories]
-        hinges = [F.greatest(F.col("_number") - knot, F.lit(0.0)) for knot in self.knots[:-1]]
-        return {"levels": F.array(*levels), "numbers": array_to_vector(F.array(*hinges))}
+    def levels(self) -> list[Column]:
+        """Name each category's value, from the columns of :meth:`described`."""
+        return [F.concat_ws("=", F.lit(name), F.col(f"_{name}").cast("string")) for name in self.categories]
 
+    def segments(self) -> list[Column]:
+        """Return the number and its excess over each knot, from the columns of :meth:`described`."""
+        return [F.col("_number"), *(F.greatest(F.col("_number") - knot, F.lit(0.0)) for knot in self.knots)]
 
-def train(examples: DataFrame, inputs: Inputs, label: Column, learner: Estimator, path: str) -> PipelineModel:
-    """Fit ``learner`` on all examples, and save the model to a new folder.
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, a weight per level, a slope per segment and, as a stored table, an ``_effect`` per ``_group``."""
+
+    intercept: float = 0.0
+    weights: dict[str, float] = field(default_factory=dict)
+    slopes: Sequence[float] = ()
+    effects: DataFrame | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """Read a model that :func:`train` saved."""
+        folder = Folder(spark, path)
+        effects = spark.read.parquet(folder / _EFFECTS_FOLDER) if folder.contains(_EFFECTS_FOLDER) else None
+        return cls(**json.loads(folder.read_text(_WEIGHTS_FILE)), effects=effects)
+
+    def score(self, rows: DataFrame, inputs: Inputs, name: str) -> DataFrame:
+        """Add the model's sum as a column. Unseen values and groups add nothing, which is about the average."""
+        described, total = rows.withColumns(inputs.described()), self.shared_part(inputs)
+        if self.effects is not None:
+            described = lookup(described, self.effects, ["_group"], "left")
+            total += F.coalesce("_effect", F.lit(0.0))
+        return described.select(*rows.columns, total.alias(name))
+
+    def shared_part(self, inputs: Inputs) -> Column:
+        """Return the sum without the group's effect, from the columns of :meth:`Inputs.described`."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "map<string, double>")
+        terms = [F.coalesce(F.try_element_at(weights, level), F.lit(0.0)) for level in inputs.levels()]
+        terms += [segment * slope for segment, slope in zip(inputs.segments(), self.slopes, strict=False)]
+        return sum(terms, F.lit(self.intercept))
+
+
+def train(examples: DataFrame, inputs: Inputs, label: Column, learner: Estimator, path: str) -> LinearModel:
+    """Fit ``learner`` on all examples, and save the model to a new folder. Without examples, its sum is always 0.
 
     Alike examples are first combined into one with their count as its weight. That one aggregate is the only pass
     over the examples; MLlib's several passes see a table that stops growing once every combination has occurred.
@@ -61,20 +104,42 @@ def train(examples: DataFrame, inputs: Inputs, label: Column, learner: Estimator
         .groupBy(*alike)
         .agg(F.avg("_number").alias("_number"), F.avg(label).alias("label"), F.count("*").alias("weight"))
     )
-    combined = materialize(combined.select(*described, "label", "weight"), "examples")
-    if combined.isEmpty():
-        raise ValueError("there are no examples to learn from")
-    stages = [
-        CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS, binary=True),
-        VectorAssembler(inputCols=["indicators", "numbers"], outputCol="features"),
-        learner.setWeightCol("weight"),
-    ]
-    model = Pipeline(stages=stages).fit(combined.withColumns(inputs.encoded()))
-    model.save(path)
+    combined, count = materialize_counted(combined.select(*described, "label", "weight"), "examples")
+    folder, model = Folder(examples.sparkSession, path), LinearModel()
+    if not count:
+        _LOG.warning("there are no examples to learn from, so the model at %s is a constant", path)
+    else:
+        model = _fit_shared_part(combined, inputs, learner)
+        if inputs.group is not None:
+            model = _with_group_effects(model, combined, inputs, folder / _EFFECTS_FOLDER)
+    saved = {"intercept": model.intercept, "weights": model.weights, "slopes": model.slopes}
+    folder.publish_text(_WEIGHTS_FILE, json.dumps(saved))
     return model
 
 
-def predict(model: PipelineModel, inputs: Inputs, rows: DataFrame, result: Column) -> DataFrame:
-    """Add ``result``, which may use the model's output columns, to rows."""
-    scored = model.transform(rows.withColumns(inputs.described()).withColumns(inputs.encoded()))
-    return scored.select(*rows.columns, result)
+def _fit_shared_part(examples: DataFrame, inputs: Inputs, learner: Estimator) -> LinearModel:
+    """Fit what all groups have in common.
+
+    With each group's mean features as further inputs, least squares gives the same weights as it would with an
+    indicator for every group (Mundlak, 1978). So the size of the fit does not depend on the number of groups.
+    """
+    encoded = {"levels": F.array(*inputs.levels()), "segments": array_to_vector(F.array(*inputs.segments()))}
+    examples = examples.withColumns(encoded)
+    levels = CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_EVERY_LEVEL).fit(examples)
+    own = VectorAssembler(inputCols=["indicators", "segments"], outputCol="own")
+    examples, parts = own.transform(levels.transform(examples)), ["own"]
+    if inputs.group is not None:
+        means = examples.groupBy("_group").agg(Summarizer.mean(F.col("own"), F.col("weight")).alias("usual"))
+        examples, parts = lookup(examples, means, ["_group"]), ["own", "usual"]
+    fitted = learner.setWeightCol("weight").fit(VectorAssembler(inputCols=parts, outputCol="features").transform(examples))
+    values = fitted.coefficients.toArray().tolist()
+    slopes = values[len(levels.vocabulary) :][: len(inputs.knots) + 1]
+    return LinearModel(fitted.intercept, dict(zip(levels.vocabulary, values, strict=False)), slopes)
+
+
+def _with_group_effects(model: LinearModel, examples: DataFrame, inputs: Inputs, path: str) -> LinearModel:
+    """Store each group's mean residual, measured from that of all examples."""
+    residual = F.sum((F.col("label") - model.shared_part(inputs)) * F.col("weight")) / F.sum("weight")
+    (overall,) = examples.agg(residual).first()
+    effects = write_and_read(examples.groupBy("_group").agg((residual - overall).alias("_effect")), path)
+    return replace(model, intercept=model.intercept + overall, effects=effects)

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import parse_number
 from curbside.functions.times import hour_of
-from curbside.operators.models import Inputs, predict, train
+from curbside.operators.models import Inputs, LinearModel, train
 from curbside.orders.messages import CANCELLED, timed_events
 
-_MONEY_KNOTS = (0, 200, 1_000)
+# The model sees amounts on a scale that is linear up to about this one, and logarithmic beyond it.
+_LARGE_AMOUNT = 500
+_MONEY_KNOTS = (200, 1_000)
 
 
 def order_outcomes(messages: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def order_outcomes(messages: DataFrame) -> DataFrame:
 class CancelModel:
     """A logistic regression on the user's group, the hour and the amount, all known when the order is placed."""
 
-    pipeline: PipelineModel
+    log_odds: LinearModel
 
     @classmethod
     def train(cls, outcomes: DataFrame, path: str) -> CancelModel:
@@ -43,12 +44,12 @@ class CancelModel:
     @classmethod
     def load(cls, path: str) -> CancelModel:
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        return cls(LinearModel.load(SparkSession.active(), path))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add the ``probability`` of cancellation. Missing fields and new users are fine."""
-        probability = 1 - vector_to_array(F.col("probability"))[0]
-        return predict(self.pipeline, _order_inputs(), orders, probability.alias("probability"))
+        scored = self.log_odds.score(orders, _order_inputs(), "probability")
+        return scored.withColumn("probability", 1 / (1 + F.exp(-F.col("probability"))))
 
 
 def _order_inputs() -> Inputs:
@@ -58,4 +59,7 @@ def _order_inputs() -> Inputs:
         "hour": hour_of(F.unix_seconds("ts")),
         "has_money": money.isNotNull(),
     }
-    return Inputs(categories, money, _MONEY_KNOTS, resolution=10)
+    knots = [math.asinh(knot / _LARGE_AMOUNT) for knot in _MONEY_KNOTS]
+    scaled = money / _LARGE_AMOUNT
+    # Spark's own asinh squares its argument, which overflows for the largest doubles.
+    return Inputs(categories, F.ln(scaled + F.hypot(scaled, F.lit(1.0))), knots, resolution=10 / _LARGE_AMOUNT)

@@ -6,13 +6,12 @@ import math
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import hour_of
-from curbside.operators.models import Inputs, predict, train
+from curbside.operators.models import Inputs, LinearModel, train
 from curbside.rides.demand import daily_counts
 from curbside.workspace import materialize
 
@@ -21,7 +20,10 @@ _BOOKING_CODES = ("product_id", "product_level", "combo_type")
 BOOKING_COLUMNS = ("city_id", "ts", "start_dest_distance", *_BOOKING_CODES)
 """What a :class:`RideModel` reads. All of it is known when the ride is booked."""
 
-_DISTANCE_KNOTS_KM = (0.25, 1, 2, 4, 8, 16, 32, 64, 128, 256, 1024)
+_DISTANCE_KNOTS_KM = (1, 2, 4, 8, 16, 32, 64, 128, 256)
+
+# Within these logarithms a double is finite and above 0.
+_LOG_RANGE = 700.0
 
 # A city's own weekday pattern counts as much as that of all cities once it has this many rides.
 _WEEKDAY_PRIOR_RIDES = 20_000
@@ -40,22 +42,23 @@ class RideModel:
     per city, code and hour, times a curve over distance. The logarithm also blunts inflated values.
     """
 
-    pipeline: PipelineModel
+    logarithm: LinearModel
 
     @classmethod
     def train(cls, rides: DataFrame, target: Column, path: str) -> RideModel:
         """Learn from the rides whose ``target`` is above 0, and save the model to a new folder."""
-        learner = LinearRegression(solver="normal", regParam=1e-4)
+        learner = LinearRegression(regParam=1e-4)
         return cls(train(rides.where(target > 0), _booking_inputs(), F.log(target), learner, path))
 
     @classmethod
     def load(cls, path: str) -> RideModel:
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        return cls(LinearModel.load(SparkSession.active(), path))
 
     def estimate(self, rides: DataFrame, name: str) -> DataFrame:
-        """Add the estimate as a column. Null and unseen codes are fine."""
-        return predict(self.pipeline, _booking_inputs(), rides, F.exp("prediction").alias(name))
+        """Add the estimate, which is finite and above 0, as a column. Null and unseen codes are fine."""
+        bounded = F.greatest(F.least(name, F.lit(_LOG_RANGE)), F.lit(-_LOG_RANGE))
+        return self.logarithm.score(rides, _booking_inputs(), name).withColumn(name, F.exp(bounded))
 
 
 def forecast_week(rides: DataFrame, first_day: date, weeks: int) -> DataFrame:
@@ -94,10 +97,11 @@ def forecast_week(rides: DataFrame, first_day: date, weeks: int) -> DataFrame:
 def _booking_inputs() -> Inputs:
     codes = {name: F.col(name) for name in _BOOKING_CODES}
     return Inputs(
-        categories=codes | {"city": F.upper(F.trim("city_id")), "hour": hour_of(F.col("ts"))},
-        number=F.log(F.col("start_dest_distance") / 1000),
+        categories=codes | {"hour": hour_of(F.col("ts"))},
+        number=F.log("start_dest_distance") - math.log(1000),
         knots=[math.log(km) for km in _DISTANCE_KNOTS_KM],
         resolution=math.log(2) / 3,
+        group=F.upper(F.trim("city_id")),
     )
 
 

@@ -157,3 +157,28 @@ def test_a_saved_cancel_model_scores_orders_with_missing_fields(spark, tmp_path)
     chances = dict(scored.select("order_id", "probability").collect())
     assert chances["cheap"] < 0.5 < chances["dear"]
     assert 0 <= chances["odd"] <= 1
+
+
+def test_every_one_of_thousands_of_cities_keeps_its_tariff_at_any_distance(spark, tmp_path):
+    def priced(distances: str):
+        return spark.range(5_000).selectExpr("id", f"explode(array({distances})) AS km").selectExpr(
+            "concat('C', id) AS city_id",
+            "0L AS ts",
+            "km * 1000d AS start_dest_distance",
+            *(f"1 AS {name}" for name in ("product_id", "product_level", "combo_type")),
+            "km * (1 + id % 97 / 10) AS fee",
+        )
+
+    # Dearer cities have longer rides here, which a fit that ignored the city would put down to the distance.
+    model = RideModel.train(priced("2 + id % 97, 9 + id % 97, 400"), F.col("fee"), str(tmp_path / "model"))
+    quotes = model.estimate(priced("20, 2000"), "quote")
+    assert quotes.agg(F.count("*"), F.max(F.abs(F.col("quote") / F.col("fee") - 1)) < 0.02).first() == (10_000, True)
+
+
+def test_models_without_examples_still_score_every_row(spark, tmp_path, caplog):
+    rides = shape_rides(dataset_frame(spark, RIDE_ORDERS, [ride(1)]))
+    RideModel.train(rides.limit(0), F.col("pre_total_fee"), str(tmp_path / "fees"))
+    assert RideModel.load(str(tmp_path / "fees")).estimate(rides, "fee").first().fee == 1
+    outcomes = order_outcomes(messages(spark, [order("a", orderMoney=1e308)]))
+    assert CancelModel.train(outcomes.limit(0), str(tmp_path / "cancels")).score(outcomes).first().probability == 0.5
+    assert "no examples" in caplog.text
