@@ -27,7 +27,7 @@ _OPTIONS = {
     "target": {"choices": ["fee", "minutes"], "help": "what the model learns to estimate"},
     "analysis": {"help": "one of the names above"},
     "ranges": {"help": "Parquet files of address ranges"},
-    "bundled": {"action": "store_true", "help": "each line starts with its number and its file of origin"},
+    "infer": {"action": "store_true", "help": "take the columns from the header and their types from the values"},
     "overwrite": {"action": "store_true", "help": "replace all that the table holds"},
     "strict": {"action": "store_true", "help": "fail on an unknown code or an invalid time"},
     "recover_keys": {"action": "store_true", "help": "take the order id from the body where a message has no key"},

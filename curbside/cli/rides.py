@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbside.cli.options import choose, deliver
 from curbside.rides import demand, loading, places, quality
 from curbside.rides.prediction import RideModel, booked_rides
+from curbside.rides.repair import repair_rides
 from curbside.rides.reports import date_range_report, report_cube, run_reports
 from curbside.rides.shaping import duration_minutes, shape_rides
 from curbside.rides.sql_reports import run_sql_reports
@@ -35,9 +36,9 @@ _ANALYSES = {
 }
 
 
-def load(spark: SparkSession, source: str, table: str, name: str = "rides", bundled: bool = False) -> None:
+def load(spark: SparkSession, source: str, table: str, name: str = "rides", infer: bool = False) -> None:
     """Replace the ride table by the rides in CSV files. Refused lines go to its quarantine."""
-    loading.load_csv(spark, source, name, table, bundled)
+    (loading.load_inferred_csv if infer else loading.load_csv)(spark, source, name, table)
 
 
 def load_export(spark: SparkSession, source: str, table: str, name: str = "rides") -> None:
@@ -45,9 +46,9 @@ def load_export(spark: SparkSession, source: str, table: str, name: str = "rides
     loading.load_export(RIDE_ORDERS.read_files(spark, source), name, table)
 
 
-def correct(spark: SparkSession, source: str, table: str, bundled: bool = False) -> None:
+def correct(spark: SparkSession, source: str, table: str) -> None:
     """Upsert CSV files of corrections and new orders, and count the rides updated, inserted and kept."""
-    loading.apply_corrections(VersionedTable(spark, table), source, bundled).groupBy("outcome").count().show()
+    loading.apply_corrections(VersionedTable(spark, table), source).groupBy("outcome").count().show()
 
 
 def ingest(
@@ -56,12 +57,16 @@ def ingest(
     table: str,
     checkpoint: str,
     name: str = "rides",
-    bundled: bool = False,
     drain: bool = False,
 ) -> None:
     """Watch a landing folder and upsert each new CSV file exactly once."""
     rides = VersionedTable(spark, table, replace(loading.STREAMED_RIDE_TABLE, name=name))
-    await_and_log(loading.ingest_csv(rides, source, StreamSettings(f"{name}-ingest", checkpoint, drain), bundled))
+    await_and_log(loading.ingest_csv(rides, source, StreamSettings(f"{name}-ingest", checkpoint, drain)))
+
+
+def repair(spark: SparkSession, table: str) -> None:
+    """Hold each order once, under the date of its departure."""
+    repair_rides(VersionedTable(spark, table))
 
 
 def expire(spark: SparkSession, table: str, keep_from: date, output: str | None = None) -> None:
@@ -111,4 +116,4 @@ def estimate(spark: SparkSession, source: str, model: str, output: str | None =
     deliver(RideModel.load(model).estimate(shape_rides(RIDE_ORDERS.read_files(spark, source)), "estimate"), output)
 
 
-COMMANDS = (load, load_export, correct, ingest, expire, reports, sql_reports, daily, analyse, train, estimate)
+COMMANDS = (load, load_export, correct, ingest, repair, expire, reports, sql_reports, daily, analyse, train, estimate)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from curbside.cli.options import deliver
 from curbside.table import VersionedTable, changes, maintenance
-from curbside.table.catalog import publish_view
+from curbside.table.export import Export
 
 
 def history(spark: SparkSession, table: str) -> None:
@@ -39,8 +39,13 @@ def storage(spark: SparkSession, table: str, output: str | None = None) -> None:
 
 
 def publish(spark: SparkSession, table: str, view: str) -> None:
-    """Point a catalog view at the current version."""
-    publish_view(VersionedTable(spark, table), view)
+    """Give the table a lasting catalog name, such as fleet.rides, that follows its commits."""
+    VersionedTable(spark, table).publish_as(view)
+
+
+def export(spark: SparkSession, table: str, output: str, as_of: str | None = None) -> None:
+    """Append the rows written since the last export to a subscriber's folder."""
+    Export(VersionedTable(spark, table), output).pull(as_of)
 
 
 def delete(spark: SparkSession, source: str, table: str) -> None:
@@ -83,6 +88,7 @@ COMMANDS = (
     diff,
     storage,
     publish,
+    export,
     delete,
     explain_delete,
     compact,

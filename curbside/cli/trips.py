@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from curbside.cli.options import deliver
 from curbside.sources.datasets import TRIP_CHANGES
-from curbside.sources.text_files import read_json_lines
+from curbside.sources.text_files import read_lines
 from curbside.sources.topics import FolderTopic
 from curbside.streaming.monitor import await_and_log
 from curbside.streaming.runner import StreamSettings
@@ -27,7 +27,12 @@ def load(
     overwrite: bool = False,
 ) -> None:
     """Insert and update trips from files of JSON lines, creating the table if it is missing."""
-    loading.load_json(read_json_lines(spark, source), name, table, instant, overwrite)
+    loading.load_json(read_lines(spark, source), name, table, instant, overwrite)
+
+
+def evolve(spark: SparkSession, source: str, table: str, instant: str | None = None) -> None:
+    """Upsert files of JSON lines, and add a typed column for every field that the table does not have yet."""
+    loading.load_evolving_json(VersionedTable(spark, table), read_lines(spark, source), instant)
 
 
 def apply(
@@ -76,4 +81,4 @@ def replicate(spark: SparkSession, topic: str, table: str, checkpoint: str, drai
     await_and_log(start_upserts(changes, replica, StreamSettings("trip-replica", checkpoint, drain)))
 
 
-COMMANDS = (load, apply, undo, delete_first, top_fares, recent_fares, refresh_totals, replicate)
+COMMANDS = (load, evolve, apply, undo, delete_first, top_fares, recent_fares, refresh_totals, replicate)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,8 +26,18 @@ def parse_number(text: Column, type_name: str) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Convert an amount to whole cents, halves away from zero, so that sums are exact. Null gives 0."""
-    return F.coalesce((amount.try_cast("decimal(18,2)") * 100).cast("bigint"), F.lit(0))
+    """Convert an amount to whole cents, halves away from zero, as a decimal whose sums are exact. Null gives 0.
+
+    An amount of more than 25 digits counts as 10^27 cents with its sign, which no :func:`total_cents` can hold.
+    """
+    exact = amount.try_cast("decimal(27,2)") * 100
+    beyond = F.signum(amount.try_cast("double")).cast("decimal(1,0)") * F.lit(Decimal(10**27))
+    return F.coalesce(exact, beyond, F.lit(0)).cast("decimal(28,0)")
+
+
+def total_cents(each: Column) -> Column:
+    """Sum :func:`cents` to a bigint. A total beyond its range is null, so one absurd amount cannot stop a stream."""
+    return F.sum(each).try_cast("bigint")
 
 
 def text_cents(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.addresses import address_number, unsigned
-from curbside.functions.numbers import text_cents
+from curbside.functions.numbers import text_cents, total_cents
 from curbside.functions.times import SECONDS_PER_HOUR, date_of
 from curbside.operators.ranges import index_ranges, with_narrowest_range
 from curbside.orders.messages import CANCELLED, DONE, MESSAGE_IDENTITY, OPEN, has_key, key_text, timed_events, with_body
@@ -71,7 +71,7 @@ def hourly_revenue(messages: DataFrame) -> DataFrame:
         F.count_if(status == OPEN).alias("opened"),
         F.count_if(status == CANCELLED).alias("cancelled"),
         F.count_if(status == DONE).alias("done"),
-        F.sum("cents").alias("revenue_cents"),
+        total_cents(F.col("cents")).alias("revenue_cents"),
     )
 
 
@@ -87,7 +87,7 @@ def area_revenue(messages: DataFrame, areas: DataFrame) -> DataFrame:
     placed = with_narrowest_range(finished, address_number(F.col("ip")), areas, "area")
     events = first_copies(placed, ["msg_value"], ["ts", "area", "order_money"])
     return events.groupBy(date_of(F.unix_seconds("ts")).alias("order_date"), "area").agg(
-        F.count("*").alias("done"), F.sum(text_cents(F.col("order_money"))).alias("revenue_cents")
+        F.count("*").alias("done"), total_cents(text_cents(F.col("order_money"))).alias("revenue_cents")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.numbers import text_cents
+from curbside.functions.numbers import text_cents, total_cents
 from curbside.orders.messages import OPEN
 from curbside.sources.batches import BatchFolder
 from curbside.table import Commit, VersionedTable
@@ -19,7 +19,7 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("orders"),
             F.count_distinct("user_id").alias("users"),
-            F.sum(text_cents(F.col("order_money"))).alias("revenue_cents"),
+            total_cents(text_cents(F.col("order_money"))).alias("revenue_cents"),
         )
     )
 
@@ -44,7 +44,7 @@ def superseded_orders(orders: DataFrame) -> DataFrame:
     return marked.groupBy("day").agg(
         F.count("*").alias("orders"),
         F.count_if("superseded").alias("superseded"),
-        F.sum(text_cents(F.when(F.col("superseded"), F.col("order_money")))).alias("superseded_cents"),
+        total_cents(text_cents(F.when(F.col("superseded"), F.col("order_money")))).alias("superseded_cents"),
     )
 
 

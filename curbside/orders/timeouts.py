@@ -12,20 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.text import matches
 from curbside.operators.joins import lookup
 from curbside.orders.messages import CANCELLED, CLOSED, DONE, OPEN, timed_events
 from curbside.session import run_together
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
 from curbside.streaming.sinks import upsert_batch
 from curbside.table import DELETED, Storage, TableSpec, VersionedTable
-from curbside.workspace import cached
+from curbside.workspace import cached, discard, materialize
 
 _MARKS = TableSpec("order_marks", ("order_id", "ts", "opens"), partition="shelf", storage=Storage.MERGE_ON_READ)
 _VERDICTS = TableSpec("order_verdicts", ("order_id",), partition="state", storage=Storage.MERGE_ON_READ)
 
 _OVERDUE, _PENDING = "overdue", "pending"
 _CLOCK = "newest_order_time"
-_SHELVES = 64
+_HOUR_DIGITS = 10
+_SHELVES_FOR_OTHER_IDS = 256
 
 
 class OverdueOrders:
@@ -56,13 +58,15 @@ class OverdueOrders:
         opens = F.when(status.isin(OPEN, CANCELLED, CLOSED, DONE), status == OPEN).alias("opens")
         timed = timed_events(messages, "body_id", "order_status")
         with cached(timed.select(F.col("body_id").alias("order_id"), "ts", opens)) as events:
-            marks = events.dropna()
+            marks = thinned_marks(events.dropna())
             (newest,) = events.agg(F.unix_millis(F.max("ts"))).first()
             clock = max({newest, self._verdicts.progress(_CLOCK)} - {None}, default=None)
-            verdicts = self._changed_verdicts(self._with_earlier_marks(marks), clock)
+            relevant = materialize(self._with_earlier_marks(marks), "order-marks")
+            verdicts = self._changed_verdicts(relevant, clock)
             store_verdicts = partial(upsert_batch, self._verdicts, verdicts, batch, {_CLOCK: clock})
             store_marks = partial(upsert_batch, self._marks, marks.withColumn("shelf", _shelf()), batch)
             run_together(messages.sparkSession, [store_verdicts, store_marks])
+            discard(relevant)
 
     def _with_earlier_marks(self, marks: DataFrame) -> DataFrame:
         """Add the stored marks of the same and of pending orders. Repeats do no harm, so they are read unmerged."""
@@ -72,18 +76,22 @@ class OverdueOrders:
             return fresh
         pending = self._verdicts.snapshot(partitions=[_PENDING])
         due = marks.select("order_id").union(pending.select("order_id"))
-        shelves = [shelf for (shelf,) in due.select(_shelf()).distinct().collect()]
-        earlier = lookup(self._marks.log(stored, shelves), due.distinct(), ["order_id"], "semi")
+        spans = due.groupBy(_shelf()).agg(F.min("order_id"), F.max("order_id")).collect()
+        shelves, lowest, highest = zip(*spans, strict=True) if spans else ((), [""], [""])
+        nearby = self._marks.log(stored, shelves).where(F.col("order_id").between(min(lowest), max(highest)))
+        earlier = lookup(nearby, due.distinct(), ["order_id"], "semi")
         return fresh.unionByName(earlier.withColumn("earlier", F.lit(True)).select(*fresh.columns))
 
     def _changed_verdicts(self, marks: DataFrame, clock: int | None) -> DataFrame:
         """Return the changes to the verdicts: each order's row in its state, and its removal from any other."""
         ts, opened_at = F.col("ts"), F.col("opened_at")
-        openings = marks.where("opens").groupBy("order_id").agg(F.min(ts).alias("opened_at"))
-        orders = lookup(marks, openings, ["order_id"]).groupBy("order_id", "opened_at").agg(
-            F.min(F.when(~F.col("opens") & (ts >= opened_at), ts)).alias("ended_at"),
-            F.bool_or("earlier").alias("seen_before"),
-        )
+        openings = marks.where("opens").groupBy("order_id")
+        openings = openings.agg(F.min(ts).alias("opened_at"), F.bool_or("earlier").alias("seen_before"))
+        endings = marks.where("NOT opens").select("order_id", "ts").distinct()
+        # An inner join lets Spark split the endings of a hot order; the openings come along on their own.
+        timely = lookup(endings, openings, ["order_id"]).where(ts >= opened_at)
+        both = openings.unionByName(timely, allowMissingColumns=True)
+        orders = both.groupBy("order_id", "opened_at", "seen_before").agg(F.min(ts).alias("ended_at"))
         open_for = F.coalesce(F.unix_millis("ended_at"), F.lit(clock)) - F.unix_millis(opened_at)
         verdict = F.when(open_for > self._limit_millis, _OVERDUE).when(F.col("ended_at").isNull(), _PENDING)
         changes = orders.withColumn("state", F.explode(F.lit([_OVERDUE, _PENDING])))
@@ -91,6 +99,14 @@ class OverdueOrders:
         return changes.where(~F.col(DELETED) | F.col("seen_before")).drop("seen_before")
 
 
+def thinned_marks(marks: DataFrame) -> DataFrame:
+    """Keep each order's earliest opening and its distinct endings. Tasks combine them before the shuffle."""
+    ending = F.when(~F.col("opens"), F.col("ts"))
+    return marks.groupBy("order_id", "opens", ending).agg(F.min("ts").alias("ts")).select("order_id", "ts", "opens")
+
+
 def _shelf() -> Column:
-    """Order ids start with their date of creation, so a batch needs few shelves. Any other id works as well."""
-    return F.pmod(F.xxhash64(F.substring("order_id", 1, 8)), _SHELVES).cast("string")
+    """Order ids start with their hour of creation, which gets a shelf of its own. Other ids are shelved by hash."""
+    hour = F.substring("order_id", 1, _HOUR_DIGITS)
+    is_hour = matches(hour, "20[0-9]{2}(0[1-9]|1[0-2])[0-3][0-9][0-2][0-9]")
+    return F.when(is_hour, hour).otherwise(F.pmod(F.xxhash64("order_id"), _SHELVES_FOR_OTHER_IDS).cast("string"))

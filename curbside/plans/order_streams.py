@@ -115,7 +115,10 @@ def order_stream_from_latest(
 
 
 def order_stream_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Run the order ingest beside the status totals, and list each batch's intake, duration and remaining backlog."""
+    """Run the order ingest beside the status totals, and list each batch's intake, duration and remaining backlog.
+
+    All running streams of the session are listed until the first one ends. The other then drains unwatched.
+    """
     replay = _replay(spark, data_dir, "monitored-ingest", min_batches=batches)
     replay.topic.publish(ORDER_MESSAGES.read(spark, data_dir))
     totals = StreamSettings("monitored-totals", replay.folder / "totals-checkpoint", drain=True)
@@ -124,8 +127,12 @@ def order_stream_monitor(spark: SparkSession, data_dir: str, batches: int = 3) -
         start_complete(live.status_totals(replay.stream()), replay.table(live.STATUS_TOTALS), totals),
     ]
     try:
-        monitor = StreamMonitor(queries, {query.name: lambda: replay.size for query in queries})
-        return local_frame(spark, sorted(monitor.watch_all()), REPORT_SCHEMA)
+        offered = {query.name: lambda: replay.size for query in queries}
+        # A stream over a short log may have ended already, and is then no longer among the active ones.
+        reports = sorted(StreamMonitor([*spark.streams.active, *queries], offered).watch())
+        for query in queries:
+            await_stream(query)
+        return local_frame(spark, reports, REPORT_SCHEMA)
     finally:
         for query in queries:
             query.stop()

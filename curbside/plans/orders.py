@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.functions.times import SECONDS_PER_HOUR, compact_time, format_millis
+from curbside.functions.times import SECONDS_PER_HOUR, compact_time, date_of, format_millis
 from curbside.operators.frames import split_at
 from curbside.orders import behaviour, log_health
 from curbside.orders.cancellations import CancelModel, order_outcomes
@@ -16,8 +16,9 @@ from curbside.orders.messages import MESSAGE_IDENTITY, decode_messages, encode_r
 from curbside.orders.reports import daily_revenue, superseded_orders
 from curbside.sources.datasets import ORDER_MESSAGES, ORDER_RECORDS
 from curbside.table import COMMIT_TIME, VersionedTable
-from curbside.table.changes import recent_begin
-from curbside.table.instants import instant_of
+from curbside.table.changes import pull_recent
+from curbside.table.export import PULLED_AT, Export
+from curbside.table.instants import instant_of, shift_instant
 from curbside.table.maintenance import compact
 from curbside.workspace import materialize, scratch_folder, write_and_read
 
@@ -75,12 +76,32 @@ def order_table_compaction(
 
 
 def order_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the orders changed within the newest fifty commits, given one commit for each hour of arrival."""
-    hour = F.floor(F.unix_seconds("msg_time") / SECONDS_PER_HOUR)
-    commit_time = compact_time(format_millis(hour * SECONDS_PER_HOUR * 1000)).alias(COMMIT_TIME)
-    orders = current_orders(ORDER_MESSAGES.read(spark, data_dir))
-    snapshot = materialize(orders.select("order_id", "day", commit_time, *MESSAGE_IDENTITY, "order_status"), "orders")
-    return snapshot.where(F.col(COMMIT_TIME) > recent_begin(snapshot)).withColumnRenamed(COMMIT_TIME, "commit_time")
+    """Give the order table one commit for each hour of arrival, and pull what changed within the newest fifty."""
+    table = _new_order_table(spark)
+    load_messages(table, ORDER_MESSAGES.read(spark, data_dir), commit_time=_hour_of_arrival())
+    return pull_recent(table).select(*_pulled_columns())
+
+
+def order_incremental_export(
+    spark: SparkSession, data_dir: str, outage: tuple[date, date] = (date(2022, 4, 2), date(2022, 4, 4))
+) -> DataFrame:
+    """Commit the messages hour by hour, and let a subscriber pull at the end of each day but those of its outage.
+
+    The table is compacted on the way. The subscriber starts afresh for each pull and knows only its folder.
+    """
+    messages, table = ORDER_MESSAGES.read(spark, data_dir), _new_order_table(spark)
+    output = scratch_folder(spark, "order-export").path
+    arrival = date_of(F.unix_seconds("msg_time"))
+    days = sorted(day for (day,) in messages.select(arrival).distinct().collect() if not outage[0] <= day <= outage[1])
+    midnights = [datetime.combine(day + timedelta(days=1), time(), UTC) for day in days]
+    *pulled, unpulled = split_at(messages, F.col("msg_time"), midnights)
+    for arrived, midnight in zip(pulled, midnights, strict=True):
+        load_messages(table, arrived, commit_time=_hour_of_arrival())
+        compact(table)
+        Export(table, output).pull(shift_instant(instant_of(midnight), -1))
+    load_messages(table, unpulled, commit_time=_hour_of_arrival())
+    pull_date = F.to_date(F.left(PULLED_AT, F.lit(8)), "yyyyMMdd").alias("pull_date")
+    return Export(table, output).read().select(pull_date, *_pulled_columns())
 
 
 def order_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +149,12 @@ def order_cancel_model(
 
 def _new_order_table(spark: SparkSession) -> VersionedTable:
     return VersionedTable(spark, scratch_folder(spark, "orders").path, ORDER_TABLE)
+
+
+def _hour_of_arrival() -> Column:
+    hour = F.floor(F.unix_seconds("msg_time") / SECONDS_PER_HOUR)
+    return compact_time(format_millis(hour * SECONDS_PER_HOUR * 1000))
+
+
+def _pulled_columns() -> list[Column | str]:
+    return ["order_id", "day", F.col(COMMIT_TIME).alias("commit_time"), *MESSAGE_IDENTITY, "order_status"]

@@ -55,6 +55,18 @@ ORDER_INCREMENTAL_PULL = f"""
     SELECT order_id, day, commit_time, msg_partition, msg_offset, order_status FROM stamped
     WHERE commit_time > (SELECT min(commit_time) FROM recent)"""
 
+ORDER_INCREMENTAL_EXPORT = f"""
+    WITH {MESSAGES},
+    pulls AS (
+        SELECT pull_date, lag(pull_date) OVER (ORDER BY pull_date) AS previous
+        FROM (SELECT DISTINCT msg_time::DATE AS pull_date FROM messages)
+        WHERE pull_date NOT BETWEEN DATE '2022-04-02' AND DATE '2022-04-04')
+    SELECT pull_date, key AS order_id, day, strftime(msg_time, '%Y%m%d%H0000000') AS commit_time, msg_partition,
+        msg_offset, order_status
+    FROM pulls JOIN messages ON msg_time::DATE <= pull_date WHERE {is_filled("key")}
+    QUALIFY coalesce(msg_time::DATE > previous, true) AND row_number() OVER (
+        PARTITION BY pull_date, key, day ORDER BY ts DESC NULLS LAST, msg_partition DESC, msg_offset DESC) = 1"""
+
 ORDER_OFFSET_GAPS = """
     SELECT msg_partition, lag(msg_offset) OVER log + 1 AS first_missing, msg_offset - 1 AS last_missing,
         msg_offset - lag(msg_offset) OVER log - 1 AS missing, lag(msg_time) OVER log AS time_before,

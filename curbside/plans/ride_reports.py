@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbside.functions.text import quote_name, quote_text
 from curbside.plans.ride_tables import stored_rides
 from curbside.rides import reports
+from curbside.rides.loading import RIDE_TABLE, load_export
 from curbside.rides.shaping import current_rides
 from curbside.rides.sql_reports import run_sql_reports
 from curbside.sources.datasets import RIDE_DELETES, RIDE_ORDERS
-from curbside.table import VersionedTable
-from curbside.workspace import scratch_folder
+from curbside.table import Storage, VersionedTable
+from curbside.workspace import scratch_folder, write_and_read
 
 
 def ride_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +39,25 @@ def ride_sql_reports_run(spark: SparkSession, data_dir: str, sql_name: str = "ri
     return reports.stack_reports(run_sql_reports(spark, stored_rides(spark, data_dir).register(sql_name)))
 
 
+def ride_catalog_sync(spark: SparkSession, data_dir: str, database: str = "fleet", name: str = "rides") -> DataFrame:
+    """Run the SQL reports through a lasting catalog name, before and after the delete requests are committed.
+
+    The table merges on read, so the name serves the second stage from unmerged changes.
+    """
+    folder, spec = scratch_folder(spark, "catalog"), replace(RIDE_TABLE, storage=Storage.MERGE_ON_READ)
+    table = load_export(RIDE_ORDERS.read(spark, data_dir), name, folder / "rides", spec)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {quote_text(folder / 'database')}")
+    sql_name = table.publish_as(f"{database}.{name}")
+
+    def reports_now(stage: str) -> DataFrame:
+        stacked = reports.stack_reports(run_sql_reports(spark, sql_name))
+        return write_and_read(stacked.select(F.lit(stage).alias("stage"), "*"), folder / stage)
+
+    published = reports_now("published")
+    table.delete(RIDE_DELETES.read(spark, data_dir))
+    return published.union(reports_now("changed"))
+
+
 def report_product(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count rides by product line. With ``strict`` an unknown code fails the job."""
     return reports.product_report(_facts(spark, data_dir), strict).drop("code")

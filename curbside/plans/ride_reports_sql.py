@@ -63,18 +63,24 @@ _SIX_REPORTS = f"""{_PRODUCT_AND_TIMELINESS}
 
 RIDE_REPORTS_RUN = f"WITH {RIDES} {_SIX_REPORTS}"
 
-RIDE_REPORTS_REFRESH = f"""
-    WITH rides AS (
+_REMAINING_RIDES = f"""
+    rides AS (
         SELECT r.* FROM ({winning_rides("ride_orders")}) r ANTI JOIN ride_deletes d
-            ON d.order_id = r.order_id AND nullif(d.partitionpath, '') IS NOT DISTINCT FROM r.partitionpath)
-    {_SIX_REPORTS}"""
+            ON d.order_id = r.order_id AND nullif(d.partitionpath, '') IS NOT DISTINCT FROM r.partitionpath)"""
 
-RIDE_SQL_REPORTS_RUN = f"""
-    WITH {RIDES} {_PRODUCT_AND_TIMELINESS}
+RIDE_REPORTS_REFRESH = f"WITH {_REMAINING_RIDES} {_SIX_REPORTS}"
+
+_FOUR_REPORTS = f"""{_PRODUCT_AND_TIMELINESS}
     UNION ALL SELECT 'traffic', traffic_type, {_SQL_TRAFFIC}, count(*) FROM rides GROUP BY traffic_type
     UNION ALL SELECT 'price', NULL, replace(label, '+', '_'), total
     FROM {_band_rows("pre_total_fee", codes.PRICE_BANDS)}"""
 
+RIDE_SQL_REPORTS_RUN = f"WITH {RIDES} {_FOUR_REPORTS}"
+
+RIDE_CATALOG_SYNC = f"""
+    SELECT 'published' AS stage, * FROM ({RIDE_SQL_REPORTS_RUN})
+    UNION ALL SELECT 'changed', * FROM (WITH {_REMAINING_RIDES} {_FOUR_REPORTS})"""
+
 RIDE_REPORT_CUBE = f"""
     WITH {RIDES}
     SELECT grouping(product_id, type, traffic_type)::INT AS rolled_up, product_id, type, traffic_type,

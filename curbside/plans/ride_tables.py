@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.rides import loading
-from curbside.rides.quality import delivery_summary
+from curbside.rides.quality import column_summary, delivery_summary
+from curbside.rides.repair import NUMBERED_RIDE_TABLE, repair_report, repair_rides
 from curbside.rides.shaping import RIDE_IDENTITY, current_rides, parse_ride_lines
-from curbside.sources.datasets import RIDE_CSV_LINES, RIDE_DELETES, RIDE_FIELDS, RIDE_ORDERS
+from curbside.sources.datasets import RIDE_CSV_LINES, RIDE_DELETES, RIDE_ORDERS
 from curbside.sources.inference import infer_csv_types
-from curbside.sources.text_files import without_headers, write_csv_bundles
+from curbside.sources.text_files import CRLF, unpack_archive, without_headers
 from curbside.streaming.runner import StreamSettings, await_stream
 from curbside.table import COMMIT_TIME, VersionedTable
 from curbside.table.maintenance import delete_and_count, explain_deletes
@@ -32,37 +33,53 @@ def ride_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files as the ride table, and read it back."""
     table_path = scratch_folder(spark, "rides").path
-    table = loading.load_csv(spark, _landed_delivery(spark, data_dir), "rides", table_path, bundled=True)
+    table = loading.load_csv(spark, _landed_delivery(spark, data_dir), "rides", table_path, CRLF)
     return table.snapshot().drop(COMMIT_TIME)
 
 
+def ride_csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered CSV files with the names and types found in them, and summarise the stored columns."""
+    table_path = scratch_folder(spark, "rides").path
+    loading.load_inferred_csv(spark, _landed_delivery(spark, data_dir), "rides", table_path, CRLF)
+    return column_summary(VersionedTable(spark, table_path).snapshot().drop(COMMIT_TIME))
+
+
 def ride_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the CSV delivery into the ride table as its files land, with a stop half way, and read the table."""
+    """Stream the CSV delivery into the ride table as its files land, with a stop after half of them."""
     folder = scratch_folder(spark, "ride-ingest")
     table = VersionedTable(spark, folder / "rides", loading.STREAMED_RIDE_TABLE)
     settings = StreamSettings("ride-ingest", folder / "checkpoint", drain=True)
     archive = RIDE_CSV_LINES.read(spark, data_dir)
-    (middle,) = archive.agg(F.avg("line_no").cast("bigint")).first()
+    file_starts = archive.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    (middle,) = file_starts.agg(F.percentile_approx("line_no", 0.51)).first()
     is_early = F.col("line_no") < (middle or 0)
     for arrives in (is_early, ~is_early):
-        write_csv_bundles(without_headers(archive).where(arrives), list(RIDE_FIELDS), folder / "landing")
-        await_stream(loading.ingest_csv(table, folder / "landing", settings, bundled=True))
+        unpack_archive(archive, folder / "landing", arrives)
+        await_stream(loading.ingest_csv(table, folder / "landing", settings, CRLF))
     return table.snapshot().select(*RIDE_IDENTITY, "ts", "product_id", "pre_total_fee", "start_dest_distance")
 
 
 def ride_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the CSV delivery into the exported rides, and tell of each ride whether it is updated, new or kept."""
-    rides = loading.apply_corrections(stored_rides(spark, data_dir), _landed_delivery(spark, data_dir), bundled=True)
+    rides = loading.apply_corrections(stored_rides(spark, data_dir), _landed_delivery(spark, data_dir), CRLF)
     return rides.select(*RIDE_IDENTITY, "departure_time", "pre_total_fee", "start_dest_distance", "outcome")
 
 
 def ride_bulk_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the delete requests on the ride table, and read the rides that remain."""
+    """Carry out the delete requests on the ride table, print its size before and after, and read the rides that remain."""
     table = stored_rides(spark, data_dir)
-    delete_and_count(table, RIDE_DELETES.read(spark, data_dir))
+    print(f"{table.spec.name}: {delete_and_count(table, RIDE_DELETES.read(spark, data_dir))}")
     return table.snapshot().select(*RIDE_IDENTITY, "departure_time", "pre_total_fee")
 
 
+def ride_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move and drop stored rides so that each order is held once, under its departure date, and list the result."""
+    export, path = RIDE_ORDERS.read(spark, data_dir), scratch_folder(spark, "rides").path
+    table = loading.load_export(export, "rides", path, NUMBERED_RIDE_TABLE)
+    repaired = repair_report(table, table.version(), repair_rides(table))
+    return repaired.select(*RIDE_IDENTITY, "old_partitionpath", "departure_time", "pre_total_fee", "dropped")
+
+
 def ride_delete_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell of each delete request whether it hits a ride, names the wrong date, or names no known order."""
     rides = current_rides(RIDE_ORDERS.read(spark, data_dir))
@@ -82,7 +99,7 @@ def ride_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's accepted and refused lines and the dates it covers, as a receipt for the sender."""
-    return delivery_summary(parse_ride_lines(without_headers(RIDE_CSV_LINES.read(spark, data_dir))))
+    return delivery_summary(RIDE_CSV_LINES.read(spark, data_dir))
 
 
 def ride_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +108,7 @@ def ride_csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_delivery(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the archived delivery into a folder of CSV bundles, and return its path."""
+    """Unpack the archived delivery into a folder of CSV files, and return its path."""
     landing = scratch_folder(spark, "landing").path
-    write_csv_bundles(without_headers(RIDE_CSV_LINES.read(spark, data_dir)), list(RIDE_FIELDS), landing)
+    unpack_archive(RIDE_CSV_LINES.read(spark, data_dir), landing)
     return landing

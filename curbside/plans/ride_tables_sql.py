@@ -53,10 +53,13 @@ RIDE_CSV_REJECTS = f"""
 
 RIDE_DELIVERY_SUMMARY = f"""
     WITH {_DELIVERY}
-    SELECT file_name, count(*) - count(reason) AS accepted, count(*) FILTER (reason = 'field_count') AS field_count,
+    SELECT file_name, count(line_no) - count(reason) AS accepted,
+        count(*) FILTER (reason = 'field_count') AS field_count,
         count(*) FILTER (reason = 'bad_number') AS bad_number, count(*) FILTER (reason = 'missing_key') AS missing_key,
         min(filed) FILTER (reason IS NULL) AS first_date, max(filed) FILTER (reason IS NULL) AS last_date
-    FROM (SELECT *, {FILED_DATE} AS filed FROM checked) GROUP BY file_name"""
+    FROM (SELECT DISTINCT file_name FROM ride_csv_lines)
+        LEFT JOIN (SELECT *, {FILED_DATE} AS filed FROM checked) USING (file_name)
+    GROUP BY file_name"""
 
 RIDE_CORRECTIONS_UPSERT = f"""
     WITH {RIDES}, {_DELIVERY}
@@ -75,6 +78,15 @@ RIDE_BULK_DELETE = f"""
     FROM rides r ANTI JOIN ride_deletes d
         ON d.order_id = r.order_id AND nullif(d.partitionpath, '') IS NOT DISTINCT FROM r.partitionpath"""
 
+RIDE_TABLE_REPAIR = f"""
+    WITH {RIDES}
+    SELECT order_id,
+        if(ts IS NULL, rides.partitionpath, concat_ws('-', year(departed), month(departed), day(departed)))
+            AS partitionpath,
+        rides.partitionpath AS old_partitionpath, departure_time, pre_total_fee,
+        count(*) OVER (PARTITION BY order_id) - 1 AS dropped
+    FROM rides QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts DESC NULLS LAST, line_no DESC) = 1"""
+
 RIDE_DELETE_AUDIT = f"""
     WITH {RIDES},
     asked AS (SELECT order_id, nullif(partitionpath, '') AS path, count(*) AS requests FROM ride_deletes GROUP BY 1, 2)

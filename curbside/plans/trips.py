@@ -17,7 +17,7 @@ from curbside.table.maintenance import expire_history, storage_report
 from curbside.trips import history, loading
 from curbside.trips.history import TRIP_IDENTITY
 from curbside.trips.loading import TRIP_TABLE
-from curbside.trips.reading import recent_fares, top_fares, with_commit_time
+from curbside.trips.reading import added_values, recent_fares, top_fares, with_commit_time
 from curbside.trips.totals import DRIVER_TOTALS, refresh_driver_totals
 from curbside.workspace import scratch_folder
 
@@ -41,6 +41,17 @@ def trip_json_update(spark: SparkSession, data_dir: str, instant: str = JSON_DEL
     return with_commit_time(table.snapshot())
 
 
+def trip_schema_evolution(spark: SparkSession, data_dir: str, instant: str = JSON_DELIVERY_INSTANT) -> DataFrame:
+    """Upsert the JSON delivery with all its new fields, and list their values in the versions before and after."""
+    table = _table_of_live_trips(spark, data_dir)
+    before = table.version()
+    after = loading.load_evolving_json(table, TRIP_JSON_LINES.read(spark, data_dir), instant)
+    version = F.when(F.col("_as_of") == after.instant, "after").otherwise("before").alias("version")
+    values = F.inline_outer(added_values(loading.added_columns(after.schema)))
+    both = snapshots(VersionedTable(spark, table.path), [before, after], "_as_of")
+    return both.select(version, *TRIP_IDENTITY, F.col(COMMIT_TIME).alias("commit_time"), "fare", values)
+
+
 def trip_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON lines that the trip load refuses, each with its reason, for the sender to repair."""
     return loading.rejected_lines(loading.parse_trip_lines(TRIP_JSON_LINES.read(spark, data_dir)))
@@ -112,7 +123,7 @@ def trip_incremental_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_commit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the newest commits that still have live trips, and the one from which an incremental read begins."""
-    return recent_commits(history.live_trips(TRIP_CHANGES.read(spark, data_dir)))
+    return recent_commits(_table_with_history(spark, data_dir).snapshot())
 
 
 def trip_change_feed(
@@ -156,7 +167,8 @@ def trip_incremental_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_driver_totals(trips, VersionedTable(spark, totals.path))
     # A trip commit that moves no total has no commit of its own there, and reads as the one before.
     versions = [replace(totals.version(instant), instant=instant) for instant in trips.timeline.instants()]
-    return snapshots(totals, versions, "commit_time").select("commit_time", "driver", "trips", "fare_cents")
+    fare_cents = F.col("fare_cents").try_cast("bigint")
+    return snapshots(totals, versions, "commit_time").select("commit_time", "driver", "trips", fare_cents)
 
 
 def trip_rollback(spark: SparkSession, data_dir: str, mistake: str = "20220406220745318") -> DataFrame:

@@ -143,7 +143,8 @@ TRIP_VERSION_HISTORY = f"""
 TRIP_STALE_WRITES = f"""
     WITH {_VERSIONS}
     SELECT n.uuid, n.partitionpath, n.commit_time, o.commit_time AS replaced_commit_time, n.ts, o.ts AS replaced_ts
-    FROM versions o JOIN versions n ON {_same_trip("o", "n")} AND o.valid_to = n.commit_time WHERE n.ts < o.ts"""
+    FROM versions o JOIN versions n ON {_same_trip("o", "n")} AND o.valid_to = n.commit_time
+    WHERE n.ts < o.ts OR (n.ts IS NULL AND o.ts IS NOT NULL)"""
 
 TRIP_TABLE_STORAGE = f"""
     WITH {_WINNERS}

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curbside.functions.records import csv_fields
+from curbside.functions.text import empty_to_null, is_filled
+from curbside.functions.times import epoch_seconds
 from curbside.operators.joins import lookup
 from curbside.rides.shaping import RIDE_IDENTITY, RIDE_RANKING, parse_ride_lines, partition_date, shape_rides
 from curbside.session import run_together
 from curbside.sources.datasets import RIDE_FIELDS
-from curbside.sources.text_files import number_lines, read_csv_lines, stream_csv_files
+from curbside.sources.inference import split_data_lines, typed_columns
+from curbside.sources.text_files import file_headers, number_lines, read_lines, stream_lines, without_headers
 from curbside.streaming.runner import Batch, StreamSettings, start_batches
-from curbside.streaming.sinks import upsert_batch
+from curbside.streaming.sinks import PREVIEW_ROWS, upsert_batch
 from curbside.table import COMMIT_TIME, Precedence, Storage, TableSpec, VersionedTable
 from curbside.table.maintenance import drop_partitions
-from curbside.workspace import cached
+from curbside.workspace import discard, materialize
 
 RIDE_TABLE = TableSpec("rides", key=("order_id",), order=("ts",), partition="partitionpath")
 
@@ -30,6 +36,8 @@ STREAMED_RIDE_TABLE = replace(
 
 MAX_BATCH_FILES = 1_000
 
+_NEEDED_COLUMNS = {"order_id", "departure_time", "year", "month", "day"}
+
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Select the refused lines, in the form in which they are quarantined."""
@@ -42,33 +50,73 @@ def accepted_rides(parsed: DataFrame) -> DataFrame:
 
 
 def load_csv(
-    spark: SparkSession, input_path: str, table_name: str, table_path: str, bundled: bool = False
+    spark: SparkSession, input_path: str, table_name: str, table_path: str, line_end: str | None = None
 ) -> VersionedTable:
-    """Replace the ride table by the rides in CSV files, in one commit. Refused lines are quarantined."""
+    """Replace the ride table by the rides in CSV files, in one commit. Refused lines are quarantined.
+
+    Each file's first line is its header, and blank lines are skipped. For ``line_end`` see :func:`read_lines`.
+    """
     table = VersionedTable(spark, table_path, replace(RIDE_TABLE, name=table_name))
-    with cached(parse_ride_lines(read_csv_lines(spark, input_path, bundled))) as parsed:
+    with _parsed_delivery(read_lines(spark, input_path, line_end)) as parsed:
         table.quarantine("csv_lines").add(rejected_lines(parsed))
         table.overwrite(accepted_rides(parsed), tiebreak=["line_no"])
     return table
 
 
-def load_export(orders: DataFrame, table_name: str, table_path: str) -> VersionedTable:
+def load_inferred_csv(
+    spark: SparkSession, input_path: str, table_name: str, table_path: str, line_end: str | None = None
+) -> VersionedTable:
+    """Do as :func:`load_csv` without a declared schema, and print the one that was found with ten of its rows.
+
+    The earliest header names the columns of all files, and each gets the narrowest type that fits all its values.
+    Blank lines and repeated headers are skipped. Lines with another number of fields or no order id are quarantined.
+    """
+    lines = materialize(read_lines(spark, input_path, line_end), "csv-lines")
+    headers = file_headers(lines)
+    earliest = headers.orderBy("header_no").select("header", csv_fields(F.col("header"))).first()
+    header, names = earliest or ("", list(RIDE_FIELDS))
+    if missing := _NEEDED_COLUMNS - set(names):
+        raise ValueError(f"the earliest header in {input_path} lacks the columns {sorted(missing)}")
+
+    def text_of(name: str) -> Column:
+        return empty_to_null(F.get("fields", names.index(name)))
+
+    is_complete = F.size("fields") == len(names)
+    reason = F.when(~is_complete, "field_count").when(text_of("order_id").isNull(), "missing_key")
+    split = split_data_lines(lines, headers).where(F.col("line_text") != header)
+    checked = split.withColumns({"reason": reason, "bad_column": F.lit(None).cast("string")})
+    columns = typed_columns(split.where(is_complete), names)
+    accepted = checked.where("reason is null")
+    accepted.select(*columns).printSchema()
+    accepted.select(*columns).show(PREVIEW_ROWS, truncate=False)
+
+    # The departure is read from its text, which does not depend on the column's type or on the session's time zone.
+    rides = shape_rides(accepted.select("line_no", epoch_seconds(text_of("departure_time")).alias("_ts"), *columns))
+    table = VersionedTable(spark, table_path, replace(RIDE_TABLE, name=table_name))
+    table.quarantine("csv_lines").add(rejected_lines(checked))
+    table.overwrite(rides.withColumn("ts", F.col("_ts")).drop("_ts"), tiebreak=["line_no"])
+    discard(lines)
+    return table
+
+
+def load_export(orders: DataFrame, table_name: str, table_path: str, spec: TableSpec = RIDE_TABLE) -> VersionedTable:
     """Replace the ride table by a typed export, in one commit. Rows without an order id are quarantined."""
-    table = VersionedTable(orders.sparkSession, table_path, replace(RIDE_TABLE, name=table_name))
+    table = VersionedTable(orders.sparkSession, table_path, replace(spec, name=table_name))
+    tiebreak = [] if "line_no" in spec.order else ["line_no"]
     quarantine = partial(table.quarantine("export_rows").add, orders.where("order_id is null"))
-    overwrite = partial(table.overwrite, shape_rides(orders.where("order_id is not null")), tiebreak=["line_no"])
+    overwrite = partial(table.overwrite, shape_rides(orders.where("order_id is not null")), tiebreak=tiebreak)
     run_together(table.spark, [quarantine, overwrite])
     return table
 
 
-def apply_corrections(table: VersionedTable, input_path: str, bundled: bool = False) -> DataFrame:
+def apply_corrections(table: VersionedTable, input_path: str, line_end: str | None = None) -> DataFrame:
     """Upsert CSV files of corrections and new orders. A delivered ride wins even if its departure is older.
 
     Returns:
         The table afterwards, with each ride's ``outcome``: ``updated``, ``inserted`` or ``kept``.
     """
     before = table.version()
-    with cached(parse_ride_lines(read_csv_lines(table.spark, input_path, bundled))) as parsed:
+    with _parsed_delivery(read_lines(table.spark, input_path, line_end)) as parsed:
         table.quarantine("csv_lines").add(rejected_lines(parsed))
         after = table.upsert(accepted_rides(parsed), tiebreak=["line_no"])
     rewritten = after.differing_partitions(before)
@@ -82,17 +130,17 @@ def ingest_csv(
     table: VersionedTable,
     landing_path: str,
     settings: StreamSettings,
-    bundled: bool = False,
+    line_end: str | None = None,
     max_files: int = MAX_BATCH_FILES,
 ) -> StreamingQuery:
     """Watch a folder and upsert each new CSV file exactly once into a :data:`STREAMED_RIDE_TABLE`."""
 
     def ingest(raw: DataFrame, batch: Batch) -> None:
-        with cached(parse_ride_lines(number_lines(raw, bundled))) as parsed:
+        with _parsed_delivery(number_lines(raw)) as parsed:
             table.quarantine("csv_lines").add(rejected_lines(parsed), batch.name)
             upsert_batch(table, accepted_rides(parsed), batch)
 
-    return start_batches(stream_csv_files(table.spark, landing_path, max_files), ingest, settings)
+    return start_batches(stream_lines(table.spark, landing_path, max_files, line_end), ingest, settings)
 
 
 def expire_partitions(table: VersionedTable, keep_from: date) -> DataFrame:
@@ -110,3 +158,13 @@ def expire_partitions(table: VersionedTable, keep_from: date) -> DataFrame:
     drop_partitions(table, table.partitions(ride_date < keep_from))
     counts = lookup(before, rows_per_partition("rows_after"), ["partitionpath"], "left").fillna({"rows_after": 0})
     return counts.select("partitionpath", ride_date.alias("ride_date"), "rows_before", "rows_after")
+
+
+@contextmanager
+def _parsed_delivery(lines: DataFrame) -> Iterator[DataFrame]:
+    """Parse the lines of files once into a scratch table, and offer those that are neither a header nor blank."""
+    parsed = materialize(parse_ride_lines(lines, keep_blank=True), "parsed-rides")
+    try:
+        yield without_headers(parsed).where(F.isnull("reason") | is_filled(F.col("line_text")))
+    finally:
+        discard(parsed)

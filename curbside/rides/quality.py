@@ -7,12 +7,15 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from curbside.functions.labels import band_name
+from curbside.functions.text import quote_name
 from curbside.functions.times import date_of, epoch_seconds, real_date
 from curbside.operators.quantiles import exact_quantiles, value_counts
 from curbside.rides import codes
-from curbside.rides.shaping import RIDE_IDENTITY, RIDE_RANKING
+from curbside.rides.shaping import RIDE_IDENTITY, RIDE_RANKING, parse_ride_lines
+from curbside.sources.text_files import without_headers
 from curbside.workspace import materialize
 
 
@@ -44,16 +47,33 @@ def quality_checks(orders: DataFrame) -> DataFrame:
     return counts.unpivot("checked", list(checks), "check_name", "failed").select("check_name", "checked", "failed")
 
 
-def delivery_summary(parsed: DataFrame) -> DataFrame:
-    """Account for the parsed lines of each delivered file, with the span of dates that its rides are filed under."""
-    reason = F.col("reason")
+def delivery_summary(lines: DataFrame) -> DataFrame:
+    """Account for the stored lines of every delivered file, with the span of dates that its rides are filed under.
+
+    A file with nothing but a header or blank lines is listed too, with zeros.
+    """
+    reason, reasons = F.col("reason"), ("field_count", "bad_number", "missing_key")
     filed = F.when(reason.isNull(), real_date(F.col("year"), F.col("month"), F.col("day")))
-    return parsed.groupBy("file_name").agg(
+    counts = parse_ride_lines(without_headers(lines)).groupBy("file_name").agg(
         F.count_if(reason.isNull()).alias("accepted"),
-        *(F.count_if(reason == name).alias(name) for name in ("field_count", "bad_number", "missing_key")),
+        *(F.count_if(reason == name).alias(name) for name in reasons),
         F.min(filed).alias("first_date"),
         F.max(filed).alias("last_date"),
     )
+    return lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0, ["accepted", *reasons])
+
+
+def column_summary(rides: DataFrame) -> DataFrame:
+    """Give, per partition and column, the column's type, its number of values and, for numbers, their ``total``."""
+
+    def described(field: StructField) -> Column:
+        values = F.col(quote_name(field.name))
+        total = F.sum(values.cast("double")) if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        name, kind = F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("column_type")
+        return F.struct(name, kind, F.count(values).alias("filled"), total.alias("total"))
+
+    columns = F.array(*(described(field) for field in rides.schema if field.name != "partitionpath"))
+    return rides.groupBy("partitionpath").agg(columns.alias("columns")).select("partitionpath", F.inline("columns"))
 
 
 def cross_partition_orders(rides: DataFrame) -> DataFrame:

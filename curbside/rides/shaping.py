@@ -17,13 +17,13 @@ RIDE_IDENTITY = ("order_id", "partitionpath")
 RIDE_RANKING = ("ts", "line_no")
 
 
-def parse_ride_lines(lines: DataFrame) -> DataFrame:
-    """Type the fields of ride CSV lines, and say why a line is refused. Blank lines are passed over.
+def parse_ride_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Type the fields of ride CSV lines, and say why a line is refused. Blank lines are passed over, unless kept.
 
     ``reason`` is null for a sound line, or the first of ``field_count``, ``bad_number`` (``bad_column`` names the
     leftmost) and ``missing_key``. Invalid times and unknown codes are no reason. Only refused lines keep their text.
     """
-    filled = lines.where(is_filled(F.col("line_text")))
+    filled = lines if keep_blank else lines.where(is_filled(F.col("line_text")))
     typed = with_csv_fields(filled, F.col("line_text"), RIDE_FIELDS)
     reason = (
         F.when(~F.col("is_complete"), "field_count")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ _SETTINGS = {
 # A session that spark-submit did not start belongs to a tool on someone's machine, and should be quiet.
 _QUIET_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
+# How many open blocks of :func:`default_settings` rely on each setting of each session.
+_setting_users: Counter[tuple[str, str]] = Counter()
+_setting_lock = Lock()
+
 
 def create_session(
     app_name: str = "curbside",
@@ -50,16 +56,27 @@ def is_local(spark: SparkSession) -> bool:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the session's owner has set.
 
-    Other threads of the session see them meanwhile, so this is for settings that cannot change a result.
+    Other threads of the session see them meanwhile, so this is for settings that cannot change a result. Where blocks
+    overlap, a setting keeps its first value until the last of them has ended.
     """
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    session, held = spark._jsparkSession.sessionUUID(), []
     try:
+        with _setting_lock:
+            for name, value in settings.items():
+                if not _setting_users[session, name]:
+                    if spark.conf.get(name, None) is not None:
+                        continue
+                    spark.conf.set(name, value)
+                _setting_users[session, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _setting_lock:
+            for name in held:
+                _setting_users[session, name] -= 1
+                if not _setting_users[session, name]:
+                    del _setting_users[session, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from curbside.functions.records import csv_fields, json_kind
-from curbside.functions.text import is_filled, matches
+from curbside.functions.records import csv_fields
+from curbside.functions.text import empty_to_null, is_filled, matches
 from curbside.functions.times import parse_time
 from curbside.operators.frames import with_computed
 from curbside.operators.joins import lookup
-from curbside.sources.parsing import with_json_object
-from curbside.workspace import materialize
+from curbside.sources.json_members import fitting_kind, with_json_members
+from curbside.sources.text_files import file_headers
 
 # One bit per type that a value can fit, narrowest first. The AND over a column tells which fit all its values.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -24,52 +26,58 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
     Blank lines, repeated headers and lines with the wrong number of fields are passed over. The result has
     ``file_name``, ``position`` from 1, ``column_name``, ``inferred_type`` and ``filled``, the number of values.
     """
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
-    headers = materialize(first_lines.withColumn("width", F.size(csv_fields(F.col("header")))), "csv-headers")
-    line = F.col("line_text")
-    data = lookup(lines, headers, ["file_name"]).where(is_filled(line) & (line != F.col("header")))
-    values = (
-        with_computed(data, "fields", csv_fields(line))
-        .where(F.size("fields") == F.col("width"))
-        .select("file_name", F.posexplode("fields").alias("index", "value"))
-        .where(F.col("value") != "")
-    )
-    profile = values.groupBy("file_name", "index").agg(
-        F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("filled")
-    )
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    headers = file_headers(lines).withColumn("width", F.size(csv_fields(F.col("header"))))
+    profile = _column_profile(split_data_lines(lines, headers).where(F.size("fields") == F.col("width")), ["file_name"])
     columns = headers.select("file_name", F.posexplode(csv_fields(F.col("header"))).alias("index", "column_name"))
     return columns.join(profile, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("position"),
         "column_name",
-        F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
         F.coalesce("filled", F.lit(0)).alias("filled"),
     )
 
 
+def split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Add the ``fields`` of the lines that are neither blank nor equal to their file's header."""
+    line = F.col("line_text")
+    data = lookup(lines, headers, ["file_name"]).where(is_filled(line) & (line != F.col("header")))
+    return with_computed(data, "fields", csv_fields(line))
+
+
+def typed_columns(split: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Read the ``fields`` of lines as named columns, each of the narrowest type that fits all its values."""
+    types = dict(_column_profile(split, []).select("index", "inferred_type").collect())
+
+    def typed(index: int) -> Column:
+        text, type_name = empty_to_null(F.get("fields", index)), types.get(index, "string")
+        return parse_time(text) if type_name == "timestamp" else text.try_cast(type_name)
+
+    return [typed(index).alias(name) for index, name in enumerate(names)]
+
+
 def infer_json_schema(lines: DataFrame) -> DataFrame:
     """Find the type of each top-level field of the lines that are JSON objects, however rare the field is.
 
     Whole numbers widen to doubles; any other mix of kinds is a string. The result has ``field``,
     ``inferred_type``, and the numbers of objects in which the field is ``present`` and ``filled``.
     """
-    parsed = with_json_object(lines, F.col("line_text"), None, "variant")
-    fields = parsed.select(F.explode("object").alias("field", "value"))
-    kinds = fields.groupBy("field", json_kind(F.col("value")).alias("kind")).count()
-    kind = F.col("kind")
-    inferred = (
-        F.when(F.count(kind) == 1, F.max(kind))
-        .when(F.bool_and(kind.isin("bigint", "double")), "double")
-        .otherwise("string")
-    )
+    fields = with_json_members(lines, F.col("line_text")).select(F.explode("members").alias("field", "value"))
+    kinds, kind = fields.groupBy("field", "value.kind").count(), F.col("kind")
     return kinds.groupBy("field").agg(
-        inferred.alias("inferred_type"),
+        fitting_kind(kind).alias("inferred_type"),
         F.sum("count").alias("present"),
         F.sum(F.when(kind.isNotNull(), F.col("count")).otherwise(0)).alias("filled"),
     )
 
 
+def _column_profile(split: DataFrame, by: Sequence[str]) -> DataFrame:
+    values = split.select(*by, F.posexplode("fields").alias("index", "value")).where(F.col("value") != "")
+    fits = F.bit_and(_fitting_types(F.col("value")))
+    narrowest = F.coalesce(*(F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))
+    return values.groupBy(*by, "index").agg(narrowest.alias("inferred_type"), F.count("*").alias("filled"))
+
+
 def _fitting_types(value: Column) -> Column:
     bits = _TYPE_BITS
     whole = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from curbside.functions.text import empty_to_null, quote_name
 from curbside.operators.frames import with_computed
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 def with_csv_fields(lines: DataFrame, line: Column, fields: Mapping[str, str]) -> DataFrame:
@@ -42,10 +44,15 @@ def with_json_object(rows: DataFrame, text: Column, fields: Iterable[str] | None
     """Add ``object``: the named fields as a struct, or with None all as a map. Null unless the text is one object.
 
     Spark's JSON functions stop at the end of the first value and so accept ``{"a":1} junk``. Reading the text as
-    the start of an array that a null closes makes them check all of it in the same pass.
+    the start of an array makes them check all of it in the same pass. The array's second element has a random name, so
+    a text that closes the array itself cannot supply it.
     """
-    members = ", ".join(f"{quote_name(name)} {field_type}" for name in fields or ())
-    object_type = f"struct<{members}>" if members else f"map<string, {field_type}>"
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STRICT_JSON)
-    only_value = F.expr("CASE WHEN size(_values) = 2 AND get(_values, 1) IS NULL THEN _values[0] END")
-    return with_computed(rows.withColumn("_values", values), "object", only_value).drop("_values")
+    if fields is None:
+        object_type, only = f"map<string, {field_type}>", F.get("_values", 0)
+    else:
+        object_type = f"struct<{', '.join(f'{quote_name(name)} {field_type}' for name in [*fields, _END_MARK])}>"
+        only = F.get("_values", 0).dropFields(_END_MARK)
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    is_whole = (F.size("_values") == 2) & F.get("_values", 1)[_END_MARK].isNotNull()
+    parsed = rows.withColumn("_values", F.from_json(closed, f"array<{object_type}>", _STRICT_JSON))
+    return with_computed(parsed, "object", F.when(is_whole, only)).drop("_values")

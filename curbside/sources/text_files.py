@@ -1,26 +1,25 @@
 """Delivered CSV and JSON files, read as *lines*: ``line_no``, ``file_name`` and ``line_text``.
 
-Loaders parse lines rather than files, so that a refused line can be quarantined exactly as it was sent.
-``line_no`` orders the lines of a delivery and settles ties between rows of one key.
-
-CSV files come in two forms. *Plain* files are ordinary CSV with a header; their ``line_no`` is a struct that
-sorts by file name and then by place in the file. *Bundles* pack the lines of many small files into large CSV
-files, with each line's number and file of origin as two leading fields. There, a name or a line that would not
-survive as it is, or that holds a percent sign, is URL-encoded.
+Loaders parse lines rather than files, so that a refused line can be quarantined exactly as it was sent. ``line_no``
+orders the lines of a delivery and settles ties between rows of one key. For files it is a struct that sorts by path
+and then by place in the file. An *archive* keeps a delivery's lines as a table, with a plain number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from curbside.operators.joins import lookup
+from curbside.workspace import materialize
+
+CRLF = "\r\n"
+
+PART_BITS = 20
+"""An unpacked file holds at most 2 to this power lines of its archive."""
 
-# With quoting off and a Unicode noncharacter as separator, the CSV source drops each file's header and blank
-# lines, and leaves every other line whole.
-_WHOLE_LINES = {"header": "true", "sep": "\ufffe", "quote": "", "escape": "\ufffe"}
-_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_UNSAFE_IN_LINES = r"\r\n\x00\ufffe"
+_LINE = "line_text string"
 _WITH_ORIGIN = ("line_text", "_metadata.file_path", "_metadata.file_block_start")
 
 
@@ -34,53 +33,69 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
     return spark.read.json(path, schema=schema)
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with one JSON text per line as lines."""
-    return number_lines(spark.read.schema("line_text string").text(path).select(*_WITH_ORIGIN))
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Read all lines of the files in and below a folder, headers and blank lines too. Large files are split.
 
+    By default any line break ends a line. With a ``line_end`` only that does, so fields may hold the others.
+    """
+    raw = spark.read.schema(_LINE).text(path, lineSep=line_end, recursiveFileLookup=True)
+    return number_lines(raw.select(*_WITH_ORIGIN))
 
-def read_csv_lines(spark: SparkSession, path: str, bundled: bool = False) -> DataFrame:
-    """Read the lines of CSV files, without their headers."""
-    raw = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(path).select(*_WITH_ORIGIN)
-    return number_lines(raw, bundled)
 
+def stream_lines(spark: SparkSession, path: str, max_files: int, line_end: str | None = None) -> DataFrame:
+    """Watch a folder for new files, read as by :func:`read_lines`. Pass each batch through :func:`number_lines`."""
+    raw = watching_reader(spark, _LINE, max_files).text(path, lineSep=line_end, recursiveFileLookup=True)
+    return raw.select(*_WITH_ORIGIN)
 
-def stream_csv_files(spark: SparkSession, path: str, max_files: int) -> DataFrame:
-    """Watch a folder for new CSV files. Pass each micro-batch through :func:`number_lines`."""
-    reader = spark.readStream.schema("line_text string").options(**_WHOLE_LINES, maxFilesPerTrigger=max_files)
-    # By default Spark passes over a file that is dated a week before the newest, as a late or copied one may be.
-    return reader.option("maxFileAge", "36500d").csv(path).select(*_WITH_ORIGIN)
 
+def watching_reader(spark: SparkSession, schema: str, max_files: int) -> DataStreamReader:
+    """Return a reader that takes each new file of a folder once, whatever its date.
 
-def number_lines(raw: DataFrame, bundled: bool = False) -> DataFrame:
-    """Give freshly scanned lines their ``line_no`` and ``file_name``, without a shuffle."""
-    if bundled:
-        parts = F.split("line_text", ",", 3)
-        number, name, text = parts[0].cast("bigint"), _unescaped(parts[1]), _unescaped(parts[2])
-    else:
-        # Spark reads a block of a file front to back in one task, so the id grows with the place in the block.
-        number = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
-        name, text = F.col("file_path"), F.col("line_text")
-    return raw.select(number.alias("line_no"), name.alias("file_name"), text.alias("line_text"))
+    By default Spark passes over a file that is dated a week before the newest, as a late or copied one may be.
+    """
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give freshly scanned lines their ``line_no`` and ``file_name``, without a shuffle.
+
+    The order of the numbers is the same in every scan, but not their values. Store the lines before joining on them.
+    """
+    # Spark reads a block of a file front to back in one task, so the id grows with the place in the block.
+    number = F.struct("file_path", "file_block_start", F.monotonically_increasing_id().alias("row"))
+    return raw.select(number.alias("line_no"), F.col("file_path").alias("file_name"), "line_text")
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file from archived lines. The join is on the unique number, so it is even."""
+    """Drop the first line of each file from stored lines.
+
+    The headers' numbers, one per file, are stored first. Spark so knows their size and sends them to the lines.
+    """
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")).select("line_no")
-    return lines.join(headers, "line_no", "anti")
+    return lines.join(materialize(headers, "header-numbers"), "line_no", "anti")
 
 
-def write_csv_bundles(lines: DataFrame, field_names: Sequence[str], path: str) -> None:
-    """Add data lines to a folder as bundles. Any task can write any line, so a huge file is no bottleneck."""
-    header = ",".join(["line_no", "file_name", *field_names])
-    fields = _escaped(F.col("file_name"), _UNSAFE_IN_LINES + ","), _escaped(F.col("line_text"), _UNSAFE_IN_LINES)
-    bundled = lines.select(F.concat_ws(",", "line_no", *fields).alias(header))
-    bundled.write.options(**_WHOLE_LINES, **_UNTRIMMED).csv(path, mode="append")
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Store each file's first line as ``header``, with its ``file_name`` and its number as ``header_no``."""
+    first = [F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")]
+    return materialize(lines.groupBy("file_name").agg(*first), "csv-headers")
 
 
-def _escaped(text: Column, unsafe: str) -> Column:
-    return F.when(text.rlike(f"[%{unsafe}]"), F.url_encode(text)).otherwise(text)
+def unpack_archive(archive: DataFrame, path: str, span: Column | None = None, part_bits: int = PART_BITS) -> None:
+    """Add the files of an archive to a folder as ordinary CSV, with headers and :data:`CRLF` line ends.
 
+    A huge file is written by many tasks, as several parts that each repeat its header. Parts are named by their first
+    line's number, so that reading the folder gives the lines in the archive's order. ``span`` may choose a range of
+    ``line_no``, to unpack an archive in steps.
+    """
+    in_block = Window.partitionBy(F.shiftright("line_no", part_bits)).orderBy("line_no")
+    opens = ~F.col("file_name").eqNullSafe(F.lag("file_name").over(in_block))
+    first = F.max(F.when(F.col("opens"), F.col("line_no"))).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    # With its sign bit flipped, a number sorts as its hexadecimal digits do.
+    part = F.lpad(F.hex(first.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    parts = (archive if span is None else archive.where(span)).withColumn("opens", opens).withColumn("part", part)
 
-def _unescaped(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(text)).otherwise(text)
+    repeats_header = F.col("opens") & (F.col("line_no") > F.col("header_no"))
+    text = F.concat_ws(CRLF, F.when(repeats_header, F.col("header")), "line_text")
+    written = lookup(parts, file_headers(archive), ["file_name"]).sortWithinPartitions("part", "line_no")
+    written.select("part", text).write.partitionBy("part").mode("append").text(path, lineSep=CRLF)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.sources.batches import BatchFolder
 from curbside.sources.datasets import ORDER_MESSAGES
+from curbside.sources.text_files import watching_reader
 from curbside.storage import Folder
 
 MAX_BATCH_MESSAGES = 100_000
@@ -146,8 +147,7 @@ class FolderTopic:
     def _stream(self, after_delivery: int, max_messages: int) -> DataFrame:
         if max_messages < self.segment_messages:
             raise ValueError(f"a batch must have room for one segment of {self.segment_messages} messages")
-        reader = self.spark.readStream.schema(self.schema)
-        reader = reader.option("maxFilesPerTrigger", max_messages // self.segment_messages)
+        reader = watching_reader(self.spark, self.schema, max_messages // self.segment_messages)
         return reader.parquet(self._folder / _deliveries_after(after_delivery))
 
 

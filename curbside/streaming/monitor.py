@@ -65,11 +65,6 @@ class StreamMonitor:
                     self._queries.pop(name).awaitTermination()
                 return
 
-    def watch_all(self) -> Iterator[BatchReport]:
-        """Yield batches until all streams have ended."""
-        while self._queries:
-            yield from self.watch()
-
     def _new_batches(self, name: str, query: StreamingQuery) -> Iterator[BatchReport]:
         newest = query.lastProgress
         if newest is None or newest.batchId <= self._last_batch.get(name, -1):

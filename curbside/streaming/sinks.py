@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,6 @@ from curbside.workspace import cached
 
 PREVIEW_ROWS = 10
 
-_ALL_ROWS = 2**31 - 1
-
 
 def upsert_batch(
     table: VersionedTable, rows: DataFrame, batch: Batch, progress: Mapping[str, int] | None = None
@@ -44,7 +43,7 @@ def start_complete(
     def publish(rows: DataFrame, batch: Batch) -> None:
         commit = table.overwrite(rows, progress={batch.stream: batch.number})
         if show:
-            _print_batch(table.read(commit).drop(COMMIT_TIME), settings, batch, _ALL_ROWS)
+            _print_whole(table.read(commit).drop(COMMIT_TIME), settings, batch)
         tidy(table)
 
     return start_batches(aggregate, publish, settings, "complete")
@@ -72,3 +71,10 @@ def start_preview(
 def _print_batch(rows: DataFrame, settings: StreamSettings, batch: Batch, count: int) -> None:
     print(f"{settings.name}, batch {batch.number}")
     rows.show(count, truncate=False)
+
+
+def _print_whole(rows: DataFrame, settings: StreamSettings, batch: Batch) -> None:
+    """Print every row, holding one partition at a time."""
+    print(f"{settings.name}, batch {batch.number}")
+    for values in chain([rows.columns], rows.toLocalIterator()):
+        print(*("NULL" if value is None else value for value in values), sep=" | ")

@@ -2,19 +2,70 @@
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import quote, unquote
+
 from curbside.functions.text import quote_name
-from curbside.table.versioned import VersionedTable
+from curbside.storage import Folder
+from curbside.table.files import DataFiles
+from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, TableSpec
+from curbside.table.timeline import Commit
+
+_NOTE_PREFIX = "view="
 
 
-def publish_view(table: VersionedTable, name: str) -> None:
-    """Point the catalog view ``name``, such as ``fleet.rides``, at the table's current version. No row is copied.
+class CatalogNames:
+    """The catalog views of one table. They are noted in its folder, so every writer moves them to its commits.
 
-    The view reads an external table called ``<name>_files``, which must not be in use for anything else. It goes on
-    showing this version until it is published again, and then changes for all readers at once.
+    No row is copied. A view reads an external table called ``<name>_files_<digest>``, merges the partitions that have
+    unmerged changes, and changes from one version to the next for all readers at once.
     """
-    commit = table.version()
-    if any(len(folders) > 1 for folders in commit.folders.values()):
-        raise ValueError(f"{table.spec.name} has unmerged changes; compact it first")
-    view, files = (".".join(map(quote_name, full.split("."))) for full in (name, f"{name}_files"))
-    query = table.files.define_in_catalog(files, commit.folders_of(), commit.schema)
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def __init__(self, notes: Folder, files: DataFiles) -> None:
+        self._notes = notes
+        self._files = files
+
+    def add(self, name: str, commit: Commit) -> None:
+        """Point a view at a version and keep it current from now on. Its database must exist."""
+        self._point(name, commit)
+        note = _NOTE_PREFIX + quote(name, safe="")
+        if not self._notes.contains(note):
+            self._notes.publish_text(note, "")
+
+    def refresh(self, commit: Commit) -> None:
+        """Point the views at a new version. One that was dropped, or that lies in another catalog, is passed over."""
+        for note in self._notes.names():
+            name = unquote(note.removeprefix(_NOTE_PREFIX))
+            if note.startswith(_NOTE_PREFIX) and self._notes.spark.catalog.tableExists(_qualified(name)):
+                self._point(name, commit)
+
+    def _point(self, name: str, commit: Commit) -> None:
+        # The digest gives another table, or a wider schema, an external table of its own under the same view.
+        digest = hashlib.sha256(f"{self._notes.absolute_path} {commit.schema.json()}".encode()).hexdigest()[:12]
+        external = _qualified(f"{name}_files_{digest}")
+        unmerged = {label for label, folders in commit.folders.items() if len(folders) > 1}
+
+        def scan(labels: set[str]) -> str:
+            return self._files.define_in_catalog(external, commit.folders_of(labels), commit.schema)
+
+        sources = [scan(commit.folders.keys() - unmerged)]
+        if unmerged:
+            sources.append(_merged(scan(unmerged), commit.spec))
+        columns = ", ".join(map(quote_name, [*commit.schema.names, COMMIT_TIME]))
+        query = " UNION ALL ".join(f"SELECT {columns} FROM ({source}) WHERE NOT {DELETED}" for source in sources)
+        self._notes.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(name)} AS {query}")
+
+
+def _qualified(name: str) -> str:
+    return ".".join(map(quote_name, name.split(".")))
+
+
+def _merged(log: str, spec: TableSpec) -> str:
+    """State :func:`curbside.table.merge.current` in SQL."""
+    identity = f"PARTITION BY {', '.join(map(quote_name, spec.identity))}"
+    ranking = [f"{COMMIT_TIME} DESC"]
+    if spec.precedence is Precedence.EVENT:
+        log = f"SELECT *, count_if({DELETED}) OVER ({identity} ORDER BY {COMMIT_TIME}) AS _deletions FROM ({log})"
+        ranking = ["_deletions DESC", DELETED, *(f"{quote_name(name)} DESC" for name in spec.order), *ranking]
+    ranked = f"SELECT *, row_number() OVER ({identity} ORDER BY {', '.join(ranking)}) AS _rank FROM ({log})"
+    return f"SELECT * FROM ({ranked}) WHERE _rank = 1"

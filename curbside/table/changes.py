@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from curbside.operators.joins import lookup
 from curbside.operators.latest import numbered_top
 from curbside.table import merge
 from curbside.table.instants import EPOCH
+from curbside.table.keys import measure_keys
 from curbside.table.merge import VALID_TO
 from curbside.table.spec import COMMIT_TIME, DELETED
 from curbside.table.timeline import Commit
@@ -65,8 +67,9 @@ def snapshots(
 ) -> DataFrame:
     """Stack the snapshots of some versions, oldest first, with each one's instant in a column called ``name``.
 
-    Versions that only append to each other share one scan and one merge.
+    Versions that only append to each other share one scan and one merge. All have the columns of the last.
     """
+    commits = _with_last_schema(commits)
     if len(commits) == 1 or not _only_append(commits):
         return union_all(table.read(commit, partitions).withColumn(name, F.lit(commit.instant)) for commit in commits)
     held = F.array(*(F.when(merge.holds_at(commit.instant), commit.instant) for commit in commits))
@@ -106,11 +109,29 @@ def signed_changes(table: VersionedTable, begin: str | None, commits: list[Commi
     the changes start from an empty table.
     """
     base = table.version(begin) if begin else Commit(0, EPOCH, "empty", table.spec, commits[0].schema)
+    base, *commits = _with_last_schema([base, *commits])
     if _only_append([base, *commits]):
         return _moves_from_log(table, base, commits)
     return union_all(_moves_from_snapshots(table, *pair) for pair in pairwise([base, *commits]))
 
 
+def stored_changes(table: VersionedTable, commit: Commit, keys: DataFrame) -> DataFrame:
+    """Read the unmerged log of just some identities, from just their partitions.
+
+    If the keys are measured to be few, they are sent to the stored rows, none of which is shuffled.
+    """
+    if not commit.folders:
+        return table.log(commit)
+    partitions, few = measure_keys(keys, table.spec)
+    wanted = keys.select(*table.spec.identity) if few is None else few
+    return lookup(table.log(commit, partitions), wanted, table.spec.identity, "semi")
+
+
+def _with_last_schema(commits: list[Commit]) -> list[Commit]:
+    """Let earlier versions show, as null, the columns that were added since."""
+    return [replace(commit, schema=commits[-1].schema) for commit in commits]
+
+
 def _only_append(commits: list[Commit]) -> bool:
     return all(before.folders_of() <= after.folders_of() for before, after in pairwise(commits))
 
@@ -119,13 +140,14 @@ def _moves_from_log(table: VersionedTable, base: Commit, commits: list[Commit])
     """Read the appended changes, and merge them with the stored changes of their own keys alone."""
     spec, last = table.spec, commits[-1]
     log = table.files.scan(last.folders_of() - base.folders_of(), base.schema)
-    earlier = table.log(base, last.differing_partitions(base))
-    contested = lookup(earlier, log.select(*spec.identity), spec.identity, "semi")
-    versions = merge.lifetimes(contested.unionByName(log), spec)
-    # A version that was adopted or compacted holds rows older than itself. They enter with that version.
-    entered = F.when(F.col(COMMIT_TIME) > base.instant, F.greatest(COMMIT_TIME, F.lit(commits[0].instant)))
-    both = F.stack(F.lit(2), entered, F.lit(1), F.col(VALID_TO), F.lit(-1)).alias(COMMIT_TIME, SIGN)
-    return versions.select(*base.schema.names, both).where(F.col(COMMIT_TIME) > base.instant)
+    versions = merge.lifetimes(stored_changes(table, base, log).unionByName(log), spec)
+
+    def felt_at(instant: str) -> Column:
+        """A version that was adopted or compacted holds changes older than itself. They take effect with it."""
+        return F.when(F.col(instant) > base.instant, F.greatest(instant, F.lit(commits[0].instant)))
+
+    both = F.stack(F.lit(2), felt_at(COMMIT_TIME), F.lit(1), felt_at(VALID_TO), F.lit(-1)).alias(COMMIT_TIME, SIGN)
+    return versions.select(*base.schema.names, both).dropna(subset=COMMIT_TIME)
 
 
 def _moves_from_snapshots(table: VersionedTable, before: Commit, after: Commit) -> DataFrame:

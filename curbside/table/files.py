@@ -6,7 +6,9 @@ Every write goes to a folder of its own and no file is ever changed, so readers
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -39,6 +41,11 @@ _MIN_TASK_MEGABYTES, _MAX_TASK_MEGABYTES = 8, 64
 _QUICK_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 _QUICKLY_LISTED_SCHEMES = ("file", "hdfs")
 
+_REMEMBERED_SIZES = 100_000
+
+# The writes that this process made, by the data folder of their table. Nothing else is ever removed.
+_own_writes: defaultdict[str, set[str]] = defaultdict(set)
+
 
 def partition_label(spec: TableSpec) -> Column:
     """Return the label of a row's partition: its value, or empty text for null and for no partitioning.
@@ -69,7 +76,8 @@ class DataFiles:
     def __init__(self, root: Folder, spec: TableSpec) -> None:
         self._root = root
         self._spec = spec
-        self._own_writes: set[str] = set()
+        self._own_writes = _own_writes[root.absolute_path]
+        self._sizes = lru_cache(_REMEMBERED_SIZES)(root.size)
 
     def write(self, rows: DataFrame, instant: str, copied: DataFrame | None = None) -> dict[str, str]:
         """Write the folders of one version, and return them by partition label.
@@ -105,12 +113,16 @@ class DataFiles:
             return empty_frame(self._root.spark, stored)
         return union_all(scans).selectExpr(*map(quote_name, stored.names))
 
+    def size(self, folder: str) -> int:
+        """Return the bytes in a folder. Folders never change, so each is measured once."""
+        return self._sizes(folder)
+
     def exceed(self, folders: Iterable[str], limit_bytes: int) -> bool:
         """Tell whether folders together are larger than a limit."""
-        return any(total > limit_bytes for total in accumulate(map(self._root.size, folders)))
+        return any(total > limit_bytes for total in accumulate(map(self.size, folders)))
 
     def define_in_catalog(self, name: str, folders: Iterable[str], schema: StructType) -> str:
-        """Enter folders as partitions of an external catalog table, and return the SQL query that reads just those."""
+        """Enter folders as partitions of an external catalog table, and return SQL that does their :meth:`scan`."""
         spark, partition = self._root.spark, self._spec.partition
         levels = [_WRITE, _VERSION, *([partition] if partition else [])]
         spark.sql(
@@ -125,14 +137,14 @@ class DataFiles:
             chosen.append(f"concat_ws('/', {', '.join(values)})")
         if added:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-        columns = {column: quote_name(column) for column in [*schema.names, COMMIT_TIME]}
+        columns = {column: quote_name(column) for column in _with_marks(schema).names}
         if partition:
             columns[partition] = f"coalesce({_PARTITION_TEXT}, {columns[partition]}) AS {columns[partition]}"
         is_chosen = f"concat_ws('/', {', '.join(map(quote_name, levels))}) IN ({', '.join(chosen) or 'NULL'})"
-        return f"SELECT {', '.join(columns.values())} FROM {name} WHERE {is_chosen} AND NOT {DELETED}"
+        return f"SELECT {', '.join(columns.values())} FROM {name} WHERE {is_chosen}"
 
     def sweep(self, needed: set[str]) -> tuple[list[str], list[str]]:
-        """Remove the folders outside ``needed`` that this object wrote itself.
+        """Remove the folders outside ``needed`` that this process wrote itself, through any table object.
 
         Returns:
             The paths that were removed, and those of unneeded folders from other runs, which are left alone.

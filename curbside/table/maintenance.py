@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.text import empty_to_null
 from curbside.operators.joins import lookup
+from curbside.table import merge
 from curbside.table.files import folder_instant
 from curbside.table.instants import next_instant, shift_instant
 from curbside.table.spec import DELETED, TableSpec
@@ -21,9 +21,14 @@ from curbside.table.versioned import VersionedTable
 COMPACT_FROM_FOLDERS = 32
 """Standing writers compact a partition once it has this many folders, which bounds the work of merging on read."""
 
+BUSY_SHARE = 2.0
+"""While a partition takes writes, a folder is rewritten only once the newer ones are this many times its size."""
+
+QUIET_SHARE = 0.125
+"""When writes have died down, changes of this share of a folder's size are enough to rewrite it."""
+
 _QUIET_MILLIS = 6 * 3_600_000
 _LAST_EXPIRY = "history_expired_at"
-_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -47,14 +52,15 @@ class RowCounts(NamedTuple):
     before: int
     after: int
 
+    def __str__(self) -> str:
+        return f"{self.before} rows before, {self.after} after"
+
 
 def delete_and_count(table: VersionedTable, keys: DataFrame) -> RowCounts:
     """Delete rows by key and partition in one commit, and confirm it by counting the table before and after."""
     before = table.snapshot().count()
     table.delete(keys)
-    counts = RowCounts(before, table.snapshot().count())
-    _LOG.info("%s had %d rows before the delete and has %d now", table.spec.name, *counts)
-    return counts
+    return RowCounts(before, table.snapshot().count())
 
 
 def storage_report(table: VersionedTable) -> DataFrame:
@@ -87,35 +93,29 @@ def compact(table: VersionedTable, partitions: Collection[str] | None = None) ->
     """
     head = table.version()
     unmerged = [label for label, folders in head.folders.items() if len(folders) > 1]
-    due = set(unmerged if partitions is None else partitions)
-    if not due:
-        return head
-    rows = table.read(head, due).withColumn(DELETED, F.lit(False))
-    written = table.files.write(rows, head.instant)
-    kept = {label: folders for label, folders in head.folders.items() if label not in due}
-    draft = replace(
-        head,
-        operation="compact",
-        folders=kept | {label: [folder] for label, folder in written.items()},
-        tombstones=head.tombstones and bool(kept),
-    )
-    return table.timeline.publish(draft, head)
+    return _merge_newest(table, head, dict.fromkeys(unmerged if partitions is None else partitions, 0))
 
 
 def tidy(table: VersionedTable) -> None:
     """Do the upkeep that is due. Standing writers call this after each commit.
 
     A partition is compacted when it reaches :data:`COMPACT_FROM_FOLDERS`, and again when writes to it have died
-    down, so that the bulk of a table is read without a shuffle. If the table is to keep only some versions, the
-    older ones are given up each time that as many commits have been added.
+    down. Only its newest folders are merged, back to the oldest one whose size they match by a fixed share. So a row
+    is rewritten only as its folder grows by a fixed factor, and a long stream does not rewrite a day over and over.
+
+    If the table is to keep only some versions, the older ones are given up each time that as many commits have been
+    added.
     """
     head = table.version()
     quiet_since = shift_instant(head.instant, -_QUIET_MILLIS)
-
-    def is_due(folders: list[str]) -> bool:
-        return len(folders) >= (2 if folder_instant(folders[-1]) < quiet_since else COMPACT_FROM_FOLDERS)
-
-    head = compact(table, [label for label, folders in head.folders.items() if is_due(folders)])
+    spared = {}
+    for label, folders in head.folders.items():
+        is_quiet, is_crowded = folder_instant(folders[-1]) < quiet_since, len(folders) >= COMPACT_FROM_FOLDERS
+        if len(folders) > 1 and (is_quiet or is_crowded):
+            count = folders_to_spare([*map(table.files.size, folders)], QUIET_SHARE if is_quiet else BUSY_SHARE)
+            if count < len(folders) - 1 or is_crowded:
+                spared[label] = min(count, len(folders) - 2)
+    head = _merge_newest(table, head, spared)
     if table.keep_versions and head.sequence - head.progress.get(_LAST_EXPIRY, 0) > table.keep_versions:
         expire_history(table, table.keep_versions)
 
@@ -139,12 +139,12 @@ def expire_history(table: VersionedTable, keep: int) -> Cleanup:
     """Give up all but the newest ``keep`` versions, and free the storage that only the others needed.
 
     Older versions are refused before anything is removed, so a reader never meets half of one. Only folders that
-    this ``table`` object wrote are removed; the others are reported.
+    this process wrote are removed; the others are reported.
     """
     if keep < 1:
         raise ValueError("the newest version must be kept")
     head = table.version()
-    history = table.timeline.history()
+    history = table.timeline.history(newest=keep + 1)
     retained = history[-keep:]
     if len(retained) < len(history):
         progress = head.progress | {_LAST_EXPIRY: head.sequence}
@@ -152,3 +152,31 @@ def expire_history(table: VersionedTable, keep: int) -> Cleanup:
         table.timeline.publish(draft, head)
     needed = set().union(*(commit.folders_of() for commit in retained))
     return Cleanup(retained, *table.files.sweep(needed))
+
+
+def folders_to_spare(sizes: Sequence[int], share: float) -> int:
+    """Count the oldest folders that are too large to be rewritten for the sake of those after them."""
+    newer = sum(sizes)
+    for place, size in enumerate(sizes):
+        newer -= size
+        if newer >= share * size:
+            return place
+    return len(sizes)
+
+
+def _merge_newest(table: VersionedTable, head: Commit, spared: Mapping[str, int]) -> Commit:
+    """Replace the folders of some partitions, but for so many oldest ones of each, by one folder."""
+    if not spared:
+        return head
+    rows = table.read(head, [label for label, count in spared.items() if not count]).withColumn(DELETED, F.lit(False))
+    if tails := [folder for label, count in spared.items() if count for folder in head.folders[label][count:]]:
+        rows = rows.unionByName(merge.condensed(table.files.scan(tails, head.schema), table.spec, head.tombstones))
+    folders = head.folders | {label: head.folders.get(label, [])[:count] for label, count in spared.items()}
+    folders |= {label: [*folders[label], folder] for label, folder in table.files.write(rows, head.instant).items()}
+    draft = replace(
+        head,
+        operation="compact",
+        folders={label: own for label, own in folders.items() if own},
+        tombstones=head.tombstones and any(spared.get(label, 1) for label in head.folders),
+    )
+    return table.timeline.publish(draft, head)

@@ -36,6 +36,18 @@ def current(log: DataFrame, spec: TableSpec, tombstones: bool = True) -> DataFra
     return latest_per_key(_accepted(log, spec), spec.identity, [COMMIT_TIME])
 
 
+def condensed(log: DataFrame, spec: TableSpec, tombstones: bool = True) -> DataFrame:
+    """Shorten the newest part of a log, so that it still merges with any older part to the same rows.
+
+    Deletions stay, since they hide older rows. Under event precedence the last one stays even behind a later upsert,
+    which could otherwise lose to a row from before the deletion.
+    """
+    last = current(log, spec, tombstones)
+    if spec.precedence is Precedence.COMMIT or not tombstones:
+        return last
+    return last.where(~F.col(DELETED)).unionByName(latest_per_key(log.where(DELETED), spec.identity, [COMMIT_TIME]))
+
+
 def lifetimes(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Return every row that holds at some time, with ``VALID_TO``."""
     in_commit_order = Window.partitionBy(*spec.identity).orderBy(COMMIT_TIME)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from curbside.operators.frames import local_frame
 from curbside.sources.batches import BatchFolder
 from curbside.storage import Folder
 from curbside.table import merge, reads, writes
+from curbside.table.catalog import CatalogNames
 from curbside.table.files import DataFiles, folder_instant, is_digest, partition_label
 from curbside.table.instants import EPOCH, next_instant, parse_instant
 from curbside.table.spec import COMMIT_TIME, DELETED, Precedence, Storage, TableSpec
@@ -22,6 +23,8 @@ from curbside.table.timeline import Commit, Timeline
 COMMITS_PER_PASS = 16
 """How many copy-on-write commits :meth:`VersionedTable.replay` computes at once. A crash loses one pass at most."""
 
+_SchemaRule = Callable[[StructType, StructType], StructType]
+
 
 class VersionedTable:
     """A keyed table at ``path``. Pass ``spec`` to create it with the first write; leave it out to open one.
@@ -43,7 +46,7 @@ class VersionedTable:
         self.spark = spark
         self.path = root.path
         self.keep_versions = keep_versions
-        self.timeline = Timeline(Folder(spark, root / "_commits"))
+        self.timeline = Timeline(Folder(spark, root / "_commits"), lambda commit: self._names.refresh(commit))
         head = self.timeline.head()
         if head is None and spec is None:
             raise FileNotFoundError(f"there is no table at {path}")
@@ -51,6 +54,7 @@ class VersionedTable:
             raise ValueError(f"the table at {path} is defined as {head.spec}, not as {spec}")
         self.spec = spec or head.spec
         self.files = DataFiles(Folder(spark, root / "data"), self.spec)
+        self._names = CatalogNames(Folder(spark, root / "_names"), self.files)
 
     def quarantine(self, kind: str) -> BatchFolder:
         """Return the folder, inside the table's, in which loaders keep one kind of input that they refused."""
@@ -115,12 +119,21 @@ class VersionedTable:
         self.snapshot(as_of).createOrReplaceTempView(name)
         return name
 
+    def publish_as(self, name: str) -> str:
+        """Give the table a lasting name in the catalog, such as ``fleet.rides``, that follows all later commits.
+
+        Any session on that catalog can then query it without this package. Publishing again changes nothing.
+        """
+        self._names.add(name, self.version())
+        return name
+
     def upsert(
         self,
         rows: DataFrame,
         instant: str | None = None,
         tiebreak: Sequence[str] = (),
         progress: Mapping[str, int] | None = None,
+        add_columns: bool = False,
     ) -> Commit:
         """Insert new keys and replace stored ones. Other rows keep their values and their commit time.
 
@@ -129,8 +142,10 @@ class VersionedTable:
             instant: The commit's instant, which must follow the last; by default the present moment.
             tiebreak: Extra columns, not stored, that settle ties between rows of one key.
             progress: Bookmarks to publish together with the rows; see :meth:`progress`.
+            add_columns: Take on columns that the table lacks, in the same commit. Older rows read as null there, and
+                are not rewritten for it.
         """
-        return self._commit("upsert", rows, instant, tiebreak, progress or {})
+        return self._commit("upsert", rows, instant, tiebreak, progress or {}, add_columns)
 
     def delete(self, keys: DataFrame, instant: str | None = None) -> Commit:
         """Delete the rows named by key and partition. Requests that match nothing, or repeat, do no harm."""
@@ -150,8 +165,11 @@ class VersionedTable:
         tiebreak: Sequence[str] = (),
         progress: Mapping[str, int] | None = None,
     ) -> Commit:
-        """Replace all that the table holds by the winning row of each key. Earlier versions become unreadable."""
-        base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
+        """Replace all that the table holds, columns included, by the winning row of each key.
+
+        Earlier versions become unreadable.
+        """
+        base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak, lambda _, given: given)
         instant = _instant_after(base, instant)
         return self._replace_all("overwrite", base, self._winners(changes, instant, tiebreak), instant, progress)
 
@@ -201,8 +219,9 @@ class VersionedTable:
         instant: str | None,
         tiebreak: Sequence[str],
         progress: Mapping[str, int],
+        add_columns: bool = False,
     ) -> Commit:
-        base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak)
+        base, changes = self._prepare(rows.drop(COMMIT_TIME), tiebreak, _widened if add_columns else None)
         instant = _instant_after(base, instant)
         if self.spec.storage is Storage.MERGE_ON_READ:
             log = self._winners(changes, instant, tiebreak)
@@ -228,12 +247,19 @@ class VersionedTable:
     def _winners(self, changes: DataFrame, instant: str, tiebreak: Sequence[str]) -> DataFrame:
         return merge.winners(changes, self.spec, tiebreak).withColumn(COMMIT_TIME, F.lit(instant))
 
-    def _prepare(self, rows: DataFrame, tiebreak: Sequence[str]) -> tuple[Commit, DataFrame]:
-        """Check incoming rows against the table, and return the version they build on and their stored form."""
+    def _prepare(
+        self, rows: DataFrame, tiebreak: Sequence[str], evolve: _SchemaRule | None = None
+    ) -> tuple[Commit, DataFrame]:
+        """Check incoming rows against the table, and return the version they build on and their stored form.
+
+        ``evolve`` derives the table's new columns from its present ones and those of the rows.
+        """
         spec = self.spec
         unstored = {COMMIT_TIME, DELETED, *tiebreak}
         schema = StructType([field for field in rows.schema if field.name not in unstored]).toNullable()
         base = self.timeline.head() or Commit(0, None, "create", spec, schema)
+        if evolve:
+            base = replace(base, schema=evolve(base.schema, schema))
         _check_columns(schema, base)
         adjusted = {DELETED: F.coalesce(DELETED, F.lit(False)) if DELETED in rows.columns else F.lit(False)}
         if spec.partition:
@@ -244,6 +270,10 @@ class VersionedTable:
         return base, rows.withColumns(adjusted)
 
 
+def _widened(stored: StructType, given: StructType) -> StructType:
+    return StructType([*stored, *(field for field in given if field.name not in stored.names)])
+
+
 def _first_commits(changes: DataFrame, count: int | None) -> DataFrame:
     if count is None:
         return changes

@@ -53,7 +53,7 @@ def version_history(changes: DataFrame) -> DataFrame:
 
 
 def stale_writes(changes: DataFrame) -> DataFrame:
-    """List the updates that replaced a stored trip by one with an older ``ts``. Event precedence would refuse them."""
+    """List the updates that replaced a trip by one with an older or no ``ts``. Event precedence would refuse them."""
     winners = latest_per_key(with_null_paths(changes), [*TRIP_IDENTITY, "commit_time"], WITHIN_COMMIT)
     upserted_ts = F.when(F.col("operation") == "upsert", F.col("ts"))
     replacements = winners.select(
@@ -62,8 +62,10 @@ def stale_writes(changes: DataFrame) -> DataFrame:
         F.lag("commit_time").over(_in_commit_order()).alias("replaced_commit_time"),
         upserted_ts.alias("ts"),
         F.lag(upserted_ts).over(_in_commit_order()).alias("replaced_ts"),
+        "operation",
     )
-    return replacements.where(F.col("ts") < F.col("replaced_ts"))
+    is_older = F.coalesce(F.col("ts") < F.col("replaced_ts"), F.isnotnull("replaced_ts"))
+    return replacements.where((F.col("operation") == "upsert") & is_older).drop("operation")
 
 
 def commit_stats(changes: DataFrame) -> DataFrame:

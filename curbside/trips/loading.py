@@ -6,17 +6,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from curbside.functions.records import json_as
 from curbside.functions.text import empty_to_null
 from curbside.operators.joins import lookup
 from curbside.sources.datasets import TRIP_FIELDS
+from curbside.sources.json_members import FIELD, member_as, new_columns, with_json_members
 from curbside.sources.parsing import with_json_object
 from curbside.table import COMMIT_TIME, DELETED, Commit, Precedence, Storage, TableSpec, VersionedTable, parse_instant
 from curbside.table.instants import EPOCH, shift_instant
 from curbside.table.maintenance import delete_and_count, restore
 from curbside.trips.history import CHANGE_ORDER, TRIP_IDENTITY, live_trips
-from curbside.workspace import cached, materialize
+from curbside.workspace import cached, discard, materialize
 
 TRIP_TABLE = TableSpec("trips", key=("uuid",), order=("ts",), partition="partitionpath")
 
@@ -49,16 +51,41 @@ def load_json(
 ) -> VersionedTable:
     """Upsert JSON lines into the trip table in one commit, creating it if need be. Refused lines are quarantined.
 
-    With ``overwrite`` the delivery replaces all that the table held.
+    With ``overwrite`` the delivery replaces all that the table held. Fields beyond those of a trip are ignored.
     """
     table = VersionedTable(lines.sparkSession, table_path, replace(TRIP_TABLE, name=table_name))
     write = table.overwrite if overwrite else table.upsert
+    head = None if overwrite else table.timeline.head()
+    unfilled = [F.lit(None).cast(c.dataType).alias(c.name) for c in added_columns(head.schema)] if head else []
     with cached(parse_trip_lines(lines)) as parsed:
         table.quarantine("json_lines").add(rejected_lines(parsed))
-        write(parsed.where("reason is null").select(*TRIP_FIELDS, "line_no"), instant, tiebreak=["line_no"])
+        write(parsed.where("reason is null").select(*TRIP_FIELDS, *unfilled, "line_no"), instant, tiebreak=["line_no"])
     return table
 
 
+def load_evolving_json(table: VersionedTable, lines: DataFrame, instant: str | None = None) -> Commit:
+    """Upsert JSON lines as :func:`load_json` does, and give every field that the table lacks a typed column.
+
+    Types are inferred from all accepted lines. The wider schema and the rows are one commit, and a new column is null
+    in older rows. A column that an earlier delivery added keeps its type, and values that do not fit it are null.
+    """
+    schema = table.version().schema
+    added = added_columns(schema)
+    parsed = materialize(parse_trip_lines(with_json_members(lines, F.col("line_text"), TRIP_FIELDS)), "parsed-trips")
+    accepted = parsed.where("reason is null")
+    added += new_columns(accepted, [column.metadata[FIELD] for column in added], [*schema.names, "line_no"])
+    table.quarantine("json_lines").add(rejected_lines(parsed.drop("members")))
+    trips = accepted.select(*TRIP_FIELDS, *map(member_as, added), "line_no")
+    commit = table.upsert(trips, instant, tiebreak=["line_no"], add_columns=True)
+    discard(parsed)
+    return commit
+
+
+def added_columns(schema: StructType) -> list[StructField]:
+    """List the columns that deliveries have added to a trip table."""
+    return [column for column in schema if FIELD in column.metadata]
+
+
 def apply_commits(table: VersionedTable, changes: DataFrame, stop_after: int | None = None) -> Commit:
     """Make one commit for each ``commit_time`` of a change log that the table does not have yet."""
     return table.replay(_as_table_changes(changes), ["change_id"], stop_after)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from curbside.sources.json_members import FIELD, KIND, member_text
 from curbside.operators.latest import numbered_top
 from curbside.table import COMMIT_TIME, VersionedTable
 from curbside.table.changes import pull_recent
@@ -28,3 +32,11 @@ def recent_fares(table: VersionedTable, view: str = "trips_incremental", above:
     with_commit_time(pull_recent(table)).createOrReplaceTempView(view)
     recent = table.spark.table(view).where(F.col("fare") > above)
     return recent.select("commit_time", "fare", "begin_lon", "begin_lat", "ts")
+
+
+def added_values(columns: Sequence[StructField]) -> Column:
+    """List the ``field``, ``field_type`` and ``value``, as text, of those added columns that a trip has filled."""
+    described = [F.struct(F.lit(c.metadata[FIELD]), F.lit(c.metadata[KIND]), member_text(c)) for c in columns]
+    entry = "struct<field: string, field_type: string, value: string>"
+    entries = F.array(*(values.cast(entry) for values in described)).cast(f"array<{entry}>")
+    return F.filter(entries, lambda found: found["value"].isNotNull())

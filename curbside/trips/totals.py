@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import cents
-from curbside.table import COMMIT_TIME, DELETED, HistoryUnavailableError, Storage, TableSpec, VersionedTable
-from curbside.table.changes import SIGN, signed_changes
+from curbside.table import COMMIT_TIME, DELETED, HistoryUnavailableError, Storage, TableSpec, VersionedTable, merge
+from curbside.table.changes import SIGN, signed_changes, stored_changes
 from curbside.table.instants import EPOCH
 from curbside.table.maintenance import tidy
 from curbside.table.versioned import COMMITS_PER_PASS
+from curbside.workspace import materialize
 
 DRIVER_TOTALS = TableSpec("driver_totals", key=("driver",), storage=Storage.MERGE_ON_READ, nullable_key=True)
 
@@ -26,19 +29,21 @@ def refresh_driver_totals(trips: VersionedTable, totals: VersionedTable, stop_af
     applied = head.instant if head and head.instant != EPOCH else None
     if applied is not None and trips.version(applied).instant != applied:
         raise HistoryUnavailableError(f"the totals count the commit {applied}, which the trips no longer have")
-    pending = trips.timeline.history(after=applied)[:stop_after]
-    for start in range(0, len(pending), COMMITS_PER_PASS):
-        commits = pending[start : start + COMMITS_PER_PASS]
-        steps = _net_changes(signed_changes(trips, applied, commits))
-        if applied is not None:
-            steps = totals.snapshot().unionByName(steps)
-        so_far = Window.partitionBy("driver").orderBy(COMMIT_TIME)
-        running = steps.withColumns({name: F.sum(name).over(so_far) for name in ("trips", "fare_cents")})
-        totals.replay(running.withColumn(DELETED, F.col("trips") == 0))
+    remaining = math.inf if stop_after is None else stop_after
+    while commits := trips.timeline.history(after=applied, oldest=min(COMMITS_PER_PASS, remaining)):
+        totals.replay(changed_totals(signed_changes(trips, applied, commits), totals))
         tidy(totals)
-        applied = commits[-1].instant
-
-
-def _net_changes(moves: DataFrame) -> DataFrame:
-    earned = F.sum(cents(F.col("fare")) * F.col(SIGN))
-    return moves.groupBy("driver", COMMIT_TIME).agg(F.sum(SIGN).alias("trips"), earned.alias("fare_cents"))
+        applied, remaining = commits[-1].instant, remaining - len(commits)
+
+
+def changed_totals(moves: DataFrame, totals: VersionedTable) -> DataFrame:
+    """Return, commit by commit, the new totals of the drivers whose trips moved. Other drivers are not touched."""
+    earned = F.sum(cents(F.col("fare")) * F.col(SIGN)).alias("fare_cents")
+    steps = moves.groupBy("driver", COMMIT_TIME).agg(F.sum(SIGN).alias("trips"), earned)
+    if head := totals.timeline.head():
+        steps = materialize(steps, "driver-changes")
+        stored = merge.current(stored_changes(totals, head, steps), totals.spec)
+        steps = stored.where(~F.col(DELETED)).drop(DELETED).unionByName(steps)
+    so_far = Window.partitionBy("driver").orderBy(COMMIT_TIME)
+    running = steps.withColumns({name: F.sum(name).over(so_far) for name in ("trips", "fare_cents")})
+    return running.withColumn(DELETED, F.col("trips") == 0)

@@ -72,6 +72,23 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame) -> int:
+    """Run a DataFrame and return the number of rows that all its shuffles wrote."""
+    frame.collect()
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return total
+
+
 def moment(text: str) -> datetime:
     """Return a naive UTC time, as :func:`tuples` gives them."""
     return datetime.fromisoformat(text)

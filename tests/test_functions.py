@@ -66,6 +66,13 @@ def test_cents_take_halves_away_from_zero(check):
     check(numbers.text_cents, {"1.005": 101, "-1.005": -101, "1.0E2": 10000, "free": 0, "NaN": 0, None: 0})
 
 
+def test_huge_amounts_are_summed_exactly_or_not_at_all(spark):
+    amounts = [(1, "1e16"), (1, "0.01"), (2, "1e17"), (2, "-99999999999999999"), (3, "1e17"), (4, "-1e999"), (4, "1")]
+    groups = spark.createDataFrame(amounts, "group int, amount string").groupBy("group")
+    totals = groups.agg(numbers.total_cents(numbers.text_cents(F.col("amount"))))
+    assert dict(totals.collect()) == {1: 10**18 + 1, 2: 100, 3: None, 4: None}
+
+
 def test_numbers_are_written_in_full(check):
     check(lambda given: numbers.zero_padded(given, 3), {7: "007", 12345: "12345", -7: "-07", None: None}, "int")
     written = {120.0: "120.0", 35.5: "35.5", 1e7: "10000000.0", -12345678.25: "-12345678.25", 0.00012: "0.00012"}

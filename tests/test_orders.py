@@ -16,6 +16,7 @@ from tests.support import tuples
 def test_decoding_keeps_every_message_and_gives_fields_as_text(spark):
     decoded = {
         '{"orderTime": "2022-04-05 12:00:00.000"}': (None, None, at(0), "2022-04-05"),
+        '{"orderStatus": 3},null] junk': (None, None, None, None),
         '{ "orderStatus" : 3, "orderMoney": 123.40}': ("123.4", "3", None, None),
         '{"orderMoney": 5.00, "orderStatus": "3", "orderTime": "2022-02-30 1"}': ("5.0", "3", None, "2022-02-30"),
         '{"orderMoney": "5.00", "OrderStatus": 3, "orderTime": ""}': ("5.00", None, None, None),

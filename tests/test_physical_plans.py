@@ -11,7 +11,8 @@ from curbside.plans import orders, ride_analyses, ride_reports, trips
 from curbside.rides.loading import accepted_rides, rejected_lines
 from curbside.rides.shaping import parse_ride_lines
 from curbside.sources.datasets import ORDER_MESSAGES, RIDE_CSV_LINES
-from tests.support import executed_plan, sql_settings
+from curbside.sources.text_files import without_headers
+from tests.support import executed_plan, shuffled_rows, sql_settings
 
 # HotSpot interprets longer methods instead of compiling them.
 JIT_LIMIT_BYTES = 8_000
@@ -70,3 +71,8 @@ def test_a_message_is_parsed_once_at_most(spark, data_dir, step, parses):
 def test_csv_parsing_stays_short_enough_to_be_compiled(spark, data_dir, capsys, step):
     step(parse_ride_lines(RIDE_CSV_LINES.read(spark, data_dir))).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
+
+
+def test_dropping_headers_shuffles_no_lines(spark, data_dir):
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert shuffled_rows(without_headers(RIDE_CSV_LINES.read(spark, data_dir))) == 0

@@ -6,14 +6,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from curbside.operators.frames import local_frame
 from curbside.rides import demand, loading, reports
+from curbside.rides.quality import column_summary
+from curbside.rides.repair import NUMBERED_RIDE_TABLE, repair_report, repair_rides
 from curbside.rides.shaping import current_rides, parse_ride_lines, shape_rides
 from curbside.rides.sql_reports import run_sql_reports
 from curbside.sources.datasets import RIDE_CSV_LINES, RIDE_ORDERS
 from curbside.sources.inference import infer_csv_types
-from curbside.sources.text_files import read_csv, read_csv_lines, write_csv_bundles
+from curbside.sources.text_files import CRLF, read_csv, read_lines, unpack_archive
 from curbside.streaming.runner import StreamSettings, await_stream
-from curbside.table import VersionedTable
+from curbside.table import COMMIT_TIME, VersionedTable
 from tests.samples import RIDE_HEADER, dataset_frame, numbered, ride, ride_line
 from tests.support import sql_settings, tuples
 
@@ -120,10 +123,71 @@ def test_each_refused_line_gets_its_first_reason(spark):
     assert [(row.reason, row.bad_column) for row in parsed.collect()] == list(verdicts.values())
 
 
-def test_bundles_carry_any_line_unchanged(spark, tmp_path):
-    lines = csv_lines(spark, ' "a,\\" ', "", "#x", "line_no,file_name,a", "岚" * 5000, file_name="a, b/ü.csv")
-    write_csv_bundles(lines, ["a"], str(tmp_path))
-    assert tuples(read_csv_lines(spark, str(tmp_path), bundled=True)) == tuples(lines)
+def test_unpacked_files_carry_any_line_unchanged(spark, tmp_path):
+    texts = [' "a,\\" ', "", "#x", "line_no,file_name,a", "岚" * 5000, '"two\nlines"\r']
+    unpack_archive(csv_lines(spark, *texts, file_name="a, b/ü.csv"), str(tmp_path))
+    assert [text for *_, text in sorted(read_lines(spark, str(tmp_path), CRLF).collect())] == texts
+
+
+def test_a_large_file_unpacks_into_parts_with_its_header_in_the_order_of_the_archive(spark, tmp_path):
+    lines = [(-1, "z", "head z"), (0, "z", "0"), (1, "a", "head a"), (2, "a", "2"), (3, "z", "3"), (4, "z", "4")]
+    unpack_archive(local_frame(spark, lines, RIDE_CSV_LINES.schema).repartition(3), str(tmp_path), part_bits=2)
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/part-*"))]
+    assert parts == [["head z"], ["head z", "0"], ["head a", "2"], ["head z", "3"], ["head z", "4"]]
+
+
+def test_a_blank_first_line_is_the_header_and_costs_no_ride(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"\n{ride_line(1)}\n\n{RIDE_HEADER}\n{ride_line(2)}")
+    table = loading.load_csv(spark, str(tmp_path / "in"), "rides", str(tmp_path / "rides"))
+    assert tuples(table.snapshot().select("order_id")) == [(1,), (2,)]
+    assert tuples(table.quarantine("csv_lines").read().select("line_text")) == [(RIDE_HEADER,)]
+
+
+def test_an_inferred_load_takes_names_from_the_earliest_header_and_types_from_all_files(spark, tmp_path, capsys):
+    first, other = "order_id,departure_time,fee,big,note,none,year,month,day", "a,b,c,d,e,f,g,h,i"
+    files = {
+        "a.csv": [first, "01,1970-01-01 00:01:00,1,1,7,,2022,04,05", "", first, "short", ",,2.5,,x,,2022,4,5"],
+        "b.csv": [other, other, '1,1970-01-01 00:01:00,3,2147483648,"a,b",,2022,4,5', "2,,,,,,,,"],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    loading.load_export(export(spark, ride(9)), "rides", str(tmp_path / "rides"))
+    table = loading.load_inferred_csv(spark, str(tmp_path / "in"), "rides", str(tmp_path / "rides"))
+    assert "big: long" in capsys.readouterr().out
+    summary = column_summary(table.snapshot().drop(COMMIT_TIME))
+    assert [row[1:] for row in tuples(summary.where("partitionpath = '2022-4-5'"))] == [
+        ("big", "bigint", 1, 2147483648),
+        ("departure_time", "timestamp", 1, None),
+        ("fee", "double", 1, 3),
+        ("none", "string", 0, None),
+        ("note", "string", 1, None),
+        ("order_id", "int", 1, 1),
+        ("ts", "bigint", 1, 60),
+    ]
+    assert tuples(summary.where("partitionpath IS NULL AND filled > 0")) == [(None, "order_id", "int", 1, 2)]
+    assert tuples(table.quarantine("csv_lines").read().select("reason")) == [("field_count",), ("missing_key",)]
+
+
+def test_a_repair_moves_and_drops_rides_in_one_commit_and_only_once(spark, tmp_path):
+    rides = export(
+        spark,
+        *(ride(0, pre_total_fee=1), ride(0, day=9, pre_total_fee=2), ride(0, day=7, pre_total_fee=3, county="kept")),
+        *(ride(1, day=6, departure_time="soon"), ride(2, year=None, month=None, day=None), ride(3)),
+    )
+    table = loading.load_export(rides, "rides", str(tmp_path), NUMBERED_RIDE_TABLE)
+    before, after = table.version(), repair_rides(table)
+    report = repair_report(table, before, after)
+    assert tuples(report.select("order_id", "partitionpath", "old_partitionpath", "county", "dropped")) == [
+        (0, "2022-4-5", "2022-4-7", "kept", 2),
+        (1, "2022-4-6", "2022-4-6", None, 0),
+        (2, "2022-4-5", None, None, 0),
+        (3, "2022-4-5", "2022-4-5", None, 0),
+    ]
+    assert after.sequence == before.sequence + 1
+    assert table.snapshot(before.instant).count() == 6
+    assert repair_rides(table) == after
 
 
 def test_a_csv_load_breaks_ties_by_file_and_line_and_replaces_the_table(spark, tmp_path):

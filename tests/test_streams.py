@@ -1,5 +1,6 @@
 """Streams through stops, crashes and late messages. The broken messages here are made up for the test."""
 
+import os
 import random
 import signal
 import time
@@ -11,18 +12,18 @@ from pyspark.errors import StreamingQueryException
 
 from curbside.orders import live
 from curbside.orders.loading import ORDER_TABLE, start_ingest
-from curbside.orders.timeouts import OverdueOrders
+from curbside.orders.timeouts import OverdueOrders, thinned_marks
 from curbside.plans import order_streams, orders_sql
 from curbside.sources.datasets import ORDER_MESSAGES, TRIP_CHANGES
 from curbside.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
-from curbside.streaming.monitor import await_and_log, offset_backlog
+from curbside.streaming.monitor import StreamMonitor, await_and_log, offset_backlog
 from curbside.streaming.runner import StreamSettings, await_stream, start_batches, start_parquet
 from curbside.streaming.sinks import start_complete, start_preview, start_upserts, upsert_batch
 from curbside.table import COMMIT_TIME, VersionedTable, maintenance
 from curbside.trips.history import as_snapshot
 from curbside.trips.loading import TRIP_REPLICA
 from tests.samples import at, dataset_frame, messages, order
-from tests.support import assert_matches_sql, run_sql, sort_rows, tuples
+from tests.support import assert_matches_sql, run_sql, shuffled_rows, sort_rows, tuples
 
 
 class Consumer:
@@ -238,7 +239,7 @@ def test_the_dedupe_plan_keeps_one_true_copy_of_each_message(spark, data_root):
     assert [row[:2] for row in kept] == sort_rows({row[:2] for row in copies})
 
 
-def test_the_monitor_accounts_for_every_message_of_each_stream(spark, data_root):
+def test_the_monitor_accounts_for_every_message_until_a_stream_ends(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     waiting = dict.fromkeys(["monitored-ingest", "monitored-totals"], ORDER_MESSAGES.read(spark, data_dir).count())
     batches = tuples(order_streams.order_stream_monitor(spark, data_dir))
@@ -247,7 +248,7 @@ def test_the_monitor_accounts_for_every_message_of_each_stream(spark, data_root)
         assert duration_ms > 0
         assert backlog == waiting[name]
     assert len(batches) > len(waiting)
-    assert not any(waiting.values())
+    assert min(waiting.values()) == 0
     assert not spark.streams.active
 
 
@@ -259,3 +260,44 @@ def test_reports_during_the_ingest_grow_to_the_final_report(spark, data_root):
     assert list(orders) == sorted(set(orders))
     final = served.where(served.table_version == versions[-1]).drop("table_version")
     assert_matches_sql(final, orders_sql.ORDER_DAILY_REVENUE, data_dir)
+
+
+def test_the_monitor_ends_with_the_first_stream(spark, consumer):
+    consumer.deliver(order("a"))
+    standing = StreamSettings("standing", str(consumer.folder / "other"))
+    endless = start_batches(consumer.topic.from_earliest(), lambda rows, _: rows.count(), standing)
+    try:
+        draining = start_batches(consumer.topic.from_earliest(), lambda rows, _: rows.count(), consumer.settings)
+        reports = list(StreamMonitor([*spark.streams.active, draining]).watch())
+        assert ("under-test", 0, 1) in [report[:3] for report in reports]
+        assert endless.isActive
+    finally:
+        endless.stop()
+
+
+def test_a_delivery_with_old_file_dates_is_streamed_too(consumer):
+    ingest = partial(start_ingest, table=consumer.table(ORDER_TABLE))
+    consumer.run(ingest, order("a"))
+    streamed = set((consumer.folder / "topic").rglob("*.parquet"))
+    consumer.deliver(order("b"), order("c"))
+    for path in set((consumer.folder / "topic").rglob("*.parquet")) - streamed:
+        os.utime(path, (0, time.time() - 8 * 86_400))
+    consumer.run(ingest)
+    assert consumer.table(ORDER_TABLE).snapshot().count() == 3
+
+
+def test_a_small_batch_does_not_read_the_marks_of_other_hours(spark, consumer):
+    overdue = OverdueOrders(spark, str(consumer.folder / "overdue"))
+    morning, noon = "20220405090000000000001", "20220405120000000000001"
+    consumer.run(overdue.start, order(morning, -180), order(noon, 0))
+    (unneeded,) = consumer.folder.glob("**/shelf=2022040509/*.parquet")
+    unneeded.write_bytes(b"made unreadable for the test")
+    consumer.run(overdue.start, order(noon, 31, 3))
+    assert tuples(overdue.read()) == [(morning, at(-180), None), (noon, at(0), at(31))]
+
+
+def test_the_marks_of_a_hot_order_are_thinned_before_any_shuffle(spark):
+    time_of = "timestamp_seconds(if(id % 2 = 0, id, id % 4)) AS ts"
+    thinned = thinned_marks(spark.range(0, 50_000, 1, 2).selectExpr("'hot' AS order_id", time_of, "id % 2 = 0 AS opens"))
+    assert shuffled_rows(thinned) == 6
+    assert tuples(thinned.selectExpr("unix_seconds(ts)", "opens")) == [(0, True), (1, False), (3, False)]

@@ -1,6 +1,7 @@
 """Versioned tables, against a dictionary that is given the same commits."""
 
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -23,7 +24,8 @@ from curbside.table import (
     maintenance,
     reads,
 )
-from curbside.table.catalog import publish_view
+from curbside.table.export import PULLED_AT, Export
+from curbside.table.instants import shift_instant
 from tests.support import executed_plan, sort_rows, tuples
 
 SPEC = TableSpec("things", key=("key",), order=("ts",), partition="place")
@@ -131,12 +133,12 @@ def test_partition_texts_come_back_unchanged_also_through_the_catalog(spark, tmp
     table = VersionedTable(spark, tmp_path, SPEC)
     table.upsert(things(spark, *(("a", place, 1, 1) for place in ODD_PLACES)))
     spark.sql("CREATE DATABASE IF NOT EXISTS fleet")
-    publish_view(table, "fleet.things")
+    table.publish_as("fleet.things")
     table.upsert(things(spark, *(("a", place, 1, 2) for place in ODD_PLACES[::2])))
     expected = {("a", place): 2 - index % 2 for index, place in enumerate(ODD_PLACES)}
     assert values(table.snapshot()) == expected
-    assert values(spark.table("fleet.things")) == dict.fromkeys(expected, 1)
-    publish_view(table, "fleet.things")
+    assert values(spark.table("fleet.things")) == expected
+    table.publish_as("fleet.things")
     assert tuples(spark.table("fleet.things")) == tuples(table.snapshot())
 
 
@@ -226,10 +228,11 @@ def test_an_incremental_read_skips_the_oldest_commit_and_unchanged_partitions(sp
 
 
 def test_cleanup_removes_only_unneeded_folders_of_this_run(spark, tmp_path):
-    VersionedTable(spark, tmp_path, SPEC).upsert(things(spark, ("a", "p", 1, 0), ("a", "q", 1, 0)), INSTANTS[0])
-    table = VersionedTable(spark, tmp_path)
+    VersionedTable(spark, tmp_path / "a", SPEC).upsert(things(spark, ("a", "p", 1, 0), ("a", "q", 1, 0)), INSTANTS[0])
+    inherited = shutil.copytree(tmp_path / "a", tmp_path / "b")
     for number in (1, 2):
-        table.upsert(things(spark, ("a", "p", 1, number)), INSTANTS[number])
+        VersionedTable(spark, inherited).upsert(things(spark, ("a", "p", 1, number)), INSTANTS[number])
+    table = VersionedTable(spark, inherited)
     cleanup = maintenance.expire_history(table, keep=1)
     assert [Path(path).exists() for path in cleanup.removed] == [False]
     assert [Path(path).exists() for path in cleanup.unneeded] == [True]
@@ -246,3 +249,59 @@ def test_restored_commits_can_be_made_again(spark, tmp_path):
     table.upsert(things(spark, ("again", "p", 1, 2)), INSTANTS[1])
     assert values(table.snapshot(INSTANTS[1])) == {("k0", "p"): 0, ("again", "p"): 2}
     assert table.timeline.instants() == INSTANTS[:2]
+
+
+@pytest.mark.parametrize("precedence", Precedence)
+def test_deletes_and_old_versions_survive_a_partial_compaction(spark, tmp_path, monkeypatch, precedence):
+    monkeypatch.setattr(maintenance, "COMPACT_FROM_FOLDERS", 2)
+    log = random_log()
+    table = VersionedTable(spark, tmp_path, replace(APPENDING, precedence=precedence))
+    before = table.replay(local_frame(spark, log, LOG_COLUMNS), ["line"])
+    table.publish_as("unmerged_things")
+    assert tuples(spark.newSession().table("unmerged_things")) == expected_rows(log, precedence, INSTANTS[-1])
+
+    monkeypatch.setattr(table.files, "size", lambda folder: 1000 if INSTANTS[0] in folder else 1)
+    maintenance.tidy(table)
+    for place, folders in table.version().folders.items():
+        assert folders[:-1] == before.folders[place][:1]
+    for instant in INSTANTS[-2:]:
+        assert tuples(VersionedTable(spark, tmp_path).snapshot(instant)) == expected_rows(log, precedence, instant)
+    assert tuples(spark.table("unmerged_things")) == expected_rows(log, precedence, INSTANTS[-1])
+
+
+def test_twice_the_batches_rewrite_little_more_than_twice_the_rows():
+    def rewritten(batches: int) -> int:
+        sizes, total = [], 0
+        for _ in range(batches):
+            sizes.append(1)
+            if len(sizes) >= maintenance.COMPACT_FROM_FOLDERS:
+                spared = min(maintenance.folders_to_spare(sizes, maintenance.BUSY_SHARE), len(sizes) - 2)
+                sizes[spared:] = [sum(sizes[spared:])]
+                total += sizes[-1]
+        return total
+
+    assert rewritten(10_000) < 5 * 10_000
+    assert rewritten(80_000) < 2.3**3 * rewritten(10_000)
+
+
+def test_a_pull_looks_back_fifty_commits_and_reads_no_older_partition(spark, tmp_path):
+    instants = [shift_instant(INSTANTS[0], number) for number in range(56)]
+    log = [(instant, "old" if number < 6 else "new", 1, number, instant) for number, instant in enumerate(instants)]
+    VersionedTable(spark, tmp_path, APPENDING).replay(local_frame(spark, log, f"{COLUMNS}, {COMMIT_TIME} string"))
+    table = VersionedTable(spark, tmp_path)
+    assert table.timeline.instants() == instants
+    assert changes.recent_begin(table.snapshot()) == instants[6]
+    pulled = changes.pull_recent(table)
+    assert tuples(pulled) == log[7:]
+    assert all("place=new" in name for name in pulled.inputFiles())
+
+
+def test_an_export_resumes_at_its_last_pull_and_repeats_none(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path / "table", APPENDING)
+    log = [(key, "p", 1, day, INSTANTS[day]) for key, day in [("a", 0), ("b", 0), ("a", 1), ("a", 2), ("c", 3)]]
+    table.replay(local_frame(spark, log, f"{COLUMNS}, {COMMIT_TIME} string"))
+    assert tuples(Export(table, tmp_path / "pulls").read()) == []
+    for up_to in (INSTANTS[0], INSTANTS[0], INSTANTS[2], INSTANTS[1], None, None):
+        Export(table, tmp_path / "pulls").pull(up_to)
+    pulls = tuples(Export(table, tmp_path / "pulls").read().select(PULLED_AT, "key", "value"))
+    assert pulls == [(INSTANTS[0], "a", 0), (INSTANTS[0], "b", 0), (INSTANTS[2], "a", 2), (INSTANTS[3], "c", 3)]

@@ -1,8 +1,10 @@
-"""Commit files, instants and scratch folders. No rows are involved."""
+"""Commit files, instants and scratch folders."""
 
 import random
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql.types import StructType
@@ -70,3 +72,33 @@ def test_default_settings_yield_to_the_owner_and_leave_no_trace(spark):
         with default_settings(spark, {"curbside.test.owned": "ours", "curbside.test.free": "ours"}):
             assert (spark.conf.get("curbside.test.owned"), spark.conf.get("curbside.test.free")) == ("theirs", "ours")
         assert (spark.conf.get("curbside.test.owned"), spark.conf.get("curbside.test.free", None)) == ("theirs", None)
+
+
+def test_a_setting_stays_until_its_last_user_has_left(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    first, second = default_settings(spark, {name: "1m"}), default_settings(spark, {name: "1m"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name, None) == "1m"
+    assert spark.conf.get(name, None) is None
+
+
+def test_an_ordinary_commit_file_does_not_grow_with_untouched_partitions(spark, tmp_path):
+    timeline, versions = Timeline(Folder(spark, tmp_path)), [NOTHING]
+    folders = {f"place-{number}": [f"folder-{number}"] for number in range(1_000)}
+    for number in range(40):
+        folders = {label: own for label, own in folders.items() if label != f"place-{number + 1}"}
+        folders["place-0"] = [*folders["place-0"][: 1 + number % 7], f"change-{number}"]
+        draft = replace(NOTHING, instant=shift_instant(EPOCH, number), folders=folders)
+        versions.append(timeline.publish(draft, versions[-1]))
+    assert sum(path.stat().st_size > 1_000 for path in tmp_path.glob("*.json")) == 2
+    assert Timeline(Folder(spark, tmp_path)).history() == versions[1:]
+
+
+def test_only_a_scratch_table_is_discarded(spark, tmp_path):
+    scratch, kept = workspace.materialize(spark.range(1)), workspace.write_and_read(spark.range(1), str(tmp_path / "a"))
+    paths = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (scratch, kept)]
+    workspace.discard(scratch)
+    workspace.discard(kept)
+    assert [path.exists() for path in paths] == [False, True]

@@ -3,15 +3,18 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbside.sources.datasets import TRIP_CHANGES, TRIP_JSON_LINES
 from curbside.sources.inference import infer_json_schema
 from curbside.table import HistoryUnavailableError, Storage, VersionedTable
+from curbside.table.changes import signed_changes
 from curbside.table.maintenance import compact, restore
 from curbside.trips import loading
-from curbside.trips.totals import DRIVER_TOTALS, refresh_driver_totals
+from curbside.trips.reading import added_values
+from curbside.trips.totals import DRIVER_TOTALS, changed_totals, refresh_driver_totals
 from tests.samples import dataset_frame, numbered
-from tests.support import tuples
+from tests.support import shuffled_rows, sql_settings, tuples
 
 
 def json_lines(spark, *texts):
@@ -107,3 +110,65 @@ def test_deleting_the_first_trips_spares_the_same_uuid_elsewhere(spark, tmp_path
     loading.import_live_trips(table, dataset_frame(spark, TRIP_CHANGES, numbered(log, "change_id")))
     assert tuples(loading.delete_first_trips(spark, "trips", table.path)) == [("a", None, 3, 1), ("a", "p", 3, 1)]
     assert tuples(loading.delete_first_trips(spark, "trips", table.path)) == [("a", "q", 1, 0)]
+
+
+def test_a_text_cannot_pass_for_an_object_by_closing_brackets(spark):
+    lines = json_lines(spark, '{"uuid":"a"},null] junk', '{"uuid":"a"},{"uuid":"b"}]', '{"uuid":"a"}]', '{"uuid":"a"},{}')
+    assert {row.reason for row in loading.parse_trip_lines(lines).collect()} == {"not_an_object"}
+    assert tuples(infer_json_schema(lines)) == []
+
+
+def test_a_repeated_name_counts_once_and_voids_no_object(spark):
+    lines = json_lines(spark, '{"a":1,"x":{"k":1,"k":2},"z":2}', '{"a":"one","a":2}')
+    assert tuples(infer_json_schema(lines)) == [("a", "bigint", 2, 2), ("x", "struct", 1, 1), ("z", "bigint", 1, 1)]
+
+
+@pytest.mark.parametrize("storage", Storage)
+def test_new_fields_become_typed_columns_that_are_null_in_older_rows(spark, tmp_path, storage):
+    table = VersionedTable(spark, tmp_path, replace(loading.TRIP_TABLE, storage=storage))
+    old = {"commit_time": "20220401000000000", "operation": "upsert", "uuid": "old"}
+    before = loading.apply_commits(table, dataset_frame(spark, TRIP_CHANGES, [old]))
+    delivery = json_lines(
+        spark,
+        '{"uuid":"a","tip":2,"Fare":true,"car":{"z":1,"gone":null,"a":{"b":[1,"s"]}},"any":{"y":null,"x":"\\"s"}}',
+        '{"uuid":"b","tip":2.5,"car":{"z":"one"},"any":"3","tags":["x",null],"a.b":{},"line_no":7,"never":null}',
+        '{"refused":1}',
+    )
+    loading.load_evolving_json(table, delivery)
+    after = loading.load_evolving_json(table, json_lines(spark, '{"uuid":"c","tip":"none","Fare":false,"seats":4}'))
+
+    table = VersionedTable(spark, tmp_path)
+    assert tuples(table.snapshot().select("uuid", F.inline_outer(added_values(loading.added_columns(after.schema))))) == [
+        ("a", "Fare", "boolean", "true"),
+        ("a", "any", "string", '{"x":"\\"s"}'),
+        ("a", "car", "struct", '{"a":{"b":[1,"s"]},"z":1}'),
+        ("a", "tip", "double", "2.0"),
+        ("b", "a.b", "struct", "{}"),
+        ("b", "any", "string", "3"),
+        ("b", "car", "struct", '{"z":"one"}'),
+        ("b", "line_no", "bigint", "7"),
+        ("b", "tags", "array", '["x",null]'),
+        ("b", "tip", "double", "2.5"),
+        ("c", "Fare", "boolean", "false"),
+        ("c", "seats", "bigint", "4"),
+        ("old", None, None, None),
+    ]
+    types = dict(table.snapshot().dtypes)
+    assert [types[name] for name in ("fare", "tip", "tags", "never")] == ["double", "double", "array<string>", "string"]
+    assert "refused" not in types
+    assert "tip" not in table.snapshot(before.instant).columns
+
+
+def test_a_small_commit_shuffles_no_stored_trips_and_no_unchanged_drivers(spark, tmp_path):
+    def upserts(instant: str, count: int):
+        rows = [{"commit_time": instant, "operation": "upsert", "uuid": f"t{n}", "driver": f"d{n}"} for n in range(count)]
+        return dataset_frame(spark, TRIP_CHANGES, rows)
+
+    trips = VersionedTable(spark, tmp_path / "trips", replace(loading.TRIP_TABLE, storage=Storage.MERGE_ON_READ))
+    totals = VersionedTable(spark, tmp_path / "totals", DRIVER_TOTALS)
+    bulk = loading.apply_commits(trips, upserts("20220401000000000", 2_000))
+    refresh_driver_totals(trips, totals)
+    moves = signed_changes(trips, bulk.instant, [loading.apply_commits(trips, upserts("20220402000000000", 2))])
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(moves) == 4
+        assert shuffled_rows(changed_totals(moves, totals)) <= 6
