@@ -32,7 +32,9 @@ class Chains:
         forward, backward, _, _ = self._messages(scores, transitions)
         return _normalized(forward * backward).take(self._places, axis=0)
 
-    def gradients(self, scores: np.ndarray, transitions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gradients(
+        self, scores: np.ndarray, transitions: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Return the gradients of the labels' negative log-likelihood for ``scores`` and for ``transitions``."""
         forward, backward, emitted, moves = self._messages(scores, transitions)
         by_score = _normalized(forward * backward).take(self._places, axis=0)

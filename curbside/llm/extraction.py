@@ -47,7 +47,7 @@ def _extract(html: str) -> str:
     elements, blocks = parse_page(html)
     if not blocks:
         return ""
-    scores = _container_scores(blocks)
+    scores = _container_scores(elements, blocks)
     best = max(scores, key=lambda element: (scores[element], -element.number))
     if best.link_density > MAX_LINK_DENSITY and not best.marks_article:
         return ""
@@ -60,14 +60,17 @@ def _extract(html: str) -> str:
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _container_scores(blocks: list[Block]) -> dict[Element, float]:
+def _container_scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+    containers: dict[Element, Element] = {}
+    for element in elements:
+        is_container = element.tag not in _PARAGRAPHS and element.tag not in _GROUPS
+        containers[element] = element if is_container else containers[element.parent]
+
     points: Counter[Element] = Counter()
     for block in blocks:
         commas = block.text.count(",") + block.text.count("，") + block.text.count("、")
         earned = (min(len(block.text) / 25, 1) + commas + min(len(block.text) / 100, 3)) * (1 - block.link_density)
-        container = block.element.parent if block.element.tag in _CELLS else block.element
-        while container.tag in _PARAGRAPHS or container.tag in _GROUPS:
-            container = container.parent
+        container = containers[block.element.parent if block.element.tag in _CELLS else block.element]
         for share in ANCESTOR_SHARES:
             points[container] += earned * share
             if (container := container.parent) is None:
@@ -99,8 +102,10 @@ def _fitting_siblings(top: Element, scores: dict[Element, float], best_score: fl
         if sibling.tag in _PARAGRAPHS or sibling.tag in _GROUPS:
             leads_in = sibling.tag in HEADINGS and sibling.number < top.number
             return sibling.link_density < 0.25 and (leads_in or sibling.length >= _PROSE_LENGTH)
-        alike = sibling.tag == top.tag and sibling.names == top.names and (top.names or top.tag == "section")
-        if alike and not top.is_landmark:
+        are_paragraphs = top.tag == "div" and not top.children and not sibling.children
+        is_series = top.classes or top.tag == "section" or are_paragraphs
+        alike = (sibling.tag, sibling.classes, sibling.names) == (top.tag, top.classes, top.names)
+        if is_series and alike and not top.is_landmark:
             return not _is_menu(sibling)
         return max(scores.get(inner, 0.0) for inner in sibling.unwrapped()) >= max(10.0, SIBLING_SHARE * best_score)
 

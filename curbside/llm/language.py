@@ -184,7 +184,8 @@ def _train(model: LanguageModel, examples: list[list[str]]) -> None:
         labels = random.integers(len(examples), size=passages_per_mix.sum())
         words = Words([_passage(examples[label], random) for label in labels])
         features, chains = _Features(words, model), Chains(sum_runs(words.counts, passages_per_mix))
-        by_score, by_transition = chains.gradients(features.scores(), model.transitions, np.repeat(labels, words.counts))
+        word_labels = np.repeat(labels, words.counts)
+        by_score, by_transition = chains.gradients(features.scores(), model.transitions, word_labels)
         slots, by_spelling, by_listing = features.gradients(by_score)
         updates = ((slots, by_spelling, 0.08), (..., by_listing, 0.08), (..., by_transition, 0.4))
         for table, square, (rows, gradient, rate) in zip(tables, squares, updates, strict=True):

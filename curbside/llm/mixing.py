@@ -31,7 +31,8 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Weigher:
     entries = [(source, float(weight)) for source, weight in weights.items()]
 
     def weigh(sources: DataFrame) -> DataFrame:
-        return lookup(sources, local_frame(sources.sparkSession, entries, "source string, weight double"), ["source"], "left")
+        named = local_frame(sources.sparkSession, entries, "source string, weight double")
+        return lookup(sources, named, ["source"], "left")
 
     return weigh
 

@@ -3,7 +3,7 @@
 A document is cut only if it exceeds the longest sequence (Ding et al., "Fewer Truncations Improve Language Modeling",
 2024). Pieces go, longest first, into the open sequence of any length that they fill best. Where none has room, the
 least costly length is opened, and in the end each sequence shrinks to the cheapest length that holds its contents
-(after Crainic et al., "Efficient lower bounds and heuristics for the variable cost and size bin packing problem", 2011).
+(Crainic et al., "Efficient lower bounds and heuristics for the variable cost and size bin packing problem", 2011).
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ GROUP_PIECES = 10_000
 """So many pieces are packed together. A group wastes at most a sequence or two out of thousands."""
 
 
-def sequence_costs(lengths: Sequence[int], overhead: float = 64.0, attention_span: float = 65_536.0) -> dict[int, float]:
+def sequence_costs(
+    lengths: Sequence[int], overhead: float = 64.0, attention_span: float = 65_536.0
+) -> dict[int, float]:
     """Price each length in token-equivalents: a fixed ``overhead``, the tokens, and attention between them.
 
     ``attention_span`` is the length at which attention costs as much as the rest of the model.
@@ -91,7 +93,9 @@ def pack_documents(
     return ranked.withColumn("group", F.col("rank") % groups).groupBy("group").applyInArrow(pack_group, schema)
 
 
-def build_sequences(plan: DataFrame, documents: DataFrame, tokens: Column | str, padding: int, key: str = "doc_id") -> DataFrame:
+def build_sequences(
+    plan: DataFrame, documents: DataFrame, tokens: Column | str, padding: int, key: str = "doc_id"
+) -> DataFrame:
     """Fill the planned sequences with token ids. Rows with the same id must be copies of one document.
 
     Returns:

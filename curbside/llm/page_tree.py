@@ -44,17 +44,24 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 _LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
+# Python refuses numbers of thousands of digits. Eight without the leading zeros decode to the same character.
+_OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
-    """A block element. Its lengths count the characters of all paragraphs below it, furniture left out."""
+    """A block element, with its ``classes`` as written and the words of those and of its id as ``names``.
+
+    Its lengths count the characters of all paragraphs below it, furniture left out.
+    """
 
     tag: str
     number: int
     parent: Element | None
+    classes: str = ""
     names: frozenset[str] = frozenset()
     is_suspect: bool = False
     children: list[Element] = field(default_factory=list)
@@ -93,7 +100,7 @@ class Element:
 
 @dataclass(frozen=True)
 class Block:
-    """A paragraph: the text between two block boundaries, with single spaces."""
+    """A paragraph: the text between two block boundaries or double line breaks, with single spaces."""
 
     element: Element
     text: str
@@ -112,7 +119,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     id of furniture, unless they wrap the page's ``main`` element or headline, as whole-page forms and layouts do.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     elements = builder.elements
 
@@ -156,6 +163,7 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._link_length = 0
         self._in_link = False
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -163,7 +171,10 @@ class _TreeBuilder(HTMLParser):
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(self._current.tag)
         if tag == "br":
+            if self._after_break:
+                self._end_block()
             self._pieces.append(" ")
+            self._after_break = True
         if tag in _VOID or tag in _FRAME:
             return
 
@@ -172,8 +183,8 @@ class _TreeBuilder(HTMLParser):
         suspect = tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
         muted = tag in _FURNITURE_TAGS or _is_hidden(attributes) or (suspect and tag not in _BLOCKS)
         if tag in _BLOCKS:
-            kind = "main" if attributes.get("role") == "main" else tag
-            self._current = Element(kind, len(self.elements), self._current, names, suspect)
+            kind, classes = "main" if attributes.get("role") == "main" else tag, attributes.get("class", "")
+            self._current = Element(kind, len(self.elements), self._current, classes, names, suspect)
             self._current.parent.children.append(self._current)
             self.elements.append(self._current)
         if tag == "a":
@@ -198,6 +209,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._muted:
             self._pieces.append(data)
+            self._after_break &= data.isspace()
             if self._in_link:
                 self._link_length += len(" ".join(data.split()))
 

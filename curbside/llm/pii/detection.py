@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from curbside.llm.columns import as_column
 from curbside.llm.pii.patterns import KINDS, Span, is_plausible, match_patterns
 from curbside.llm.pii.tagger import SpanTagger
 from curbside.llm.texts import decoded, map_texts
@@ -54,7 +55,7 @@ def redact(text: Column | str, tagger: SpanTagger) -> Column:
         return [_masked(text, own) if own else None for text, own in zip(texts, spans, strict=True)]
 
     # Only the texts that change travel back from Python.
-    return F.coalesce(map_texts(text, mask_all, "string", _CHUNK_BYTES), text)
+    return F.coalesce(map_texts(text, mask_all, "string", _CHUNK_BYTES), as_column(text).cast("string"))
 
 
 def _findings(texts: list[str], tagger: SpanTagger) -> list[tuple[set[Span], set[Span]]]:

@@ -133,7 +133,7 @@ class _Windows:
         return self._in_place_of(*self._any_word(), spelling, [0] * len(spelling))
 
     def _any_word(self) -> tuple[_Example, int, int]:
-        """Pick a word, or the spans that it is part of. New surroundings keep the tagger from learning old ones by heart."""
+        """Pick a word, or the spans that it is part of. New surroundings cannot be learned by heart."""
         text, spans = example = self._random.choice(self._examples)
         place = self._random.randrange(len(text))
         start, end = text.rfind(" ", 0, place) + 1, text.find(" ", place) % (len(text) + 1)
@@ -142,7 +142,9 @@ class _Windows:
                 start, end = min(start, first), max(end, last)
         return example, start, end
 
-    def _in_place_of(self, example: _Example, start: int, end: int, spelling: str, tags: list[int]) -> tuple[str, list[int]]:
+    def _in_place_of(
+        self, example: _Example, start: int, end: int, spelling: str, tags: list[int]
+    ) -> tuple[str, list[int]]:
         mark = self._random.choice(("", "", "", ".", ",", self._random.choice("!#$%&*;?") * self._random.randint(1, 3)))
         lead = self._random.randint(0, max(_WINDOW - len(spelling), 0))
         before, after = _cut(example, start - lead, start), _cut(example, end, end + _WINDOW)

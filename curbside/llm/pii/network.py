@@ -92,7 +92,12 @@ def _steps(layer: np.ndarray, embedded: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def _unroll(
-    layer: np.ndarray, embedded: np.ndarray, by_hidden: np.ndarray, hidden: np.ndarray, cell: np.ndarray, gates: np.ndarray
+    layer: np.ndarray,
+    embedded: np.ndarray,
+    by_hidden: np.ndarray,
+    hidden: np.ndarray,
+    cell: np.ndarray,
+    gates: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Backpropagate through time. Returns the gradients of the layer and of its embedded input."""
     squashed = np.tanh(cell)

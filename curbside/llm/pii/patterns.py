@@ -32,7 +32,7 @@ _OUTLINES = (
 
 
 def match_patterns(text: str) -> list[Span]:
-    """Find, for each kind on its own, the leftmost matches that do not overlap. Those that fail the checks are dropped."""
+    """Find the leftmost matches of each kind that do not overlap, and drop those that fail the checks."""
     spans = []
     for clue in _CLUE.finditer(text):
         line_start = text.rfind("\n", 0, clue.start()) + 1

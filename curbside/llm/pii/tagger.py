@@ -7,6 +7,7 @@ The model follows Lample et al., "Neural Architectures for Named Entity Recognit
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,7 +66,7 @@ class SpanTagger:
                 spans[text].append((int(start - origins[text]), int(kind), int(end - origins[text])))
         return spans
 
-    def _scores(self, windows: np.ndarray):
+    def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         """Yield the scores of the windows' cores, a bounded number of windows at a time."""
         for batch in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
             yield tag_scores(self.weights, batch.T)[CONTEXT:-CONTEXT]
@@ -103,7 +104,7 @@ def _symbol(character: str) -> int:
     return 1 if character in string.digits else _ALPHABET.get(character.lower(), 2 if character.isalpha() else 3)
 
 
-def _spans(places: np.ndarray, tags: np.ndarray) -> zip:
+def _spans(places: np.ndarray, tags: np.ndarray) -> Iterator[Span]:
     places, tags = places[tags > 0], tags[tags > 0]
     kinds, later = np.divmod(tags - 1, 2)
     opens = (later == 0) | (np.diff(places, prepend=-2) > 1) | (np.diff(kinds, prepend=-1) != 0)

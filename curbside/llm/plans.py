@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import corpus
 from curbside.llm.extraction import main_text
+from curbside.llm.fingerprints import quartile_digest
 from curbside.llm.language import fit_languages
 from curbside.llm.mixing import Recipe, cycled_weights, plan_mix
 from curbside.llm.neighbours import nearest_neighbours
@@ -23,6 +24,11 @@ TRAINING_MIX = Recipe(cycled_weights((5, 2, 1)), budget=1.5, max_epochs=2)
 """One and a half times the corpus, in words, with no source taken more than twice."""
 
 
+def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its quartile digest, to compare it with other versions later."""
+    return corpus.documents(spark, data_dir).select("doc_id", quartile_digest("text").alias("digest"))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's shard and slot, with its size and checksum, and its shard once one more is added.
 

@@ -175,7 +175,8 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
         forest = Forest(members.view(np.uint64), sizes, _flattened(batch["parents"])[0], _flattened(batch["edges"])[0])
         values, numbers = np.unique(np.concatenate([probes, members]), return_inverse=True)
         roots = np.arange(len(values))
-        for probe, node in forest.search(probes.view(np.uint64), np.repeat(np.arange(len(sizes)), probe_counts), radius):
+        trees = np.repeat(np.arange(len(sizes)), probe_counts)
+        for probe, node in forest.search(probes.view(np.uint64), trees, radius):
             _unite(roots, numbers[probe], numbers[len(probes) + node])
         linked = np.flatnonzero(roots != np.arange(len(values)))
         yield pa.record_batch({"a": values[_find(roots, linked)], "b": values[linked]})

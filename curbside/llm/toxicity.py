@@ -76,7 +76,8 @@ class ToxicityModel:
         firsts = np.cumsum(sentences.counts) - sentences.counts
         for text in np.flatnonzero((scores >= threshold) & (sentences.counts > 0)):
             own = sentence_scores[firsts[text] : firsts[text] + sentences.counts[text]]
-            for at in firsts[text] + (np.flatnonzero(own >= threshold) if own.max() >= threshold else own.argmax()[None]):
+            offending = np.flatnonzero(own >= threshold) if own.max() >= threshold else own.argmax(keepdims=True)
+            for at in firsts[text] + offending:
                 results[text][1].append((sentences.starts[at], sentences.ends[at], sentence_scores[at]))
         return results
 

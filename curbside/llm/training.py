@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import local_frame
@@ -20,7 +20,7 @@ def sample_texts(offers: DataFrame, texts: DataFrame, max_texts: int, max_bytes:
         offers: ``text_hash`` (the ``xxhash64`` of a text), its ``size`` in bytes and its ``label``. Rows with a null
             label or an empty or null text are left out.
         texts: The rows to fetch from, with a ``text`` column and no ``text_hash``, ``label`` or ``weight``.
-        max_texts: The most texts in the sample, though every label gets at least one.
+        max_texts: The most texts in the sample. There must not be more labels than this.
         max_bytes: The most bytes in the sample, exceeded by at most one text per label.
 
     Returns:
@@ -38,7 +38,8 @@ def sample_texts(offers: DataFrame, texts: DataFrame, max_texts: int, max_bytes:
     # Each label is thinned to about twice its quota, so the number of hashes collected does not grow with the input.
     label_type = offers.schema["label"].dataType.simpleString()
     offered = local_frame(offers.sparkSession, counts.items(), f"label {label_type}, offered long")
-    thinned = offers.join(F.broadcast(offered), "label").where(among_lowest(F.col("text_hash"), quota, F.col("offered")))
+    is_candidate = among_lowest(F.col("text_hash"), quota, F.col("offered"))
+    thinned = offers.join(F.broadcast(offered), "label").where(is_candidate)
     chosen = []
     for label, own in thinned.toArrow().to_pandas().sort_values("text_hash").groupby("label"):
         hashes = own["text_hash"][own["size"].cumsum() - own["size"] < max_bytes / shares].head(quota)

@@ -35,4 +35,6 @@ def applied(spark, function, texts) -> list:
 def prose(dice: random.Random, words: int, syllables: str = "ba ko ri tu me sa lo ni") -> str:
     """Invent sentences from syllables."""
     parts = syllables.split()
-    return " ".join("".join(dice.choices(parts, k=dice.randint(1, 3))) + "." * (dice.random() < 0.12) for _ in range(words))
+    return " ".join(
+        "".join(dice.choices(parts, k=dice.randint(1, 3))) + "." * (dice.random() < 0.12) for _ in range(words)
+    )

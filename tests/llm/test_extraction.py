@@ -5,11 +5,11 @@ import pytest
 from curbside.llm.extraction import main_text
 from tests.llm.support import applied
 
-ONE = "The ferry left at dawn, as it always did, and the harbour was quiet again until the gulls came back for breakfast."
+ONE = "The ferry left at dawn, as it always did, and the harbour was quiet again until the gulls came back."
 TWO = "By noon the wind had turned, the nets were dry, and nobody on the pier could remember who had won the argument."
 TALK = "Well, I was there, and honestly, truly, it was not like that at all, whatever they say, so there. " * 4
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
-LINKS = "".join(f'<li><a href="/{number}">Another story, with a long, long title, number {number}</a>' for number in range(9))
+LINKS = "".join(f'<li><a href="/{n}">A story, with a long, long title, number {n}</a>' for n in range(9))
 
 PAGES = {
     "furniture by tag": (
@@ -23,11 +23,19 @@ PAGES = {
         f'<p hidden>{TALK}</p></div><section id="comments"><article><p>{TALK}<p>{TALK}</article></section>',
         [ONE, TWO],
     ),
-    "no names at all": (f"<div><ul>{LINKS}</ul></div><div>{BODY}<p>End.</p></div><div>© 2022</div>", [ONE, TWO, "End."]),
+    "no names at all": (
+        f"<div><ul>{LINKS}</ul></div><div>{BODY}<p>End.</p></div><div>© 2022</div>", [ONE, TWO, "End."]
+    ),
     "an article in siblings": (
         f'<div><h2>Ferry</h2><div class="x">{BODY}</div><div><ul>{LINKS}</ul></div><div class="x"><p>End.</div></div>',
         ["Ferry", ONE, TWO, "End."],
     ),
+    "meaningless names": (
+        f'<div class="c1"><p>We use cookies.</div><div class="c2">{BODY}</div><div class="c3"><p>Nice, thanks.</div>',
+        [ONE, TWO],
+    ),
+    "divisions as paragraphs": (f"<div><div>{ONE}</div><div>End.</div></div><div>© 2022</div>", [ONE, "End."]),
+    "double line breaks": (f"<div>{ONE}<br>\n<br/>{TWO}</div>", [ONE, TWO]),
     "sections, lists and quotations": (
         f"<article><section><h2>A</h2>{BODY}</section><section><ul><li>b<li>c</ul><blockquote>d</blockquote></section>"
         f"<ul>{LINKS}</ul></article>",
@@ -39,12 +47,15 @@ PAGES = {
     ),
     "a form around the whole page": (f"<form><h1>Ferry</h1>{BODY}<button>Go</button></form>", ["Ferry", ONE, TWO]),
     "inline markup and references": (
-        "<article><p><b>Fish &amp;\n\t chi</b>ps<br>&#233;&lt;p&gt; <!-- no --><a href=x>on</a> the quay<p><i>open</article>",
+        "<article><p><b>Fish &amp;\n\t chi</b>ps<br>&#233;&lt;p&gt; <!-- no -->"
+        "<a href=x>on</a> the quay<p><i>open</article>",
         ["Fish & chips é<p> on the quay", "open"],
     ),
     "broken markup": (f"</div></p><![odd[ x ]]><div>{BODY}</span></body><p", [ONE, TWO]),
     "the first of equals": ("<section><div><p>a</div>b</section><center><div><p>c</div>d</center>", ["a", "b"]),
     "very deep": ("<div>" * 20_000 + ONE, [ONE]),
+    "very deep lists": ("<ul><li>x" * 20_000, ["x"] * 20_000),
+    "very long references": (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"]),
     "very long": (f"<article>{BODY * 10_000}</article>", [ONE, TWO] * 10_000),
     "plain text": ("just words", ["just words"]),
     "only a menu": (f"<ul>{LINKS}</ul>", []),

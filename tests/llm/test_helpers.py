@@ -47,7 +47,9 @@ def test_prefix_sums_cross_blocks_with_null_groups_and_ties(spark, dice):
 
 
 def test_a_sample_keeps_its_bounds_and_gives_rare_labels_their_share(spark):
-    rows = spark.range(3_000).selectExpr("lpad(id % 1000, 10, '0') AS text", "if(id % 1000 < 5, 'rare', 'usual') AS label")
+    rows = spark.range(3_000).selectExpr(
+        "lpad(id % 1000, 10, '0') AS text", "if(id % 1000 < 5, 'rare', 'usual') AS label"
+    )
 
     def drawn(max_texts: int, max_bytes: int) -> list[tuple]:
         sample = sample_texts(offers_of(rows), rows.select("text"), max_texts, max_bytes)

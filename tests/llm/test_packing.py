@@ -58,18 +58,24 @@ def test_texts_come_back_from_their_sequences(spark, dice):
     texts = [*ODD_TEXTS, *(prose(dice, words) for words in (5, 50, 500))]
     rows, words = documents(spark, texts), list(VOCABULARY.ranks)
     plan = pack_documents(rows, VOCABULARY.count("text"), sequence_costs([256, 1024])).cache()
-    built = {row.sequence_id: row for row in build_sequences(plan, rows, VOCABULARY.encode("text"), padding=-1).collect()}
+    built = {
+        row.sequence_id: row for row in build_sequences(plan, rows, VOCABULARY.encode("text"), padding=-1).collect()
+    }
     restored = defaultdict(list)
     for key, _, length, sequence, offset, capacity in tuples(plan):
         restored[key] += built[sequence].tokens[offset : offset + length]
         assert built[sequence].tokens.count(-1) == capacity - sum(built[sequence].lengths)
     plan.unpersist()
     assert [ids.pop() for ids in restored.values()] == [VOCABULARY.end_of_text] * len(texts)
-    assert [b"".join(words[token] for token in ids).decode() for ids in restored.values()] == [text or "" for text in texts]
+    assert [b"".join(words[token] for token in ids).decode() for ids in restored.values()] == [
+        text or "" for text in texts
+    ]
 
 
 def test_encoding_a_long_text_in_stretches_changes_no_token(spark):
     phrase = "ba   ko\n\n ba!"
     repeats = 3 * tokens.MAX_RUN // len(phrase)
-    once, long = applied(spark, lambda text: F.array_remove(VOCABULARY.encode(text), VOCABULARY.end_of_text), [phrase, phrase * repeats])
+    once, long = applied(
+        spark, lambda text: F.array_remove(VOCABULARY.encode(text), VOCABULARY.end_of_text), [phrase, phrase * repeats]
+    )
     assert long == once * repeats

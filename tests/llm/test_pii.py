@@ -15,7 +15,9 @@ from curbside.llm.pii.tagger import CONTEXT, CORE, SYMBOLS, TAGS, encode
 from curbside.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, applied, documents, prose, with_clashing_columns
 
-PLAIN = {"email": "ann.lee7@mail.example.org", "ip": "192.0.2.17", "card": "4111111111111111", "phone": "+1 (202) 555-0143"}
+PLAIN = {
+    "email": "ann.lee7@mail.example.org", "ip": "192.0.2.17", "card": "4111111111111111", "phone": "+1 (202) 555-0143"
+}
 DISGUISED = [
     ("email", "bako [at] example [dot] org"),
     ("email", "josé.bako@example.org"),
@@ -38,7 +40,9 @@ def plain_spans(text: str) -> list[tuple]:
         (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    found = [(kind, match, holds) for kind, (pattern, holds) in enumerate(rules) for match in re.finditer(pattern, text)]
+    found = [
+        (kind, match, holds) for kind, (pattern, holds) in enumerate(rules) for match in re.finditer(pattern, text)
+    ]
     return sorted((match.start(), kind, match.end()) for kind, match, holds in found if holds(match[0]))
 
 
@@ -75,7 +79,9 @@ def test_gradients_agree_with_finite_differences():
 @pytest.mark.parametrize("share_outside", [0.3, 0.6, 0.8])
 def test_the_pruned_search_finds_the_best_path_through_the_whole_text(dice, share_outside):
     generator, text = np.random.default_rng(2), prose(dice, 150, "ba 12 @ x ( zu")
-    weights = network.initial_weights(SYMBOLS, TAGS, generator) | {"transitions": generator.normal(0, 0.05, (TAGS, TAGS))}
+    weights = network.initial_weights(SYMBOLS, TAGS, generator) | {
+        "transitions": generator.normal(0, 0.05, (TAGS, TAGS))
+    }
     padded = encode(" " * CONTEXT + text + " " * (CORE + CONTEXT))
     windows = [padded[start : start + CORE + 2 * CONTEXT, None] for start in range(0, len(text), CORE)]
     scores = np.concatenate([network.tag_scores(weights, window)[CONTEXT:-CONTEXT, :, 0] for window in windows])
@@ -111,13 +117,17 @@ def test_a_span_is_whole_wherever_the_windows_are_cut(tagger, dice):
 def test_masking_leaves_all_other_text_alone(spark, tagger, dice):
     long = prose(dice, 60_000)
     clean = [*ODD_TEXTS, long, "On 2022-04-05 11:13:56 ba 4111111111111112 ko 1,234,567,890 at 999.1.1.1"]
-    masked = {f"{long} {PLAIN['ip']}": f"{long} [IP]", "ba +4111 1111 1117 ko (202) 555-0143.": "ba [PHONE] ko [PHONE]."}
+    masked = {
+        f"{long} {PLAIN['ip']}": f"{long} [IP]", "ba +4111 1111 1117 ko (202) 555-0143.": "ba [PHONE] ko [PHONE]."
+    }
     assert applied(spark, lambda text: redact(text, tagger), [*clean, *masked]) == [*clean, *masked.values()]
 
 
 def test_a_tagger_learns_from_given_spans(spark, dice):
     rows = [(f"ba #{n}# {prose(dice, 9)}", [("phone", 3, 14), ("other", 0, 1), None]) for n in range(10**8, 10**8 + 20)]
-    labelled = local_frame(spark, [*rows, (None, None)], "text string, spans array<struct<kind string, start int, end int>>")
+    labelled = local_frame(
+        spark, [*rows, (None, None)], "text string, spans array<struct<kind string, start int, end int>>"
+    )
     tagger = fit_tagger(with_clashing_columns(labelled), steps=100)
     assert applied(spark, lambda text: redact(text, tagger), ["ko #202555014# tu"]) == ["ko [PHONE] tu"]
 

@@ -17,7 +17,9 @@ LABEL = "doc_id long, quality int, toxic int"
 def test_the_decisions_of_each_stage_reach_the_next(spark, tmp_path, dice):
     texts = {key: prose(dice, 60) + " snurf" * (key % 6 == 5) for key in range(120)}
     texts |= {200: texts[0].upper(), 201: f"Mail ann@example.org {prose(dice, 20_000)}", 202: None, 203: "", None: "ba"}
-    rows = [(key, text, None, [None, "a", "b"][(key or 0) % 3], text and len(text) or None) for key, text in texts.items()]
+    rows = [
+        (key, text, None, [None, "a", "b"][(key or 0) % 3], text and len(text) or None) for key, text in texts.items()
+    ]
     ratings = [(key, None, int(key % 6 == 5)) for key in range(100)]
     local_frame(spark, ratings, LABEL).write.parquet(str(tmp_path / "labels.parquet"))
     docs = first = with_clashing_columns(local_frame(spark, [*rows, rows[1]], COLUMNS))

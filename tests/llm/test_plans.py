@@ -45,7 +45,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, da
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
-    predicted = plans.document_languages(spark, data_dir).where("held_out").toPandas().merge(table(data_dir, "documents"))
+    predicted = plans.document_languages(spark, data_dir).where("held_out").toPandas()
+    predicted = predicted.merge(table(data_dir, "documents"))
     assert (predicted.lang == predicted.lang_pred).mean() > 0.98
 
 
@@ -69,7 +70,8 @@ def test_nine_in_ten_true_neighbours_are_found(spark, data_dir):
     embeddings = table(data_dir, "embeddings").set_index("vec_id").embedding
     vectors = np.stack(embeddings).astype(float)
     scores = pd.DataFrame(vectors @ vectors.T, embeddings.index, embeddings.index)
-    truth = {(key, other) for key in scores.index[scores.index % 20 == 0] for other in scores[key].drop(key).nlargest(20).index}
+    queries = scores.index[scores.index % 20 == 0]
+    truth = {(key, other) for key in queries for other in scores[key].drop(key).nlargest(20).index}
     found = set(tuples(plans.embedding_neighbours(spark, data_dir).select("query_id", "vec_id")))
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 

@@ -18,11 +18,14 @@ UNEVEN = ShardTree([Shard(7, "a", "x", 1), Shard(3, "a", "x", 3), Shard(5, "a",
 
 
 def plain_shard(tree: ShardTree, key: int) -> int:
-    paths, chosen = {(shard.region, shard.rack, shard.number): shard.weight for shard in tree.shards if shard.weight}, ()
+    paths = {(shard.region, shard.rack, shard.number): shard.weight for shard in tree.shards if shard.weight}
+    chosen = ()
 
     def straw(node: tuple) -> float:
         bits = xxhash.xxh64_intdigest(json.dumps(node).encode(), xxhash.xxh64_intdigest(str(key).encode(), 42))
-        return -math.log(((bits >> 12) + 0.5) / 2**52) / sum(w for path, w in paths.items() if path[: len(node)] == node)
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / sum(
+            w for path, w in paths.items() if path[: len(node)] == node
+        )
 
     for depth in range(3):
         chosen = min({path[: depth + 1] for path in paths if path[:depth] == chosen}, key=straw)
@@ -60,7 +63,9 @@ def test_slots_have_no_gaps_with_null_and_repeated_keys(spark):
     rows = local_frame(spark, [(key, None) for key in [None, None, *[5] * 40, *range(60)]], DOCUMENT)
     placed = assign_slots(with_clashing_columns(rows).selectExpr("*", "'old' AS slot"), ShardTree.regular(8))
     slots = tuples(placed.select("shard", "slot"))
-    assert slots == [(shard, slot) for shard, count in Counter(row[0] for row in slots).items() for slot in range(count)]
+    assert slots == [
+        (shard, slot) for shard, count in Counter(row[0] for row in slots).items() for slot in range(count)
+    ]
     assert len(slots) == 102
     assert tuples(placed.select("_position", "`a.b`").distinct()) == [("_position", "a.b")]
     assert "Python" not in executed_plan(placed)

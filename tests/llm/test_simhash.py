@@ -58,7 +58,9 @@ def test_a_tree_keys_children_by_distance_and_finds_all_within_the_radius(dice):
 
 
 @pytest.mark.parametrize(("radius", "tree_size", "broadcast_rows"), [(3, 16, 10**6), (3, 16, 0), (9, 3, 10**6)])
-def test_links_connect_what_all_pairs_connect_also_in_split_shards(spark, dice, monkeypatch, radius, tree_size, broadcast_rows):
+def test_links_connect_what_all_pairs_connect_also_in_split_shards(
+    spark, dice, monkeypatch, radius, tree_size, broadcast_rows
+):
     monkeypatch.setattr(simhash, "BROADCAST_ROWS", broadcast_rows)
     values = [value for bits in [range(18), *[range(64)] * 6] for value in wandering(dice, 40, bits)]
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -73,14 +75,17 @@ def test_documents_get_their_fingerprint_and_the_smallest_id_that_they_reach(spa
     edits = [" ".join([*base[:cut], "edit", *base[cut + 9 :]]) for cut in range(0, 1_500, 100)]
     texts = [*ODD_TEXTS, "A b", "a\vB", "É", "é", "a b", "a b c d", *edits, *[edits[3]] * 20, prose(dice, 70_000)]
     prints = list(map(plain_fingerprint, texts))
-    smallest = groups(range(len(texts)), [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 3])
+    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 3]
+    smallest = groups(range(len(texts)), near)
     found = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, texts)))
     assert tuples(found) == [(key, prints[key], first) for key, first in sorted(smallest.items())]
     assert len(set(smallest.values())) < len(set(prints))
 
 
 def test_one_row_of_each_group_stays_also_among_repeated_and_null_ids(spark):
-    rows = [(None, "a b"), (5, "A B"), (9, "a b"), (9, "other"), *[(7, "twice")] * 3, *[(None, "x")] * 2, (1, None), (2, "")]
+    rows = [
+        (None, "a b"), (5, "A B"), (9, "a b"), (9, "other"), *[(7, "twice")] * 3, *[(None, "x")] * 2, (1, None), (2, "")
+    ]
     frame = with_clashing_columns(local_frame(spark, rows, DOCUMENT))
     kept = simhash.drop_near_duplicates(frame)
     assert kept.columns == frame.columns

@@ -25,7 +25,9 @@ def model(spark):
         ratings.append((number, int(toxic)))
     texts += [(500, None), (501, "?"), (None, "snurf"), *texts[:5]]
     ratings += [(500, 1), (501, 1), (None, 0), (1, None), (2, 7), (999, 1), *ratings[:5]]
-    return fit_toxicity(*(with_clashing_columns(local_frame(spark, *table)) for table in [(texts, DOCUMENT), (ratings, LABEL)]))
+    return fit_toxicity(
+        *(with_clashing_columns(local_frame(spark, *table)) for table in [(texts, DOCUMENT), (ratings, LABEL)])
+    )
 
 
 def test_one_insult_is_located_in_a_long_text_that_is_otherwise_clean(spark, model, dice):
