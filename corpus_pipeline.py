@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm import corpus
+from curbside.llm import cli, corpus
 from curbside.llm.mixing import mix_documents
 from curbside.llm.packing import pack_documents
 from curbside.llm.pii import bootstrap_tagger, redact
@@ -17,7 +17,7 @@ from curbside.llm.plans import TRAINING_MIX, training_labels
 from curbside.llm.simhash import drop_near_duplicates
 from curbside.llm.tokens import Vocabulary
 from curbside.llm.toxicity import drop_toxic, fit_toxicity
-from curbside.workspace import materialize
+from curbside.workspace import discard, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,9 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. No documents give no rows.
 
     Each result is written as Parquet to the shared scratch folder and read again, so a lost executor costs only tasks
-    of the stage that is running.
+    of the stage that is running. A scratch table is freed once the next one is complete.
     """
     docs = corpus.documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs, outdated = materialize(stage(spark, docs, sf_dir), name), docs
+        discard(outdated)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs=[run])
