@@ -131,7 +131,8 @@ def _fit_shared_part(examples: DataFrame, inputs: Inputs, learner: Estimator) ->
     if inputs.group is not None:
         means = examples.groupBy("_group").agg(Summarizer.mean(F.col("own"), F.col("weight")).alias("usual"))
         examples, parts = lookup(examples, means, ["_group"]), ["own", "usual"]
-    fitted = learner.setWeightCol("weight").fit(VectorAssembler(inputCols=parts, outputCol="features").transform(examples))
+    features = VectorAssembler(inputCols=parts, outputCol="features")
+    fitted = learner.setWeightCol("weight").fit(features.transform(examples))
     values = fitted.coefficients.toArray().tolist()
     slopes = values[len(levels.vocabulary) :][: len(inputs.knots) + 1]
     return LinearModel(fitted.intercept, dict(zip(levels.vocabulary, values, strict=False)), slopes)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import lookup
-from curbside.workspace import cached, materialize
+from curbside.workspace import cached, discard, materialize
 
 BROADCAST_NODES = 1_000_000
 """Up to this many counted nodes the scores, 16 bytes each, are broadcast. Beyond it they are shuffled."""
@@ -65,9 +65,12 @@ def _flows(links: DataFrame, nodes: DataFrame, size: int, damping: float) -> Dat
 
 
 def _iterate(scores: DataFrame, iterations: int, join_flows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    stored = scores
     for done in range(1, iterations + 1):
         arriving = F.sum(F.col("weight") * F.col("score")).alias("score")
         scores = join_flows(scores).groupBy(F.col("dst").alias("src")).agg(arriving)
         if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
             scores = materialize(scores, "rank-scores")
+            discard(stored)
+            stored = scores
     return scores

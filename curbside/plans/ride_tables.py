@@ -66,7 +66,7 @@ def ride_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_bulk_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the delete requests on the ride table, print its size before and after, and read the rides that remain."""
+    """Carry out the delete requests on the ride table, print its size before and after, and read what remains."""
     table = stored_rides(spark, data_dir)
     print(f"{table.spec.name}: {delete_and_count(table, RIDE_DELETES.read(spark, data_dir))}")
     return table.snapshot().select(*RIDE_IDENTITY, "departure_time", "pre_total_fee")

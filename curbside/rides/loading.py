@@ -58,8 +58,8 @@ def load_csv(
     """
     table = VersionedTable(spark, table_path, replace(RIDE_TABLE, name=table_name))
     with _parsed_delivery(read_lines(spark, input_path, line_end)) as parsed:
-        table.quarantine("csv_lines").add(rejected_lines(parsed))
-        table.overwrite(accepted_rides(parsed), tiebreak=["line_no"])
+        quarantine = partial(table.quarantine("csv_lines").add, rejected_lines(parsed))
+        run_together(spark, [quarantine, partial(table.overwrite, accepted_rides(parsed), tiebreak=["line_no"])])
     return table
 
 

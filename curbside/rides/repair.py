@@ -46,7 +46,7 @@ def repair_rides(table: VersionedTable) -> Commit:
 
 
 def repair_report(table: VersionedTable, before: Commit, after: Commit) -> DataFrame:
-    """List the repaired rides, with the ``old_partitionpath`` of each and the number of its order's rides ``dropped``."""
+    """List the repaired rides, each with its ``old_partitionpath`` and the number of other rides ``dropped``."""
     origin = F.max(_rank(table.spec))["partitionpath"].alias("old_partitionpath")
     earlier = table.read(before).groupBy("order_id").agg(origin, (F.count("*") - 1).alias("dropped"))
     return table.read(after).join(earlier, "order_id")

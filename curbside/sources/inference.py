@@ -74,7 +74,8 @@ def infer_json_schema(lines: DataFrame) -> DataFrame:
 def _column_profile(split: DataFrame, by: Sequence[str]) -> DataFrame:
     values = split.select(*by, F.posexplode("fields").alias("index", "value")).where(F.col("value") != "")
     fits = F.bit_and(_fitting_types(F.col("value")))
-    narrowest = F.coalesce(*(F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()), F.lit("string"))
+    fitting = [F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    narrowest = F.coalesce(*fitting, F.lit("string"))
     return values.groupBy(*by, "index").agg(narrowest.alias("inferred_type"), F.count("*").alias("filled"))
 
 

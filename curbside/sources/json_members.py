@@ -8,9 +8,9 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from curbside.functions.numbers import parse_number
+from curbside.functions.numbers import parse_number, plain_decimal
 from curbside.sources.parsing import with_json_object
 
 FIELD, KIND = "json_field", "json_kind"
@@ -83,7 +83,8 @@ def member_text(column: StructField) -> Column:
     """Write a stored member as text: a string as it is, anything else as JSON with sorted keys and no null members."""
     if column.metadata[KIND] in ("array", "struct"):
         return _without_null_members(F.to_json(column.name))
-    return F.col(column.name).cast(StringType())
+    value = F.col(column.name)
+    return plain_decimal(value) if column.metadata[KIND] == "double" else value.cast("string")
 
 
 def _member(marked: Column) -> Column:

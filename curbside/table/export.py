@@ -42,4 +42,5 @@ class Export:
     def read(self) -> DataFrame:
         """Scan all pulls: the table's columns, ``COMMIT_TIME`` and ``PULLED_AT``."""
         schema = f"{self._table.version().schema.toDDL()}, {COMMIT_TIME} string, {PULLED_AT} string"
-        return self._table.spark.read.schema(schema).parquet(*(self._pulls.folder / name for name in self._pulls.names()))
+        paths = [self._pulls.folder / name for name in self._pulls.names()]
+        return self._table.spark.read.schema(schema).parquet(*paths)

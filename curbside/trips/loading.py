@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from curbside.functions.records import json_as
 from curbside.functions.text import empty_to_null
 from curbside.operators.joins import lookup
+from curbside.session import run_together
 from curbside.sources.datasets import TRIP_FIELDS
 from curbside.sources.json_members import FIELD, member_as, new_columns, with_json_members
 from curbside.sources.parsing import with_json_object
@@ -18,7 +20,7 @@ from curbside.table import COMMIT_TIME, DELETED, Commit, Precedence, Storage, Ta
 from curbside.table.instants import EPOCH, shift_instant
 from curbside.table.maintenance import delete_and_count, restore
 from curbside.trips.history import CHANGE_ORDER, TRIP_IDENTITY, live_trips
-from curbside.workspace import cached, discard, materialize
+from curbside.workspace import discard, materialize
 
 TRIP_TABLE = TableSpec("trips", key=("uuid",), order=("ts",), partition="partitionpath")
 
@@ -57,9 +59,11 @@ def load_json(
     write = table.overwrite if overwrite else table.upsert
     head = None if overwrite else table.timeline.head()
     unfilled = [F.lit(None).cast(c.dataType).alias(c.name) for c in added_columns(head.schema)] if head else []
-    with cached(parse_trip_lines(lines)) as parsed:
-        table.quarantine("json_lines").add(rejected_lines(parsed))
-        write(parsed.where("reason is null").select(*TRIP_FIELDS, *unfilled, "line_no"), instant, tiebreak=["line_no"])
+    parsed = materialize(parse_trip_lines(lines), "parsed-trips")
+    trips = parsed.where("reason is null").select(*TRIP_FIELDS, *unfilled, "line_no")
+    quarantine = partial(table.quarantine("json_lines").add, rejected_lines(parsed))
+    run_together(table.spark, [quarantine, partial(write, trips, instant, tiebreak=["line_no"])])
+    discard(parsed)
     return table
 
 

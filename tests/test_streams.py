@@ -298,6 +298,8 @@ def test_a_small_batch_does_not_read_the_marks_of_other_hours(spark, consumer):
 
 def test_the_marks_of_a_hot_order_are_thinned_before_any_shuffle(spark):
     time_of = "timestamp_seconds(if(id % 2 = 0, id, id % 4)) AS ts"
-    thinned = thinned_marks(spark.range(0, 50_000, 1, 2).selectExpr("'hot' AS order_id", time_of, "id % 2 = 0 AS opens"))
+    thinned = thinned_marks(
+        spark.range(0, 50_000, 1, 2).selectExpr("'hot' AS order_id", time_of, "id % 2 = 0 AS opens")
+    )
     assert shuffled_rows(thinned) == 6
     assert tuples(thinned.selectExpr("unix_seconds(ts)", "opens")) == [(0, True), (1, False), (3, False)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbside.sources.datasets import TRIP_CHANGES, TRIP_JSON_LINES
 from curbside.sources.inference import infer_json_schema
+from curbside.sources.text_files import read_json
 from curbside.table import HistoryUnavailableError, Storage, VersionedTable
 from curbside.table.changes import signed_changes
 from curbside.table.maintenance import compact, restore
@@ -113,7 +114,9 @@ def test_deleting_the_first_trips_spares_the_same_uuid_elsewhere(spark, tmp_path
 
 
 def test_a_text_cannot_pass_for_an_object_by_closing_brackets(spark):
-    lines = json_lines(spark, '{"uuid":"a"},null] junk', '{"uuid":"a"},{"uuid":"b"}]', '{"uuid":"a"}]', '{"uuid":"a"},{}')
+    lines = json_lines(
+        spark, '{"uuid":"a"},null] junk', '{"uuid":"a"},{"uuid":"b"}]', '{"uuid":"a"}]', '{"uuid":"a"},{}'
+    )
     assert {row.reason for row in loading.parse_trip_lines(lines).collect()} == {"not_an_object"}
     assert tuples(infer_json_schema(lines)) == []
 
@@ -138,7 +141,8 @@ def test_new_fields_become_typed_columns_that_are_null_in_older_rows(spark, tmp_
     after = loading.load_evolving_json(table, json_lines(spark, '{"uuid":"c","tip":"none","Fare":false,"seats":4}'))
 
     table = VersionedTable(spark, tmp_path)
-    assert tuples(table.snapshot().select("uuid", F.inline_outer(added_values(loading.added_columns(after.schema))))) == [
+    added = added_values(loading.added_columns(after.schema))
+    assert tuples(table.snapshot().select("uuid", F.inline_outer(added))) == [
         ("a", "Fare", "boolean", "true"),
         ("a", "any", "string", '{"x":"\\"s"}'),
         ("a", "car", "struct", '{"a":{"b":[1,"s"]},"z":1}'),
@@ -161,7 +165,9 @@ def test_new_fields_become_typed_columns_that_are_null_in_older_rows(spark, tmp_
 
 def test_a_small_commit_shuffles_no_stored_trips_and_no_unchanged_drivers(spark, tmp_path):
     def upserts(instant: str, count: int):
-        rows = [{"commit_time": instant, "operation": "upsert", "uuid": f"t{n}", "driver": f"d{n}"} for n in range(count)]
+        rows = [
+            {"commit_time": instant, "operation": "upsert", "uuid": f"t{n}", "driver": f"d{n}"} for n in range(count)
+        ]
         return dataset_frame(spark, TRIP_CHANGES, rows)
 
     trips = VersionedTable(spark, tmp_path / "trips", replace(loading.TRIP_TABLE, storage=Storage.MERGE_ON_READ))
@@ -172,3 +178,9 @@ def test_a_small_commit_shuffles_no_stored_trips_and_no_unchanged_drivers(spark,
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_rows(moves) == 4
         assert shuffled_rows(changed_totals(moves, totals)) <= 6
+
+
+def test_json_files_can_be_read_with_inferred_types(spark, tmp_path):
+    (tmp_path / "trips.json").write_text('{"fare": 1}\n{"fare": 2.5, "uuid": "b"}')
+    trips = read_json(spark, str(tmp_path))
+    assert (trips.dtypes, tuples(trips)) == ([("fare", "double"), ("uuid", "string")], [(1, None), (2.5, "b")])

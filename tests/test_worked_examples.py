@@ -1,6 +1,6 @@
 """Whole plans on a few rows that sit on the edges of their rules, against results worked out by hand."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -155,7 +155,9 @@ def test_busy_cells_join_at_corners_but_not_across_quiet_ones(run):
 
 
 def test_the_cube_tells_subtotals_from_null_codes(run):
-    cube = run("ride_report_cube", ride_orders=rides({"product_id": None, "pre_total_fee": None}, {"pre_total_fee": -2}))
+    cube = run(
+        "ride_report_cube", ride_orders=rides({"product_id": None, "pre_total_fee": None}, {"pre_total_fee": -2})
+    )
     assert len(cube) == 12
     assert [row for row in cube if row[0] in (3, 4, 7)] == [
         (3, None, None, None, 1, None),
@@ -222,7 +224,9 @@ def test_a_trip_that_is_deleted_and_written_again(run):
 
 def test_an_older_or_missing_time_is_stale_but_a_delete_is_not(run):
     later = {"older": 4, "equal": 5, "missing": None}
-    changes = [change(FIRST, uuid, 5) for uuid in [*later, "deleted"]] + [change(SECOND, *pair) for pair in later.items()]
+    changes = [change(FIRST, uuid, 5) for uuid in [*later, "deleted"]] + [
+        change(SECOND, *pair) for pair in later.items()
+    ]
     assert run("trip_stale_writes", trip_changes=[*changes, change(SECOND, "deleted", operation="delete")]) == [
         ("missing", None, SECOND, FIRST, None, 5),
         ("older", None, SECOND, FIRST, 4, 5),
@@ -241,7 +245,9 @@ def test_a_rollback_recovers_deleted_trips_and_redoes_later_commits(run):
 
 def test_a_delivery_with_a_new_field_leaves_it_null_in_the_version_before(run):
     lines = [{"line_text": '{"uuid": "a", "fare": 2, "seats": 4}'}]
-    assert run("trip_schema_evolution", trip_changes=[change(FIRST, "a"), change(FIRST, "b")], trip_json_lines=lines) == [
+    assert run(
+        "trip_schema_evolution", trip_changes=[change(FIRST, "a"), change(FIRST, "b")], trip_json_lines=lines
+    ) == [
         ("after", "a", None, "20220411030000000", 2.0, "seats", "bigint", "4"),
         ("after", "b", None, FIRST, None, None, None, None),
         ("before", "a", None, FIRST, None, None, None, None),
@@ -251,7 +257,9 @@ def test_a_delivery_with_a_new_field_leaves_it_null_in_the_version_before(run):
 
 def test_a_pull_leaves_out_the_oldest_commit_and_late_losers(run):
     messages = log(order("a", 5), order("b"), order("a", 0, 3), order("b", 1, 1), arrivals=[0, 59.9, 60, 60])
-    assert run("order_incremental_pull", order_messages=messages) == [("b", "2022-04-05", "20220405130000000", 0, 3, "1")]
+    assert run("order_incremental_pull", order_messages=messages) == [
+        ("b", "2022-04-05", "20220405130000000", 0, 3, "1")
+    ]
 
 
 def test_lateness_and_completeness_at_the_stroke_of_midnight(run):
@@ -287,7 +295,9 @@ def test_the_complete_status_totals_are_printed_after_each_batch(run, capsys):
 
 def test_the_narrowest_range_names_the_area(run):
     bounds = [(0, -1, "anywhere"), (-2, -1, "top"), (-2, -1, "top again"), (1, 1, None)]
-    ranges = [{"range_id": n, "first_ip": low, "last_ip": high, "area": area} for n, (low, high, area) in enumerate(bounds)]
+    ranges = [
+        {"range_id": n, "first_ip": low, "last_ip": high, "area": area} for n, (low, high, area) in enumerate(bounds)
+    ]
     addresses = ["255.255.255.254", "255.255.255.254", "255.255.255.253", "0.0.0.1", "01.0.0.0"]
     messages = log(*(order("a", status=3, ip=address) for address in addresses), order("open"))
     assert [row[1:] for row in run("order_stream_area_revenue", order_messages=messages, ip_ranges=ranges)] == [
