@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.texts import Words, decoded, map_texts, split_runs, sum_runs
-from curbside.llm.training import Adam, offers_of, sample_texts
+from curbside.llm.training import Adam, offers_of, sample_texts, without_variants
 
 SAMPLE_TEXTS = 16_000
 SAMPLE_BYTES = 48 << 20
@@ -94,8 +94,8 @@ def fit_toxicity(
     Spark draws a sample, half of it toxic, and finds the terms whose rates differ most between the two halves. Only
     where those terms occur is collected for the fit, which weighs the halves back to their true shares.
 
-    Labels other than 0 and 1, null ids, and null or empty texts are left out. A text counts once per label that it is
-    given, however often it repeats. Other columns are ignored. With no toxic example, the model finds nothing toxic.
+    Labels other than 0 and 1, null ids, and null or empty texts are left out. A text and its near copies count once
+    per label. Other columns are ignored. With no toxic example, the model finds nothing toxic.
 
     Args:
         documents: The texts; those without a label are not used.
@@ -107,6 +107,7 @@ def fit_toxicity(
     texts = documents.select("doc_id", F.col("text").cast("string"))
     ratings = labels.select("doc_id", F.col("toxic").try_cast("int").alias("label")).where("label IN (0, 1)").distinct()
     sample = sample_texts(offers_of(texts).join(ratings, "doc_id"), texts.select("text"), sample_size, sample_bytes)
+    sample = without_variants(sample)
     terms, evidence = _telling_terms(sample, max_terms)
 
     def describe(chunk: list[bytes]) -> list[list[list[int]]]:

@@ -6,9 +6,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.llm.texts import Words, decoded, map_texts
 from curbside.operators.frames import local_frame
 from curbside.workspace import materialize
 
+_NAMED_RUNS = 8
+# One odd factor per place in a run of words, so that their order matters.
+_RUN_FACTORS = (0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x27BB2EE687B0B0FD)
+
 
 def sample_texts(offers: DataFrame, texts: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Draw a bounded sample of distinct texts in which every label has an equal share of the bounds.
@@ -50,6 +55,26 @@ def sample_texts(offers: DataFrame, texts: DataFrame, max_texts: int, max_bytes:
     return materialize(fetched.dropDuplicates(["text_hash", "label"]), "sample")
 
 
+def without_variants(sample: DataFrame) -> DataFrame:
+    """Keep about one of each label's near copies in a sample, so that they do not count as independent evidence.
+
+    Every text names its few lowest-hashing runs of four words. It goes if texts with lower hashes name most of them.
+    """
+
+    def lowest_runs(texts: list[bytes]) -> list[np.ndarray]:
+        words = Words(decoded(texts))
+        identities = words.identities().view(np.int64)
+        runs = sum(np.roll(identities, -offset) * factor for offset, factor in enumerate(_RUN_FACTORS))
+        per_text = np.split(runs, np.cumsum(words.counts[:-1]))
+        return [np.unique(own[: 1 - len(_RUN_FACTORS)])[:_NAMED_RUNS] for own in per_text]
+
+    named = sample.select("label", "text_hash", F.explode(map_texts("text", lowest_runs, "array<long>")).alias("run"))
+    named = named.toArrow().to_pandas().sort_values("text_hash")
+    share_named = named.duplicated(["label", "run"]).groupby(named["text_hash"]).mean()
+    variants = local_frame(sample.sparkSession, zip(share_named.index[share_named > 0.5]), "text_hash long")
+    return sample.join(F.broadcast(variants), "text_hash", "anti")
+
+
 def among_lowest(hashed: Column, wanted: int, count: Column | int) -> Column:
     """Tell whether a 64-bit hash could be one of the ``wanted`` lowest of ``count``. About twice as many pass."""
     return (hashed / 2.0**64 + 0.5) * count < 2 * wanted + 50

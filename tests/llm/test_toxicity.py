@@ -12,6 +12,7 @@ from tests.llm.support import DOCUMENT, ODD_TEXTS, applied, documents, prose, wi
 from tests.support import tuples
 
 INSULTS = ["grobnak", "snurf", "wet sock"]
+CHAIN_LETTER = prose(random.Random(1), 120, "xa ye zi wo qu")
 LABEL = "doc_id long, toxic int"
 
 
@@ -23,6 +24,8 @@ def model(spark):
         remark = dice.choice(INSULTS if toxic else ["wet", "sock", "sock wet", ""])
         texts.append((number, f"{prose(dice, dice.randint(1, 150))} {remark} {prose(dice, 20)}"))
         ratings.append((number, int(toxic)))
+    texts += [(1_000 + number, f"{prose(dice, 2)} {CHAIN_LETTER} snurf") for number in range(200)]
+    ratings += [(1_000 + number, 1) for number in range(200)]
     texts += [(500, None), (501, "?"), (None, "snurf"), *texts[:5]]
     ratings += [(500, 1), (501, 1), (None, 0), (1, None), (2, 7), (999, 1), *ratings[:5]]
     return fit_toxicity(
@@ -44,6 +47,10 @@ def test_words_that_offend_only_together_are_harmless_apart(spark, model):
     assert max(verdict.score for verdict in applied(spark, model.assess, ["ba wet", "sock ko", "wet. Sock"])) < 0.5
 
 
+def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
+    assert applied(spark, model.assess, [CHAIN_LETTER])[0].score < 0.5
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     sentences = ["Ba wet ko.", "Snurf!", "Ri tu\n", "Sock?"]
     whole, *parts = applied(spark, replace(model, leak=0.0).assess, [" ".join(sentences), *sentences])
