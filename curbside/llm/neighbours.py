@@ -16,13 +16,15 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from curbside.llm.multi_index import Codebooks
 from curbside.llm.texts import ranks_within
 from curbside.llm.training import among_lowest
 from curbside.operators.frames import local_frame
+from curbside.operators.joins import lookup
 from curbside.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -35,14 +37,19 @@ BLOCK_ROWS = 2_048
 """A task compares about this many stored vectors at a time."""
 
 LANE_QUERIES = 4_096
-"""A task holds about this many queries. A block is copied to as many tasks as there are such lanes of queries."""
+"""A task holds about this many queries. A block that more of them visit is copied to several tasks."""
 
 MAX_CENTROIDS = 1_024
 """Per half. This bounds the table of cell sizes, which travels with the tasks, at a million numbers."""
 
 _ROWS_PER_CELL = 32
 _QUERIES_AT_ONCE = 512
+
+# The first leg of a walk meets this many entries per wanted neighbour, and each further leg goes this much farther.
+_FIRST_LEG, _LEG_GROWTH = 4, 32
+
 _HITS = "query_id long, vec_id long, score double, cell long"
+_ROUTE = pa.list_(pa.struct({"leg": pa.int32(), "block": pa.int64(), "cells": pa.list_(pa.int32())}))
 
 
 @dataclass(frozen=True)
@@ -50,53 +57,35 @@ class VectorIndex:
     """Stored vectors under the cells of their codebooks.
 
     Attributes:
-        entries: ``vec_id``, ``vector`` and ``cell``.
+        entries: ``vec_id``, ``vector``, ``cell`` and ``block``. A crowded cell spans several blocks.
         codebooks: The quantiser.
         cell_sizes: The number of entries in each cell.
+        block_rows: Laid end to end in order, the cells are cut into blocks of this many entries.
         dimensions: The length of every vector.
     """
 
     entries: DataFrame
     codebooks: Codebooks
     cell_sizes: np.ndarray
+    block_rows: int
     dimensions: int
 
-    def search(self, queries: DataFrame, k: int, depth: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, depth: int) -> DataFrame:
         """Find the ``k`` best entries in the ``depth`` nearest cells of each query (``vec_id``, ``vector``).
 
         A walk goes on until it has met ``k`` other entries, if there are so many. With all cells, the search is exact.
-        A crowded cell spans several blocks and many queries make several lanes, so no task grows with either.
-        """
-        codebooks, sizes, dimensions = self.codebooks, self.cell_sizes, self.dimensions
-        starts = np.cumsum(sizes) - sizes
-        first_blocks = starts // block_rows
-        block_counts = (starts + sizes - 1) // block_rows - first_blocks + 1
-
-        def block_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
-            cells = cells.to_numpy()
-            return pa.array((starts[cells] + hashes.to_numpy() % sizes[cells]) // block_rows)
-
-        def visits(vector: np.ndarray) -> list[tuple]:
-            cells = _nearest_cells(codebooks.traverse(vector), sizes, depth, k + 1)
-            blocks = np.repeat(first_blocks[cells], block_counts[cells]) + ranks_within(block_counts[cells])
-            distinct, firsts = np.unique(blocks, return_index=True)
-            return list(zip(distinct, np.split(np.repeat(cells, block_counts[cells]), firsts[1:]), strict=True))
-
-        def route(vectors: pa.Array) -> pa.Array:
-            visit = pa.struct({"block": pa.int64(), "cells": pa.list_(pa.int64())})
-            return pa.array([visits(vector) for vector in _matrix(vectors, dimensions)], pa.list_(visit))
 
-        def rerank(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-            return _rerank(visitors, entries, k, dimensions)
-
-        lanes = max(-(-queries.count() // LANE_QUERIES), 1)
-        lane = F.pmod(F.xxhash64("vec_id"), F.lit(lanes)).cast("int").alias("lane")
-        routes = F.arrow_udf(route, "array<struct<block: long, cells: array<long>>>")("vector")
-        visitors = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), lane, F.inline(routes))
-        block = F.arrow_udf(block_of, "long")("cell", F.xxhash64("vec_id"))
-        entries = self.entries.withColumn("block", block).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        together = visitors.groupBy("block", "lane").cogroup(entries.groupBy("block", "lane"))
-        return _top(together.applyInArrow(rerank, _HITS), k).drop("cell")
+        The walk is made in legs of growing length. A query takes its ``k``-th best hit so far along, and a block
+        returns only what beats that. So the hits per query hardly grow with the number of blocks that it visits.
+        """
+        queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+        visits = materialize(queries.select("query_id", F.inline(self._route("query", k, depth))), "visits")
+        best = _top(local_frame(queries.sparkSession, [], _HITS), k)
+        for (leg,) in sorted(visits.select("leg").distinct().collect()):
+            bars = best.where(F.col("rank") == k).selectExpr("query_id", "score AS bar_score", "vec_id AS bar_id")
+            hits = self._visit(visits.where(F.col("leg") == leg), queries.join(bars, "query_id", "left"), k)
+            best = materialize(_top(best.drop("rank").unionByName(hits), k), "neighbours")
+        return best.drop("cell")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = RECALL, trials: int = CALIBRATION_QUERIES) -> int:
         """Return the depth at which a sample of at most ``trials`` queries finds ``recall`` of its true neighbours.
@@ -124,6 +113,34 @@ class VectorIndex:
         log.info("walking %d of %d cells gives a recall of at least %.3f", depth, self.codebooks.cells, recall)
         return depth
 
+    def _route(self, query: str, k: int, depth: int) -> Column:
+        """List the visits of a query's walk: the ``cells`` that it wants of a ``block`` in a ``leg``."""
+        codebooks, sizes, block_rows, dimensions = self.codebooks, self.cell_sizes, self.block_rows, self.dimensions
+
+        def routes(vectors: pa.Array) -> pa.Array:
+            ends, found = np.cumsum(sizes), []
+            for vector in _matrix(vectors, dimensions):
+                cells = _nearest_cells(codebooks.traverse(vector), sizes, depth, k + 1)
+                visits = _visits(cells, ends[cells] - sizes[cells], ends[cells], block_rows, k)
+                found.append(pa.array([visits], _ROUTE))
+            return pa.concat_arrays(found)
+
+        return F.arrow_udf(routes, from_arrow_type(_ROUTE))(query)
+
+    def _visit(self, visits: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+        """Bring each visited block together with its queries, in as many lanes as these need."""
+        dimensions = self.dimensions
+
+        def rerank(visitors: pa.Table, entries: pa.Table) -> pa.Table:
+            return _rerank(visitors, entries, k, dimensions)
+
+        lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / LANE_QUERIES).alias("lanes"))
+        visitors = lookup(visits, lanes, ["block"]).join(queries, "query_id")
+        visitors = visitors.withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes")).drop("lanes")
+        every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
+        entries = self.entries.join(lanes, "block").withColumn("lane", every_lane).drop("lanes")
+        return visitors.groupBy("block", "lane").cogroup(entries.groupBy("block", "lane")).applyInArrow(rerank, _HITS)
+
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Store the ``vec_id`` and ``vector`` (as doubles) of the rows that can take part in a search.
@@ -137,7 +154,7 @@ def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddin
     return materialize(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
 
 
-def build_index(vectors: DataFrame, sample_size: int = SAMPLE_VECTORS) -> VectorIndex:
+def build_index(vectors: DataFrame, sample_size: int = SAMPLE_VECTORS, block_rows: int = BLOCK_ROWS) -> VectorIndex:
     """Index all of some :func:`usable_vectors`, with codebooks fitted on at most ``sample_size`` of them.
 
     There must be at least one. Vectors shorter than the longest are taken to end in zeros.
@@ -154,7 +171,12 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_VECTORS) -> Vector
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.cells, np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return VectorIndex(entries, codebooks, sizes, dimensions)
+
+    # The table of cells has one row per pair of centroids at most.
+    cells = pa.table({"cell": np.arange(len(sizes)), "start": np.cumsum(sizes) - sizes, "size": sizes})
+    placed = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(cells.filter(sizes > 0))), "cell")
+    block = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / block_rows).alias("block")
+    return VectorIndex(placed.select("vec_id", "vector", "cell", block), codebooks, sizes, block_rows, dimensions)
 
 
 def nearest_neighbours(
@@ -208,12 +230,23 @@ def _nearest_cells(walk: Iterator[int], sizes: np.ndarray, depth: int, least_ent
     while met < least_entries and (cell := next(walk, None)) is not None:
         cells.append(cell)
         met += sizes[cell]
-    cells = np.sort(cells)
-    return cells[sizes[cells] > 0]
+    return np.array(cells)[sizes[cells] > 0]
+
+
+def _visits(cells: np.ndarray, starts: np.ndarray, ends: np.ndarray, block_rows: int, k: int) -> list[tuple]:
+    """Group the cells of a walk, given with their places in the index, by leg and block."""
+    visits: dict[tuple[int, int], list[int]] = {}
+    leg, met = 0, 0
+    for cell, start, end in zip(cells.tolist(), starts.tolist(), ends.tolist(), strict=True):
+        for block in range(start // block_rows, (end - 1) // block_rows + 1):
+            leg += met >= k * _FIRST_LEG * _LEG_GROWTH**leg
+            visits.setdefault((leg, block), []).append(cell)
+            met += min(end, (block + 1) * block_rows) - max(start, block * block_rows)
+    return [(*place, wanted) for place, wanted in visits.items()]
 
 
 def _rerank(visitors: pa.Table, entries: pa.Table, k: int, dimensions: int) -> pa.Table:
-    """Score each cell of a block against the queries that visit it, and keep every query's best."""
+    """Score each cell of a block against the queries that visit it, and keep the best hits that beat their bars."""
     entries = entries.sort_by("cell")
     stored, cells = _matrix(entries["vector"], dimensions), entries["cell"].to_numpy()
     hits = []
@@ -227,12 +260,22 @@ def _rerank(visitors: pa.Table, entries: pa.Table, k: int, dimensions: int) -> p
         scores = np.full((len(some), len(entries)), -np.inf)
         for rows, low, high in zip(np.split(askers, np.cumsum(asked)), *bounds, strict=False):
             scores[rows, low:high] = vectors[rows] @ stored[low:high].T
-        hits.append(_best_hits(scores, some["query_id"].to_numpy(), vectors, entries, stored, k))
+        best = _best_hits(scores, some["query_id"].to_numpy(), vectors, entries, stored, k)
+        owners = pc.index_in(best["query_id"], some["query_id"].combine_chunks())
+        bars = some.select(["bar_score", "bar_id"]).take(owners)
+        wins_tie = pc.and_(pc.equal(best["score"], bars["bar_score"]), pc.less(best["vec_id"], bars["bar_id"]))
+        beats = pc.or_(pc.greater(best["score"], bars["bar_score"]), wins_tie).fill_null(True)
+        hits.append(best.filter(beats.combine_chunks()))
     return pa.Table.from_batches(hits)
 
 
 def _best_hits(
-    scores: np.ndarray, ids: np.ndarray, vectors: np.ndarray, entries: pa.Table | pa.RecordBatch, stored: np.ndarray, k: int
+    scores: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    entries: pa.Table | pa.RecordBatch,
+    stored: np.ndarray,
+    k: int,
 ) -> pa.RecordBatch:
     """Pick each query's ``k`` best from a matrix product, in which minus infinity marks the pairs not compared.
 
@@ -249,5 +292,5 @@ def _best_hits(
         exact += left[row] * right[column]
     order = np.lexsort((stored_ids[column], -exact, row))
     best = order[ranks_within(np.bincount(row)) < k]
-    cells = entries["cell"].to_numpy()[column[best]]
-    return pa.record_batch({"query_id": ids[row[best]], "vec_id": stored_ids[column[best]], "score": exact[best], "cell": cells})
+    row, column, cells = row[best], column[best], entries["cell"].to_numpy()[column[best]]
+    return pa.record_batch({"query_id": ids[row], "vec_id": stored_ids[column], "score": exact[best], "cell": cells})

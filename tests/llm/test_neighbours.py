@@ -45,8 +45,8 @@ def test_walking_all_cells_is_exact_across_blocks_lanes_and_a_crowded_cell(spark
     vectors[::3] = vectors[0]
     rows = dict(enumerate(vectors.tolist()))
     stored = neighbours.usable_vectors(local_frame(spark, rows.items(), VECTORS))
-    index = neighbours.build_index(stored, sample_size=100)
-    found = index.search(stored.where("vec_id % 10 = 0"), 5, index.codebooks.cells, block_rows=16)
+    index = neighbours.build_index(stored, sample_size=100, block_rows=16)
+    found = index.search(stored.where("vec_id % 10 = 0"), 5, index.codebooks.cells)
     assert index.cell_sizes.sum() == 300
     assert tuples(found) == brute_force(rows, range(0, 300, 10), 5)
 
@@ -75,4 +75,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_without_candidates_there_are_no_neighbours(spark, rows):
     frame = local_frame(spark, rows, VECTORS)
     found = neighbours.nearest_neighbours(frame, frame, 20)
-    assert (found.count(), found.schema.simpleString()) == (0, "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>")
+    assert found.count() == 0
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
