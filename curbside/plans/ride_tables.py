@@ -52,6 +52,9 @@ def ride_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = RIDE_CSV_LINES.read(spark, data_dir)
     file_starts = archive.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     (middle,) = file_starts.agg(F.percentile_approx("line_no", 0.51)).first()
+    if middle is None:
+        # No file will land, so no batch would create the table.
+        table.upsert(loading.accepted_rides(parse_ride_lines(archive)))
     is_early = F.col("line_no") < (middle or 0)
     for arrives in (is_early, ~is_early):
         unpack_archive(archive, folder / "landing", arrives)

@@ -1,5 +1,7 @@
 """Every plan that has a DuckDB statement returns what that statement returns, on the datasets with odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbside.plans.catalog import all_plans
@@ -7,6 +9,7 @@ from tests.odd_rows import copy_with_odd_rows
 from tests.support import assert_matches_sql, sql_for
 
 EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_for(plan)}
+PLANS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +17,20 @@ def data_dir(data_root, tmp_path_factory):
     return copy_with_odd_rows(data_root / "sf0.01", tmp_path_factory.mktemp("datasets"))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Compare the selected plans a few at a time, since one alone leaves most cores idle on so little data."""
+
+    def compare(name: str) -> None:
+        plan = EXACT_PLANS[name]
+        assert_matches_sql(plan(spark, str(data_dir)), sql_for(plan), data_dir)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(PLANS_AT_ONCE)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    plan = EXACT_PLANS[name]
-    assert_matches_sql(plan(spark, str(data_dir)), sql_for(plan), data_dir)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()

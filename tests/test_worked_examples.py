@@ -202,6 +202,10 @@ def test_every_delivered_file_gets_a_receipt(run):
     ]
 
 
+def test_a_delivery_without_files_streams_into_an_empty_table(run):
+    assert run("ride_csv_stream_ingest", ride_csv_lines=[]) == []
+
+
 def test_a_trip_that_is_deleted_and_written_again(run):
     changes = [
         *(change(FIRST, "a", 5, fare=1), change(FIRST, "a", None, fare=2, partitionpath=""), change(FIRST, "b")),
