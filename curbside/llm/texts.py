@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,9 @@ from curbside.llm.columns import as_column
 CHUNK_BYTES = 1 << 19
 """A kernel sees about this much text at once, or one longer text, so its working memory is bounded likewise."""
 
+# By default Spark hands Python 64 MB of text at once. Both sides keep buffers of a few times that size per core.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _BASE = 0x9E3779B97F4A7C15
 _GAP = 1
 
@@ -29,7 +32,12 @@ def map_texts(
 
     Only the text travels to Python, and null arrives as the empty text. Texts of similar length are handed over
     together, which suits kernels that step through all their texts side by side.
+
+    Unless the session's owner has set the size of Arrow batches, this lowers it, which changes no result.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
