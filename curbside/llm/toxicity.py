@@ -35,6 +35,9 @@ _TRAINING_STEPS = 400
 _SPARSITY = 0.6
 _MIN_EVIDENCE, _STRONG_EVIDENCE = 3.0, 12.0
 
+# In a large sample even the commonest words lean one way beyond chance, but too little to be the cause of a label.
+_MIN_RATE_RATIO = 2.0
+
 # A higher bias would let a term condemn a sentence without paying the penalty for a weight of its own.
 _MAX_BIAS = -3.0
 
@@ -183,7 +186,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     terms = map_texts("text", lambda chunk: _Sentences(chunk).distinct_terms(), "array<long>")
     counts = sample.select("label", F.explode(terms).alias("term")).groupBy("term")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    ranked = counts.where((texts > 1) & (ratio > _MIN_EVIDENCE)).orderBy(ratio.desc(), "term").limit(max_terms)
+    rates = [count / share for count, share in sides]
+    is_telling = (texts > 1) & (ratio > _MIN_EVIDENCE) & (F.greatest(*rates) > _MIN_RATE_RATIO * F.least(*rates))
+    ranked = counts.where(is_telling).orderBy(ratio.desc(), "term").limit(max_terms)
     best = ranked.select("term", (ratio * F.sign(toxic / texts - chance)).alias("evidence")).toArrow()
     return best["term"].to_numpy(), best["evidence"].to_numpy()
 
