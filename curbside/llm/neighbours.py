@@ -25,9 +25,7 @@ from curbside.llm.texts import ranks_within
 from curbside.llm.training import among_lowest
 from curbside.operators.frames import local_frame
 from curbside.operators.joins import lookup
-from curbside.workspace import materialize
-
-log = logging.getLogger(__name__)
+from curbside.workspace import discard, materialize
 
 SAMPLE_VECTORS = 20_000
 CALIBRATION_QUERIES = 256
@@ -50,6 +48,7 @@ _FIRST_LEG, _LEG_GROWTH = 4, 32
 
 _HITS = "query_id long, vec_id long, score double, cell long"
 _ROUTE = pa.list_(pa.struct({"leg": pa.int32(), "block": pa.int64(), "cells": pa.list_(pa.int32())}))
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -79,12 +78,16 @@ class VectorIndex:
         returns only what beats that. So the hits per query hardly grow with the number of blocks that it visits.
         """
         queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-        visits = materialize(queries.select("query_id", F.inline(self._route("query", k, depth))), "visits")
+        # Queries are small but costly to route, so they must not be packed into few tasks by their size.
+        spread = queries.repartition(queries.count() // _QUERIES_AT_ONCE + 1)
+        visits = materialize(spread.select("query_id", F.inline(self._route("query", k, depth))), "visits")
         best = _top(local_frame(queries.sparkSession, [], _HITS), k)
         for (leg,) in sorted(visits.select("leg").distinct().collect()):
             bars = best.where(F.col("rank") == k).selectExpr("query_id", "score AS bar_score", "vec_id AS bar_id")
             hits = self._visit(visits.where(F.col("leg") == leg), queries.join(bars, "query_id", "left"), k)
-            best = materialize(_top(best.drop("rank").unionByName(hits), k), "neighbours")
+            best, outdated = materialize(_top(best.drop("rank").unionByName(hits), k), "neighbours"), best
+            discard(outdated)
+        discard(visits)
         return best.drop("cell")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = RECALL, trials: int = CALIBRATION_QUERIES) -> int:
@@ -110,7 +113,7 @@ class VectorIndex:
             cells = truth["cell"].to_numpy()[truth["query_id"].to_numpy() == query_id]
             depths += self.codebooks.depths(vector, cells).tolist()
         depth = sorted(depths)[max(math.ceil(recall * len(depths)) - 1, 0)] if depths else 1
-        log.info("walking %d of %d cells gives a recall of at least %.3f", depth, self.codebooks.cells, recall)
+        _LOG.info("walking %d of %d cells gives a recall of at least %.3f", depth, self.codebooks.cells, recall)
         return depth
 
     def _route(self, query: str, k: int, depth: int) -> Column:
