@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.operators.joins import salted_lookup
 from curbside.workspace import discard, materialize, materialize_counted
 
 _STEPS_PER_JOB = 4
@@ -16,28 +17,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the neighbour (or itself) with the lowest hash, which removes a constant
     share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A step is an
-    aggregate and two joins on stored tables, so Spark combines and splits the edges of a hub. Steps go on until no
+    aggregate and two salted joins on stored tables, so no task gets all the edges of a hub. Steps go on until no
     edge is left, and the last survivors' names are then handed back down.
 
     Returns:
         ``node`` and ``component`` for each node with an edge to another. The label is one of the component's nodes.
     """
-    steps: list[DataFrame] = []
+    steps: list[tuple[DataFrame, int]] = []
     edges, remaining = _simplified(edges)
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     while remaining:
-        parents = materialize(_lowest_neighbours(edges, seed=len(steps)), "component-parents")
-        steps.append(parents)
+        parents, nodes = materialize_counted(_lowest_neighbours(edges, seed=len(steps)), "component-parents")
+        steps.append((parents.drop("count"), nodes))
         merged = outdated = edges
-        for end in "ab":
-            renamed = parents.select(F.col("node").alias(end), "parent")
-            merged = merged.join(renamed, end).drop(end).withColumnRenamed("parent", end)
-        edges, remaining = _simplified(merged)
+        for end, far_end in ("ab", "ba"):
+            degrees = parents.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
+            merged = salted_lookup(merged, degrees.drop("count"), [end], far_end, counts=degrees, total=2 * remaining)
+        edges, remaining = _simplified(merged.select("a_parent", "b_parent").toDF("a", "b"))
         discard(outdated)
-    for done, parents in enumerate(reversed(steps)):
+    for done, (parents, nodes) in enumerate(reversed(steps)):
         if done and done % _STEPS_PER_JOB == 0:
             labels = materialize(labels, "components")
-        joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+        named = labels.withColumnRenamed("node", "parent")
+        joined = salted_lookup(parents, named, ["parent"], "node", "left", total=nodes)
         labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 
@@ -50,4 +52,4 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("parent"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("parent"), F.count("*").alias("count"))

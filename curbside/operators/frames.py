@@ -36,6 +36,24 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def free_names(rows: DataFrame, *hints: str) -> list[str]:
+    """Return a name for each working column that ``rows`` does not use, in any letter case."""
+    taken = {name.lower() for name in rows.columns}
+    prefix = "_"
+    while any(prefix + hint in taken for hint in hints):
+        prefix += "_"
+    return [prefix + hint for hint in hints]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that would leave half the cores idle, ahead of costly work on each row.
+
+    Spark splits files down to a few megabytes to occupy every core, so only an input smaller than that is shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however often later steps use it.
 

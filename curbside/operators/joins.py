@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbside.operators.frames import free_names
+from curbside.workspace import materialize, materialize_counted
+
+MIN_SHARE_ROWS = 10_000
+"""A key with no more rows than this is not worth splitting."""
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``other`` to ``rows`` on equal columns, nulls included. ``how`` is inner, left, semi or anti.
@@ -18,3 +24,46 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inn
     aliases = {name: f"_other_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def salted_lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    total: int | None = None,
+) -> DataFrame:
+    """Return what :func:`lookup` does, with the rows of each hot key dealt over several tasks.
+
+    A key is hot if it has more rows than an even share of a shuffle, and it gets one salt per share. Each of its rows
+    takes one salt, and its matches in ``other`` are repeated for all of them. There are fewer hot keys than shuffle
+    partitions, which bounds the list that is broadcast.
+
+    Args:
+        rows: The large side. Counting reads it again, so it should be stored unless the counts are given.
+        other: The side with few rows per key.
+        on: The key columns.
+        spread_by: A column of ``rows`` that varies within a key. Its hash picks the salt, alike in a retried task.
+        how: Inner, left, semi or anti.
+        counts: One row per key with the ``count`` of its rows, if at hand. Estimates change no result.
+        total: The sum of those counts, if at hand.
+    """
+    total = rows.count() if total is None else total
+    share = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
+    if total <= share:
+        return lookup(rows, other, on, how)
+
+    (salt,) = free_names(rows, "salt")
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    shares = counts.select(*on, F.ceil(F.col("count") / share).cast("int").alias(salt))
+    hot, found = materialize_counted(shares.where(F.col(salt) > 1), "hot-keys")
+    if not found:
+        return lookup(rows, other, on, how)
+
+    rows, other = (lookup(side, F.broadcast(hot), on, "left") for side in (rows, other))
+    salts = F.coalesce(salt, F.lit(1))
+    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    other = materialize(other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), "salted")
+    return lookup(rows, other, [*on, salt], how).drop(salt)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.addresses import address_number
 from curbside.functions.times import date_of
 from curbside.operators.components import connected_components
-from curbside.operators.joins import lookup
+from curbside.operators.joins import salted_lookup
 from curbside.operators.prefix import BLOCK_BITS
 from curbside.operators.runs import HOT_KEY_ROWS, hot_keys, state_changes
 from curbside.orders.messages import MESSAGE_IDENTITY, has_key, key_text, timed_events, with_body
@@ -41,11 +41,12 @@ def linked_accounts(messages: DataFrame) -> DataFrame:
     sightings = materialize(sightings.select("user_id", address_number(F.col("ip")).alias("address")), "sightings")
     located = sightings.dropna(subset="address")
     hubs = located.groupBy("address").agg(F.min("user_id").alias("b"))
-    labels = connected_components(lookup(located, hubs, ["address"]).select(F.col("user_id").alias("a"), "b"))
+    edges = salted_lookup(located, hubs, ["address"], "user_id").select(F.col("user_id").alias("a"), "b")
+    labels = connected_components(edges)
     users = sightings.select("user_id").distinct().join(labels.withColumnRenamed("node", "user_id"), "user_id", "left")
     members = materialize(users.withColumn("component", F.coalesce("component", "user_id")), "account-groups")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup(members, groups, ["component"]).drop("component")
+    return salted_lookup(members, groups, ["component"], "user_id").drop("component")
 
 
 def approximate_users(messages: DataFrame) -> DataFrame:

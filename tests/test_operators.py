@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbside.operators import joins
 from curbside.operators.components import connected_components
-from curbside.operators.frames import local_frame, split_at
-from curbside.operators.joins import lookup
+from curbside.operators.frames import local_frame, on_all_cores, split_at
+from curbside.operators.joins import lookup, salted_lookup
 from curbside.operators.kmeans import grouped_kmeans
 from curbside.operators.latest import latest_per_key
 from curbside.operators.pagerank import pagerank
@@ -20,7 +21,13 @@ from curbside.operators.prefix import max_before
 from curbside.operators.quantiles import exact_quantiles, value_counts
 from curbside.operators.ranges import index_ranges, with_narrowest_range
 from curbside.operators.runs import hot_keys, state_changes
-from tests.support import sort_rows, tuples
+from tests.support import sort_rows, sql_settings, tuples
+
+PLAIN_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture
@@ -41,13 +48,42 @@ def test_lookup_matches_null_keys(spark):
     assert tuples(lookup(rows, other, ["key"], "anti")) == [("",), ("a",)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_changes_no_row_of_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", 1)
+    keys = [*[None] * 30, *["unmatched"] * 30, "rare", ""]
+    rows = local_frame(spark, enumerate(keys), "_salt int, key string")
+    other = local_frame(spark, [(None, 1), (None, 2), ("rare", 3), ("unused", 4)], "key string, found int")
+    assert tuples(salted_lookup(rows, other, ["key"], "_salt", how)) == tuples(lookup(rows, other, ["key"], how))
+    assert salted_lookup(rows.limit(0), other, ["key"], "_salt", how).count() == 0
+
+
+def test_a_key_with_half_of_all_rows_is_joined_in_many_tasks(spark):
+    rows = spark.range(400_000).selectExpr("id", "id * (id % 2) AS key")
+    with sql_settings(spark, PLAIN_SHUFFLES):
+        joined = salted_lookup(rows, spark.range(400_000).toDF("key"), ["key"], "id")
+        loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 400_000 and max(loads) < 50_000
+
+
+def test_only_a_scan_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(0, 100, 1, partitions) for partitions in (1, cores))
+    assert on_all_cores(narrow).select(F.spark_partition_id()).distinct().count() == cores
+    assert tuples(on_all_cores(narrow)) == tuples(narrow)
+    assert on_all_cores(wide) is wide
+
+
 def test_split_at_puts_each_row_in_one_part(spark):
     parts = split_at(spark.range(5), F.col("id"), [1, 1, 3])
     assert [[row.id for row in part.collect()] for part in parts] == [[0], [], [1, 2], [3, 4]]
 
 
-def test_components_of_a_chain_a_hub_and_random_edges(spark, dice):
+@pytest.mark.parametrize("min_share_rows", [10, 10_000], ids=["salted", "plain"])
+def test_components_of_a_chain_a_hub_and_random_edges(spark, dice, monkeypatch, min_share_rows):
+    monkeypatch.setattr(joins, "MIN_SHARE_ROWS", min_share_rows)
     edges = [*pairwise(range(100)), *((100, spoke) for spoke in range(101, 160)), (500, 500)]
+    edges += [(1_300, spoke) for spoke in range(1_000, 1_600)]
     edges += [(dice.randrange(200, 300), dice.randrange(200, 300)) for _ in range(60)]
     expected: list[set[int]] = []
     for ends in ({a, b} for a, b in edges if a != b):
