@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.columns import as_column, exponential_draw, free_names, word_count
+from curbside.llm.columns import as_column, exponential_draw, word_count
 from curbside.llm.ordering import with_sum_before
-from curbside.operators.frames import local_frame
-from curbside.operators.joins import lookup
-from curbside.workspace import materialize
+from curbside.operators.frames import free_names, local_frame
+from curbside.operators.joins import lookup, salted_lookup
+from curbside.workspace import materialize, materialize_counted
 
 Weigher = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a stored table of ``source`` and ``source_size``."""
@@ -100,11 +100,13 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """
     size = F.greatest(recipe.size("text").cast("long"), F.lit(0))
     measured = documents.select("doc_id", _source(), size.alias("size"), recipe.sampling_key().alias("sampling_key"))
-    measured = materialize(measured, "mix-documents")
-    sources = materialize(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "mix-sources")
+    measured, count = materialize_counted(measured, "mix-documents")
+    sources = measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("count"))
+    sources = materialize(sources, "mix-sources")
+    targets = _targets(sources.drop("count"), recipe)
 
     drawn = with_sum_before(measured, ["source"], ["sampling_key", "doc_id", "size"], F.col("size"), "before")
-    drawn = lookup(drawn, _targets(sources, recipe), ["source"])
+    drawn = salted_lookup(drawn, targets, ["source"], "sampling_key", counts=sources, total=count)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     in_last_epoch = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = epochs + in_last_epoch.cast("long")
@@ -124,19 +126,23 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Return the mix itself: each row, with all its columns, as often as :func:`plan_mix` takes it.
 
-    The texts are not shuffled. The plan comes down to the last key taken from each source, and every document compares
-    its own key with that. Only where the cut falls among repeated rows are those rows counted off.
+    The plan comes down to the last key taken from each source, and every document compares its own key with that. Only
+    where the cut falls among repeated rows are those rows counted off. The texts are shuffled only if the sources are
+    too many to broadcast, and then a large source is dealt over many tasks.
     """
     plan = plan_mix(documents, recipe).withColumn("drawn", F.col("copies") > F.col("epochs"))
     per_source = plan.groupBy("source", "epochs").agg(
         F.max(F.when(F.col("drawn"), F.col("sampling_key"))).alias("last_key"),
         F.min(F.when(~F.col("drawn"), F.col("sampling_key"))).alias("next_key"),
+        F.count("*").alias("count"),
     )
     cuts = materialize(per_source.withColumn("splits_tie", F.expr("last_key = next_key IS TRUE")), "mix-cuts")
 
     source, cut, key, extra, copy = free_names(documents, "source", "cut", "key", "extra", "copy")
     packed = cuts.select(F.col("source").alias(source), F.struct("epochs", "last_key", "splits_tie").alias(cut))
-    keyed = lookup(documents.withColumns({source: _source(), key: recipe.sampling_key()}), packed, [source])
+    counts, total = cuts.withColumnRenamed("source", source), cuts.agg(F.sum("count")).first()[0] or 0
+    keyed = documents.withColumns({source: _source(), key: recipe.sampling_key()})
+    keyed = salted_lookup(keyed, packed, [source], key, counts=counts, total=total)
     decided = keyed.withColumn(extra, F.coalesce(F.col(key) <= F.col(cut)["last_key"], F.lit(False)))
 
     split_cuts = cuts.where("splits_tie").select("source", F.col("last_key").alias("sampling_key"))

@@ -4,7 +4,8 @@ Copies are first reduced to one fingerprint. The 64 bits are then cut into block
 within the radius agree on some combination of whole blocks (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for
 Web Crawling", 2007). Fingerprints that agree on a combination form a shard, and each shard gets a BK-tree that only its
 own members need to search. A crowded shard is split into several trees, which are broadcast to all its members. The
-search is exact, and a task returns only enough links to connect what it found, never all pairs.
+search is exact, and a task returns only enough links to connect what it found, never all pairs. Joins on a fingerprint,
+a shard or a group are salted, since one of them may hold much of the corpus.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.bk_trees import Forest, grow_trees
-from curbside.llm.columns import free_names
 from curbside.llm.texts import map_texts
 from curbside.operators.components import connected_components
-from curbside.operators.joins import lookup
-from curbside.workspace import materialize
+from curbside.operators.frames import free_names
+from curbside.operators.joins import lookup, salted_lookup
+from curbside.workspace import materialize, materialize_counted
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -62,7 +63,8 @@ def near_duplicate_groups(
     """
     prints = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), "simhashes")
     firsts = _first_of_groups(prints, F.col("doc_id"), radius, tree_size)
-    return lookup(prints, firsts, ["fingerprint"]).select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    grouped = salted_lookup(prints, firsts, ["fingerprint"], "doc_id")
+    return grouped.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -79,7 +81,7 @@ def drop_near_duplicates(
     prints = materialize(keyed.select(identity, simhash("text", shingle_words).alias("fingerprint")), "simhashes")
     firsts = _first_of_groups(prints, F.col(identity), radius, tree_size)
 
-    rows = lookup(prints.groupBy(identity, "fingerprint").count(), firsts, ["fingerprint"])
+    rows = salted_lookup(prints, firsts, ["fingerprint"], identity).groupBy(identity, "first").count()
     rows = rows.withColumn("stays", F.col(identity) == F.col("first"))
     affected = materialize(rows.where("NOT stays OR count > 1").select(identity, "stays"), "duplicates")
     total, repeated = affected.agg(F.count("*"), F.count_if("stays")).first()
@@ -97,11 +99,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tree_size:
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    masks = _shard_masks(fingerprints.count(), radius, tree_size)
+    count = fingerprints.count()
+    masks = _shard_masks(count, radius, tree_size)
     shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))) for mask in masks]
     entries = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    sizes = entries.groupBy("shard").count().where("count > 1")
-    entries = lookup(entries, sizes.select("shard", F.ceil(F.col("count") / tree_size).alias("parts")), ["shard"])
+    sizes = materialize(entries.groupBy("shard").count().where("count > 1"), "shard-sizes")
+    part_counts = sizes.select("shard", F.ceil(F.col("count") / tree_size).alias("parts"))
+    entries = salted_lookup(entries, part_counts, ["shard"], "fingerprint", counts=sizes, total=count * len(masks))
     parts = entries.groupBy("shard", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
     members = parts.agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     trees = materialize(members.mapInArrow(_with_trees, _TREE), "bk-trees")
@@ -122,9 +126,10 @@ def _first_of_groups(prints: DataFrame, identity: Column, radius: int, tree_size
     """Return each distinct ``fingerprint`` with the ``first``, or smallest, identity in its connected group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(identity).alias("first")), "distinct-simhashes")
     labels = connected_components(link_fingerprints(distinct, radius, tree_size))
-    linked = materialize(distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked")
+    linked = distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    linked, count = materialize_counted(linked, "linked")
     firsts = linked.groupBy("component").agg(F.min("first").alias("group_first"))
-    linked = lookup(linked, firsts, ["component"]).select("fingerprint", "group_first")
+    linked = salted_lookup(linked.drop("first"), firsts, ["component"], "fingerprint", total=count)
     first = F.coalesce("group_first", "first").alias("first")
     return distinct.join(linked, "fingerprint", "left").select("fingerprint", first)
 

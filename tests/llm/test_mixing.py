@@ -47,6 +47,7 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert plain == empty == 1 > 10 * noisy
 
 
+@pytest.mark.usefixtures("either_join")
 def test_the_mix_holds_each_row_as_often_as_planned_also_where_the_cut_splits_repeats(spark):
     rows = [*[(1, "same", "w w")] * 30, *((key, None, "w " * key) for key in range(2, 12)), (None, None, None)]
     frame = with_clashing_columns(local_frame(spark, [*rows, (20, "empty", ""), (21, "long", "w" * 70_000)], SOURCED))

@@ -70,6 +70,7 @@ def test_links_connect_what_all_pairs_connect_also_in_split_shards(
     assert groups(values, links.collect()) == groups(values, near)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_documents_get_their_fingerprint_and_the_smallest_id_that_they_reach(spark, dice):
     base = prose(dice, 1_500).split()
     edits = [" ".join([*base[:cut], "edit", *base[cut + 9 :]]) for cut in range(0, 1_500, 100)]
@@ -82,6 +83,7 @@ def test_documents_get_their_fingerprint_and_the_smallest_id_that_they_reach(spa
     assert len(set(smallest.values())) < len(set(prints))
 
 
+@pytest.mark.usefixtures("either_join")
 def test_one_row_of_each_group_stays_also_among_repeated_and_null_ids(spark):
     rows = [
         (None, "a b"), (5, "A B"), (9, "a b"), (9, "other"), *[(7, "twice")] * 3, *[(None, "x")] * 2, (1, None), (2, "")
