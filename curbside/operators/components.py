@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.joins import salted_lookup
-from curbside.workspace import discard, materialize, materialize_counted
+from curbside.workspace import discard, materialize, materialize_counted, materialize_measured
 
 _STEPS_PER_JOB = 4
 
@@ -23,23 +23,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         ``node`` and ``component`` for each node with an edge to another. The label is one of the component's nodes.
     """
-    steps: list[tuple[DataFrame, int]] = []
+    steps: list[tuple[DataFrame, dict]] = []
     edges, remaining = _simplified(edges)
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     while remaining:
-        parents, nodes = materialize_counted(_lowest_neighbours(edges, seed=len(steps)), "component-parents")
-        steps.append((parents.drop("count"), nodes))
+        parents, degrees = materialize_measured(
+            _lowest_neighbours(edges, len(steps)), "component-parents", total=F.sum("count"), largest=F.max("count")
+        )
+        steps.append((parents.drop("count"), degrees))
         merged = outdated = edges
         for end, far_end in ("ab", "ba"):
-            degrees = parents.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
-            merged = salted_lookup(merged, degrees.drop("count"), [end], far_end, counts=degrees, total=2 * remaining)
+            renamed = parents.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
+            merged = salted_lookup(merged, renamed.drop("count"), [end], far_end, counts=renamed, **degrees)
         edges, remaining = _simplified(merged.select("a_parent", "b_parent").toDF("a", "b"))
         discard(outdated)
-    for done, (parents, nodes) in enumerate(reversed(steps)):
+    for done, (parents, degrees) in enumerate(reversed(steps)):
         if done and done % _STEPS_PER_JOB == 0:
             labels = materialize(labels, "components")
         named = labels.withColumnRenamed("node", "parent")
-        joined = salted_lookup(parents, named, ["parent"], "node", "left", total=nodes)
+        joined = salted_lookup(parents, named, ["parent"], "node", "left", **degrees)
         labels = joined.select("node", F.coalesce("component", "parent").alias("component"))
     return labels
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.operators.frames import free_names
-from curbside.workspace import materialize, materialize_counted
+from curbside.workspace import materialize
 
 MIN_SHARE_ROWS = 10_000
 """A key with no more rows than this is not worth splitting."""
@@ -34,12 +34,13 @@ def salted_lookup(
     how: str = "inner",
     counts: DataFrame | None = None,
     total: int | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Return what :func:`lookup` does, with the rows of each hot key dealt over several tasks.
 
     A key is hot if it has more rows than an even share of a shuffle, and it gets one salt per share. Each of its rows
     takes one salt, and its matches in ``other`` are repeated for all of them. There are fewer hot keys than shuffle
-    partitions, which bounds the list that is broadcast.
+    partitions, which bounds the list that is collected and broadcast.
 
     Args:
         rows: The large side. Counting reads it again, so it should be stored unless the counts are given.
@@ -49,20 +50,22 @@ def salted_lookup(
         how: Inner, left, semi or anti.
         counts: One row per key with the ``count`` of its rows, if at hand. Estimates change no result.
         total: The sum of those counts, if at hand.
+        largest: The highest of them, if at hand. A low one saves the search for hot keys.
     """
-    total = rows.count() if total is None else total
-    share = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
-    if total <= share:
+    spark, total = rows.sparkSession, rows.count() if total is None else total
+    share = max(total / int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_SHARE_ROWS)
+    if (largest or total) <= share:
         return lookup(rows, other, on, how)
 
     (salt,) = free_names(rows, "salt")
     counts = rows.groupBy(*on).count() if counts is None else counts
     shares = counts.select(*on, F.ceil(F.col("count") / share).cast("int").alias(salt))
-    hot, found = materialize_counted(shares.where(F.col(salt) > 1), "hot-keys")
-    if not found:
+    found = shares.where(F.col(salt) > 1).toArrow()
+    if not found.num_rows:
         return lookup(rows, other, on, how)
 
-    rows, other = (lookup(side, F.broadcast(hot), on, "left") for side in (rows, other))
+    hot = F.broadcast(spark.createDataFrame(found, shares.schema))
+    rows, other = (lookup(side, hot, on, "left") for side in (rows, other))
     salts = F.coalesce(salt, F.lit(1))
     rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     other = materialize(other.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), "salted")

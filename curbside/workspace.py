@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.session import is_local
@@ -37,9 +37,15 @@ def materialize(rows: DataFrame, purpose: str = "stage") -> DataFrame:
 
 def materialize_counted(rows: DataFrame, purpose: str = "stage") -> tuple[DataFrame, int]:
     """Do as :func:`materialize`, and count the rows while they are written."""
+    stored, measures = materialize_measured(rows, purpose, count=F.count("*"))
+    return stored, measures["count"]
+
+
+def materialize_measured(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Do as :func:`materialize`, and compute the named aggregates of all rows while they are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), purpose)
-    return stored, written.get["rows"]
+    observed = rows.observe(written, *(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return materialize(observed, purpose), written.get
 
 
 def discard(stored: DataFrame) -> None:
