@@ -3,9 +3,11 @@
 Copies are first reduced to one fingerprint. The 64 bits are then cut into blocks, so many that any two fingerprints
 within the radius agree on some combination of whole blocks (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for
 Web Crawling", 2007). Fingerprints that agree on a combination form a shard, and each shard gets a BK-tree that only its
-own members need to search. A crowded shard is split into several trees, which are broadcast to all its members. The
-search is exact, and a task returns only enough links to connect what it found, never all pairs. Joins on a fingerprint,
-a shard or a group are salted, since one of them may hold much of the corpus.
+own members need to search. A large shard gets a few trees, which are broadcast to all its members. One that is too
+crowded for that is sharded again, by blocks of the bits in which its members differ.
+
+The search is exact, and a task returns only enough links to connect what it found, never all pairs. Joins on a
+fingerprint, a shard or a group are salted, since one of them may hold much of the corpus.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from curbside.llm.bk_trees import Forest, grow_trees
 from curbside.llm.texts import map_texts
 from curbside.operators.components import connected_components
-from curbside.operators.frames import free_names
+from curbside.operators.frames import free_names, union_all
 from curbside.operators.joins import lookup, salted_lookup
-from curbside.workspace import materialize, materialize_counted
+from curbside.workspace import materialize, materialize_counted, materialize_measured
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -33,6 +35,9 @@ RADIUS = 3
 TREE_SIZE = 2_048
 """A shard with more fingerprints is dealt by hash into trees of about this size."""
 
+TREES_PER_SHARD = 8
+"""A shard that would need more trees is sharded again, so that its work does not grow with the square of its size."""
+
 BROADCAST_ROWS = 1_000_000
 """Tree nodes or row keys, of about 16 bytes each, are broadcast up to this counted number and shuffled beyond it."""
 
@@ -99,13 +104,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tree_size:
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    count = fingerprints.count()
-    masks = _shard_masks(count, radius, tree_size)
-    shards = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))) for mask in masks]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
-    sizes = materialize(entries.groupBy("shard").count().where("count > 1"), "shard-sizes")
-    part_counts = sizes.select("shard", F.ceil(F.col("count") / tree_size).alias("parts"))
-    entries = salted_lookup(entries, part_counts, ["shard"], "fingerprint", counts=sizes, total=count * len(masks))
+    entries = shard_fingerprints(fingerprints, radius, tree_size)
+    entries = entries.withColumn("parts", F.ceil(F.col("count") / tree_size))
     parts = entries.groupBy("shard", "parts", F.pmod(F.xxhash64("fingerprint"), "parts").alias("part"))
     members = parts.agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
     trees = materialize(members.mapInArrow(_with_trees, _TREE), "bk-trees")
@@ -122,6 +122,55 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tree_size:
     return searches.mapInArrow(partial(_spanning_links, radius=radius), "a long, b long")
 
 
+def shard_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
+    """Put distinct, stored fingerprints into overlapping shards, so that any two within ``radius`` share one.
+
+    Each step fixes a further block of a crowded shard's bits, so a few steps empty any crowd. Only under a radius so
+    wide that the blocks would be too short to thin it does a crowded shard stay whole.
+
+    Returns:
+        ``fingerprint``, ``shard`` and the ``count`` of its members, for all shards with more than one.
+    """
+    fingerprint, count, blocks = F.col("fingerprint"), F.col("count"), radius + 1
+    varying = F.bit_or(fingerprint).bitwiseXOR(F.bit_and(fingerprint)).alias("varying")
+    is_crowded = (count > TREES_PER_SHARD * tree_size) & (F.bit_count("varying") >= blocks * blocks.bit_length())
+    next_masks = F.when(is_crowded, _dealt_bits(F.col("varying"), blocks)).alias("masks")
+    next_shard = F.xxhash64("shard", "mask", fingerprint.bitwiseAND(F.col("mask"))).alias("shard")
+
+    distinct = fingerprints.count()
+    masks = _shard_masks(distinct, radius, tree_size)
+    crowd = fingerprints.select(fingerprint, F.lit(0).alias("shard"), F.lit(masks).cast("array<long>").alias("masks"))
+    settled, total = [], distinct * len(masks)
+    while True:
+        entries = crowd.withColumn("mask", F.explode("masks")).select(fingerprint, next_shard)
+        shards = entries.groupBy("shard").agg(F.count("*").alias("count"), varying).where(count > 1)
+        shards, sizes = materialize_measured(
+            shards.select("shard", count, next_masks),
+            "simhash-shards",
+            largest=F.max(count),
+            crowded=F.sum(F.when(F.isnotnull("masks"), count)),
+        )
+        entries = salted_lookup(
+            entries, shards, ["shard"], "fingerprint", counts=shards, total=total, largest=sizes["largest"]
+        )
+        settled.append(entries.where(F.isnull("masks")).drop("masks"))
+        if not sizes["crowded"]:
+            return union_all(settled)
+        crowd, total = materialize(entries.where(F.isnotnull("masks")), "crowded-shards"), sizes["crowded"] * blocks
+
+
+def _dealt_bits(mask: Column, blocks: int) -> Column:
+    """Deal the set bits of a mask in turn into an array of so many masks."""
+    every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    bits = F.filter(every_bit, lambda bit: mask.bitwiseAND(bit) != 0)
+
+    def block(number: Column) -> Column:
+        own = F.filter(bits, lambda _, turn: turn % blocks == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda joined, bit: joined.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), block)
+
+
 def _first_of_groups(prints: DataFrame, identity: Column, radius: int, tree_size: int) -> DataFrame:
     """Return each distinct ``fingerprint`` with the ``first``, or smallest, identity in its connected group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(identity).alias("first")), "distinct-simhashes")

@@ -70,6 +70,18 @@ def test_links_connect_what_all_pairs_connect_also_in_split_shards(
     assert groups(values, links.collect()) == groups(values, near)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_crowded_shards_are_sharded_again_and_no_near_pair_is_parted(spark, dice):
+    values = [*wandering(dice, 900, range(40, 64)), *wandering(dice, 300, range(64))]
+    fingerprints = local_frame(spark, zip(values), "fingerprint long")
+    entries = simhash.shard_fingerprints(fingerprints, tree_size=8).toPandas()
+    shards = entries.groupby("fingerprint").shard.agg(set).to_dict()
+    near = [pair for pair in combinations(values, 2) if distance(*pair) <= 3]
+    assert entries.shard.value_counts().max() <= 8 * simhash.TREES_PER_SHARD
+    assert all(shards[first] & shards[second] for first, second in near)
+    assert groups(values, simhash.link_fingerprints(fingerprints, tree_size=8).collect()) == groups(values, near)
+
+
 @pytest.mark.usefixtures("either_join")
 def test_documents_get_their_fingerprint_and_the_smallest_id_that_they_reach(spark, dice):
     base = prose(dice, 1_500).split()
