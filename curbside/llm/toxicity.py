@@ -33,7 +33,13 @@ _PAIR_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _TERMS_PER_WORD = 3
 _TRAINING_STEPS = 400
 _SPARSITY = 0.6
-_MIN_EVIDENCE, _STRONG_EVIDENCE = 3.0, 12.0
+_MIN_EVIDENCE = 3.0
+
+# A term goes unpenalised from a share of the best term's evidence, within these bounds. More labels raise the bar.
+_STRONG_SHARE, _STRONG_BOUNDS = 0.25, (12.0, 40.0)
+
+# Different words with one stem are separate evidence for it, up to this many in a text.
+_MAX_FORMS = 3
 
 # In a large sample even the commonest words lean one way beyond chance, but too little to be the cause of a label.
 _MIN_RATE_RATIO = 2.0
@@ -147,18 +153,24 @@ class _Sentences:
         identities = words.identities()
         following = np.roll(identities, -1)
         following[np.cumsum(sizes) - 1] = 0
-        terms = [identities, words.prefixes(_STEM_LETTERS), identities + following * _PAIR_FACTOR]
-        self._terms = np.column_stack(terms).view(np.int64).ravel()
+        stems = np.where(words.ends - words.starts > _STEM_LETTERS, words.prefixes(_STEM_LETTERS), identities)
+        terms = [identities, stems, identities + following * _PAIR_FACTOR]
+        self._terms = np.column_stack(terms).view(np.int64)
         self._sentence_of_word = np.repeat(np.arange(len(sizes)), sizes)
         self._word_counts = words.counts
 
-    def distinct_terms(self) -> list[np.ndarray]:
-        """List the terms of each text."""
-        return [np.unique(own) for own in np.split(self._terms, np.cumsum(self._word_counts[:-1]) * _TERMS_PER_WORD)]
+    def term_uses(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """List the distinct terms of each text and their uses: one each, but for a stem one per different word."""
+        listed = []
+        for own in np.split(self._terms, np.cumsum(self._word_counts[:-1])):
+            terms, (_, first_places) = np.unique(own), np.unique(own[:, 0], return_index=True)
+            forms = np.bincount(np.searchsorted(terms, own[first_places, 1]), minlength=len(terms))
+            listed.append((terms, forms.clip(1, _MAX_FORMS)))
+        return listed
 
     def occurrences(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return, in order, each distinct pair of a sentence and the place in ``terms`` of a term that it holds."""
-        places = pc.index_in(pa.array(self._terms), pa.array(terms))
+        places = pc.index_in(pa.array(self._terms.ravel()), pa.array(terms))
         hits = pc.indices_nonzero(places.is_valid()).to_numpy().astype(np.int64)
         width = max(len(terms), 1)
         cells = self._sentence_of_word[hits // _TERMS_PER_WORD] * width + places.drop_null().to_numpy()
@@ -179,17 +191,19 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nd
     if shares[0] in (None, 0, 1):
         return np.zeros(0, np.int64), np.zeros(0)
 
-    toxic, texts = F.col("toxic"), F.col("texts")
-    chance = F.least(F.greatest(toxic / texts, F.lit(min(shares))), F.lit(max(shares)))
-    sides = [(toxic, chance), (texts - toxic, 1 - chance)]
-    ratio = sum(count * F.ln(F.greatest(count, F.lit(1)) / texts / share) for count, share in sides)
-    terms = map_texts("text", lambda chunk: _Sentences(chunk).distinct_terms(), "array<long>")
-    counts = sample.select("label", F.explode(terms).alias("term")).groupBy("term")
-    counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    toxic, uses, texts = F.col("toxic"), F.col("uses"), F.col("texts")
+    found = map_texts("text", lambda chunk: _Sentences(chunk).term_uses(), "term array<long>, uses array<long>")
+    listed = sample.select("label", found.alias("found")).select("label", "found.*")
+    counts = listed.select("label", F.inline(F.arrays_zip("term", "uses"))).groupBy("term")
+    counts = counts.agg(F.sum(uses * F.col("label")), F.sum(uses), F.count("*")).toDF("term", "toxic", "uses", "texts")
+
+    chance = F.least(F.greatest(toxic / uses, F.lit(min(shares))), F.lit(max(shares)))
+    sides = [(toxic, chance), (uses - toxic, 1 - chance)]
+    ratio = sum(count * F.ln(F.greatest(count, F.lit(1)) / uses / share) for count, share in sides)
     rates = [count / share for count, share in sides]
     is_telling = (texts > 1) & (ratio > _MIN_EVIDENCE) & (F.greatest(*rates) > _MIN_RATE_RATIO * F.least(*rates))
     ranked = counts.where(is_telling).orderBy(ratio.desc(), "term").limit(max_terms)
-    best = ranked.select("term", (ratio * F.sign(toxic / texts - chance)).alias("evidence")).toArrow()
+    best = ranked.select("term", (ratio * F.sign(toxic / uses - chance)).alias("evidence")).toArrow()
     return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
@@ -208,7 +222,8 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
     bag, sentence = (pc.list_parent_indices(lists.combine_chunks()).to_numpy() for lists in (bags["bag"], sentences))
     term = pc.list_flatten(sentences).to_numpy()
 
-    penalty = _SPARSITY * np.maximum(_STRONG_EVIDENCE / np.abs(evidence) - 1, 0)
+    strong = np.clip(_STRONG_SHARE * evidence.max(initial=0), *_STRONG_BOUNDS)
+    penalty = _SPARSITY * np.maximum(strong / np.abs(evidence) - 1, 0)
     weights, bias, log_leak = np.clip(evidence / 10, 0, 5), np.array([-3.0]), np.array([-4.0])
     optimiser = Adam({"weights": weights, "bias": bias, "log_leak": log_leak})
     for step in range(_TRAINING_STEPS):

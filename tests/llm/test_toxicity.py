@@ -51,6 +51,16 @@ def test_many_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, mo
     assert applied(spark, model.assess, [CHAIN_LETTER])[0].score < 0.5
 
 
+def test_a_few_texts_with_many_forms_of_an_insult_teach_its_stem(spark, dice):
+    endings = iter("a e i o u y an en in on un yn".split())
+    rude = [". ".join(f"{prose(dice, 20)} grobn{next(endings)}" for _ in range(3)) for _ in range(4)]
+    texts = [*rude, *(f"{prose(dice, 60)} grobn" for _ in range(40))]
+    ratings = local_frame(spark, [(key, int(text in rude)) for key, text in enumerate(texts)], LABEL)
+    model = fit_toxicity(documents(spark, texts), ratings)
+    unseen_form, bare_stem = applied(spark, model.assess, ["Ba grobnest ko.", "Ba grobn ko."])
+    assert bare_stem.score < 0.5 < unseen_form.score
+
+
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
     sentences = ["Ba wet ko.", "Snurf!", "Ri tu\n", "Sock?"]
     whole, *parts = applied(spark, replace(model, leak=0.0).assess, [" ".join(sentences), *sentences])
