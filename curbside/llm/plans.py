@@ -17,6 +17,7 @@ from curbside.llm.sharding import ShardTree, assign_slots
 from curbside.llm.simhash import near_duplicate_groups
 from curbside.llm.tokens import Vocabulary
 from curbside.llm.toxicity import fit_toxicity
+from curbside.operators.frames import on_all_cores
 
 SHARDS = 8
 
@@ -26,7 +27,7 @@ TRAINING_MIX = Recipe(cycled_weights((5, 2, 1)), budget=1.5, max_epochs=2)
 
 def document_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its quartile digest, to compare it with other versions later."""
-    return corpus.documents(spark, data_dir).select("doc_id", quartile_digest("text").alias("digest"))
+    return on_all_cores(corpus.documents(spark, data_dir)).select("doc_id", quartile_digest("text").alias("digest"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences. A fifth of the labels is held out."""
     documents = corpus.documents(spark, data_dir)
-    model = fit_toxicity(documents, training_labels(spark, data_dir))
-    assessed = documents.select("doc_id", _toxicity_holdout().alias("held_out"), model.assess("text").alias("verdict"))
+    verdict = fit_toxicity(documents, training_labels(spark, data_dir)).assess("text").alias("verdict")
+    assessed = on_all_cores(documents).select("doc_id", _toxicity_holdout().alias("held_out"), verdict)
     predicted = (F.col("verdict.score") >= 0.5).cast("int").alias("predicted")
     offending = _listed(F.col("verdict.offending"), "start", "end").alias("offending_sentences")
     return assessed.select("doc_id", "held_out", "verdict.score", predicted, offending)
@@ -63,7 +64,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of every document, with counts and a digest of the spans that the patterns find."""
     documents = corpus.documents(spark, data_dir)
-    found = documents.select("doc_id", find_personal_data("text", bootstrap_tagger(documents)).alias("found"))
+    tagger = bootstrap_tagger(documents)
+    found = on_all_cores(documents).select("doc_id", find_personal_data("text", tagger).alias("found"))
     base = F.filter("found", lambda span: span["by_pattern"])
 
     def count_of(kind: str) -> Column:
@@ -81,26 +83,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document and of its passages. A quarter of the documents is held out."""
     documents, held_out = corpus.documents(spark, data_dir), corpus.in_fold("doc_id", 2, 4)
-    model = fit_languages(documents.where(~held_out))
-    identified = documents.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("verdict"))
+    verdict = fit_languages(documents.where(~held_out)).identify("text").alias("verdict")
+    identified = on_all_cores(documents).select("doc_id", held_out.alias("held_out"), verdict)
     segments = _listed(F.col("verdict.segments"), "lang", "start", "end").alias("segments")
     return identified.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score", segments)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise all documents and place every piece in a training sequence of 512 to 8,192 tokens."""
-    return pack_documents(corpus.documents(spark, data_dir), Vocabulary.load().count("text"))
+    return pack_documents(on_all_cores(corpus.documents(spark, data_dir)), Vocabulary.load().count("text"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
-    articles = corpus.pages(spark, data_dir).select("page_id", "url", main_text("html").alias("text"))
+    articles = on_all_cores(corpus.pages(spark, data_dir)).select("page_id", "url", main_text("html").alias("text"))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its fingerprint, in hexadecimal, and the smallest id of its group of near duplicates."""
-    groups = near_duplicate_groups(corpus.documents(spark, data_dir))
+    groups = near_duplicate_groups(on_all_cores(corpus.documents(spark, data_dir)))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
