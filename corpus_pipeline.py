@@ -17,6 +17,7 @@ from curbside.llm.plans import TRAINING_MIX, training_labels
 from curbside.llm.simhash import drop_near_duplicates
 from curbside.llm.tokens import Vocabulary
 from curbside.llm.toxicity import drop_toxic, fit_toxicity
+from curbside.operators.frames import on_all_cores
 from curbside.workspace import discard, materialize
 
 
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared scratch folder and read again, so a lost executor costs only tasks
     of the stage that is running. A scratch table is freed once the next one is complete.
     """
-    docs = corpus.documents(spark, sf_dir)
+    docs = on_all_cores(corpus.documents(spark, sf_dir))
     for name, stage in STAGES:
         docs, outdated = materialize(stage(spark, docs, sf_dir), name), docs
         discard(outdated)
